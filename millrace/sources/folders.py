@@ -1,0 +1,115 @@
+"""Folders on whichever file system Spark is configured for."""
+
+from __future__ import annotations
+
+import os
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+@dataclass(frozen=True)
+class Folder:
+    """A path together with the Hadoop file system that serves it."""
+
+    spark: SparkSession
+    path: str
+    _file_system: Any
+    _hadoop_path: Any
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str | os.PathLike[str]) -> Folder:
+        path = os.fspath(path).rstrip("/")
+        hadoop_path = _hadoop_path(spark, path)
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        return cls(spark, path, hadoop_path.getFileSystem(settings), hadoop_path)
+
+    def __truediv__(self, name: str) -> Folder:
+        child = _hadoop_path(self.spark, self._hadoop_path, name)
+        return Folder(self.spark, f"{self.path}/{name}", self._file_system, child)
+
+    def exists(self) -> bool:
+        return self._file_system.exists(self._hadoop_path)
+
+    def create(self) -> Folder:
+        """Make the folder and its parents, unless they exist."""
+        self._file_system.mkdirs(self._hadoop_path)
+        return self
+
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
+    def names(self) -> list[str]:
+        """The sorted names of the entries that Spark doesn't treat as hidden."""
+        entries = self._file_system.listStatus(self._hadoop_path) if self.exists() else []
+        if not entries:
+            return []
+        # Fetched as one string, so that a listing takes a few round trips however long it is.
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(self.spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        _, *names = f",{listing[1:-1]}".split(f",{paths[0].getParent()}/")
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def move_to(self, target: Folder) -> None:
+        """Rename the folder in one step. An existing target is never replaced."""
+        if target.exists():
+            raise FileExistsError(target.path)
+        if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"could not rename {self.path} to {target.path}")
+
+    def hidden_sibling(self) -> Folder:
+        """An unused name beside this folder, which Spark's readers skip."""
+        name = f"_staging-{uuid.uuid4().hex}"
+        sibling = _hadoop_path(self.spark, self._hadoop_path.getParent(), name)
+        return Folder(self.spark, sibling.toString(), self._file_system, sibling)
+
+    @contextmanager
+    def staged(self) -> Iterator[str]:
+        """Yield a hidden path to write to, which becomes this folder if the block succeeds.
+
+        Readers therefore see all of the folder or none of it.
+        """
+        if self.exists():
+            raise FileExistsError(self.path)
+        staging = self.hidden_sibling()
+        yield staging.path
+        staging.move_to(self)
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """Make a new folder that all executors can reach. It is removed when the application ends."""
+    folder = Folder.at(spark, _shared_root(spark)) / f"{purpose}-{uuid.uuid4().hex}"
+    folder.create()._file_system.deleteOnExit(folder._hadoop_path)
+    return folder.path
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into shared storage, where they survive the loss of any executor.
+
+    This cuts their lineage and tells the planner their real size.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, "rows")
+    rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _hadoop_path(spark: SparkSession, *parts: Any) -> Any:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(*parts)
+
+
+def _shared_root(spark: SparkSession) -> str:
+    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return f"file://{tempfile.gettempdir()}"

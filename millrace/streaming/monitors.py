@@ -1,0 +1,158 @@
+"""Time-bounded jobs on the change stream: redelivery filtering, hourly sales, quick deletes."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from millrace.feed import CREATE, DELETE, Feed
+from millrace.functions.money import MONEY_TYPE, amount
+from millrace.functions.times import HOUR_SECONDS, event_instant, period_number, utc_hour
+from millrace.operators.filters import drop_null_keys, filter_ops, sequenced_changes
+from millrace.operators.metrics import EXACT_REVENUE, total_revenue
+from millrace.operators.stamps import INGESTED_AT
+from millrace.sources.folders import Folder
+from millrace.sources.keyed_table import KeyedTable
+from millrace.sources.tables import Mark, append_part
+from millrace.streaming.batches import DEFAULT_TRIGGER, Reporter, for_each_batch, log_batch
+from millrace.streaming.bronze import read_bronze_stream
+from millrace.streaming.dedup import drop_redeliveries, first_seen
+
+_MICROSECOND = timedelta(microseconds=1)
+_HOURLY_SCHEMA = (
+    f"hour_start timestamp, total_orders bigint, {EXACT_REVENUE} {MONEY_TYPE}, late_orders bigint"
+)
+
+
+def start_redelivery_filter(
+    spark: SparkSession,
+    bronze: str,
+    path: str,
+    checkpoint: str,
+    feed: Feed,
+    *,
+    horizon: timedelta = timedelta(hours=24),
+    trigger: str = DEFAULT_TRIGGER,
+    report: Reporter = log_batch,
+) -> StreamingQuery:
+    """Append the log to another table without the copies that follow one another within ``horizon``."""
+    Folder.at(spark, path).create()
+    passing = drop_redeliveries(read_bronze_stream(spark, bronze, feed), feed, horizon)
+
+    def append(batch: DataFrame, mark: Mark) -> None:
+        append_part(batch, path, mark)
+
+    return for_each_batch(passing, append, checkpoint, "redeliveries", trigger, report)
+
+
+def read_hourly_sales(spark: SparkSession, path: str) -> DataFrame:
+    hours = KeyedTable(spark, path, ["hour_start"], _HOURLY_SCHEMA).read()
+    return hours.select("hour_start", "total_orders", total_revenue(), "late_orders")
+
+
+def start_hourly_sales(
+    spark: SparkSession,
+    bronze: str,
+    path: str,
+    checkpoint: str,
+    feed: Feed,
+    event_time: str,
+    *,
+    grace: timedelta = timedelta(hours=2),
+    trigger: str = DEFAULT_TRIGGER,
+    report: Reporter = log_batch,
+) -> StreamingQuery:
+    """Total each sale's first create by hour of event time, counting late ones apart.
+
+    A sale is late if it was ingested more than ``grace`` after its hour ended. That is judged row by
+    row and not with a watermark, which one future-dated row would push past all the others.
+    """
+    table = KeyedTable(spark, path, ["hour_start"], _HOURLY_SCHEMA).ensure()
+    hour = utc_hour(event_instant(event_time))
+    deadline = F.unix_micros(hour) + (timedelta(seconds=HOUR_SECONDS) + grace) // _MICROSECOND
+    creates = filter_ops(read_bronze_stream(spark, bronze, feed), feed, [CREATE]).select(
+        *feed.keys,
+        feed.arrival,
+        hour.alias("hour_start"),
+        (F.unix_micros(INGESTED_AT) > deadline).alias("is_late"),
+        amount().alias("amount"),
+    )
+    sales = first_seen(drop_null_keys(creates, [*feed.keys, "hour_start"]), feed.keys, feed.arrival)
+    additions = sales.selectExpr(
+        "hour_start",
+        "if(is_late, 0L, 1L) AS total_orders",
+        f"if(is_late, NULL, amount) AS {EXACT_REVENUE}",
+        "if(is_late, 1L, 0L) AS late_orders",
+    )
+    sums = [F.sum(name).alias(name) for name in additions.columns[1:]]
+
+    def add(batch: DataFrame, mark: Mark) -> None:
+        table.merge(batch, lambda old: old.union(batch).groupBy("hour_start").agg(*sums), mark)
+
+    return for_each_batch(additions, add, checkpoint, "hourly sales", trigger, report)
+
+
+def start_quick_deletes(
+    spark: SparkSession,
+    bronze: str,
+    path: str,
+    checkpoint: str,
+    feed: Feed,
+    details: Sequence[str],
+    *,
+    within: timedelta = timedelta(hours=1),
+    trigger: str = DEFAULT_TRIGGER,
+    report: Reporter = log_batch,
+) -> StreamingQuery:
+    """Append each pair of a create and a later delete of one key that were ingested close together.
+
+    A row has the key, ``create_seq``, ``delete_seq`` and the create's ``details``. It is written in
+    the batch that brings the second of the two, whichever that is.
+    """
+    feed = feed.narrowed(*details)
+    changes = sequenced_changes(read_bronze_stream(spark, bronze, feed), feed)
+    changes = first_seen(changes, [*feed.keys, feed.sequence], feed.arrival)
+    period = period_number(INGESTED_AT, int(within.total_seconds()))
+    events = filter_ops(changes, feed, [CREATE, DELETE]).withColumn("_period", period)
+
+    bucket = [*feed.keys, "_period"]
+    earlier = KeyedTable(spark, f"{checkpoint}/events", [*bucket, feed.sequence], events.schema)
+    earlier.ensure()
+    Folder.at(spark, path).create()
+
+    def pair_up(batch: DataFrame, mark: Mark) -> None:
+        nearby = earlier.rows_for(_in_adjacent_periods(batch), bucket)
+        candidates = nearby.withColumn("_is_new", F.lit(False))
+        candidates = candidates.union(batch.withColumn("_is_new", F.lit(True)))
+        # Pairs first: once the batch is among the earlier events, it would pair up twice.
+        append_part(_new_pairs(candidates, feed, within), path, mark)
+        earlier.upsert(batch, mark)
+
+    return for_each_batch(events, pair_up, checkpoint, "quick deletes", trigger, report)
+
+
+def _new_pairs(events: DataFrame, feed: Feed, within: timedelta) -> DataFrame:
+    """Join on key and period, so that a busy key's events meet only their neighbours in time."""
+    creates = filter_ops(events, feed, [CREATE]).withColumnRenamed(feed.sequence, "create_seq")
+    deletes = _in_adjacent_periods(filter_ops(events, feed, [DELETE])).select(
+        *feed.keys,
+        "_period",
+        F.col(feed.sequence).alias("delete_seq"),
+        F.col(INGESTED_AT).alias("_deleted_at"),
+        F.col("_is_new").alias("_delete_is_new"),
+    )
+    apart = F.abs(F.unix_micros(INGESTED_AT) - F.unix_micros("_deleted_at"))
+    return (
+        creates.join(deletes, [*feed.keys, "_period"])
+        .where("delete_seq > create_seq AND (_is_new OR _delete_is_new)")
+        .where(apart <= within // _MICROSECOND)
+        .select(*feed.keys, "create_seq", "delete_seq", *feed.values)
+    )
+
+
+def _in_adjacent_periods(events: DataFrame) -> DataFrame:
+    return events.withColumn("_period", F.expr("explode(sequence(_period - 1, _period + 1))"))
