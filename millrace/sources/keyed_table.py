@@ -105,7 +105,7 @@ class KeyedTable:
     def changes(self, after: int, up_to: int) -> DataFrame | None:
         """The patch rows between two versions; None unless patches alone lead from one to the other."""
         patches = [c for c in self._commits() if not c.is_snapshot and after < c.version <= up_to]
-        return self._read_patches(patches) if patches and len(patches) == up_to - after else None
+        return self._scan(patches) if patches and len(patches) == up_to - after else None
 
     def ensure(self) -> KeyedTable:
         """Create the table empty under its declared schema, unless it exists."""
@@ -172,15 +172,13 @@ class KeyedTable:
         self, narrow: Callable[[DataFrame], DataFrame], version: int | None = None
     ) -> DataFrame:
         snapshot, patches = self._layers(version)
-        base = self.spark.read.schema(self.schema).parquet(self._path(snapshot))
-        if not patches:
-            return narrow(base)
-        patched = narrow(self._read_patches(patches))
-        newest = patched.groupBy(*self.keys).agg(F.expr(f"max({VERSION}) AS _newest"))
-        rows = narrow(base).selectExpr("*", f"{snapshot.version}L AS {VERSION}")
-        rows = rows.unionByName(patched.where(ADDED).drop(ADDED))
-        superseded = F.expr(f"{VERSION} < _newest")
-        return lookup_join(rows, newest, self.keys, "left_anti", superseded).drop(VERSION)
+        rows = narrow(self._scan([snapshot, *patches]).where(f"{ADDED} IS NOT FALSE"))
+        if patches:
+            newest = narrow(self._scan(patches)).groupBy(*self.keys)
+            newest = newest.agg(F.expr(f"max({VERSION}) AS _newest"))
+            superseded = F.expr(f"{VERSION} IS DISTINCT FROM _newest")
+            rows = lookup_join(rows, newest, self.keys, "left_anti", superseded)
+        return rows.drop(VERSION, ADDED)
 
     def _commits(self) -> list[_Commit]:
         """All commits, oldest first. A compaction follows the patch whose version it shares."""
@@ -211,8 +209,9 @@ class KeyedTable:
     def _patch_schema(self) -> StructType:
         return StructType(list(self.schema)).add(VERSION, "long").add(ADDED, "boolean")
 
-    def _read_patches(self, patches: Sequence[_Commit]) -> DataFrame:
-        return self.spark.read.schema(self._patch_schema()).parquet(*map(self._path, patches))
+    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
+        """The commits' rows in one scan. A snapshot's rows have nulls in the patch columns."""
+        return self.spark.read.schema(self._patch_schema()).parquet(*map(self._path, commits))
 
     def _path(self, commit: _Commit) -> str:
         return f"{self._folder.path}/{commit.folder}"

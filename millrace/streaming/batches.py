@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
@@ -53,15 +53,18 @@ def for_each_batch(
     name: str,
     trigger: str = DEFAULT_TRIGGER,
     report: Reporter = log_batch,
+    *,
+    cache: bool = False,
 ) -> StreamingQuery:
-    """Start calling ``apply`` on each non-empty micro-batch, which is computed only once.
+    """Start calling ``apply`` on each non-empty micro-batch.
 
     After a failure Spark delivers the batch again with the same mark, so ``apply`` must pass the
-    mark on to everything it writes.
+    mark on to everything it writes. ``cache`` computes the batch only once, which a stateful stream
+    requires; for a plain table, reading its files again is cheaper.
     """
 
     def handle(batch: DataFrame, mark: Mark) -> int:
-        with cached(batch):
+        with cached(batch) if cache else nullcontext():
             if rows := batch.count():
                 apply(batch, mark)
         return rows

@@ -88,4 +88,4 @@ def start_screened_ingest(
 
     for path in (bronze, dead_letters):
         Folder.at(spark, path).create()
-    return for_each_batch(judged, divert, checkpoint, "bronze", trigger, report)
+    return for_each_batch(judged, divert, checkpoint, "bronze", trigger, report, cache=True)

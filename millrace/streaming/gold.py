@@ -57,7 +57,7 @@ def start_running_totals(
         if mark.position % compact_every == 0:
             table.compact()
 
-    return for_each_batch(totals, merge, checkpoint, "gold", trigger, report)
+    return for_each_batch(totals, merge, checkpoint, "gold", trigger, report, cache=True)
 
 
 class MaintainedTotals:

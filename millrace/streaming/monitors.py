@@ -46,7 +46,7 @@ def start_redelivery_filter(
     def append(batch: DataFrame, mark: Mark) -> None:
         append_part(batch, path, mark)
 
-    return for_each_batch(passing, append, checkpoint, "redeliveries", trigger, report)
+    return for_each_batch(passing, append, checkpoint, "redeliveries", trigger, report, cache=True)
 
 
 def read_hourly_sales(spark: SparkSession, path: str) -> DataFrame:
@@ -93,7 +93,7 @@ def start_hourly_sales(
     def add(batch: DataFrame, mark: Mark) -> None:
         table.merge(batch, lambda old: old.union(batch).groupBy("hour_start").agg(*sums), mark)
 
-    return for_each_batch(additions, add, checkpoint, "hourly sales", trigger, report)
+    return for_each_batch(additions, add, checkpoint, "hourly sales", trigger, report, cache=True)
 
 
 def start_quick_deletes(
@@ -132,7 +132,7 @@ def start_quick_deletes(
         append_part(_new_pairs(candidates, feed, within), path, mark)
         earlier.upsert(batch, mark)
 
-    return for_each_batch(events, pair_up, checkpoint, "quick deletes", trigger, report)
+    return for_each_batch(events, pair_up, checkpoint, "quick deletes", trigger, report, cache=True)
 
 
 def _new_pairs(events: DataFrame, feed: Feed, within: timedelta) -> DataFrame:

@@ -19,7 +19,7 @@ from millrace.operators.merge import merge_in_arrival_order
 from millrace.operators.stamps import BRONZE_STAMPS, SILVER_STAMPS, stamp_processed
 from millrace.sources.keyed_table import KeyedTable
 from millrace.sources.tables import Mark
-from millrace.streaming.batches import DEFAULT_TRIGGER, Reporter, for_each_batch, log_batch
+from millrace.streaming.batches import DEFAULT_TRIGGER, Reporter, cached, for_each_batch, log_batch
 from millrace.streaming.bronze import read_bronze_stream
 from millrace.streaming.dedup import first_seen
 
@@ -107,9 +107,11 @@ def start_first_seen_merge(
     """
     table = silver_table(spark, silver, feed).ensure()
     changes = keyed_changes(read_bronze_stream(spark, bronze, feed), feed)
-    firsts = first_seen(changes, [*feed.keys, feed.op], feed.arrival)
+    firsts = stamp_processed(first_seen(changes, [*feed.keys, feed.op], feed.arrival))
 
     def merge(batch: DataFrame, mark: Mark) -> None:
-        table.merge(batch, lambda old: merge_in_arrival_order(old, batch, feed), mark)
+        # Spark shares no work downstream of a cached batch, so the matches are cached as well.
+        with cached(table.rows_for(batch).hint("rebalance")) as old:
+            table.replace(old, merge_in_arrival_order(old, batch, feed), mark)
 
-    return for_each_batch(stamp_processed(firsts), merge, checkpoint, "silver", trigger, report)
+    return for_each_batch(firsts, merge, checkpoint, "silver", trigger, report, cache=True)
