@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,8 @@ _MAX_ITERATIONS = 100
 _TOLERANCE = 2e-3
 _MAX_ATTEMPTS = 5
 
+Point = tuple[float, ...]
+
 
 def learn_segments(totals: DataFrame, segments: int, seed: int = 0) -> DataFrame:
     """Add a ``segment`` to rows with ``total_orders`` and ``total_revenue``.
@@ -22,37 +24,39 @@ def learn_segments(totals: DataFrame, segments: int, seed: int = 0) -> DataFrame
     Segments are numbered from the lowest typical revenue to the highest.
     """
     totals = materialize(totals)
-    if totals.isEmpty():
-        return totals.withColumn("segment", F.lit(0))
-    logarithms = [F.log1p("total_orders"), F.log1p(F.greatest("total_revenue", F.lit(0.0)))]
-    located = totals.withColumn("_point", _standardised(totals, logarithms))
-    as_vector = array_to_vector(F.col("_point"))
+    logarithms = [F.log1p(F.greatest("total_revenue", F.lit(0.0))), F.log1p("total_orders")]
+    coordinates = _standardised(totals, logarithms)
     # Many customers share a point, and a point counted once can't be drawn as two centres.
-    points = located.groupBy("_point").agg(F.count("*").alias("weight"))
-    model = _fit(points.withColumn("_point", as_vector), segments, seed)
-
-    revenues = [(centre[1], centre[0]) for centre in model.clusterCenters()]
-    numbers = F.lit([sorted(revenues).index(revenue) for revenue in revenues])
-    clustered = model.transform(located.withColumn("_point", as_vector))
-    return clustered.select(*totals.columns, F.get(numbers, "prediction").alias("segment"))
+    points = totals.groupBy(F.array(*coordinates).alias("point")).agg(F.count("*").alias("weight"))
 
+    def distance(centre: Point) -> Column:
+        return sum((coordinate - value) ** 2 for coordinate, value in zip(coordinates, centre))
 
-def _standardised(rows: DataFrame, measures: list[Column]) -> Column:
-    """The measures scaled to mean 0 and variance 1, or 0 where constant, as an array."""
-    moments = rows.agg(*(F.struct(F.mean(m), F.stddev_pop(m)) for m in measures)).first()
-    return F.array(
-        *((m - mean) / spread if spread else F.lit(0.0) for m, (mean, spread) in zip(measures, moments))
-    )
+    centres = sorted(_centres(points, segments, seed))
+    distances = F.array(*map(distance, centres)).cast("array<double>")
+    nearest = F.array_position(distances, F.array_min(distances)) - 1
+    return totals.withColumn("segment", nearest.cast("int"))
 
 
-def _fit(points: DataFrame, segments: int, seed: int) -> KMeansModel:
-    """Fit k-means, starting over in the rare case that a centre ends up without any point."""
-    kmeans = KMeans(
-        k=segments, featuresCol="_point", weightCol="weight", maxIter=_MAX_ITERATIONS, tol=_TOLERANCE
-    )
+def _standardised(rows: DataFrame, measures: list[Column]) -> list[Column]:
+    """The measures scaled to mean 0 and variance 1, or 0 where they are constant."""
+    moments = rows.agg(*(F.struct(F.mean(m), F.stddev_pop(m)) for m in measures)).first()
+    return [
+        (measure - mean) / spread if spread else F.lit(0.0)
+        for measure, (mean, spread) in zip(measures, moments)
+    ]
+
+
+def _centres(points: DataFrame, count: int, seed: int) -> list[Point]:
+    """The k-means centres, or the points themselves if there are no more than ``count``."""
+    some = points.take(count + 1)
+    if len(some) <= count:
+        return [tuple(row.point) for row in some]
+    features = points.select(array_to_vector(F.col("point")).alias("features"), "weight")
+    kmeans = KMeans(k=count, weightCol="weight", maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
+    # A fit can, rarely, leave a centre without any point.
     for attempt in range(_MAX_ATTEMPTS):
-        model = kmeans.setSeed(seed + attempt).fit(points)
-        sizes = model.summary.clusterSizes
-        if sum(size > 0 for size in sizes) == min(segments, sum(sizes)):
+        model = kmeans.setSeed(seed + attempt).fit(features)
+        if sum(size > 0 for size in model.summary.clusterSizes) == count:
             break
-    return model
+    return [tuple(centre.tolist()) for centre in model.clusterCenters()]

@@ -66,6 +66,19 @@ def first_seen_losses(log: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def conflicting_copies(log: DataFrame, feed: Feed) -> DataFrame:
+    """The changes whose redeliveries disagree, so that it matters which copy a merge believes."""
+    compared = [*feed.values, feed.op]
+    # Wrapped in a struct, a null counts as a value like any other.
+    disagreements = {name: F.min(F.struct(name)) != F.max(F.struct(name)) for name in compared}
+    changes = sequenced_changes(log, feed).groupBy(*feed.keys, feed.sequence)
+    return changes.agg(
+        F.count("*").alias("copies"),
+        F.min(feed.arrival).alias(f"first_{feed.arrival}"),
+        joined_labels(disagreements).alias("differing_fields"),
+    ).where("differing_fields <> ''")
+
+
 def reconcile(extract: DataFrame, table: DataFrame, feed: Feed) -> DataFrame:
     """The keys on which a table disagrees with a full extract of its source.
 

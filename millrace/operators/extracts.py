@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.feed import CREATE, DELETE, UPDATE, Feed
-from millrace.functions.conditions import differs
 
 
 def latest_extract(extracts: DataFrame, date: str) -> DataFrame:
@@ -17,7 +16,10 @@ def latest_extract(extracts: DataFrame, date: str) -> DataFrame:
 
 
 def snapshot_changes(new: DataFrame, feed: Feed, old: DataFrame | None = None) -> DataFrame:
-    """The changes that turn ``old`` into ``new``; without ``old``, a create for every row."""
+    """The changes that turn ``old`` into ``new``; without ``old``, a create for every row.
+
+    A key that ``old`` holds several times is updated if any of its rows differs.
+    """
     if old is None:
         return new.withColumn(feed.op, F.lit(CREATE))
     sides = [
@@ -42,14 +44,15 @@ def successive_changes(extracts: DataFrame, feed: Feed, date: str) -> DataFrame:
 
 
 def _differences(sides: DataFrame, by: Sequence[str], feed: Feed) -> DataFrame:
-    """Compare the older and newer row of each group. Rows on one side must be copies."""
+    """Compare the older rows of each group with its newer ones, which must be copies."""
     values, is_newer = F.struct(*feed.values), F.col("_is_newer")
+    older, newer = F.when(~is_newer, values), F.when(is_newer, values)
     pairs = sides.groupBy(*by).agg(
-        F.max(F.when(~is_newer, values)).alias("old"), F.max(F.when(is_newer, values)).alias("new")
+        F.min(older).alias("least_old"), F.max(older).alias("old"), F.max(newer).alias("new")
     )
     op = F.when(F.isnull("old"), CREATE).when(F.isnull("new"), DELETE).otherwise(UPDATE)
     return (
-        pairs.where(differs(F.col("old"), F.col("new")))
+        pairs.where("new IS DISTINCT FROM old OR new IS DISTINCT FROM least_old")
         .withColumn("shown", F.coalesce("new", "old"))
         .select(*by, "shown.*", op.alias(feed.op))
     )

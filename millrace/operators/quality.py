@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -68,32 +69,19 @@ def check_between(column: str, low: float | None = None, high: float | None = No
 class QualityError(Exception):
     """Data failed checks that it must pass before it moves on."""
 
-    def __init__(self, failed: Sequence[str]) -> None:
+    def __init__(self, failed: Sequence[str], report: DataFrame | None = None) -> None:
         super().__init__(f"failed data-quality checks: {', '.join(failed)}")
         self.failed = list(failed)
+        self.report = report
 
 
 def validate_suite(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """One row per check: how many rows failed it, whether it passed and whether all of them did."""
-    present = set(rows.columns)
-
-    def result(check: Check) -> Column:
-        exists = check.column in present
-        unexpected = F.count_if(check.fails() if exists else F.lit(False))
-        return F.struct(
-            F.lit(check.kind).alias("check_kind"),
-            F.lit(check.column).alias("column_name"),
-            F.count("*").alias("total_rows"),
-            unexpected.alias("unexpected"),
-            (unexpected == 0 if exists else F.lit(False)).alias("success"),
-        )
-
-    results = rows.agg(F.array(*map(result, checks)).alias("results"))
-    return results.select(F.inline("results"), F.array_min("results.success").alias("suite_success"))
+    return _report(rows, _results(checks, rows.columns))
 
 
-def quality_gate(report: DataFrame) -> None:
-    """Log each line of a :func:`validate_suite` report and raise if any check failed."""
+def quality_gate(report: DataFrame) -> DataFrame:
+    """Log each line of a :func:`validate_suite` report; return it, or raise if any check failed."""
     failed = []
     for line in report.collect():
         name = f"{line.column_name}_{line.check_kind}"
@@ -102,19 +90,23 @@ def quality_gate(report: DataFrame) -> None:
         if not line.success:
             failed.append(name)
     if failed:
-        raise QualityError(failed)
+        raise QualityError(failed, report)
+    return report
 
 
 class Gate:
-    """Checks micro-batches, and keeps its ``refusal``, which a stream only passes on as text."""
+    """A :func:`quality_gate` for the micro-batches of one stream.
+
+    A stream passes an error on only as text, so the gate also keeps it as its ``refusal``.
+    """
 
     def __init__(self, checks: Sequence[Check]) -> None:
-        self.checks = checks
         self.refusal: QualityError | None = None
+        self._results = cache(partial(_results, checks))
 
-    def __call__(self, rows: DataFrame) -> None:
+    def __call__(self, batch: DataFrame) -> None:
         try:
-            quality_gate(validate_suite(rows, self.checks))
+            quality_gate(_report(batch, self._results(tuple(batch.columns))))
         except QualityError as error:
             self.refusal = error
             raise
@@ -151,6 +143,28 @@ def failure_trend(
     )
 
 
+def _results(checks: Sequence[Check], columns: Sequence[str]) -> Column:
+    """One aggregate that evaluates all the checks."""
+
+    def result(check: Check) -> Column:
+        exists = check.column in columns
+        unexpected = F.count_if(check.fails() if exists else F.lit(False))
+        return F.struct(
+            F.lit(check.kind).alias("check_kind"),
+            F.lit(check.column).alias("column_name"),
+            F.count("*").alias("total_rows"),
+            unexpected.alias("unexpected"),
+            (unexpected == 0 if exists else F.lit(False)).alias("success"),
+        )
+
+    return F.array(*map(result, checks)).alias("results")
+
+
+def _report(rows: DataFrame, results: Column) -> DataFrame:
+    all_passed = "array_min(results.success) AS suite_success"
+    return rows.agg(results).selectExpr("inline(results)", all_passed)
+
+
 def _any_failure_by(checks: Sequence[Check], label: Callable[[Check], str]) -> dict[str, Column]:
     """For each label, whether a row fails any of the checks that share it."""
     labels = dict.fromkeys(map(label, checks))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators import audits, images
-from millrace.operators.extracts import latest_extract
+from millrace.operators.extracts import latest_extract, snapshot_changes
+from millrace.operators.filters import drop_null_keys
 from millrace.plans import sql_parts as sql
 from millrace.plans.inputs import landed_events, live_sales, load
 from millrace.retail import SALES
@@ -74,6 +75,22 @@ FIRST_SEEN_LOSS_AUDIT_SQL = f"""
     WHERE seen.state IS DISTINCT FROM ordered.state"""
 
 
+def conflicting_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the changes that were delivered more than once with different contents."""
+    return audits.conflicting_copies(load(spark, data_dir, "bronze_changes"), SALES)
+
+
+_DISAGREEING_FIELDS = sql.names_where(
+    {name: f"count(DISTINCT [{name}]) > 1" for name in (*SALES.values, "cdc_op")}
+)
+
+CONFLICTING_REDELIVERIES_SQL = f"""
+    SELECT sale_id, seq, count(*) AS copies, min(file_no) AS first_file_no,
+           {_DISAGREEING_FIELDS} AS differing_fields
+    FROM bronze_changes WHERE {sql.IS_SEQUENCED}
+    GROUP BY sale_id, seq HAVING differing_fields <> ''"""
+
+
 def source_silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile silver with the latest full extract of the source, sale by sale."""
     extract = latest_extract(load(spark, data_dir, "source_extracts"), "extract_date")
@@ -98,6 +115,24 @@ SOURCE_SILVER_RECONCILIATION_SQL = f"""
     FROM {sql.LATEST_EXTRACT} AS source FULL JOIN stored USING (sale_id) WHERE status IS NOT NULL"""
 
 
+def silver_resync_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derive the one batch of changes whose merge brings silver back in line with the source."""
+    extract = latest_extract(load(spark, data_dir, "source_extracts"), "extract_date")
+    return snapshot_changes(extract, SALES, drop_null_keys(live_sales(spark, data_dir), SALES.keys))
+
+
+SILVER_RESYNC_CHANGES_SQL = f"""
+    WITH stored AS (SELECT * FROM {sql.LIVE_SALES} WHERE sale_id IS NOT NULL),
+    source AS (SELECT {sql.FIELDS} FROM {sql.LATEST_EXTRACT})
+    SELECT DISTINCT source.*, if(stored.sale_id IS NULL, 'c', 'u') AS cdc_op
+    FROM source LEFT JOIN stored ON source.sale_id = stored.sale_id
+    WHERE stored.sale_id IS NULL OR {_DIFFERING_FIELDS} <> ''
+    UNION ALL
+    SELECT {sql.FIELDS}, 'd' FROM stored ANTI JOIN source USING (sale_id)
+    QUALIFY row_number() OVER (
+        PARTITION BY sale_id ORDER BY {", ".join(f"{name} DESC" for name in SALES.values)}) = 1"""
+
+
 def gold_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the stored gold table against totals recomputed from silver."""
     gold = load(spark, data_dir, "gold_customers")

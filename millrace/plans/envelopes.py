@@ -15,6 +15,15 @@ from millrace.plans.inputs import landed_events, load
 from millrace.retail import SALES
 
 
+def flatten_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flatten the landed events in one batch: each field from ``after``, or else from ``before``."""
+    return flatten_envelope(landed_events(spark, data_dir).where("is_event"), SALES)
+
+
+FLATTEN_CHANGES_SQL = f"""
+    SELECT file_no, seq, {sql.FIELDS}, cdc_op FROM {sql.FLAT_EVENTS} WHERE is_event"""
+
+
 def flatten_whole_image(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten each event from the one image its op describes, so that updates can set nulls."""
     changes = flatten_envelope(landed_events(spark, data_dir), SALES, read=own_image)

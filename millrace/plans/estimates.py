@@ -12,6 +12,7 @@ from millrace.feed import CREATE
 from millrace.functions.times import event_instant, utc_date
 from millrace.operators import sketches
 from millrace.operators.filters import filter_ops
+from millrace.operators.metrics import sales_metrics
 from millrace.operators.stamps import INGESTED_AT
 from millrace.plans import sql_parts as sql
 from millrace.plans.inputs import live_sales, load
@@ -23,6 +24,11 @@ LAG_QUANTILES = {"p50_lag": 0.5, "p95_lag": 0.95, "p99_lag": 0.99}
 KEY_COLUMNS = ("sale_id", "customer_id", "product_id")
 
 
+def approx_customer_metrics(spark: SparkSession, data_dir: str, rsd: float = 0.05) -> DataFrame:
+    """Compute gold in one batch with estimated orders, which shuffles no sale ids."""
+    return sales_metrics(live_sales(spark, data_dir), ["customer_id"], rsd)
+
+
 def approx_product_reach(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
     """Estimate each product's distinct orders and buyers over the whole change log."""
     changes = filter_ops(load(spark, data_dir, "bronze_changes"), SALES)
@@ -69,8 +75,8 @@ def approx_ingest_lag_quantiles(
 
 EXACT_INGEST_LAGS_SQL = f"""
     SELECT {sql.INGEST_DATE} AS ingest_date, list(seconds ORDER BY seconds) AS lags
-    FROM (SELECT *, CAST(floor((epoch_us(_ingested_at) - epoch_us({sql.EVENT_TIME})) / 1000000)
-                         AS BIGINT) AS seconds
+    FROM (SELECT *, epoch_us(_ingested_at) - epoch_us({sql.EVENT_TIME}) AS micros,
+                 micros // 1000000 - if(micros % 1000000 < 0, 1, 0) AS seconds
           FROM bronze_changes WHERE cdc_op = 'c')
     WHERE seconds IS NOT NULL GROUP BY 1"""
 

@@ -24,16 +24,20 @@ _SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def load_as_found(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with the columns that its files really have."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table under its declared schema, if it has one."""
     if name not in _SCHEMAS:
         return load_as_found(spark, data_dir, name)
-    return spark.read.schema(_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def live_sales(spark: SparkSession, data_dir: str) -> DataFrame:

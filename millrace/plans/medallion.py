@@ -16,7 +16,7 @@ from millrace.plans.inputs import load
 from millrace.retail import SALES
 from millrace.sources.folders import scratch_path
 from millrace.sources.replay import equal_ranges, replay_landing
-from millrace.streaming.batches import BatchReport, log_batch, wait_until_idle
+from millrace.streaming.batches import BatchReport, log_batch, wait_for_batch, wait_until_idle
 from millrace.streaming.medallion import Medallion, Triggers
 
 BY_CUSTOMER = ("customer_id",)
@@ -24,7 +24,6 @@ STOP_AT = datetime(2026, 7, 8, tzinfo=timezone.utc)
 
 # For working through an archive, where there is no reason to wait between batches.
 _BACKLOG_TRIGGERS = Triggers.all("50 milliseconds")
-_POLL_SECONDS = 0.1
 _REPORT = pa.schema({"layer": pa.string(), "batch_id": pa.int64(), "batch_rows": pa.int64()})
 
 
@@ -91,8 +90,7 @@ def medallion_continuous_run(
     chain.run_once()
     with chain.running(triggers) as (bronze, *_):
         for batch_id, _ in enumerate(landings, start=1):
-            while ("bronze", batch_id) not in reports:
-                bronze.awaitTermination(_POLL_SECONDS)
+            wait_for_batch(bronze, batch_id)
     chain.run_once()
 
     layers = {"bronze": chain.bronze(), "silver": chain.silver(), "gold": chain.gold()}

@@ -60,6 +60,14 @@ FILTER_POSITIVE_SQL = """
     SELECT * FROM bronze_changes WHERE quantity > 0 AND price > 0 AND NOT isnan(price)"""
 
 
+def filter_ops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the silver rows that may count in gold: those written by a create or an update."""
+    return filters.filter_ops(load(spark, data_dir, "silver_sales"), SALES)
+
+
+FILTER_OPS_SQL = f"SELECT * FROM {sql.LIVE_SALES}"
+
+
 def merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each sale's last change to arrive into silver, and store the result in one commit."""
     log = filters.drop_null_keys(load(spark, data_dir, "bronze_changes"), SALES.keys)

@@ -15,6 +15,7 @@ from millrace.sources.tables import read_table
 from millrace.streaming.bronze import read_bronze
 from millrace.streaming.monitors import (
     read_hourly_sales,
+    start_first_seen_filter,
     start_hourly_sales,
     start_quick_deletes,
     start_redelivery_filter,
@@ -25,6 +26,19 @@ _CANCELLATION_SCHEMA = (
 )
 
 
+def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pass on only the first row ever per sale and op, across all batches and restarts."""
+    run = Rehearsal.new(spark, "first-seen")
+    job = run.job(start_first_seen_filter, SALES, ["sale_id", "cdc_op"])
+    run.feed_table(load(spark, data_dir, "bronze_changes"), job)
+    return read_bronze(spark, run.target, SALES)
+
+
+STREAM_DEDUP_SQL = """
+    SELECT * FROM bronze_changes
+    QUALIFY row_number() OVER (PARTITION BY sale_id, cdc_op ORDER BY file_no) = 1"""
+
+
 def stream_redelivery_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop redelivered changes from the stream, remembering each change for only a day."""
     run, log = Rehearsal.new(spark, "redeliveries"), load(spark, data_dir, "bronze_changes")

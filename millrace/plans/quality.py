@@ -12,37 +12,28 @@ from millrace.functions.times import utc_date
 from millrace.operators.latest import current_rows
 from millrace.operators.metrics import sales_metrics
 from millrace.operators.profile import profile_columns
-from millrace.operators.quality import (
-    QualityError,
-    failure_trend,
-    quality_gate,
-    quarantine_split,
-    validate_suite,
-)
+from millrace.operators.quality import QualityError, failure_trend, quarantine_split
 from millrace.operators.rules import validate_rules
 from millrace.operators.stamps import AGGREGATED_AT, INGESTED_AT, stamp_aggregated, stamp_processed
 from millrace.plans import sql_parts as sql
-from millrace.plans.inputs import load, load_as_found
+from millrace.plans.inputs import load, load_as_found, table_path
 from millrace.retail import BRONZE_CHECKS, SALES
-from millrace.sources.folders import materialize, scratch_path
+from millrace.sources.folders import scratch_path
 from millrace.sources.tables import write_table
+from millrace.streaming.bronze import validate_bronze
 
 log = logging.getLogger(__name__)
 
 RULED_TABLES = ("bronze_changes", "silver_sales", "gold_customers")
 
 
-def bronze_validation_gate(spark: SparkSession, data_dir: str, enforce: bool = False) -> DataFrame:
-    """Report on bronze's twelve checks. If any fails, the gate's refusal is raised or logged."""
-    bronze = load_as_found(spark, data_dir, "bronze_changes")
-    report = materialize(validate_suite(bronze, BRONZE_CHECKS))
+def bronze_validation_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run bronze's twelve checks and return their report, even if the gate refuses."""
     try:
-        quality_gate(report)
+        return validate_bronze(spark, table_path(data_dir, "bronze_changes"), BRONZE_CHECKS)
     except QualityError as refusal:
-        if enforce:
-            raise
         log.warning("bronze may not go on to silver: %s", refusal)
-    return report
+        return refusal.report
 
 
 _SUITE = [

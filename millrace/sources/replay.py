@@ -6,6 +6,7 @@ function is a generator that yields after every instalment, and at least once.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
@@ -14,17 +15,16 @@ from pyspark.sql import functions as F
 from millrace.sources.folders import Folder
 from millrace.sources.landing import BUNDLE_OPTIONS, BUNDLE_SUFFIX
 
-DEFAULT_INSTALMENTS = 2
+MIN_INSTALMENTS = 2
+ROWS_PER_INSTALMENT = 5_000_000_000
 
 
-def equal_ranges(rows: DataFrame, column: Column | str, count: int = DEFAULT_INSTALMENTS) -> Column:
-    """Instalment numbers that cut an integer column into ``count`` ranges of equal width."""
-    least, greatest = rows.agg(F.min(column), F.max(column)).first()
-    if least is None:
-        return F.lit(0)
-    values = F.col(column) if isinstance(column, str) else column
-    cuts = (least + (greatest - least) * index // count for index in range(1, count))
-    return sum((F.when(values > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+def equal_ranges(rows: DataFrame, column: Column | str, at_least: int = MIN_INSTALMENTS) -> Column:
+    """Instalment numbers that cut a numeric column into equal ranges, more for a larger table."""
+    total, least, greatest = rows.agg(F.count("*"), F.min(column), F.max(column)).first()
+    count = max(at_least, math.ceil(total / ROWS_PER_INSTALMENT))
+    bucket = F.width_bucket(column, F.lit(least), F.lit(greatest), count)
+    return F.least(bucket, F.lit(count))
 
 
 def replay_table(rows: DataFrame, instalment: Column, path: str) -> Iterator[None]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager, nullcontext
@@ -21,6 +22,7 @@ log = logging.getLogger(__name__)
 AVAILABLE_NOW = "available now"
 DEFAULT_TRIGGER = "10 seconds"
 
+_MIN_ROWS_PER_TASK = 10_000
 _POLL_SECONDS = 0.05
 
 
@@ -66,7 +68,8 @@ def for_each_batch(
     def handle(batch: DataFrame, mark: Mark) -> int:
         with cached(batch) if cache else nullcontext():
             if rows := batch.count():
-                apply(batch, mark)
+                # However few its rows, a stateful batch has a partition for every state store.
+                apply(batch.coalesce(math.ceil(rows / _MIN_ROWS_PER_TASK)), mark)
         return rows
 
     return _start(stream, handle, checkpoint, name, trigger, report)
@@ -99,6 +102,13 @@ def wait_until_idle(queries: Sequence[StreamingQuery]) -> None:
         query.processAllAvailable()
 
 
+def wait_for_batch(query: StreamingQuery, batch_id: int) -> None:
+    """Block until the stream has completed that micro-batch or has ended, and raise if it failed."""
+    while not any(p.batchId >= batch_id and p.numInputRows for p in query.recentProgress):
+        if query.awaitTermination(_POLL_SECONDS):
+            return
+
+
 def stop_streams(queries: Sequence[StreamingQuery], grace_seconds: float = 60) -> None:
     """Stop the streams in order, giving each time to finish its batch, and raise if any failed.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,8 +18,9 @@ from millrace.operators.envelope import (
     rejection_reason,
 )
 from millrace.operators.images import undeclared_fields
+from millrace.operators.quality import Check, quality_gate, validate_suite
 from millrace.operators.stamps import BRONZE_STAMPS, INGESTED_AT, stamp_ingested
-from millrace.sources.folders import Folder
+from millrace.sources.folders import Folder, materialize
 from millrace.sources.landing import read_landing_stream
 from millrace.sources.tables import Mark, append_part, read_table, read_table_stream
 from millrace.streaming.batches import (
@@ -40,6 +43,14 @@ def read_bronze_stream(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     return read_table_stream(spark, path, feed.schema(**BRONZE_STAMPS))
 
 
+def validate_bronze(spark: SparkSession, path: str, checks: Sequence[Check]) -> DataFrame:
+    """Check all committed rows under the schema they really have, and return the report.
+
+    If any check fails, the :class:`QualityError` that is raised carries the report instead.
+    """
+    return quality_gate(materialize(validate_suite(read_table(spark, path), checks)))
+
+
 def start_bronze_ingest(
     spark: SparkSession,
     landing: str,

@@ -80,14 +80,18 @@ class Medallion:
     def landing_path(self) -> str:
         return self.landing or f"{self.base}/landing"
 
+    def path(self, layer: str) -> str:
+        """Where the live generation keeps 'bronze', 'silver' or 'gold'."""
+        return f"{self._live()}/{layer}"
+
     def bronze(self) -> DataFrame:
-        return read_bronze(self.spark, f"{self._live()}/bronze", self.feed)
+        return read_bronze(self.spark, self.path("bronze"), self.feed)
 
     def silver(self) -> DataFrame:
-        return read_silver(self.spark, f"{self._live()}/silver", self.feed)
+        return read_silver(self.spark, self.path("silver"), self.feed)
 
     def gold(self) -> DataFrame:
-        return read_gold(self.spark, f"{self._live()}/gold", self.by)
+        return read_gold(self.spark, self.path("gold"), self.by)
 
     @contextmanager
     def running(self, triggers: Triggers = Triggers()) -> Iterator[list[StreamingQuery]]:

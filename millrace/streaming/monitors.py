@@ -18,7 +18,13 @@ from millrace.operators.stamps import INGESTED_AT
 from millrace.sources.folders import Folder
 from millrace.sources.keyed_table import KeyedTable
 from millrace.sources.tables import Mark, append_part
-from millrace.streaming.batches import DEFAULT_TRIGGER, Reporter, for_each_batch, log_batch
+from millrace.streaming.batches import (
+    DEFAULT_TRIGGER,
+    Reporter,
+    append_sink,
+    for_each_batch,
+    log_batch,
+)
 from millrace.streaming.bronze import read_bronze_stream
 from millrace.streaming.dedup import drop_redeliveries, first_seen
 
@@ -49,6 +55,22 @@ def start_redelivery_filter(
     return for_each_batch(passing, append, checkpoint, "redeliveries", trigger, report, cache=True)
 
 
+def start_first_seen_filter(
+    spark: SparkSession,
+    bronze: str,
+    path: str,
+    checkpoint: str,
+    feed: Feed,
+    identity: Sequence[str],
+    *,
+    trigger: str = DEFAULT_TRIGGER,
+    report: Reporter = log_batch,
+) -> StreamingQuery:
+    """Append only the first row ever of each ``identity`` to another table; null is one value."""
+    firsts = first_seen(read_bronze_stream(spark, bronze, feed), identity, feed.arrival)
+    return append_sink(firsts, path, checkpoint, "first seen", trigger, report)
+
+
 def read_hourly_sales(spark: SparkSession, path: str) -> DataFrame:
     hours = KeyedTable(spark, path, ["hour_start"], _HOURLY_SCHEMA).read()
     return hours.select("hour_start", "total_orders", total_revenue(), "late_orders")
