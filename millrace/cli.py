@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import argparse
 import inspect
 import logging
 import signal
 import threading
-from collections.abc import Sequence
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,7 +41,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _run(spark: SparkSession, args: argparse.Namespace) -> None:
+def _run(spark: SparkSession, args: Namespace) -> None:
     """keep bronze, silver and gold current until interrupted"""
     chain = _chain(spark, args, checks=BRONZE_CHECKS if args.gate else ())
     if args.once:
@@ -55,34 +55,34 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
             pass
 
 
-def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+def _refresh(spark: SparkSession, args: Namespace) -> None:
     """rebuild all layers from the landing folder"""
     _chain(spark, args).full_refresh()
 
 
-def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
+def _validate(spark: SparkSession, args: Namespace) -> None:
     """check bronze, and fail if any check does"""
     validate_bronze(spark, _chain(spark, args).path("bronze"), BRONZE_CHECKS)
 
 
-def _show(spark: SparkSession, args: argparse.Namespace) -> None:
+def _show(spark: SparkSession, args: Namespace) -> None:
     """print a layer's first rows and its row count"""
     _print(getattr(_chain(spark, args), args.layer)())
 
 
-def _publish_table(spark: SparkSession, args: argparse.Namespace) -> None:
+def _publish_table(spark: SparkSession, args: Namespace) -> None:
     """land a Parquet table of sales as create events"""
     table = read_table(spark, args.table)
     publish_table(table, args.position, _chain(spark, args).landing_path, SALES)
 
 
-def _publish_changes(spark: SparkSession, args: argparse.Namespace) -> None:
+def _publish_changes(spark: SparkSession, args: Namespace) -> None:
     """land a Parquet table of flat changes as events"""
     changes = read_table(spark, args.table)
     publish_changes(changes, _chain(spark, args).landing_path, f"{args.base}/set_aside", SALES)
 
 
-def _job(spark: SparkSession, args: argparse.Namespace) -> None:
+def _job(spark: SparkSession, args: Namespace) -> None:
     """run a ready-made job on a folder of tables"""
     result = all_jobs()[args.name](spark, args.data_dir)
     _print(write_table(result, args.output) if args.output else result)
@@ -93,7 +93,7 @@ def _list_jobs() -> None:
         print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
 
 
-def _chain(spark: SparkSession, args: argparse.Namespace, **options: object) -> Medallion:
+def _chain(spark: SparkSession, args: Namespace, **options: object) -> Medallion:
     layout = {"first_seen": args.first_seen, "landing": args.landing}
     return Medallion(spark, args.base, SALES, ["customer_id"], **layout, **options)
 
@@ -106,22 +106,22 @@ def _print(rows: DataFrame) -> None:
 def _setting(text: str) -> tuple[str, str]:
     name, separator, value = text.partition("=")
     if not separator:
-        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, got {text!r}")
+        raise ArgumentTypeError(f"expected NAME=VALUE, got {text!r}")
     return name, value
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("millrace", description="Change data capture on PySpark.")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser("millrace", description="Change data capture on PySpark.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     parser.add_argument("--conf", action="append", default=[], type=_setting, metavar="NAME=VALUE")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    chain = argparse.ArgumentParser(add_help=False)
+    chain = ArgumentParser(add_help=False)
     chain.add_argument("base", help="the folder that holds all layers")
     chain.add_argument("--landing", help="the landing folder, if not BASE/landing")
     chain.add_argument("--first-seen", action="store_true", help="merge a feed that has no seq")
 
-    def add(name: str, command: object, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable[..., None], *parents: ArgumentParser) -> ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, parents=parents)
         subparser.set_defaults(command=command)
         return subparser
@@ -129,7 +129,9 @@ def _parser() -> argparse.ArgumentParser:
     run = add("run", _run, chain)
     run.add_argument("--once", action="store_true", help="process what has landed, then exit")
     run.add_argument("--gate", action="store_true", help="halt at a batch that fails its checks")
-    run.add_argument("--triggers", nargs=3, default=Triggers(), metavar=("BRONZE", "SILVER", "GOLD"))
+    run.add_argument(
+        "--triggers", nargs=3, default=Triggers(), metavar="INTERVAL", help="one for each layer"
+    )
     add("refresh", _refresh, chain)
     add("validate", _validate, chain)
     add("show", _show, chain).add_argument("layer", choices=Triggers._fields)

@@ -1,27 +1,32 @@
-"""The risk that a new sale will be deleted, by logistic regression on what its create says."""
+"""The risk that a new sale will be deleted, judged by what its create says.
+
+A logistic regression on price, quantity and time of day gives the log-odds. Each product and each
+customer then shifts them by how far its own sales departed from that, shrunk towards zero. These
+shifts are tables that are joined in, so no part of the model on the driver grows with the data.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.feed import CREATE, DELETE, Feed
-from millrace.functions.times import HOUR_SECONDS, event_instant, period_number
+from millrace.functions.times import DAY_SECONDS, event_instant, period_number
 from millrace.operators.filters import filter_ops
+from millrace.operators.joins import lookup_join
 from millrace.operators.latest import distinct_changes, least_per_key
-from millrace.sources.folders import materialize, scratch_path
+from millrace.sources.folders import materialize
 
 CANCELLED = "cancelled"
 
-# Ids are hashed into this many weights, so the model's size doesn't grow with the data.
-_HASHED_FEATURES = 1 << 14
-# The weights have a normal prior with this variance, which keeps rare ids close to no effect.
-_PRIOR_VARIANCE = 0.1
-_MAX_ITERATIONS = 50
+_PARTS_OF_DAY = 8
+# Keeps the regression's weights finite when a signal separates the outcomes perfectly.
+_REGULARISATION = 1e-3
 _TOLERANCE = 1e-4
+# The variance expected of an id's shift, before any of its sales are seen.
+_PRIOR_VARIANCE = 0.1
 
 
 def creates_with_outcome(log: DataFrame, feed: Feed) -> DataFrame:
@@ -33,45 +38,54 @@ def creates_with_outcome(log: DataFrame, feed: Feed) -> DataFrame:
         feed.keys,
         F.when(~feed.is_delete(), sequence),
         _last_delete=F.max(F.when(feed.is_delete(), sequence)),
-    )
+    ).where(F.isnotnull(sequence))
     cancelled = F.coalesce(F.col("_last_delete") > sequence, F.lit(False))
-    return creates.where(F.isnotnull(sequence)).withColumn(CANCELLED, cancelled).drop("_last_delete")
+    return creates.withColumn(CANCELLED, cancelled).drop("_last_delete")
 
 
 def score_cancellations(creates: DataFrame, is_training: Column) -> DataFrame:
     """Add a ``risk`` to every create, learned from the outcomes of the training rows alone."""
-    creates = materialize(creates)
-    examples, cancelled = creates.where(is_training).agg(F.count("*"), F.count_if(CANCELLED)).first()
-    if cancelled in (0, examples):
-        return creates.withColumn("risk", F.lit((cancelled + 1) / (examples + 2)))
-
-    signals = _signals()
-    hasher = FeatureHasher(inputCols=list(signals), outputCol="features", numFeatures=_HASHED_FEATURES)
-    featured = hasher.transform(creates.withColumns(signals))
-    model = LogisticRegression(
-        regParam=1 / (_PRIOR_VARIANCE * examples),
-        standardization=False,
-        maxIter=_MAX_ITERATIONS,
-        tol=_TOLERANCE,
-    ).fit(featured.where(is_training).withColumn("label", F.col(CANCELLED).cast("double")))
-    # A freshly fitted model refers to its training session, which can't always be sent to
-    # executors. A stored one is only its weights.
-    path = f"{scratch_path(creates.sparkSession, 'cancellations')}/model"
-    model.save(path)
-    scored = LogisticRegressionModel.load(path).transform(featured)
-    risk = vector_to_array(F.col("probability"))[1]
-    return scored.select(*creates.columns, risk.alias("risk"))
-
-
-def _signals() -> dict[str, Column]:
-    """The model's inputs. Numbers are always finite; a null category adds no feature."""
-    signals = {
-        "_hour": F.pmod(period_number(event_instant("event_ts"), HOUR_SECONDS), 24).cast("string"),
-        "_product": F.col("product_id"),
-        "_customer": F.col("customer_id"),
-    }
+    label = F.when(is_training, F.col(CANCELLED).cast("double"))
+    examples = materialize(creates.withColumns({"_label": label, "_signals": _signals()}))
+    count, cancelled = examples.agg(F.count("_label"), F.count_if(F.col("_label") == 1)).first()
+    if cancelled in (0, count):
+        constant = F.lit((cancelled + 1) / (count + 2))
+        return examples.select(*creates.columns, constant.alias("risk"))
+
+    examples = examples.withColumn("_log_odds", _fit_log_odds(examples))
+    scored, log_odds = examples, F.col("_log_odds")
+    for name in ("product_id", "customer_id"):
+        scored = lookup_join(scored, _shifts(examples, name), [name], "left")
+        log_odds += F.coalesce(f"_{name}_shift", F.lit(0.0))
+    return scored.select(*creates.columns, _probability(log_odds).alias("risk"))
+
+
+def _signals() -> Column:
+    """The regression's inputs as an array of numbers that are always finite."""
+    period = period_number(event_instant("event_ts"), DAY_SECONDS // _PARTS_OF_DAY)
+    signals = [F.pmod(period, _PARTS_OF_DAY).eqNullSafe(part) for part in range(_PARTS_OF_DAY)]
     for name in ("quantity", "price"):
         is_usable = F.coalesce((F.col(name) > 0) & (F.col(name) < float("inf")), F.lit(False))
-        signals[f"_log_{name}"] = F.when(is_usable, F.log(name)).otherwise(0.0)
-        signals[f"_no_{name}"] = (~is_usable).cast("double")
-    return signals
+        signals += [is_usable, F.when(is_usable, F.log(name)).otherwise(0.0)]
+    return F.array(*(signal.cast("double") for signal in signals))
+
+
+def _fit_log_odds(examples: DataFrame) -> Column:
+    training = examples.where("_label IS NOT NULL")
+    model = LogisticRegression(labelCol="_label", regParam=_REGULARISATION, tol=_TOLERANCE).fit(
+        training.select("_label", array_to_vector(F.col("_signals")).alias("features"))
+    )
+    terms = (F.get("_signals", i) * w for i, w in enumerate(model.coefficients.toArray().tolist()))
+    return sum(terms, F.lit(model.intercept))
+
+
+def _shifts(examples: DataFrame, name: str) -> DataFrame:
+    """Each id's shift: one Newton step from zero towards the mode of its posterior."""
+    expected = _probability(F.col("_log_odds"))
+    surprise, information = F.sum(F.col("_label") - expected), F.sum(expected * (1 - expected))
+    shift = surprise / (information + 1 / _PRIOR_VARIANCE)
+    return examples.where("_label IS NOT NULL").groupBy(name).agg(shift.alias(f"_{name}_shift"))
+
+
+def _probability(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))

@@ -1,7 +1,7 @@
 """Daily demand per product, forecast from the top down.
 
-Most products sell too rarely to show a weekly pattern or a trend of their own. Both are learned from
-the total of all products, and each product gets its recent share of the forecast total.
+Most products sell too rarely to show a weekly pattern or a trend of their own. Both are learned
+from the total of all products, and each product gets its recent share of the forecast total.
 """
 
 from __future__ import annotations
@@ -31,7 +31,8 @@ def forecast_orders(sales: DataFrame, item: str, day: str, start: date, days: in
     """
     dated = drop_null_keys(sales, [item, day, ORDER_ID])
     dated = dated.withColumn("offset", F.datediff(day, F.lit(start))).where(F.col("offset") < days)
-    daily = materialize(dated.groupBy(item, "offset").agg(F.count_distinct(ORDER_ID).alias("orders")))
+    orders = F.count_distinct(ORDER_ID).alias("orders")
+    daily = materialize(dated.groupBy(item, "offset").agg(orders))
     totals = _forecast_totals(_recent_totals(daily), days)
 
     offset = F.col("offset")

@@ -48,19 +48,14 @@ def first_seen_losses(log: DataFrame, feed: Feed) -> DataFrame:
     """The keys that keeping only the first change per op leaves 'lost', a 'ghost' or 'stale'."""
     change = F.struct(feed.arrival, row_state(feed).alias("state"))
     firsts = (F.min(F.when(F.col(feed.op) == op, change)) for op in ALL_OPS)
-    winners = (
-        keyed_changes(log, feed)
-        .groupBy(*feed.keys)
-        .agg(
-            F.greatest(*firsts).alias("first_seen"),
-            F.max_by(change, F.when(F.isnotnull(feed.sequence), feed.precedence())).alias("ordered"),
-        )
-    )
+    latest = F.max_by(change, F.when(F.isnotnull(feed.sequence), feed.precedence()))
+    keys = keyed_changes(log, feed).groupBy(*feed.keys)
+    winners = keys.agg(F.greatest(*firsts).alias("first_seen"), latest.alias("ordered"))
     first_seen, ordered = F.col("first_seen.state"), F.col("ordered.state")
-    status = F.when(F.isnull(first_seen), "lost").when(F.isnull(ordered), "ghost").otherwise("stale")
+    status = first_label({"lost": F.isnull(first_seen), "ghost": F.isnull(ordered)})
     return winners.where(differs(first_seen, ordered)).select(
         *feed.keys,
-        status.alias("status"),
+        status.otherwise("stale").alias("status"),
         F.col(f"first_seen.{feed.arrival}").alias(f"first_seen_{feed.arrival}"),
         F.col(f"ordered.{feed.arrival}").alias(f"ordered_{feed.arrival}"),
     )

@@ -5,7 +5,7 @@ The windows here run over rows already reduced to one per key and day, so the ca
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from millrace.feed import CREATE, DELETE, UPDATE, Feed
@@ -31,14 +31,13 @@ def day_end_states(log: DataFrame, feed: Feed) -> DataFrame:
         row_state(feed).alias("state"),
     )
     days = greatest_per_key(changes, [*feed.keys, INGEST_DATE], feed.sequence)
-    so_far = Window.partitionBy(*feed.keys).orderBy(INGEST_DATE)
-    is_newest = F.col(feed.sequence) == F.max(feed.sequence).over(so_far)
+    is_newest = F.col(feed.sequence) == F.max(feed.sequence).over(_days_of(*feed.keys))
     return days.withColumn("_newest", is_newest).where("_newest").drop("_newest", feed.sequence)
 
 
 def net_changes(log: DataFrame, feed: Feed) -> DataFrame:
     """At most one change per key and day, as ``net_op``, that leads to the day's end state."""
-    yesterday = F.lag("state").over(Window.partitionBy(*feed.keys).orderBy(INGEST_DATE))
+    yesterday = F.lag("state").over(_days_of(*feed.keys))
     days = day_end_states(log, feed).withColumn("old", yesterday)
     net_op = F.when(F.isnull("old"), CREATE).when(F.isnull("state"), DELETE).otherwise(UPDATE)
     return (
@@ -102,7 +101,7 @@ def revenue_ledger(log: DataFrame, feed: Feed, account: str) -> DataFrame:
     days = entries.groupBy(account, INGEST_DATE).agg(
         F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue")
     )
-    so_far = Window.partitionBy(account).orderBy(INGEST_DATE)
+    so_far = _days_of(account)
     return days.select(
         account,
         INGEST_DATE,
@@ -120,7 +119,7 @@ def revenue_restatements(log: DataFrame, feed: Feed, event_time: str) -> DataFra
         event_date(f"state.{event_time}").alias("sale_date"),
         amount("state.quantity", "state.price").alias("amount"),
         F.col(INGEST_DATE).alias("since"),
-        F.lead(INGEST_DATE).over(Window.partitionBy(*feed.keys).orderBy(INGEST_DATE)).alias("until"),
+        F.lead(INGEST_DATE).over(_days_of(*feed.keys)).alias("until"),
     )
     views = {
         "closing": F.expr("since <= sale_date AND (until IS NULL OR sale_date < until)"),
@@ -132,3 +131,7 @@ def revenue_restatements(log: DataFrame, feed: Feed, event_time: str) -> DataFra
         measures += [F.count_if(counts).alias(f"{view}_orders"), revenue.alias(f"{view}_revenue")]
     counted = spans.where(F.isnotnull("sale_date") & (views["closing"] | views["final"]))
     return counted.groupBy("sale_date").agg(*measures)
+
+
+def _days_of(*keys: str) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(INGEST_DATE)

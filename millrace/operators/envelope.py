@@ -70,7 +70,7 @@ def own_image(name: str) -> Column:
 
 
 def cast_payload(feed: Feed, read: FieldReader, strict: bool = False) -> dict[str, Column]:
-    """Each field in its declared type. Text that doesn't convert is null, or fails if ``strict``."""
+    """Each field in its declared type. Unconvertible text is null, or fails if ``strict``."""
     values = {}
     for name, sql_type in feed.fields.items():
         text = read(name)

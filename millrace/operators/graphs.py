@@ -16,9 +16,9 @@ from millrace.sources.folders import materialize
 def resolve_renames(renames: DataFrame) -> DataFrame:
     """For each ``old_key``, the ``new_key`` it ends at, the ``hops`` to it and the ``last_seq``.
 
-    A key's link is its rename with the highest ``seq``, the lowest ``file_no`` among equals. A chain
-    goes on only through later links, which rules out cycles. Every pass joins each unfinished chain
-    with the chain that starts where it ends, and so doubles its reach.
+    A key's link is its rename with the highest ``seq``, the lowest ``file_no`` among equals. A
+    chain goes on only through later links, which rules out cycles. Every pass joins each unfinished
+    chain with the chain that starts where it ends, and so doubles its reach.
     """
     links = greatest_per_key(renames, ["old_key"], F.struct("seq", F.bitwise_not("file_no")))
     chains = links.selectExpr(

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.feed import CREATE, DELETE, UPDATE, UPSERT_OPS, Feed
-from millrace.functions.conditions import all_of, joined_labels
+from millrace.functions.conditions import all_of, first_label, joined_labels
 from millrace.functions.text import from_text
 from millrace.operators.envelope import (
     FieldReader,
@@ -24,15 +24,8 @@ from millrace.operators.reshape import explode_present
 from millrace.operators.timelines import Timelines, last_before
 from millrace.sources.folders import materialize
 
-# The first character of a JSON value tells its type; any other starts a number.
-_JSON_TYPE_STARTS = {
-    '"': "string",
-    "{": "object",
-    "[": "array",
-    "t": "boolean",
-    "f": "boolean",
-    "n": "null",
-}
+# The characters that a JSON value of each type starts with. Any other starts a number.
+_JSON_TYPE_STARTS = {"string": '"', "object": "{", "array": "[", "boolean": "tf"}
 
 
 def merge_partial_updates(events: DataFrame, feed: Feed) -> DataFrame:
@@ -144,8 +137,7 @@ def schema_drift(files: DataFrame, feed: Feed) -> DataFrame:
     events = parse_envelopes(files, value_type="variant")
 
     def typed_field(entry: Column) -> Column:
-        json_type = _json_type(F.substring(F.to_json(entry.value), 1, 1))
-        return F.struct(entry.key.alias("field_name"), json_type.alias("json_type"))
+        return F.struct(entry.key.alias("field_name"), _json_type(entry.value).alias("json_type"))
 
     entries = (F.coalesce(F.map_entries(image), F.array()) for image in ("before", "after"))
     pairs = F.array_distinct(F.transform(F.concat(*entries), typed_field))
@@ -161,9 +153,10 @@ def schema_drift(files: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def _json_type(first_character: Column) -> Column:
-    starts = F.create_map(*(F.lit(text) for pair in _JSON_TYPE_STARTS.items() for text in pair))
-    return F.coalesce(F.try_element_at(starts, F.coalesce(first_character, F.lit("n"))), F.lit("number"))
+def _json_type(value: Column) -> Column:
+    start = F.substring(F.to_json(value), 1, 1)
+    types = {name: start.isin(*starts) for name, starts in _JSON_TYPE_STARTS.items()}
+    return first_label({"null": F.is_variant_null(value), **types}).otherwise("number")
 
 
 def _typed(feed: Feed, read: FieldReader, names: Iterable[str]) -> Column:

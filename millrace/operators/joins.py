@@ -18,9 +18,9 @@ def lookup_join(
     """Join ``rows``, whose keys may be hot, with at most one ``lookup`` row per key.
 
     Null matches null. Spark broadcasts the lookup if its size allows. Otherwise adaptive execution
-    splits the hot partitions of ``rows``, but only if both sides come straight from a shuffle, which
-    a lookup that was just grouped by the key wouldn't. Null-safe keys hash differently from plain
-    ones, so this join always has the shuffles it needs to be split.
+    splits the hot partitions of ``rows``, but only if both sides come straight from a shuffle,
+    which a lookup that was just grouped by the key wouldn't. Null-safe keys are partitioned
+    differently from plain ones, so this join always has the shuffles it needs to be split.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
     match = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))

@@ -88,4 +88,4 @@ def _pick(
     columns = rows.columns
     row = choose(F.struct(*(name for name in columns if name not in keys)), by).alias("_row")
     picked = rows.groupBy(*keys).agg(row, *(total.alias(name) for name, total in totals.items()))
-    return picked.selectExpr(*(name if name in keys else f"_row.{name}" for name in columns), *totals)
+    return picked.select(*(name if name in keys else f"_row.{name}" for name in columns), *totals)

@@ -42,7 +42,7 @@ def merge_changes(target: DataFrame, batch: DataFrame, feed: Feed) -> DataFrame:
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Overwrite the matches of each source row or insert it, with ``action``. Nothing is deleted."""
+    """Overwrite each source row's matches or insert it, with ``action``. Nothing is deleted."""
     require_unique_keys(source, keys)
     return _merge(target, source, keys, clears=F.lit(False), writes=F.lit(True))
 
@@ -72,7 +72,8 @@ def _merge(
 ) -> DataFrame:
     """Merge one source row per key, which first ``clears`` its matches and then ``writes``."""
     row = F.struct(*target.columns)
-    source = source.select(*keys, row.alias("_new"), clears.alias("_clears"), writes.alias("_writes"))
+    effects = row.alias("_new"), clears.alias("_clears"), writes.alias("_writes")
+    source = source.select(*keys, *effects)
 
     matched = lookup_join(target, drop_null_keys(source, keys), keys, "left")
     stored = matched.where("_clears IS NOT TRUE").select(
@@ -81,6 +82,7 @@ def _merge(
     )
 
     stored_keys = drop_null_keys(target, keys).select(*keys).distinct()
-    unmatched = lookup_join(source.where("_writes"), stored_keys, keys, "left_anti", ~F.col("_clears"))
+    written = source.where("_writes")
+    unmatched = lookup_join(written, stored_keys, keys, "left_anti", ~F.col("_clears"))
     inserted = unmatched.select("_new", F.lit("inserted").alias(ACTION))
     return stored.union(inserted).select("_new.*", ACTION)

@@ -118,7 +118,8 @@ def quarantine_split(rows: DataFrame, checks: Sequence[Check]) -> tuple[DataFram
         raise QualityError(missing)
     failures = _any_failure_by(checks, lambda check: check.name)
     is_bad = F.coalesce(any_of(failures.values()), F.lit(False))
-    return rows.where(~is_bad), rows.where(is_bad).withColumn(FAILED_CHECKS, joined_labels(failures))
+    failing = rows.where(is_bad).withColumn(FAILED_CHECKS, joined_labels(failures))
+    return rows.where(~is_bad), failing
 
 
 def failure_trend(
@@ -129,17 +130,18 @@ def failure_trend(
         F.struct(F.lit(column).alias("column_name"), F.count_if(fails).alias("unexpected"))
         for column, fails in _any_failure_by(checks, lambda check: check.column).items()
     )
-    days = rows.groupBy(date).agg(F.count("*").alias("total_rows"), F.array(*counts).alias("counts"))
-    before = (
-        Window.partitionBy("column_name").orderBy(F.unix_date(date)).rangeBetween(-baseline_days, -1)
-    )
-    return days.select(date, "total_rows", F.inline("counts")).select(
+    totals = F.count("*").alias("total_rows"), F.array(*counts).alias("counts")
+    days = rows.groupBy(date).agg(*totals).select(date, "total_rows", F.inline("counts"))
+    calendar = Window.partitionBy("column_name").orderBy(F.unix_date(date))
+    before = calendar.rangeBetween(-baseline_days, -1)
+    baseline = F.sum("unexpected").over(before) / F.sum("total_rows").over(before)
+    return days.select(
         date,
         "column_name",
         "total_rows",
         "unexpected",
         (F.col("unexpected") / F.col("total_rows")).alias("failure_rate"),
-        (F.sum("unexpected").over(before) / F.sum("total_rows").over(before)).alias("baseline_rate"),
+        baseline.alias("baseline_rate"),
     )
 
 

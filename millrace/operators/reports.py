@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -93,7 +94,7 @@ def _window_movements(
         entry = F.struct(F.lit(name).alias("counted"), F.col(column).cast("string").alias("value"))
         return F.when(F.isnotnull(column), entry)
 
-    sightings = explode_present(sales, [item, "day"], (sighting(*pair) for pair in distinct.items()))
+    sightings = explode_present(sales, [item, "day"], starmap(sighting, distinct.items()))
     values = sightings.groupBy(item, "counted", "value")
     values = values.agg(F.sort_array(F.collect_set("day")).alias("seen"))
     # A sighting keeps its value in the window until it expires or the next sighting takes over.

@@ -22,7 +22,9 @@ def stamp_ingested(rows: DataFrame, now: Column | None = None) -> DataFrame:
     return rows.withColumn(INGESTED_AT, _clock(now))
 
 
-def stamp_processed(rows: DataFrame, source: str = "bronze", now: Column | None = None) -> DataFrame:
+def stamp_processed(
+    rows: DataFrame, source: str = "bronze", now: Column | None = None
+) -> DataFrame:
     return rows.withColumns({PROCESSED_AT: _clock(now), SOURCE: F.lit(source)})
 
 

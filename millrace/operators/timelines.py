@@ -158,8 +158,8 @@ def _find_cuts(
     sample = sample.agg(F.sort_array(F.collect_list(position)).alias("positions"))
     # Cut after every slice's worth of samples, if one key has supplied them all.
     step = _SAMPLES_PER_SLICE
-    chosen = f"filter(positions, (p, i) -> i % {step} = 0 AND p._key = get(positions, i - {step})._key)"
-    [encoded] = sample.select(F.to_json(F.expr(chosen))).first()
+    is_cut = f"(p, i) -> i % {step} = 0 AND p._key = get(positions, i - {step})._key"
+    [encoded] = sample.selectExpr(f"to_json(filter(positions, {is_cut}))").first()
     found = json.loads(encoded)
     if not found:
         return None

@@ -16,7 +16,7 @@ from millrace.retail import SALES
 
 
 def flatten_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten the landed events in one batch: each field from ``after``, or else from ``before``."""
+    """Flatten the landed events in one batch, each field from after or else from before."""
     return flatten_envelope(landed_events(spark, data_dir).where("is_event"), SALES)
 
 
@@ -58,7 +58,8 @@ def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LANDING_SCHEMA_DRIFT_SQL = f"""
     WITH images AS (
-        SELECT file_no, landed_at, unnest([before_image, after_image]) AS image FROM {sql.ENVELOPES}),
+        SELECT file_no, landed_at, unnest([before_image, after_image]) AS image
+        FROM {sql.ENVELOPES}),
     fields AS (
         SELECT file_no, landed_at, unnest(json_keys(image)) AS field_name,
                lower(unnest(json_type(image, '$.*'))) AS found

@@ -57,7 +57,8 @@ def approx_active_customers(spark: SparkSession, data_dir: str, rsd: float = 0.0
 EXACT_ACTIVE_CUSTOMERS_SQL = f"""
     SELECT grain, CAST(date_trunc(grain, sale_date) AS DATE) AS period_start,
            count(*) AS sale_rows, count(DISTINCT customer_id) AS customers
-    FROM (SELECT customer_id, {sql.SALE_DATE} AS sale_date, unnest(['day', 'week', 'month']) AS grain
+    FROM (SELECT customer_id, {sql.SALE_DATE} AS sale_date,
+                 unnest(['day', 'week', 'month']) AS grain
           FROM {sql.LIVE_SALES})
     WHERE customer_id IS NOT NULL AND sale_date IS NOT NULL GROUP BY 1, 2"""
 

@@ -64,7 +64,8 @@ EXTRACT_DIFF_CHANGES_SQL = f"""
 
 
 def _read_back(spark: SparkSession, landing: str) -> DataFrame:
-    """The landed events as flat rows, with their ``op``, their ``body`` and the filled ``image``."""
+    """The landed events as flat rows, with ``op``, ``body`` and which ``image`` is filled."""
     image = F.when(F.isnotnull("after"), "after").when(F.isnotnull("before"), "before")
     events = parse_envelopes(read_landing(spark, landing))
-    return flatten_envelope(events, SALES, read=own_image, keep=["op", image.alias("image"), "body"])
+    keep = ["op", image.alias("image"), "body"]
+    return flatten_envelope(events, SALES, read=own_image, keep=keep)

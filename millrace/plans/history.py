@@ -17,7 +17,7 @@ _TRANSITIONS = f"""(
 
 
 def sale_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build each sale's numbered versions with their validity, merging changes that alter nothing."""
+    """Build each sale's versions and their validity, merging changes that alter nothing."""
     return history.merged_versions(load(spark, data_dir, "bronze_changes"), SALES)
 
 
@@ -75,7 +75,8 @@ def net_changes_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NET_CHANGES_PER_DAY_SQL = f"""
     WITH dated AS (
-        SELECT sale_id, seq, {sql.INGEST_DATE} AS ingest_date, {_STATE} AS state FROM {sql.CHANGES}),
+        SELECT sale_id, seq, {sql.INGEST_DATE} AS ingest_date, {_STATE} AS state
+        FROM {sql.CHANGES}),
     day_ends AS (
         SELECT DISTINCT sale_id, ingest_date,
                max(seq) OVER (PARTITION BY sale_id ORDER BY ingest_date) AS seq

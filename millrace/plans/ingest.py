@@ -20,7 +20,8 @@ from millrace.streaming.bronze import (
     start_screened_ingest,
 )
 
-WIDER_SALES = SALES.widened(channel="string", discount="double")
+NEW_FIELDS = {"channel": "string", "discount": "double"}
+WIDER_SALES = SALES.widened(**NEW_FIELDS)
 
 
 def bronze_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +38,8 @@ def landing_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest only usable events, and return the files that were diverted, with the reason."""
     run = Rehearsal.new(spark, "dead-letters")
     letters = f"{run.root}/dead_letters"
-    job = partial(start_screened_ingest, spark, run.source, run.target, letters, run.checkpoint, SALES)
+    paths = run.source, run.target, letters, run.checkpoint
+    job = partial(start_screened_ingest, spark, *paths, SALES)
     run.feed_landing(load(spark, data_dir, "landing_files"), job)
     return read_table(spark, letters, DEAD_LETTER_SCHEMA)
 
@@ -69,7 +71,7 @@ def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
     bronze = read_table(spark, run.target, WIDER_SALES.schema(**{EXTRA_FIELDS: "string"}))
     origin = F.when(part_name() == "stored", "stored").otherwise("landed").alias("origin")
-    return bronze.select(origin, "file_no", "sale_id", "cdc_op", "channel", "discount", EXTRA_FIELDS)
+    return bronze.select(origin, "file_no", "sale_id", "cdc_op", *NEW_FIELDS, EXTRA_FIELDS)
 
 
 BRONZE_SCHEMA_EVOLUTION_SQL = f"""

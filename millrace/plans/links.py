@@ -40,5 +40,5 @@ def linked_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     customer = F.col("customer_id")
     is_personal = customer.rlike(CUSTOMER_ID_PATTERN) & (customer != WALK_IN_CUSTOMER)
-    changes = filter_ops(load(spark, data_dir, "bronze_changes"), SALES)
-    return linked_groups(changes.where(is_personal).where("sale_id <> ''"), "customer_id", "sale_id")
+    changes = filter_ops(load(spark, data_dir, "bronze_changes"), SALES).where("sale_id <> ''")
+    return linked_groups(changes.where(is_personal), "customer_id", "sale_id")

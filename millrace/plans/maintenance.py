@@ -24,7 +24,15 @@ COMPACT_BEFORE = datetime(2026, 6, 15, tzinfo=timezone.utc)
 BACKFILL_FIRST, BACKFILL_LAST = date(2026, 4, 1), date(2026, 5, 7)
 
 # Which of a sale's stored rows survives a repair: the greatest by these columns, so u beats c.
-_REPAIR_ORDER = (INGESTED_AT, "cdc_op", "event_ts", "customer_id", "product_id", "quantity", "price")
+_REPAIR_ORDER = (
+    INGESTED_AT,
+    "cdc_op",
+    "event_ts",
+    "customer_id",
+    "product_id",
+    "quantity",
+    "price",
+)
 
 
 def compact_clustered(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,7 +62,8 @@ def medallion_stop_and_resume(
 
 
 MEDALLION_STOP_AND_RESUME_SQL = f"""
-    SELECT ingested.customer_id, bronze_rows, coalesce(total_orders, 0) AS total_orders, total_revenue
+    SELECT ingested.customer_id, bronze_rows, coalesce(total_orders, 0) AS total_orders,
+           total_revenue
     FROM (SELECT customer_id, count(*) AS bronze_rows FROM {sql.FLAT_EVENTS} GROUP BY 1) AS ingested
     LEFT JOIN ({sql.metrics(sql.current(sql.FLAT_EVENTS))}) AS gold
         ON ingested.customer_id IS NOT DISTINCT FROM gold.customer_id"""
@@ -73,9 +74,9 @@ def medallion_continuous_run(
 ) -> DataFrame:
     """Run the streams on their timed triggers while the files land, and return each batch's report.
 
-    The backlog is worked off first. Once bronze has picked up the last file, the streams are told to
-    stop, and what is still between layers is taken through to gold. ``table_rows`` is what each layer
-    then holds.
+    The backlog is worked off first. Once bronze has picked up the last file, the streams are told
+    to stop, and what is still between layers is taken through to gold. ``table_rows`` is what each
+    layer then holds.
     """
     reports: dict[tuple[str, int], BatchReport] = {}
 

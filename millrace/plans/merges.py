@@ -85,7 +85,8 @@ MERGE_CHANGES_SQL = f"""
     FROM batch LEFT JOIN silver_sales AS stored ON batch.sale_id = stored.sale_id
     WHERE batch.cdc_op <> 'd'
     UNION ALL
-    SELECT {sql.FIELDS}, cdc_op, _ingested_at, 'kept' FROM silver_sales ANTI JOIN batch USING (sale_id)"""
+    SELECT {sql.FIELDS}, cdc_op, _ingested_at, 'kept'
+    FROM silver_sales ANTI JOIN batch USING (sale_id)"""
 
 
 def upsert_customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,7 +66,7 @@ PRODUCT_DEMAND_FORECAST_SQL = f"""
         FROM {sql.LIVE_SALES} WHERE product_id IS NOT NULL AND sale_id IS NOT NULL GROUP BY 1, 2),
     horizon AS (
         SELECT product_id,
-               DATE '{FORECAST_START}' + CAST(unnest(range({FORECAST_DAYS})) AS INTEGER) AS sale_date
+               DATE '{FORECAST_START}' + CAST(unnest(range({FORECAST_DAYS})) AS INT) AS sale_date
         FROM (SELECT DISTINCT product_id FROM daily WHERE sale_date < '{FORECAST_START}'))
     SELECT product_id, sale_date, coalesce(orders, 0) AS actual_orders
     FROM horizon LEFT JOIN daily USING (product_id, sale_date)"""

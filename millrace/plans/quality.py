@@ -92,8 +92,9 @@ VALIDATED_CUSTOMER_METRICS_SQL = sql.metrics(
 
 def quality_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each checked column's daily failure rate against the week before it."""
-    bronze = load(spark, data_dir, "bronze_changes").withColumn("ingest_date", utc_date(INGESTED_AT))
-    return failure_trend(bronze, BRONZE_CHECKS, "ingest_date")
+    bronze = load(spark, data_dir, "bronze_changes")
+    dated = bronze.withColumn("ingest_date", utc_date(INGESTED_AT))
+    return failure_trend(dated, BRONZE_CHECKS, "ingest_date")
 
 
 _DAILY_FAILURES = " UNION ALL ".join(

@@ -46,7 +46,8 @@ class Rehearsal:
 
     def job(self, start: Job, *args: object, **options: object) -> Job:
         """Bind a function that takes ``(spark, source, target, checkpoint, ...)`` to this run."""
-        return partial(start, self.spark, self.source, self.target, self.checkpoint, *args, **options)
+        paths = self.source, self.target, self.checkpoint
+        return partial(start, self.spark, *paths, *args, **options)
 
     def feed_table(self, rows: DataFrame, job: Job, instalment: Column | None = None) -> None:
         """Stream the rows to the job, in order of ``file_no`` unless instalments are given."""

@@ -82,7 +82,8 @@ SILVER_ORDERED_STREAM_SQL = f"SELECT * FROM {sql.corrected('silver_sales')}"
 def latest_event_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ordered merge on another feed: user events, with a timestamp as their sequence."""
     run, events = Rehearsal.new(spark, "latest-events"), load(spark, data_dir, "events")
-    run.feed_table(events, run.job(start_ordered_merge, USER_EVENTS), equal_ranges(events, "event_id"))
+    job = run.job(start_ordered_merge, USER_EVENTS)
+    run.feed_table(events, job, equal_ranges(events, "event_id"))
     return read_silver(spark, run.target, USER_EVENTS).select(*USER_EVENTS.fields)
 
 
@@ -95,7 +96,7 @@ LATEST_EVENT_PER_USER_SQL = """
 
 
 def stream_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge bronze day by day until a batch fails its checks, and return silver as it then stands."""
+    """Merge bronze day by day until a batch fails its checks, and return silver as it stands."""
     run, gate = Rehearsal.new(spark, "gated-merge"), Gate(BRONZE_CHECKS)
     job = run.job(start_ordered_merge, SALES, before_merge=gate)
     day = period_number(INGESTED_AT, DAY_SECONDS)
@@ -111,7 +112,8 @@ def stream_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_QUALITY_GATE_SQL = f"""
     WITH applied AS (
         SELECT * FROM bronze_changes
-        WHERE {sql.INGEST_DATE} < ALL (SELECT {sql.INGEST_DATE} FROM bronze_changes WHERE {sql.IS_BAD}))
+        WHERE {sql.INGEST_DATE} < ALL (
+            SELECT {sql.INGEST_DATE} FROM bronze_changes WHERE {sql.IS_BAD}))
     SELECT {sql.FIELDS}, cdc_op, seq FROM {sql.current("applied")}"""
 
 

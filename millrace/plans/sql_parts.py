@@ -120,7 +120,7 @@ ENVELOPES = f"""(
                          THEN try_cast(body AS JSON) END AS doc
           FROM landing_files))"""
 
+_FLAT_FIELDS = ", ".join(f"{typed(n, either(n))} AS {n}" for n in ("sale_id", *VALUE_NAMES))
+
 FLAT_EVENTS = rf"""(
-    SELECT *, op AS cdc_op,
-           {", ".join(f"{typed(name, either(name))} AS {name}" for name in ("sale_id", *VALUE_NAMES))}
-    FROM {ENVELOPES} WHERE regexp_matches(body, '\S'))"""
+    SELECT *, op AS cdc_op, {_FLAT_FIELDS} FROM {ENVELOPES} WHERE regexp_matches(body, '\S'))"""

@@ -103,7 +103,7 @@ class KeyedTable:
         return self._overlay(lambda rows: keep_keys(rows, wanted, keys or self.keys))
 
     def changes(self, after: int, up_to: int) -> DataFrame | None:
-        """The patch rows between two versions; None unless patches alone lead from one to the other."""
+        """The patch rows between two versions, or None unless patches alone connect them."""
         patches = [c for c in self._commits() if not c.is_snapshot and after < c.version <= up_to]
         return self._scan(patches) if patches and len(patches) == up_to - after else None
 

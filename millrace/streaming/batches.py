@@ -103,7 +103,7 @@ def wait_until_idle(queries: Sequence[StreamingQuery]) -> None:
 
 
 def wait_for_batch(query: StreamingQuery, batch_id: int) -> None:
-    """Block until the stream has completed that micro-batch or has ended, and raise if it failed."""
+    """Block until the stream has completed that micro-batch or ended; raise if it failed."""
     while not any(p.batchId >= batch_id and p.numInputRows for p in query.recentProgress):
         if query.awaitTermination(_POLL_SECONDS):
             return

@@ -63,8 +63,8 @@ def start_running_totals(
 class MaintainedTotals:
     """Exact metrics that follow a silver table through updates, deletes and moves between groups.
 
-    Silver's patches hold the rows that each merge took away and added. Their signed totals are added
-    to gold, so the work follows the size of the changes and not that of the groups they touch.
+    Silver's patches hold the rows that each merge took away and added. Their signed totals go into
+    gold, so the work follows the size of the changes and not that of the groups they touch.
     """
 
     def __init__(
@@ -92,9 +92,11 @@ class MaintainedTotals:
             gold.overwrite(stamp_aggregated(totals), mark)
             return
         moved = self._sales(changes)
-        gold.merge(
-            moved, lambda old: stamp_aggregated(adjust_tallies(old, moved, by, VERSION, ADDED)), mark
-        )
+
+        def adjusted(old: DataFrame) -> DataFrame:
+            return stamp_aggregated(adjust_tallies(old, moved, by, VERSION, ADDED))
+
+        gold.merge(moved, adjusted, mark)
 
     def start(
         self, checkpoint: str, *, trigger: str = GOLD_TRIGGER, report: Reporter = log_batch
@@ -102,7 +104,9 @@ class MaintainedTotals:
         """Follow silver as a stream of its own, catching up whenever new patches have appeared."""
         self.catch_up()
         patches = read_table_stream(self._spark, self._silver.patches_path, f"{VERSION} bigint")
-        return for_each_batch(patches, lambda *_: self.catch_up(), checkpoint, "gold", trigger, report)
+        return for_each_batch(
+            patches, lambda batch, mark: self.catch_up(), checkpoint, "gold", trigger, report
+        )
 
     def start_with_silver(
         self,

@@ -24,7 +24,7 @@ from millrace.streaming.bronze import read_bronze_stream
 
 
 def read_history(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
-    """One row per create or update, with the sequences it was valid for and the op that ended it."""
+    """One row per create or update, with its range of validity and the op that ended it."""
     versions = _history_table(spark, path, feed).read().where(~feed.is_delete())
     return versions.select(*feed.fields, F.col(feed.sequence).alias(VALID_FROM), VALID_TO, ENDED_BY)
 
@@ -51,7 +51,8 @@ def start_history(
     def merge(batch: DataFrame, mark: Mark) -> None:
         oldest = batch.groupBy(*feed.keys).agg(F.min(feed.sequence).alias("_oldest"))
         in_reach = F.isnull(VALID_TO) | (F.col(VALID_TO) >= F.col("_oldest"))
-        stored = lookup_join(table.rows_for(batch, feed.keys), oldest, feed.keys, "left_semi", in_reach)
+        stored = table.rows_for(batch, feed.keys)
+        stored = lookup_join(stored, oldest, feed.keys, "left_semi", in_reach)
         stored = stored.select(*feed.columns, ending.alias("_stored_ending"))
         with cached(stored.unionByName(batch, allowMissingColumns=True)) as affected:
             versions = with_validity(affected, feed, affected.count())

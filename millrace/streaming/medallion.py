@@ -137,7 +137,9 @@ class Medallion:
 
     def _start_bronze(self, root: str, trigger: str) -> StreamingQuery:
         paths = self.landing_path, f"{root}/bronze", f"{root}/checkpoints/bronze"
-        return start_bronze_ingest(self.spark, *paths, self.feed, trigger=trigger, report=self.report)
+        return start_bronze_ingest(
+            self.spark, *paths, self.feed, trigger=trigger, report=self.report
+        )
 
     def _start_silver(self, root: str, trigger: str) -> StreamingQuery:
         paths = f"{root}/bronze", f"{root}/silver", f"{root}/checkpoints/silver"

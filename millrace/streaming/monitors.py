@@ -45,7 +45,7 @@ def start_redelivery_filter(
     trigger: str = DEFAULT_TRIGGER,
     report: Reporter = log_batch,
 ) -> StreamingQuery:
-    """Append the log to another table without the copies that follow one another within ``horizon``."""
+    """Append the log to another table, without copies that follow one within ``horizon``."""
     Folder.at(spark, path).create()
     passing = drop_redeliveries(read_bronze_stream(spark, bronze, feed), feed, horizon)
 
@@ -90,8 +90,8 @@ def start_hourly_sales(
 ) -> StreamingQuery:
     """Total each sale's first create by hour of event time, counting late ones apart.
 
-    A sale is late if it was ingested more than ``grace`` after its hour ended. That is judged row by
-    row and not with a watermark, which one future-dated row would push past all the others.
+    A sale is late if it was ingested more than ``grace`` after its hour ended. That is judged row
+    by row and not with a watermark, which one future-dated row would push past all the others.
     """
     table = KeyedTable(spark, path, ["hour_start"], _HOURLY_SCHEMA).ensure()
     hour = utc_hour(event_instant(event_time))

@@ -48,7 +48,8 @@ def load_extract(extract: DataFrame, position: str, silver: str, feed: Feed) ->
     if table.version() is None:
         [cut] = extract.agg(F.max(position)).first()
         creates = snapshot_changes(extract, feed).withColumn(feed.sequence, F.lit(cut).cast("long"))
-        table.overwrite(stamp_processed(creates, EXTRACT), None if cut is None else Mark(EXTRACT, cut))
+        mark = None if cut is None else Mark(EXTRACT, cut)
+        table.overwrite(stamp_processed(creates, EXTRACT), mark)
 
 
 def start_ordered_merge(

@@ -44,7 +44,8 @@ def start_soft_delete_merge(
     changes = sequenced_changes(read_bronze_stream(spark, bronze, feed), feed).select(*feed.columns)
     identity, delivery = [*feed.keys, feed.sequence], [*feed.keys, feed.sequence, feed.arrival]
     table = KeyedTable(spark, path, feed.keys, _as_rows(changes, feed).schema).ensure()
-    deletes = KeyedTable(spark, f"{path}/deletes", delivery, changes.select(delivery).schema).ensure()
+    deletes = KeyedTable(spark, f"{path}/deletes", delivery, changes.select(delivery).schema)
+    deletes.ensure()
 
     def merge(batch: DataFrame, mark: Mark) -> None:
         new_deletes = batch.where(feed.is_delete()).select(delivery)
@@ -55,8 +56,8 @@ def start_soft_delete_merge(
             .agg(F.min(feed.arrival).alias("_first"))
         )
         is_redelivery = F.col("_first") < F.col(feed.arrival)
-        rows = _as_rows(lookup_join(batch, first_deletes, identity, "left_anti", is_redelivery), feed)
-        table.merge(batch, lambda old: _fold(old.union(rows), feed), mark)
+        genuine = lookup_join(batch, first_deletes, identity, "left_anti", is_redelivery)
+        table.merge(batch, lambda old: _fold(old.union(_as_rows(genuine, feed)), feed), mark)
         deletes.upsert(new_deletes, mark)
 
     return for_each_batch(changes, merge, checkpoint, "soft deletes", trigger, report)

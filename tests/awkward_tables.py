@@ -100,7 +100,7 @@ _ODD_JSON_NUMBERS = [
     *("", "two", "12,50", "7d", "0x10", "１２", "1_000"),
     *(2.5, 2.0, 3_000_000_000, True, None, [1, 2], {"cents": 5}),
 ]
-_ODD_BODIES = ["", "  \t", "plain text", "null", "7", '"c"', "[]", "{}", '[{"op": "c"}]', "{'op': 1}"]
+_ODD_BODIES = ["", "  \t", "text", "null", "7", '"c"', "[]", "{}", '[{"op": "c"}]', "{'op': 1}"]
 
 _MAY = datetime(2026, 5, 1, tzinfo=timezone.utc)
 
@@ -196,7 +196,8 @@ def _source_extracts(random: Random) -> list[dict]:
         sales = (_sale(random, _MAY) for _ in range(200))
         table |= {sale["sale_id"]: sale for sale in sales if sale["sale_id"] is not None}
         dump = {"extract_date": date(2026, month, 1)}
-        rows += [sale | dump | {"as_of_seq": 40_000 + random.randrange(2)} for sale in table.values()]
+        for sale in table.values():
+            rows.append(sale | dump | {"as_of_seq": 40_000 + random.randrange(2)})
     return rows + random.choices(rows, k=60)
 
 
@@ -211,9 +212,9 @@ def _image(random: Random) -> object:
 
 
 def _landing_files(random: Random) -> list[dict]:
-    bodies = []
+    bodies, odd_seqs = [], [*_ODD_SEQS, 2**63, *_ODD_JSON_NUMBERS]
     for _ in range(2500):
-        seq = _sometimes(random, 0.05, [*_ODD_SEQS, 2**63, *_ODD_JSON_NUMBERS], random.randrange(3000))
+        seq = _sometimes(random, 0.05, odd_seqs, random.randrange(3000))
         op = _sometimes(random, 0.04, [*_ODD_OPS, 1], random.choice("ccuuuud"))
         event = {"op": op, "before": _image(random), "after": _image(random), "seq": seq}
         body = json.dumps(event, ensure_ascii=random.random() < 0.5)
@@ -223,8 +224,8 @@ def _landing_files(random: Random) -> list[dict]:
     bodies += random.choices(bodies, k=200)
     july = datetime(2026, 7, 6, tzinfo=timezone.utc)
     return [
-        {"file_no": 3 * number, "landed_at": july + timedelta(days=random.randrange(5)), "body": body}
-        for number, body in enumerate(random.sample(bodies, len(bodies)))
+        {"file_no": 3 * n, "landed_at": july + timedelta(days=random.randrange(5)), "body": body}
+        for n, body in enumerate(random.sample(bodies, len(bodies)))
     ]
 
 

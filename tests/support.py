@@ -31,7 +31,8 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | Mapping]) ->
 def change(op: str | None, sale_id: str | None, seq: int | None, **columns: object) -> dict:
     """A well-formed bronze row, but for the given columns."""
     sale = {"customer_id": "C1", "product_id": "P1", "event_ts": "2026-05-01 11:00:00"}
-    return {"cdc_op": op, "sale_id": sale_id, "seq": seq, **sale, "quantity": 1, "price": 10.0} | columns
+    sale |= {"quantity": 1, "price": 10.0}
+    return {"cdc_op": op, "sale_id": sale_id, "seq": seq} | sale | columns
 
 
 def bronze(spark: SparkSession, changes: Iterable[dict], first_file_no: int = 0) -> DataFrame:

@@ -56,8 +56,9 @@ def test_only_one_whole_json_object_is_an_event(spark):
 
 
 def test_an_image_that_is_no_object_is_absent_and_spoils_nothing_else(spark):
-    events = parsed(spark, {"op": "u", "before": [{"units": 1}], "after": {"units": 2}, "seq": "3"})
-    assert events.select("op", "before", "after", "seq").collect() == [("u", None, {"units": "2"}, 3)]
+    body = {"op": "u", "before": [{"units": 1}], "after": {"units": 2}, "seq": "3"}
+    [event] = parsed(spark, body).collect()
+    assert (event.op, event.before, event.after, event.seq) == ("u", None, {"units": "2"}, 3)
 
 
 def test_an_update_sets_a_null_only_when_read_by_whole_image(spark):
@@ -109,7 +110,9 @@ def test_partial_updates_tell_absent_fields_from_nulls(spark):
 def test_changing_part_of_a_composite_key_leaves_no_orphan(spark):
     old, new = ({"shop": shop, "item": "tea", "units": 5} for shop in (1, 2))
     events = parsed(
-        spark, {"op": "c", "after": old, "seq": 1}, {"op": "u", "before": old, "after": new, "seq": 2}
+        spark,
+        {"op": "c", "after": old, "seq": 1},
+        {"op": "u", "before": old, "after": new, "seq": 2},
     )
     stock = current_rows(images.split_key_changes(events, STOCK), STOCK)
     assert_rows(stock.selectExpr("shop", "cdc_op", "previous_key.shop AS was"), (2, "c", 1))

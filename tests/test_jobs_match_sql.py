@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -30,18 +31,37 @@ OPEN_COLUMNS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected jobs, run a few at a time: on small tables a job leaves most cores idle."""
+
+    def run(name, data_dir):
+        result = JOBS[name](spark, data_dir)
+        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+
+    selected = [i.callspec.params for i in request.session.items if i.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(
+            run, case["name"], request.getfixturevalue(f"{case['tables']}_dir")
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+    assert not spark.streams.active
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_sql(spark, data_dir, name):
-    result = JOBS[name](spark, data_dir)
-    actual, expected = result.toArrow(), run_sql(data_dir, STATEMENTS[name])
+def test_job_matches_its_sql(results, request, name, tables):
+    actual, plan = results[name, tables].result()
+    expected = run_sql(request.getfixturevalue(f"{tables}_dir"), STATEMENTS[name])
 
     open_columns = OPEN_COLUMNS.get(name, set())
-    assert [column for column in result.columns if column not in open_columns] == expected.column_names
+    assert actual.drop_columns(list(open_columns)).column_names == expected.column_names
     assert bag(actual, *expected.column_names) == bag(expected)
+    assert (actual.num_rows > 0) or tables != "awkward"
     for column in open_columns - {"avg_order_value"}:
         assert actual.column(column).null_count == 0
-
-    plan = result._jdf.queryExecution().executedPlan().toString()
     for slow_operator in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
         assert slow_operator not in plan
-    assert not spark.streams.active

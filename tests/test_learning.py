@@ -74,9 +74,9 @@ def test_risk_is_constant_without_both_outcomes(spark, training_rows):
 
 
 def test_the_forecast_beats_repeating_last_week(spark, large_sample_dir):
-    start = predictions.FORECAST_START
+    week_before = predictions.FORECAST_START - timedelta(7)
     forecast = predictions.product_demand_forecast(spark, large_sample_dir).collect()
-    last_week = predictions.product_demand_forecast(spark, large_sample_dir, start - timedelta(7), 7)
+    last_week = predictions.product_demand_forecast(spark, large_sample_dir, week_before, 7)
     naive = {(r.product_id, r.sale_date.weekday()): r.actual_orders for r in last_week.collect()}
 
     actual, predicted = np.array([(r.actual_orders, r.forecast_orders) for r in forecast]).T
@@ -87,8 +87,8 @@ def test_the_forecast_beats_repeating_last_week(spark, large_sample_dir):
 
 def test_the_forecast_learns_weekdays_and_never_sees_the_days_it_forecasts(spark):
     start = date(2026, 4, 17)
-    history = [(f"s{n}", "P1", start - timedelta(7 * week)) for week in range(1, 13) for n in range(4)]
-    future = [(f"s{n}", product, start + timedelta(1)) for n in range(50) for product in ("P1", "P2")]
+    history = [(f"s{n}", "P1", start - timedelta(ago)) for ago in range(7, 90, 7) for n in "abcd"]
+    future = [(f"s{n}", item, start + timedelta(1)) for n in range(50) for item in ("P1", "P2")]
     sales = frame(spark, "sale_id string, product_id string, day date", history + future)
     forecast = forecast_orders(sales, "product_id", "day", start, 2).drop("day")
     assert_rows(forecast, ("P1", 0, 4.0), ("P1", 50, 0.0))

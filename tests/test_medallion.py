@@ -64,7 +64,8 @@ def test_each_file_is_ingested_once_and_a_wider_feed_keeps_old_rows(spark, tmp_p
     ingest(SALES.widened(channel="string"))
 
     stored = read_table(spark, log).orderBy("file_no")
-    assert stored.select("sale_id", "channel").collect() == [("a", None), (None, None), ("b", "app")]
+    channels = stored.select("sale_id", "channel").collect()
+    assert channels == [("a", None), (None, None), ("b", "app")]
     assert sorted(bag(stored, "_ingested_at").values()) == [1, 2]
 
 

@@ -35,7 +35,8 @@ few_examples = settings(max_examples=6, deadline=None, database=None)
 def test_every_clause_of_a_merge(spark):
     stored = [(key, 0) for key in ("c", "u", "u", "d", "d", "r", "n", "untouched", None)]
     batch = [("c", 1, "c"), ("u", None, "u"), ("d", 1, "d"), ("r", 1, "r"), ("n", 1, None)]
-    batch += [(f"new {op}", 1, op) for op in ("c", "u", "d", "r")] + [(None, 1, "u"), (None, 1, "d")]
+    batch += [(f"new {op}", 1, op) for op in ("c", "u", "d", "r")]
+    batch += [(None, 1, "u"), (None, 1, "d")]
     assert_rows(
         merge_changes(frame(spark, TABLE, stored), frame(spark, BATCH, batch), ITEMS),
         ("c", 1, "updated"),

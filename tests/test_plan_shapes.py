@@ -46,7 +46,8 @@ def test_all_checks_share_one_scan_per_table(spark, sample_dir):
 
 
 @pytest.mark.parametrize(
-    "job", [envelopes.flatten_whole_image, envelopes.apply_key_changes, envelopes.partial_update_merge]
+    "job",
+    [envelopes.flatten_whole_image, envelopes.apply_key_changes, envelopes.partial_update_merge],
 )
 def test_a_body_is_parsed_once(spark, sample_dir, job):
     assert executed_plan(job(spark, sample_dir)).count("from_json(") == 1

@@ -108,7 +108,7 @@ def judge_row_by_row(rule, table):
 
 
 def test_declared_rules_match_a_row_by_row_check(spark, data_dir):
-    tables = {name: pq.read_table(f"{data_dir}/{name}.parquet").to_pydict() for name in RULED_TABLES}
+    tables = {n: pq.read_table(f"{data_dir}/{n}.parquet").to_pydict() for n in RULED_TABLES}
     rules = pq.read_table(f"{data_dir}/check_rules.parquet").to_pylist()
     expected = ((r["rule_id"], *judge_row_by_row(r, tables[r["table_name"]])) for r in rules)
     assert_rows(rule_driven_validation(spark, data_dir), *expected)

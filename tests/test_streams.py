@@ -76,7 +76,8 @@ def test_ordered_merge_remembers_deletes_across_batches(run_of):
     run.send(change("d", "a", 5), change("c", "b", 1), change("d", "c", 2))
     run.send(change("u", "a", 4), change("u", "b", 2, quantity=None), change("c", "c", 3))
     run.replay_last_batch()
-    assert_rows(run.silver("sale_id", "quantity", "_source"), ("b", None, "bronze"), ("c", 1, "bronze"))
+    assert_rows(run.silver("sale_id", "quantity"), ("b", None), ("c", 1))
+    assert_rows(run.silver("_source", F.isnull("_processed_at")).distinct(), ("bronze", False))
 
 
 def test_empty_batches_are_skipped_and_the_others_reported(spark, run_of):
@@ -90,7 +91,8 @@ def test_empty_batches_are_skipped_and_the_others_reported(spark, run_of):
 def test_a_new_checkpoint_is_not_mistaken_for_a_replay(spark, run_of):
     run = run_of(start_ordered_merge)
     run.send(change("c", "a", 1))
-    run.start = partial(start_ordered_merge, spark, run.source, run.target, f"{run.root}/new", SALES)
+    checkpoint = f"{run.root}/new"
+    run.start = partial(start_ordered_merge, spark, run.source, run.target, checkpoint, SALES)
     run.send(change("c", "b", 1))
     assert_rows(run.silver("sale_id"), ("a",), ("b",))
 
@@ -131,8 +133,8 @@ def test_soft_deletes_take_late_values_but_not_from_a_garbled_delete(spark, run_
     run.send(change("c", "a", 1), change("d", "a", 5), change("d", "a", 7), change("d", "b", 1))
     run.send(change("u", "a", 3, quantity=3), change("u", "a", 5, quantity=5))
     run.replay_last_batch()
-    rows = read_soft_deleted(spark, run.target, SALES).select("sale_id", "quantity", "seq", "is_deleted")
-    assert_rows(rows, ("a", 3, 7, True), ("b", None, 1, True))
+    rows = read_soft_deleted(spark, run.target, SALES).select("quantity", "seq", "is_deleted")
+    assert_rows(rows, (3, 7, True), (None, 1, True))
 
 
 def test_a_late_change_rewrites_only_the_version_it_shortens(spark, run_of):
@@ -173,7 +175,8 @@ def test_gold_follows_moves_and_deletes_and_heals_after_a_stop(spark, run_of):
     crashing = partial(run.start, after_merge=lambda: 1 / 0)
 
     run.start = with_gold
-    run.send(change("c", "a", 1), change("c", "b", 1, price=None), change("c", "c", 1, customer_id="C2"))
+    unpriced, other = change("c", "b", 1, price=None), change("c", "c", 1, customer_id="C2")
+    run.send(change("c", "a", 1), unpriced, other)
     run.start = crashing
     with pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
         run.send(change("u", "a", 2, customer_id=None), change("d", "c", 2, customer_id=None))
@@ -188,9 +191,9 @@ def test_gold_follows_moves_and_deletes_and_heals_after_a_stop(spark, run_of):
 def test_gold_equals_silver_after_every_batch_in_any_order(spark, run_of, awkward_dir):
     run, log = run_of(start_ordered_merge), load(spark, awkward_dir, "bronze_changes")
     silver = silver_table(spark, run.target, SALES).overwrite(live_sales(spark, awkward_dir))
-    totals = maintained(spark, run)
+    run.start = partial(maintained(spark, run).start_with_silver, run.source, run.checkpoint)
     for _ in replay_table(log, F.pmod(F.hash("file_no"), 3), run.source):
-        totals.start_with_silver(run.source, run.checkpoint, trigger=AVAILABLE_NOW).awaitTermination()
+        run.resume()
         assert bag(stored_gold(spark, run)) == bag(sales_metrics(run.silver("*"), ["customer_id"]))
         silver.compact()
 
@@ -213,7 +216,7 @@ def test_gold_catches_up_over_several_versions_and_after_an_overwrite(spark, run
 def test_each_copy_extends_the_horizon_and_old_changes_are_forgotten(spark, run_of):
     run = run_of(monitors.start_redelivery_filter)
     copy = partial(change, "u", "a", 1)
-    run.send(copy(quantity=0, **at(hours=0)), copy(**at(hours=20)), change("u", None, 1, quantity=7))
+    run.send(copy(quantity=0, **at()), copy(**at(hours=20)), change("u", None, 1, quantity=7))
     run.send(copy(**at(hours=44)), copy(quantity=2, **at(hours=68, microseconds=1)))
     query = run.send(change("u", "b", 1, quantity=3, **at(days=30)))
     assert_rows(read_table(spark, run.target).select("quantity"), (0,), (7,), (2,), (3,))

@@ -106,8 +106,8 @@ def test_changes_hold_removed_and_added_rows_unless_the_table_was_overwritten(ta
 
 def test_patches_are_folded_once_they_outweigh_the_snapshot(tmp_path, table, rows):
     table.ensure()
-    for number in range(11):
-        table.upsert(rows(("a", number), (f"k{number % 2}", number)), Mark(f"s{number // 3}", number))
+    for n in range(11):
+        table.upsert(rows(("a", n), (f"k{n % 2}", n)), Mark(f"s{n // 3}", n))
     assert len(list(tmp_path.glob("snapshots/0*"))) == 2
 
     obsolete = table.obsolete_paths(oldest_version=table.version())
@@ -178,8 +178,8 @@ def test_clustering_spreads_identical_rows_of_a_hot_value(spark, tmp_path):
 
 def test_a_backfill_replaces_only_its_days_and_can_be_repeated(spark, tmp_path):
     def sales(price, *days):
-        rows = (change("c", f"s{d}", 1, event_ts=f"2026-05-0{d} 10:00:00", price=price) for d in days)
-        return bronze(spark, rows)
+        times = (f"2026-05-0{day} 10:00:00" for day in days)
+        return bronze(spark, (change("c", time, 1, event_ts=time, price=price) for time in times))
 
     daily = KeyedTable(spark, str(tmp_path), ["sale_date"])
     daily.overwrite(sales_metrics(with_sale_date(sales(1.0, 1, 2, 3)), daily.keys))

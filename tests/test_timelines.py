@@ -70,7 +70,7 @@ def test_a_flood_of_copies_is_collapsed_before_it_is_shuffled(spark):
     }
 
 
-def test_the_awkward_log_is_sliced_and_an_even_one_needs_one_shuffle(spark, awkward_dir, sample_dir):
+def test_a_skewed_log_is_sliced_and_an_even_one_needs_one_shuffle(spark, awkward_dir, sample_dir):
     assert transitions(load(spark, awkward_dir, "bronze_changes"), SALES).is_sliced
     even = transitions(load(spark, sample_dir, "bronze_changes"), SALES)
     assert executed_plan(even.rows).count("Exchange") == 1
