@@ -11,9 +11,8 @@ from millrace.feed import Feed
 from millrace.functions.conditions import differs
 from millrace.functions.text import FLOATING_TYPES, money_text
 from millrace.operators.filters import sequenced_changes
-from millrace.operators.latest import greatest_per_key
 from millrace.operators.reshape import explode_present
-from millrace.operators.timelines import Timelines, last_before, next_value, sum_before
+from millrace.operators.timelines import Copies, Timelines, last_before, next_value, sum_before
 
 VALID_FROM, VALID_TO, ENDED_BY = "valid_from_seq", "valid_to_seq", "ended_by"
 
@@ -22,11 +21,8 @@ def change_timelines(
     changes: DataFrame, feed: Feed, row_count: int, order: str | None = None
 ) -> Timelines:
     """Each key's changes without redeliveries, in sequence order unless another is given."""
-
-    def drop_redeliveries(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-        return greatest_per_key(rows, [*by, feed.sequence], feed.precedence())
-
-    return Timelines.of(changes, feed.keys, [order or feed.sequence], row_count, drop_redeliveries)
+    redeliveries = Copies(feed.sequence, feed.precedence())
+    return Timelines.of(changes, feed.keys, [order or feed.sequence], row_count, redeliveries)
 
 
 def row_state(feed: Feed) -> Column:
@@ -40,7 +36,8 @@ def transitions(log: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> Timelin
     # The outer struct keeps the null state after a delete from being passed over.
     previous = last_before(F.struct(row_state(feed).alias("state")))
     timelines = change_timelines(changes, feed, log.count()).scan(_previous=previous)
-    return timelines.with_columns(old=F.col("_previous.state"), new=row_state(feed))
+    states = {"old": F.col("_previous.state"), "new": row_state(feed)}
+    return timelines.transform(lambda rows: rows.withColumns(states))
 
 
 def change_images(log: DataFrame, feed: Feed) -> DataFrame:
@@ -73,8 +70,8 @@ def field_changes(log: DataFrame, feed: Feed) -> DataFrame:
 
 def merged_versions(log: DataFrame, feed: Feed) -> DataFrame:
     """One numbered version for each run of changes that leaves a key's values the same."""
-    turning_points = transitions(log, feed).where(differs(F.col("old"), F.col("new")))
-    spans = turning_points.scan(
+    turns = transitions(log, feed).transform(lambda rows: rows.where("old IS DISTINCT FROM new"))
+    spans = turns.scan(
         _earlier_versions=sum_before(F.isnotnull("new").cast("int")),
         _until=next_value(F.col(feed.sequence)),
     )

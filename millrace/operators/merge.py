@@ -26,7 +26,8 @@ class DuplicateKeyError(ValueError):
 def require_unique_keys(rows: DataFrame, keys: Sequence[str]) -> None:
     """Raise :class:`DuplicateKeyError` if any non-null key has several rows."""
     counts = drop_null_keys(rows, keys).groupBy(*keys).agg(F.count("*").alias("_rows"))
-    for repeated in counts.where("_rows > 1").drop("_rows").take(1):
+    [repeated] = counts.where("_rows > 1").agg(F.min(F.struct(*keys))).first()
+    if repeated is not None:
         raise DuplicateKeyError(f"the batch has several rows for {repeated.asDict()}")
 
 

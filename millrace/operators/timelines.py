@@ -1,26 +1,33 @@
 """Ordered windows per key that never put a hot key into one task.
 
 A window partitioned by key sorts all of a key's rows in a single task. Here a sample of fixed size
-finds the keys that are too large for that and cuts each into consecutive *slices*. Windows run per
-slice. What a row needs from the rest of its key comes from a table with one summary per slice.
-When no key is hot, the plan is one shuffle and a plain window.
+finds the keys that are too large for that and cuts each into consecutive *slices*. Their windows
+run per slice, and what a row needs from the rest of its key comes from a table with one summary per
+slice. All other keys take one shuffle and a plain window.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# However large the input, it is cut in about this many places at most. That bounds the sample,
-# the list of cuts and the broadcast table of slice summaries.
-MAX_SLICES = 16_384
-MIN_SLICE_ROWS = 500
-_SAMPLES_PER_SLICE = 20
+from millrace.functions.conditions import differs
+from millrace.operators.joins import lookup_join
+from millrace.operators.latest import greatest_per_key
+
+# A key is hot if it would fill half a shuffle partition. That many rows are expected to put this
+# many into the sample, and a slice ends at every few of them.
+_SAMPLES_PER_HOT_KEY = 24
+_SAMPLES_PER_SLICE = 4
+MIN_HOT_ROWS = 500
+# Bounds the sample, the list of cuts and the broadcast summaries, however large the input is.
+MAX_HOT_KEYS = 8192
 
 SLICE = "_slice"
 
@@ -72,14 +79,22 @@ def sum_before(value: Column) -> Scan:
     )
 
 
+class Copies(NamedTuple):
+    """A key's rows that agree on ``column`` are copies; the greatest ``preference`` is kept."""
+
+    column: str
+    preference: Column
+
+
 @dataclass(frozen=True)
 class Timelines:
-    """Rows partitioned by key and slice, ready for any number of scans without another shuffle."""
+    """Rows in order per key, ready for any number of scans without another shuffle of the rows."""
 
-    rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    is_sliced: bool
+    cold: DataFrame
+    # The rows of the hot keys with their slice numbers, if any key is hot.
+    hot: DataFrame | None
 
     @classmethod
     def of(
@@ -88,51 +103,60 @@ class Timelines:
         keys: Sequence[str],
         order: Sequence[str],
         row_count: int,
-        collapse: Callable[[DataFrame, Sequence[str]], DataFrame] = lambda rows, _: rows,
+        copies: Copies | None = None,
     ) -> Timelines:
-        """Arrange rows whose ``keys`` aren't null.
+        """Arrange rows by key.
 
         Args:
-            order: The columns that order a key's rows, without ties once they are collapsed.
+            order: The columns that order a key's rows, without ties once copies are dropped.
             row_count: Roughly how many rows there are, and no fewer.
-            collapse: Aggregates copies of a row to one, grouping by the given columns and more.
-                Hot keys are collapsed before they are sliced, since copies can't be told apart by
-                their order. All others are collapsed where the one shuffle has put them.
         """
-        cuts = _find_cuts(rows, keys, order, row_count)
-        if cuts is None:
-            return cls(collapse(rows.repartition(*keys), keys), keys, order, False)
-        cold = rows.where(~cuts.is_hot).withColumn(SLICE, F.lit(0))
-        hot = collapse(rows.where(cuts.is_hot), keys).withColumn(SLICE, cuts.slice_number)
-        sliced = cold.unionByName(hot).repartition(*keys, SLICE)
-        return cls(collapse(sliced, [*keys, SLICE]), keys, order, True)
-
-    def where(self, condition: Column) -> Timelines:
-        return replace(self, rows=self.rows.where(condition))
-
-    def with_columns(self, **columns: Column) -> Timelines:
-        return replace(self, rows=self.rows.withColumns(columns))
+        cold, hot = rows, None
+        if cuts := _find_cuts(rows, keys, order, row_count):
+            cold, hot = rows.where(~cuts.is_hot), rows.where(cuts.is_hot)
+            if copies:
+                # No cut can divide a flood of copies, so they are reduced before any shuffle.
+                hot = greatest_per_key(hot, [*keys, copies.column], copies.preference)
+            hot = hot.withColumn(SLICE, cuts.slice_number)
+        if copies:
+            best_first = Window.partitionBy(*keys).orderBy(copies.column, copies.preference.desc())
+            identity = F.struct(copies.column)
+            cold = cold.withColumn("_is_kept", differs(identity, F.lag(identity).over(best_first)))
+            cold = cold.where("_is_kept").drop("_is_kept")
+        return cls(keys, order, cold, hot)
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.cold if self.hot is None else self.cold.unionByName(self.hot.drop(SLICE))
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Timelines:
+        """Filter the rows or add columns to them."""
+        return replace(self, cold=step(self.cold), hot=None if self.hot is None else step(self.hot))
 
     def scan(self, **scans: Scan) -> Timelines:
         """Add a column for each scan."""
-        partition = [*self.keys, SLICE] if self.is_sliced else self.keys
-        within = Window.partitionBy(*partition).orderBy(*self.order)
-        own = {name: scan.over(scan.value, within) for name, scan in scans.items()}
-        if not self.is_sliced:
-            return self.with_columns(**own)
+        cold = self.cold.withColumns(self._within(self.keys, scans))
+        return replace(self, cold=cold, hot=None if self.hot is None else self._scan_slices(scans))
 
-        order, across = F.struct(*self.order), Window.partitionBy(*self.keys).orderBy(SLICE)
+    def _within(self, partition: Sequence[str], scans: Mapping[str, Scan]) -> dict[str, Column]:
+        window = Window.partitionBy(*partition).orderBy(*self.order)
+        return {name: scan.over(scan.value, window) for name, scan in scans.items()}
+
+    def _scan_slices(self, scans: Mapping[str, Scan]) -> DataFrame:
+        partition, order = [*self.keys, SLICE], F.struct(*self.order)
+        across = Window.partitionBy(*self.keys).orderBy(SLICE)
         summaries = (scan.summary(scan.value, order).alias(name) for name, scan in scans.items())
         carried = (scan.over(F.col(name), across).alias(name) for name, scan in scans.items())
-        other_slices = (
-            self.rows.where(F.col(SLICE) > 0)
-            .groupBy(*partition)
-            .agg(*summaries)
-            .select(*partition, F.struct(*carried).alias("_others"))
-        )
-        whole = {name: scans[name].combine(own[name], F.col(f"_others.{name}")) for name in scans}
-        joined = self.rows.join(F.broadcast(other_slices), partition, "left")
-        return replace(self, rows=joined.withColumns(whole).drop("_others"))
+        others = self.hot.groupBy(*partition).agg(*summaries)
+        others = others.select(*partition, F.struct(*carried).alias("_others"))
+
+        # A key's rows compress so well that adaptive execution would merge its slices again,
+        # unless it is told the number of partitions.
+        spread = self.hot.repartition(_shuffle_partitions(self.hot), *partition)
+        own = spread.withColumns(self._within(partition, scans))
+        whole = {n: scan.combine(F.col(n), F.col(f"_others.{n}")) for n, scan in scans.items()}
+        joined = lookup_join(own, F.broadcast(others), partition, "left")
+        return joined.withColumns(whole).drop("_others")
 
 
 class _Cuts(NamedTuple):
@@ -143,36 +167,47 @@ class _Cuts(NamedTuple):
 def _find_cuts(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int
 ) -> _Cuts | None:
-    """Choose where to cut the keys that would fill a shuffle partition alone, if there are any.
+    """Choose where to cut the hot keys, if there are any.
 
     Any choice of cuts gives the same results; the sample only decides how even the slices are.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slice_rows = max(MIN_SLICE_ROWS, row_count / min(2 * partitions, MAX_SLICES))
-    if row_count <= slice_rows:
+    hot_rows = max(MIN_HOT_ROWS, row_count / min(2 * _shuffle_partitions(rows), MAX_HOT_KEYS))
+    if row_count <= hot_rows:
         return None
 
-    key = F.xxhash64(*keys)
-    position = F.struct(key.alias("_key"), *order)
-    sample = rows.sample(_SAMPLES_PER_SLICE / slice_rows, seed=0)
+    position = F.struct(F.xxhash64(*keys).alias("_key"), *order)
+    sample = rows.sample(_SAMPLES_PER_HOT_KEY / hot_rows, seed=0)
     sample = sample.agg(F.sort_array(F.collect_list(position)).alias("positions"))
-    # Cut after every slice's worth of samples, if one key has supplied them all.
-    step = _SAMPLES_PER_SLICE
-    is_cut = f"(p, i) -> i % {step} = 0 AND p._key = get(positions, i - {step})._key"
-    [encoded] = sample.selectExpr(f"to_json(filter(positions, {is_cut}))").first()
-    found = json.loads(encoded)
+    spaced = f"to_json(filter(positions, (position, i) -> i % {_SAMPLES_PER_SLICE} = 0))"
+    candidates = json.loads(sample.selectExpr(spaced).first()[0])
+    slices = Counter(cut["_key"] for cut in candidates)
+    hot_keys = {key for key, n in slices.items() if n * _SAMPLES_PER_SLICE >= _SAMPLES_PER_HOT_KEY}
+    found = [cut for cut in candidates if cut["_key"] in hot_keys]
     if not found:
         return None
 
-    cuts = F.from_json(F.lit(encoded), sample.schema["positions"].dataType)
-    strides = F.array(*(F.lit(1 << bit) for bit in reversed(range(len(found).bit_length()))))
-    cuts_passed = F.aggregate(
-        strides,
-        F.lit(0),
-        lambda n, stride: F.when(F.get(cuts, n + stride - 1) <= position, n + stride).otherwise(n),
-    )
-    hot_keys = ", ".join(sorted({f"{cut['_key']}L" for cut in found}))
-    return _Cuts(F.expr(f"xxhash64({', '.join(keys)}) IN ({hot_keys})"), cuts_passed + 1)
+    cuts = F.from_json(F.lit(json.dumps(found)), sample.schema["positions"].dataType)
+    is_hot = F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(map(str, sorted(hot_keys)))})")
+    return _Cuts(is_hot, _count_up_to(position, cuts, len(found)))
+
+
+def _count_up_to(value: Column, ascending: Column, length: int) -> Column:
+    """How many elements of a sorted array are at most ``value``, by binary search."""
+    strides = F.lit([1 << bit for bit in reversed(range(length.bit_length()))])
+
+    def search(limit: Column) -> Column:
+        def advance(count: Column, stride: Column) -> Column:
+            further = count + stride
+            return F.when(F.get(ascending, further - 1) <= limit, further).otherwise(count)
+
+        return F.aggregate(strides, F.lit(0), advance)
+
+    # Passed through a one-element array, so that the value is computed once and not per step.
+    return F.transform(F.array(value), search)[0]
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:

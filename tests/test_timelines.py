@@ -49,13 +49,14 @@ def test_scans_equal_plain_windows_however_hot_the_keys(spark, key):
         F.max("value").over(earlier).alias("greatest"),
         F.coalesce(F.sum("rare").over(earlier), F.lit(0)).alias("total"),
     )
-    assert scanned.is_sliced == (key != "id % 500")
+    assert (scanned.hot is None) == (key == "id % 500")
     assert bag(scanned.rows, *expected.columns) == bag(expected)
 
 
-def test_no_slice_of_a_hot_key_outgrows_a_shuffle_partition(spark):
+def test_no_slice_of_a_hot_key_outgrows_half_a_shuffle_partition(spark):
     timelines = Timelines.of(keyed_rows(spark, "if(id % 3 = 0, -1, id)"), ["key"], ["moment"], ROWS)
-    assert max(bag(timelines.rows, "key", SLICE).values()) < ROWS / 8
+    assert bag(timelines.hot, "key") == {(-1,): ROWS / 3}
+    assert max(bag(timelines.hot, SLICE).values()) < ROWS / 16
 
 
 def test_a_flood_of_copies_is_collapsed_before_it_is_shuffled(spark):
@@ -63,7 +64,7 @@ def test_a_flood_of_copies_is_collapsed_before_it_is_shuffled(spark):
         "id AS file_no", "id % 2 AS seq", "'a' AS sale_id", "id AS quantity", "'u' AS cdc_op"
     )
     changes = transitions(log, SALES.narrowed("quantity"))
-    assert changes.is_sliced
+    assert changes.cold.isEmpty()
     assert bag(changes.rows.selectExpr("old.quantity AS a", "new.quantity")).keys() == {
         (None, 0),
         (0, 1),
@@ -71,6 +72,6 @@ def test_a_flood_of_copies_is_collapsed_before_it_is_shuffled(spark):
 
 
 def test_a_skewed_log_is_sliced_and_an_even_one_needs_one_shuffle(spark, awkward_dir, sample_dir):
-    assert transitions(load(spark, awkward_dir, "bronze_changes"), SALES).is_sliced
+    assert transitions(load(spark, awkward_dir, "bronze_changes"), SALES).hot is not None
     even = transitions(load(spark, sample_dir, "bronze_changes"), SALES)
     assert executed_plan(even.rows).count("Exchange") == 1
