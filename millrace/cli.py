@@ -94,8 +94,9 @@ def _list_jobs() -> None:
 
 
 def _chain(spark: SparkSession, args: Namespace, **options: object) -> Medallion:
-    layout = {"first_seen": args.first_seen, "landing": args.landing}
-    return Medallion(spark, args.base, SALES, ["customer_id"], **layout, **options)
+    feed = SALES.by_arrival() if args.merge == "arrival" else SALES
+    options |= {"first_seen": args.merge == "first-seen", "landing": args.landing}
+    return Medallion(spark, args.base, feed, ["customer_id"], **options)
 
 
 def _print(rows: DataFrame) -> None:
@@ -119,7 +120,12 @@ def _parser() -> ArgumentParser:
     chain = ArgumentParser(add_help=False)
     chain.add_argument("base", help="the folder that holds all layers")
     chain.add_argument("--landing", help="the landing folder, if not BASE/landing")
-    chain.add_argument("--first-seen", action="store_true", help="merge a feed that has no seq")
+    chain.add_argument(
+        "--merge",
+        choices=("sequence", "arrival", "first-seen"),
+        default="sequence",
+        help="which change of a sale wins; events without seq need one of the last two",
+    )
 
     def add(name: str, command: Callable[..., None], *parents: ArgumentParser) -> ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, parents=parents)

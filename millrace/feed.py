@@ -64,6 +64,12 @@ class Feed:
         kept = {*self.keys, self.sequence, *values}
         return replace(self, fields={n: kind for n, kind in self.fields.items() if n in kept})
 
+    def by_arrival(self) -> Feed:
+        """This feed for a source that sends no sequence: the last change to arrive wins."""
+        if not self.arrival:
+            raise ValueError("the feed has no arrival number")
+        return replace(self, sequence=self.arrival)
+
     def is_delete(self) -> Column:
         return F.col(self.op).eqNullSafe(DELETE) if self.op else F.lit(False)
 

@@ -2,7 +2,7 @@
 
 A logistic regression on price, quantity and time of day gives the log-odds. Each product and each
 customer then shifts them by how far its own sales departed from that, shrunk towards zero. These
-shifts are tables that are joined in, so no part of the model on the driver grows with the data.
+shifts are tables that are joined in, so nothing that is collected grows with the data.
 """
 
 from __future__ import annotations

@@ -13,8 +13,8 @@ from millrace.functions.conditions import differs, first_label
 from millrace.functions.money import amount
 from millrace.functions.times import event_date, utc_date
 from millrace.operators.filters import is_sequenced, sequenced_changes
-from millrace.operators.history import change_timelines, row_state, transitions
-from millrace.operators.latest import distinct_changes, greatest_per_key
+from millrace.operators.history import change_timelines, log_timelines, row_state, transitions
+from millrace.operators.latest import greatest_per_key
 from millrace.operators.reshape import explode_present
 from millrace.operators.stamps import INGESTED_AT
 from millrace.operators.timelines import greatest_before
@@ -23,25 +23,29 @@ INGEST_DATE = "ingest_date"
 
 
 def day_end_states(log: DataFrame, feed: Feed) -> DataFrame:
-    """A key's ``state`` at the end of each ``ingest_date`` that brought it a newer change."""
-    changes = distinct_changes(log.select(*feed.columns, INGESTED_AT), feed).select(
-        *feed.keys,
-        utc_date(INGESTED_AT).alias(INGEST_DATE),
-        feed.sequence,
-        row_state(feed).alias("state"),
-    )
-    days = greatest_per_key(changes, [*feed.keys, INGEST_DATE], feed.sequence)
-    is_newest = F.col(feed.sequence) == F.max(feed.sequence).over(_days_of(*feed.keys))
-    return days.withColumn("_newest", is_newest).where("_newest").drop("_newest", feed.sequence)
+    """A key's ``state`` at the end of each ``ingest_date`` that brought it a newer change.
+
+    ``old`` is the state that it replaced, and ``until`` the date on which it was replaced itself.
+    """
+    date, days = utc_date(INGESTED_AT).alias(INGEST_DATE), _days_of(*feed.keys)
+    is_newest = F.col(feed.sequence) == F.max(feed.sequence).over(days)
+    neighbours = {"old": F.lag("state").over(days), "until": F.lead(INGEST_DATE).over(days)}
+
+    def day_ends(changes: DataFrame) -> DataFrame:
+        dated = changes.select(*feed.keys, date, feed.sequence, row_state(feed).alias("state"))
+        ends = greatest_per_key(dated, [*feed.keys, INGEST_DATE], feed.sequence)
+        newer = ends.withColumn("_is_newest", is_newest).where("_is_newest")
+        return newer.withColumns(neighbours).drop("_is_newest", feed.sequence)
+
+    return log_timelines(log, feed, [INGESTED_AT]).per_key(day_ends)
 
 
 def net_changes(log: DataFrame, feed: Feed) -> DataFrame:
     """At most one change per key and day, as ``net_op``, that leads to the day's end state."""
-    yesterday = F.lag("state").over(_days_of(*feed.keys))
-    days = day_end_states(log, feed).withColumn("old", yesterday)
     net_op = F.when(F.isnull("old"), CREATE).when(F.isnull("state"), DELETE).otherwise(UPDATE)
     return (
-        days.where(differs(F.col("old"), F.col("state")))
+        day_end_states(log, feed)
+        .where(differs(F.col("old"), F.col("state")))
         .withColumn("shown", F.coalesce("state", "old"))
         .select(INGEST_DATE, *feed.keys, "shown.*", net_op.alias("net_op"))
     )
@@ -119,7 +123,7 @@ def revenue_restatements(log: DataFrame, feed: Feed, event_time: str) -> DataFra
         event_date(f"state.{event_time}").alias("sale_date"),
         amount("state.quantity", "state.price").alias("amount"),
         F.col(INGEST_DATE).alias("since"),
-        F.lead(INGEST_DATE).over(_days_of(*feed.keys)).alias("until"),
+        "until",
     )
     views = {
         "closing": F.expr("since <= sale_date AND (until IS NULL OR sale_date < until)"),

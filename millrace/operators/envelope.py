@@ -90,12 +90,7 @@ def flatten_envelope(
     keep: Sequence[Column | str] = (),
 ) -> DataFrame:
     """Turn parsed envelopes into the feed's flat changes, followed by the ``keep`` columns."""
-    columns = {
-        feed.arrival: F.col("file_no"),
-        feed.sequence: F.col("seq"),
-        feed.op: F.col("op"),
-        **cast_payload(feed, read, strict),
-    }
+    columns = _flat_columns(feed, read, strict)
     return events.select(*(columns[name].alias(name) for name in feed.columns), *keep)
 
 
@@ -127,7 +122,7 @@ def cast_failures(events: DataFrame, feed: Feed) -> DataFrame:
 def rejection_reason(feed: Feed) -> Column:
     """The first reason why a parsed file can't become a usable change, or null if it can."""
     converts = (~_fails_cast(either_image(name), kind) for name, kind in feed.fields.items())
-    sequence = either_image(feed.sequence) if feed.sequence in feed.fields else F.col("seq")
+    sequence = _flat_columns(feed, either_image, strict=False)[feed.sequence]
     return first_label(
         {
             "blank": is_blank(F.col("body")),
@@ -141,6 +136,12 @@ def rejection_reason(feed: Feed) -> Column:
     )
 
 
+def _flat_columns(feed: Feed, read: FieldReader, strict: bool) -> dict[str | None, Column]:
+    """The envelope's ``seq`` is the sequence, unless that is the arrival or a field."""
+    envelope = {feed.sequence: F.col("seq"), feed.arrival: F.col("file_no"), feed.op: F.col("op")}
+    return envelope | cast_payload(feed, read, strict)
+
+
 def _fails_cast(text: Column, sql_type: str) -> Column:
     if sql_type == "string":
         return F.lit(False)

@@ -25,6 +25,13 @@ def change_timelines(
     return Timelines.of(changes, feed.keys, [order or feed.sequence], row_count, redeliveries)
 
 
+def log_timelines(log: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> Timelines:
+    """The :func:`change_timelines` of a whole log, with the feed's columns and those to keep."""
+    changes = sequenced_changes(log, feed).select(*feed.columns, *keep)
+    # Unlike its usable rows, all rows of a log can be counted from Parquet footers alone.
+    return change_timelines(changes, feed, log.count())
+
+
 def row_state(feed: Feed) -> Column:
     """The values that a change leaves its key with, as a struct; null after a delete."""
     return F.when(~feed.is_delete(), F.struct(*feed.values))
@@ -32,10 +39,9 @@ def row_state(feed: Feed) -> Column:
 
 def transitions(log: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> Timelines:
     """Each distinct change with its key's ``old`` and ``new`` :func:`row_state`."""
-    changes = sequenced_changes(log, feed).select(*feed.columns, *keep)
     # The outer struct keeps the null state after a delete from being passed over.
     previous = last_before(F.struct(row_state(feed).alias("state")))
-    timelines = change_timelines(changes, feed, log.count()).scan(_previous=previous)
+    timelines = log_timelines(log, feed, keep).scan(_previous=previous)
     states = {"old": F.col("_previous.state"), "new": row_state(feed)}
     return timelines.transform(lambda rows: rows.withColumns(states))
 

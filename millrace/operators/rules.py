@@ -30,7 +30,7 @@ _RESULT = pa.schema({"rule_id": pa.int64(), "status": pa.string(), "unexpected":
 def validate_rules(rules: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each rule's ``status`` ('passed', 'failed' or 'error') and count of ``unexpected`` rows.
 
-    The rules are configuration and are read onto the driver. Each table is then scanned once for
+    The rules are configuration, not data, and are collected. Each table is then scanned once for
     all of its rules. A rule that can't run is an 'error' and doesn't affect the others.
     """
     settled = []

@@ -127,7 +127,15 @@ class Timelines:
 
     @property
     def rows(self) -> DataFrame:
-        return self.cold if self.hot is None else self.cold.unionByName(self.hot.drop(SLICE))
+        return self.per_key(lambda rows: rows)
+
+    def per_key(self, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Do work that treats each key by itself, and that aggregates before it needs a whole key.
+
+        The cold keys are already partitioned by key, so their part of it shuffles nothing.
+        """
+        cold = work(self.cold)
+        return cold if self.hot is None else cold.unionByName(work(self.hot.drop(SLICE)))
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Timelines:
         """Filter the rows or add columns to them."""

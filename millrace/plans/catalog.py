@@ -2,27 +2,55 @@
 
 from __future__ import annotations
 
-import importlib
 import inspect
-import pkgutil
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace import plans
+from millrace.plans import (
+    audits,
+    envelopes,
+    estimates,
+    exports,
+    gold_streams,
+    history,
+    ingest,
+    links,
+    maintenance,
+    medallion,
+    merges,
+    monitors,
+    predictions,
+    quality,
+    reports,
+    silver_streams,
+)
 
-Plan = Callable[[SparkSession, str], DataFrame]
+# In the order that data flows. Every public function that one of them defines is a job.
+_MODULES = (
+    exports,
+    envelopes,
+    ingest,
+    quality,
+    merges,
+    silver_streams,
+    gold_streams,
+    medallion,
+    monitors,
+    history,
+    maintenance,
+    audits,
+    reports,
+    estimates,
+    links,
+    predictions,
+)
 
 
-def all_jobs() -> dict[str, Plan]:
-    """Every public function of this package's job modules that takes ``(spark, data_dir)``."""
-    jobs = {}
-    for found in pkgutil.iter_modules(plans.__path__):
-        if found.name == "inputs":
-            continue
-        module = importlib.import_module(f"{plans.__name__}.{found.name}")
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            is_own = function.__module__ == module.__name__ and not name.startswith("_")
-            if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                jobs[name] = function
-    return dict(sorted(jobs.items()))
+def all_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    return {
+        name: function
+        for module in _MODULES
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

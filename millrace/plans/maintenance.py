@@ -76,24 +76,19 @@ SILVER_DUPLICATE_REPAIR_SQL = f"""
                  quantity DESC, price DESC) = 1"""
 
 
-def backfill_days(daily: KeyedTable, sales: DataFrame, first: date, last: date) -> None:
-    """Recompute the daily table from ``first`` to ``last``. Other days' files aren't written."""
-    in_range = F.col("sale_date").between(first, last)
-    recomputed = sales_metrics(with_sale_date(sales).where(in_range), daily.keys)
-    daily.replace(daily.read().where(in_range), recomputed)
-
-
 def daily_range_backfill(
     spark: SparkSession, data_dir: str, first: date = BACKFILL_FIRST, last: date = BACKFILL_LAST
 ) -> DataFrame:
     """Store the daily table of silver, then correct one range of days with bronze's changes."""
-    sales = live_sales(spark, data_dir).select(*SALES.fields)
+    sales = live_sales(spark, data_dir)
     daily = KeyedTable(spark, scratch_path(spark, "daily"), ["sale_date"])
     daily.overwrite(sales_metrics(with_sale_date(sales), daily.keys))
 
     feed = SALES.narrowed("event_ts", "quantity", "price")
     log = load(spark, data_dir, "bronze_changes").select(*feed.columns)
-    backfill_days(daily, apply_ordered_changes(sales.select(*feed.fields), log, feed), first, last)
+    corrected = apply_ordered_changes(sales.select(*feed.fields), log, feed)
+    recomputed = sales_metrics(with_sale_date(corrected), daily.keys)
+    daily.replace_where(F.col("sale_date").between(first, last), recomputed)
     return daily.read().drop("avg_order_value")
 
 

@@ -54,6 +54,8 @@ def medallion_stop_and_resume(
     for _ in replay_landing(files, F.col("landed_at") >= F.lit(stop_at), chain.landing_path):
         with chain.running(_BACKLOG_TRIGGERS) as streams:
             wait_until_idle(streams)
+    # One more restart, which finds no new files and so writes nothing.
+    chain.run_once()
 
     ingested = chain.bronze().groupBy(*BY_CUSTOMER).agg(F.count("*").alias("bronze_rows"))
     customers = lookup_join(ingested, chain.gold(), BY_CUSTOMER, "left")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,6 +18,7 @@ from millrace.sources.tables import Mark
 VERSION, ADDED = "_version", "_added"
 
 _SNAPSHOTS, _PATCHES = "snapshots", "patches"
+_CREATED_EMPTY = Mark("empty", 0)
 
 # Every tenth patch, compact if the patches have reached a quarter of the snapshot's size, so that
 # a byte of changes never costs more than about five bytes of rewriting, or if they are too many
@@ -111,7 +112,7 @@ class KeyedTable:
         """Create the table empty under its declared schema, unless it exists."""
         if self.version() is None:
             nulls = F.lit(None).cast(self.schema).alias("row")
-            self.overwrite(self.spark.range(0).select(nulls).select("row.*"))
+            self.overwrite(self.spark.range(0).select(nulls).select("row.*"), _CREATED_EMPTY)
         return self
 
     def overwrite(self, rows: DataFrame, mark: Mark | None = None) -> KeyedTable:
@@ -139,6 +140,10 @@ class KeyedTable:
         stored = self.rows_for(batch).hint("rebalance")
         self.replace(stored, combine(stored), mark)
 
+    def replace_where(self, keys_meet: Column, rows: DataFrame, mark: Mark | None = None) -> None:
+        """Make the part of the table whose keys meet a condition equal to that part of ``rows``."""
+        self.replace(self.read().where(keys_meet), rows.where(keys_meet), mark)
+
     def replace(self, old: DataFrame | None, new: DataFrame, mark: Mark | None = None) -> None:
         """Leave every key of ``old`` and ``new`` with just its rows in ``new``, if any."""
         if self.has(mark):
@@ -178,6 +183,9 @@ class KeyedTable:
             newest = newest.agg(F.expr(f"max({VERSION}) AS _newest"))
             superseded = F.expr(f"{VERSION} IS DISTINCT FROM _newest")
             rows = lookup_join(rows, newest, self.keys, "left_anti", superseded)
+        elif snapshot.mark == _CREATED_EMPTY:
+            # Lets the optimizer drop the whole lookup from a first load, the largest batch of all.
+            rows = rows.limit(0)
         return rows.drop(VERSION, ADDED)
 
     def _commits(self) -> list[_Commit]:

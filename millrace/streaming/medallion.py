@@ -57,8 +57,8 @@ class Medallion:
 
     Attributes:
         by: The columns that gold groups by.
-        first_seen: Merge by arrival, keeping the first change per key and op, for a feed without
-            sequence numbers. By default the highest sequence wins.
+        first_seen: Apply only the first change per key and op, in order of arrival. By default the
+            change with the feed's highest sequence wins.
         checks: What every bronze batch must pass before it is merged in order.
         landing: Where events land, if not in ``<base>/landing``.
     """

@@ -125,6 +125,15 @@ def test_a_refresh_forgets_earlier_tables_and_streams_go_on_from_it(chain, first
     assert_rows(totals(chain), ("C1", 2, revenue + 10))
 
 
+def test_without_sequence_numbers_the_last_file_to_land_wins(chain):
+    chain = replace(chain, feed=SALES.by_arrival())
+    land(chain.landing_path, event("c", "a"), event("u", "a", quantity=2), event("d", "b"))
+    chain.run_once()
+    land(chain.landing_path, event("u", "a", quantity=3), event("c", "b"))
+    chain.run_once()
+    assert_rows(totals(chain), ("C1", 2, 40.0))
+
+
 def test_default_triggers_are_ten_ten_and_thirty_seconds():
     assert Triggers() == ("10 seconds", "10 seconds", "30 seconds")
 

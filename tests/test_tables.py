@@ -1,7 +1,6 @@
 from __future__ import annotations
 
 import shutil
-from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,14 +9,12 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from millrace.operators.clustering import cluster_by, with_file_index
-from millrace.operators.metrics import sales_metrics
-from millrace.plans.maintenance import backfill_days, compact_clustered
-from millrace.retail import with_sale_date
+from millrace.plans.maintenance import compact_clustered
 from millrace.sources.folders import Folder, scratch_path
 from millrace.sources.keyed_table import KeyedTable
 from millrace.sources.replay import equal_ranges, replay_table
 from millrace.sources.tables import Mark, append_part, read_table, write_table
-from tests.support import assert_rows, bag, bronze, change, frame
+from tests.support import assert_rows, bag, frame
 
 SCHEMA = "id string, value int"
 
@@ -111,7 +108,8 @@ def test_patches_are_folded_once_they_outweigh_the_snapshot(tmp_path, table, row
     assert len(list(tmp_path.glob("snapshots/0*"))) == 2
 
     obsolete = table.obsolete_paths(oldest_version=table.version())
-    assert len(obsolete) == 8
+    # Of the ten folded patches, those that hold a source's latest mark must stay.
+    assert len(obsolete) == 10 - 3
     for path in obsolete:
         shutil.rmtree(path)
     assert_rows(table.read(), ("a", 10), ("k0", 10), ("k1", 9))
@@ -176,16 +174,10 @@ def test_clustering_spreads_identical_rows_of_a_hot_value(spark, tmp_path):
     assert len(sizes) == 8 and sum(sizes.values()) == 8000 and max(sizes.values()) < 1500
 
 
-def test_a_backfill_replaces_only_its_days_and_can_be_repeated(spark, tmp_path):
-    def sales(price, *days):
-        times = (f"2026-05-0{day} 10:00:00" for day in days)
-        return bronze(spark, (change("c", time, 1, event_ts=time, price=price) for time in times))
-
-    daily = KeyedTable(spark, str(tmp_path), ["sale_date"])
-    daily.overwrite(sales_metrics(with_sale_date(sales(1.0, 1, 2, 3)), daily.keys))
+def test_replacing_a_range_touches_only_its_keys_and_can_be_repeated(tmp_path, table, rows):
+    table.overwrite(rows(("a", 1), ("b", 1), ("c", 1), (None, 1)))
     stored = files_below(tmp_path)
     for _ in range(2):
-        backfill_days(daily, sales(2.0, 1, 3, 4, 5), date(2026, 5, 2), date(2026, 5, 4))
-        revenues = daily.read().select(F.day("sale_date"), "total_revenue")
-        assert_rows(revenues, (1, 1.0), (3, 2.0), (4, 2.0))
+        table.replace_where(F.col("id").between("b", "d"), rows(*((key, 2) for key in "acde")))
+        assert_rows(table.read(), ("a", 1), ("c", 2), ("d", 2), (None, 1))
     assert stored.items() <= files_below(tmp_path).items()
