@@ -18,6 +18,8 @@ from millrace.sources.tables import Mark
 VERSION, ADDED = "_version", "_added"
 
 _SNAPSHOTS, _PATCHES = "snapshots", "patches"
+# The kinds of commit. Both of the last two are patches, but an upsert's lacks the rows it replaced.
+_SNAPSHOT, _MERGE, _UPSERT = "snapshot", "merge", "upsert"
 _CREATED_EMPTY = Mark("empty", 0)
 
 # Every tenth patch, compact if the patches have reached a quarter of the snapshot's size, so that
@@ -29,20 +31,25 @@ _MAX_PATCHES = 1000
 
 
 class _Commit(NamedTuple):
+    """One write, which its folder's name describes in full: ``<version>.<kind>[.<mark>]``."""
+
     version: int
-    is_snapshot: bool
-    mark: Mark | None
+    kind: str
+    mark: Mark | None = None
+
+    @property
+    def is_snapshot(self) -> bool:
+        return self.kind == _SNAPSHOT
 
     @property
     def folder(self) -> str:
-        name = f"{_SNAPSHOTS if self.is_snapshot else _PATCHES}/{self.version:010d}"
+        name = f"{_SNAPSHOTS if self.is_snapshot else _PATCHES}/{self.version:010d}.{self.kind}"
         return f"{name}.{self.mark}" if self.mark else name
 
     @classmethod
-    def parse(cls, name: str, is_snapshot: bool) -> _Commit:
-        version, _, mark = name.partition(".")
-        source, _, position = mark.rpartition(".")
-        return cls(int(version), is_snapshot, Mark(source, int(position)) if mark else None)
+    def parse(cls, name: str) -> _Commit:
+        version, kind, *mark = name.split(".", 2)
+        return cls(int(version), kind, *map(Mark.parse, mark))
 
 
 class KeyedTable:
@@ -104,8 +111,8 @@ class KeyedTable:
         return self._overlay(lambda rows: keep_keys(rows, wanted, keys or self.keys))
 
     def changes(self, after: int, up_to: int) -> DataFrame | None:
-        """The patch rows between two versions, or None unless patches alone connect them."""
-        patches = [c for c in self._commits() if not c.is_snapshot and after < c.version <= up_to]
+        """The rows taken away and added between two versions; None unless all were recorded."""
+        patches = [c for c in self._commits() if c.kind == _MERGE and after < c.version <= up_to]
         return self._scan(patches) if patches and len(patches) == up_to - after else None
 
     def ensure(self) -> KeyedTable:
@@ -120,15 +127,11 @@ class KeyedTable:
         if not self.has(mark):
             self._schema = self._schema or rows.schema.toNullable()
             given = StructType([field for field in self._schema if field.name in rows.columns])
-            self._write(rows.to(given), _Commit(self._next_version(), True, mark))
+            self._write(rows.to(given), _Commit(self._next_version(), _SNAPSHOT, mark))
         return self
 
     def upsert(self, rows: DataFrame, mark: Mark | None = None) -> None:
-        """Replace the rows of the keys in ``rows`` without reading the table.
-
-        The patch doesn't record the rows it replaces, so use :meth:`merge` on a table from whose
-        :meth:`changes` totals are kept.
-        """
+        """Replace the rows of the keys in ``rows`` without reading the table."""
         self.replace(None, rows, mark)
 
     def merge(
@@ -153,7 +156,8 @@ class KeyedTable:
         patch = new.selectExpr(*columns, f"true AS {ADDED}")
         if old is not None:
             patch = old.selectExpr(*columns, f"false AS {ADDED}").union(patch)
-        self._write(patch.to(self._patch_schema()), _Commit(version, False, mark))
+        commit = _Commit(version, _UPSERT if old is None else _MERGE, mark)
+        self._write(patch.to(self._patch_schema()), commit)
         if self._compaction_is_due():
             self.compact()
 
@@ -164,7 +168,7 @@ class KeyedTable:
             return
         # Folding patches keeps the version, so that followers of changes() see no gap.
         version = newest.version + 1 if newest.is_snapshot else newest.version
-        self._write(cluster_by(self.read(), by or self.keys), _Commit(version, True, None))
+        self._write(cluster_by(self.read(), by or self.keys), _Commit(version, _SNAPSHOT))
 
     def obsolete_paths(self, oldest_version: int) -> list[str]:
         """The folders that a retention job may remove if no earlier version is needed any more."""
@@ -190,9 +194,9 @@ class KeyedTable:
 
     def _commits(self) -> list[_Commit]:
         """All commits, oldest first. A compaction follows the patch whose version it shares."""
-        commits = [_Commit.parse(name, True) for name in (self._folder / _SNAPSHOTS).names()]
-        commits += [_Commit.parse(name, False) for name in (self._folder / _PATCHES).names()]
-        return sorted(commits, key=lambda commit: (commit.version, commit.is_snapshot))
+        # Patches are listed first, so that none is seen without the snapshot that it rests on.
+        names = (self._folder / _PATCHES).names() + (self._folder / _SNAPSHOTS).names()
+        return sorted(map(_Commit.parse, names), key=lambda c: (c.version, c.is_snapshot))
 
     def _layers(self, version: int | None = None) -> tuple[_Commit, list[_Commit]]:
         """The snapshot that a version rests on, and the patches on top of it."""

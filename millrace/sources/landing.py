@@ -31,10 +31,11 @@ def read_landing(spark: SparkSession, path: str) -> DataFrame:
     return _landed(spark.read.option("recursiveFileLookup", True).text(path))
 
 
-def read_landing_stream(spark: SparkSession, path: str) -> DataFrame:
-    """What has landed and what lands later, each file once."""
+def read_landing_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """What has landed and what lands later: each file once, at most ``max_files`` to a batch."""
     Folder.at(spark, path).create()
-    return _landed(spark.readStream.options(**FILE_STREAM_OPTIONS).text(path))
+    limit = {"maxFilesPerTrigger": max_files} if max_files else {}
+    return _landed(spark.readStream.options(**FILE_STREAM_OPTIONS, **limit).text(path))
 
 
 def write_landing(bodies: DataFrame, path: str) -> None:

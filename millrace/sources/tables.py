@@ -24,6 +24,11 @@ class Mark(NamedTuple):
     def __str__(self) -> str:
         return f"{self.source}.{self.position}"
 
+    @classmethod
+    def parse(cls, text: str) -> Mark:
+        source, _, position = text.rpartition(".")
+        return cls(source, int(position))
+
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new table, which appears whole or not at all, and return it as stored."""

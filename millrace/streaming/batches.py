@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import math
 import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager, nullcontext
@@ -40,10 +39,14 @@ def log_batch(report: BatchReport) -> None:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows for the length of a block. Spark recomputes any that it loses."""
+def cached(rows: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+    """Compute the rows once and yield them with their count. Spark recomputes any that it loses.
+
+    A cache keeps every shuffle partition however few its rows, so near-empty ones are merged.
+    """
     try:
-        yield rows.persist()
+        count = rows.persist().count()
+        yield rows.coalesce(count // _MIN_ROWS_PER_TASK + 1), count
     finally:
         rows.unpersist()
 
@@ -66,11 +69,10 @@ def for_each_batch(
     """
 
     def handle(batch: DataFrame, mark: Mark) -> int:
-        with cached(batch) if cache else nullcontext():
-            if rows := batch.count():
-                # However few its rows, a stateful batch has a partition for every state store.
-                apply(batch.coalesce(math.ceil(rows / _MIN_ROWS_PER_TASK)), mark)
-        return rows
+        with cached(batch) if cache else nullcontext((batch, batch.count())) as (rows, count):
+            if count:
+                apply(rows, mark)
+        return count
 
     return _start(stream, handle, checkpoint, name, trigger, report)
 

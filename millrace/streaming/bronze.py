@@ -61,16 +61,23 @@ def start_bronze_ingest(
     read: FieldReader = either_image,
     strict: bool = False,
     track_extra_fields: bool = False,
+    max_files: int | None = None,
     trigger: str = DEFAULT_TRIGGER,
     report: Reporter = log_batch,
 ) -> StreamingQuery:
     """Append one bronze row per non-blank landed event, exactly once. There is no shuffle.
 
     To take in new source columns, restart with a :meth:`~millrace.Feed.widened` feed: stored parts
-    stay as they are and read as null there. ``track_extra_fields`` adds the column
-    ``extra_fields``, which names the fields that are still undeclared.
+    stay as they are and read as null there.
+
+    Args:
+        read: Which image a field is taken from.
+        strict: Fail on a value that can't take its declared type, rather than store a null.
+        track_extra_fields: Add ``extra_fields``, which names the fields that are still undeclared.
+        max_files: Work a backlog off in batches of this many files, oldest first.
     """
-    events = parse_envelopes(read_landing_stream(spark, landing).where(~is_blank(F.col("body"))))
+    files = read_landing_stream(spark, landing, max_files)
+    events = parse_envelopes(files.where(~is_blank(F.col("body"))))
     keep: list[Column] = [undeclared_fields(feed).alias(EXTRA_FIELDS)] if track_extra_fields else []
     changes = flatten_envelope(events, feed, read=read, strict=strict, keep=keep)
     return append_sink(stamp_ingested(changes), bronze, checkpoint, "bronze", trigger, report)

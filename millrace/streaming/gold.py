@@ -78,7 +78,8 @@ class MaintainedTotals:
     def catch_up(self) -> None:
         """Bring gold to silver's newest version, however many it has missed.
 
-        Gold is built from scratch if it is new, or if silver was overwritten since.
+        Gold is built from scratch if it is new, or if a write to silver since didn't record
+        the rows that it replaced.
         """
         gold, by = self._gold, self._gold.keys
         reached, mark = gold.position(_SILVER), Mark(_SILVER, self._silver.version())

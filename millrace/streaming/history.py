@@ -54,8 +54,8 @@ def start_history(
         stored = table.rows_for(batch, feed.keys)
         stored = lookup_join(stored, oldest, feed.keys, "left_semi", in_reach)
         stored = stored.select(*feed.columns, ending.alias("_stored_ending"))
-        with cached(stored.unionByName(batch, allowMissingColumns=True)) as affected:
-            versions = with_validity(affected, feed, affected.count())
+        with cached(stored.unionByName(batch, allowMissingColumns=True)) as (affected, count):
+            versions = with_validity(affected, feed, count)
             table.upsert(versions.where(differs(ending, F.col("_stored_ending"))), mark)
 
     return for_each_batch(changes, merge, checkpoint, "history", trigger, report)

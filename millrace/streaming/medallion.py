@@ -40,6 +40,9 @@ from millrace.streaming.silver import (
     start_ordered_merge,
 )
 
+# The two stretches of a generation's bronze: what its full refresh ingested, and what came after.
+_REBUILT, _STREAMED = "bronze/rebuilt", "bronze/streamed"
+
 
 class Triggers(NamedTuple):
     bronze: str = DEFAULT_TRIGGER
@@ -120,7 +123,7 @@ class Medallion:
         with self._generation(self._newest_generation() + 1).staged() as root:
             # One batch holds the whole folder. Its new checkpoint lists the files, so that streams
             # started afterwards don't ingest them a second time.
-            self._start_bronze(root, AVAILABLE_NOW).awaitTermination()
+            self._start_bronze(root, _REBUILT, AVAILABLE_NOW).awaitTermination()
             log = read_bronze(self.spark, f"{root}/bronze", self.feed)
             rebuild = first_seen_rows if self.first_seen else latest_changes
             silver = silver_table(self.spark, f"{root}/silver", self.feed)
@@ -130,19 +133,21 @@ class Medallion:
     def _start_streams(self, triggers: Triggers) -> Iterator[StreamingQuery]:
         """Start each stream only when it is asked for."""
         root = self._live()
-        yield self._start_bronze(root, triggers.bronze)
+        yield self._start_bronze(root, _STREAMED, triggers.bronze)
         yield self._start_silver(root, triggers.silver)
         checkpoint = f"{root}/checkpoints/gold"
         yield self._totals(root).start(checkpoint, trigger=triggers.gold, report=self.report)
 
-    def _start_bronze(self, root: str, trigger: str) -> StreamingQuery:
-        paths = self.landing_path, f"{root}/bronze", f"{root}/checkpoints/bronze"
+    def _start_bronze(self, root: str, bronze: str, trigger: str) -> StreamingQuery:
+        paths = self.landing_path, f"{root}/{bronze}", f"{root}/checkpoints/bronze"
         return start_bronze_ingest(
             self.spark, *paths, self.feed, trigger=trigger, report=self.report
         )
 
     def _start_silver(self, root: str, trigger: str) -> StreamingQuery:
-        paths = f"{root}/bronze", f"{root}/silver", f"{root}/checkpoints/silver"
+        # Silver already reflects what a refresh ingested, but first-seen state must learn of it.
+        bronze = "bronze" if self.first_seen else _STREAMED
+        paths = f"{root}/{bronze}", f"{root}/silver", f"{root}/checkpoints/silver"
         start = start_first_seen_merge if self.first_seen else start_ordered_merge
         gate = {"before_merge": Gate(self.checks)} if self.checks else {}
         return start(self.spark, *paths, self.feed, **gate, trigger=trigger, report=self.report)

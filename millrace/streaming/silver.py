@@ -112,7 +112,7 @@ def start_first_seen_merge(
 
     def merge(batch: DataFrame, mark: Mark) -> None:
         # Spark shares no work downstream of a cached batch, so the matches are cached as well.
-        with cached(table.rows_for(batch).hint("rebalance")) as old:
+        with cached(table.rows_for(batch)) as (old, _):
             table.replace(old, merge_in_arrival_order(old, batch, feed), mark)
 
     return for_each_batch(firsts, merge, checkpoint, "silver", trigger, report, cache=True)

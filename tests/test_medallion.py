@@ -69,6 +69,14 @@ def test_each_file_is_ingested_once_and_a_wider_feed_keeps_old_rows(spark, tmp_p
     assert sorted(bag(stored, "_ingested_at").values()) == [1, 2]
 
 
+def test_a_backlog_can_be_taken_in_bounded_batches(spark, tmp_path):
+    paths, reports = [f"{tmp_path}/{name}" for name in ("in", "out", "state")], []
+    land(paths[0], *(event("c", key) for key in "abc"))
+    options = {"max_files": 2, "trigger": AVAILABLE_NOW, "report": reports.append}
+    start_bronze_ingest(spark, *paths, SALES, **options).awaitTermination()
+    assert reports == [("bronze", 0, 2), ("bronze", 1, 1)]
+
+
 def test_a_stop_between_dead_letters_and_bronze_repeats_nothing(spark, tmp_path):
     landing, log, letters, checkpoint = paths = [f"{tmp_path}/{name}" for name in "abcd"]
     land(landing, event("c", "a", 1), event("c", "b", 2, quantity="two"))
@@ -120,7 +128,9 @@ def test_a_refresh_forgets_earlier_tables_and_streams_go_on_from_it(chain, first
     assert sorted(Path(chain.landing_path).iterdir()) == landed
 
     land(chain.landing_path, event("c", "b", 4))
-    chain.run_once()
+    reports = []
+    replace(chain, report=reports.append).run_once()
+    assert ("silver", 0, 2 if first_seen else 1) in reports
     assert chain.bronze().count() == 3
     assert_rows(totals(chain), ("C1", 2, revenue + 10))
 

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from millrace.operators.metrics import sales_metrics
 from millrace.operators.quality import Gate
+from millrace.operators.stamps import stamp_processed
 from millrace.plans.inputs import live_sales, load
 from millrace.retail import BRONZE_CHECKS, SALES
-from millrace.sources.keyed_table import KeyedTable
 from millrace.sources.replay import replay_table
 from millrace.sources.tables import append_part, read_table
 from millrace.streaming import monitors
@@ -144,8 +144,8 @@ def test_a_late_change_rewrites_only_the_version_it_shortens(spark, run_of):
     run.replay_last_batch()
     spans = read_history(spark, run.target, SALES).drop(*SALES.fields)
     assert_rows(spans, (1, 2, "u"), (2, 4, "u"), (4, 6, "u"), (6, 9, "d"))
-    written = KeyedTable(spark, run.target, ["sale_id", "seq"]).changes(1, 2)
-    assert_rows(written.select("seq"), (2,), (4,))
+    last_patch = read_table(spark, f"{run.target}/patches").where("_version = 2")
+    assert_rows(last_patch.select("seq"), (2,), (4,))
 
 
 def test_running_totals_count_once_and_compact_on_schedule(spark, run_of):
@@ -156,7 +156,8 @@ def test_running_totals_count_once_and_compact_on_schedule(spark, run_of):
     run.replay_last_batch()
     gold = read_gold(spark, run.target, ["customer_id"]).drop("_aggregated_at")
     assert_rows(gold, ("C1", 2, 75.0, 37.5), (None, 1, 20.0, 20.0))
-    assert sorted(int(path.name) for path in Path(run.target).glob("snapshots/*")) == [0, 1, 3]
+    snapshots = Path(run.target).glob("snapshots/*")
+    assert sorted(int(path.name.partition(".")[0]) for path in snapshots) == [0, 1, 3]
 
 
 def maintained(spark, run):
@@ -198,7 +199,7 @@ def test_gold_equals_silver_after_every_batch_in_any_order(spark, run_of, awkwar
         silver.compact()
 
 
-def test_gold_catches_up_over_several_versions_and_after_an_overwrite(spark, run_of):
+def test_gold_catches_up_over_several_versions_and_after_unrecorded_writes(spark, run_of):
     run = run_of(start_ordered_merge)
     totals = maintained(spark, run)
     totals.catch_up()
@@ -212,6 +213,11 @@ def test_gold_catches_up_over_several_versions_and_after_an_overwrite(spark, run
     totals.catch_up()
     assert_rows(stored_gold(spark, run), ("C9", 1, 10.0, 10.0))
 
+    moved = stamp_processed(replacement.withColumn("customer_id", F.lit("C8")))
+    silver_table(spark, run.target, SALES).upsert(moved)
+    totals.catch_up()
+    assert_rows(stored_gold(spark, run), ("C8", 1, 10.0, 10.0))
+
 
 def test_each_copy_extends_the_horizon_and_old_changes_are_forgotten(spark, run_of):
     run = run_of(monitors.start_redelivery_filter)
