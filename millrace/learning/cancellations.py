@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from millrace.feed import CREATE, DELETE, Feed
 from millrace.functions.times import DAY_SECONDS, event_instant, period_number
 from millrace.operators.filters import filter_ops
+from millrace.operators.history import log_timelines
 from millrace.operators.joins import lookup_join
-from millrace.operators.latest import distinct_changes, least_per_key
+from millrace.operators.latest import least_per_key
+from millrace.operators.stamps import INGESTED_AT
 from millrace.sources.folders import materialize
 
 CANCELLED = "cancelled"
@@ -31,14 +33,17 @@ _PRIOR_VARIANCE = 0.1
 
 def creates_with_outcome(log: DataFrame, feed: Feed) -> DataFrame:
     """Each key's first create, and in ``cancelled`` whether any delete follows it."""
-    changes = filter_ops(distinct_changes(log, feed), feed, [CREATE, DELETE])
     sequence = F.col(feed.sequence)
-    creates = least_per_key(
-        changes,
-        feed.keys,
-        F.when(~feed.is_delete(), sequence),
-        _last_delete=F.max(F.when(feed.is_delete(), sequence)),
-    ).where(F.isnotnull(sequence))
+
+    def first_creates(changes: DataFrame) -> DataFrame:
+        return least_per_key(
+            filter_ops(changes, feed, [CREATE, DELETE]),
+            feed.keys,
+            F.when(~feed.is_delete(), sequence),
+            _last_delete=F.max(F.when(feed.is_delete(), sequence)),
+        ).where(F.isnotnull(sequence))
+
+    creates = log_timelines(log, feed, [INGESTED_AT]).per_key(first_creates)
     cancelled = F.coalesce(F.col("_last_delete") > sequence, F.lit(False))
     return creates.withColumn(CANCELLED, cancelled).drop("_last_delete")
 

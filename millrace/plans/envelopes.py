@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.feed import ALL_OPS
-from millrace.operators import images
-from millrace.operators.envelope import cast_failures, flatten_envelope, own_image
+from millrace.operators import envelope, images
 from millrace.operators.filters import filter_ops
 from millrace.operators.latest import current_rows, current_rows_by_arrival
 from millrace.plans import sql_parts as sql
@@ -15,18 +14,19 @@ from millrace.plans.inputs import landed_events, load
 from millrace.retail import SALES
 
 
-def flatten_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the landed events in one batch, each field from after or else from before."""
-    return flatten_envelope(landed_events(spark, data_dir).where("is_event"), SALES)
+    return envelope.flatten_envelope(landed_events(spark, data_dir).where("is_event"), SALES)
 
 
-FLATTEN_CHANGES_SQL = f"""
+FLATTEN_ENVELOPE_SQL = f"""
     SELECT file_no, seq, {sql.FIELDS}, cdc_op FROM {sql.FLAT_EVENTS} WHERE is_event"""
 
 
 def flatten_whole_image(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten each event from the one image its op describes, so that updates can set nulls."""
-    changes = flatten_envelope(landed_events(spark, data_dir), SALES, read=own_image)
+    events = landed_events(spark, data_dir)
+    changes = envelope.flatten_envelope(events, SALES, read=envelope.own_image)
     return filter_ops(changes, SALES, ALL_OPS)
 
 
@@ -40,7 +40,7 @@ FLATTEN_WHOLE_IMAGE_SQL = f"""
 
 def strict_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the quantities and prices that a lenient ingest would silently turn into nulls."""
-    return cast_failures(landed_events(spark, data_dir), SALES)
+    return envelope.cast_failures(landed_events(spark, data_dir), SALES)
 
 
 STRICT_CAST_FAILURES_SQL = " UNION ALL ".join(
@@ -117,7 +117,7 @@ APPLY_KEY_CHANGES_SQL = f"""
 
 def apply_changes_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build current sales as for a feed without sequence numbers: the last file to land wins."""
-    changes = flatten_envelope(landed_events(spark, data_dir), SALES, keep=["landed_at"])
+    changes = envelope.flatten_envelope(landed_events(spark, data_dir), SALES, keep=["landed_at"])
     changes = changes.select(*SALES.fields, "cdc_op", "file_no", "landed_at")
     return current_rows_by_arrival(changes, SALES, ["landed_at", "file_no"])
 

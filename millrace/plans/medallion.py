@@ -76,9 +76,8 @@ def medallion_continuous_run(
 ) -> DataFrame:
     """Run the streams on their timed triggers while the files land, and return each batch's report.
 
-    The backlog is worked off first. Once bronze has picked up the last file, the streams are told
-    to stop, and what is still between layers is taken through to gold. ``table_rows`` is what each
-    layer then holds.
+    Once bronze has picked up the last file, the streams are told to stop, and one untimed pass
+    takes what is still between layers through to gold. ``table_rows`` is what a layer then holds.
     """
     reports: dict[tuple[str, int], BatchReport] = {}
 
@@ -90,7 +89,6 @@ def medallion_continuous_run(
     chain = Medallion(spark, scratch_path(spark, "medallion"), SALES, BY_CUSTOMER, report=record)
     landings = replay_landing(files, equal_ranges(files, "file_no"), chain.landing_path)
     next(landings)
-    chain.run_once()
     with chain.running(triggers) as (bronze, *_):
         for batch_id, _ in enumerate(landings, start=1):
             wait_for_batch(bronze, batch_id)
@@ -98,15 +96,12 @@ def medallion_continuous_run(
 
     layers = {"bronze": chain.bronze(), "silver": chain.silver(), "gold": chain.gold()}
     sizes = (
-        table.agg(F.count("*").alias("table_rows")).withColumns(
-            {"layer": F.lit(layer), "trigger": F.lit(getattr(triggers, layer))}
-        )
+        table.agg(F.lit(layer).alias("layer"), F.count("*").alias("table_rows"))
         for layer, table in layers.items()
     )
     lines = [dict(zip(_REPORT.names, report)) for report in reports.values()]
     batches = spark.createDataFrame(pa.Table.from_pylist(lines, _REPORT))
-    batches = batches.join(reduce(DataFrame.union, sizes), "layer")
-    return batches.select("layer", "trigger", "batch_id", "batch_rows", "table_rows")
+    return batches.join(reduce(DataFrame.union, sizes), "layer")
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,11 +104,19 @@ def wait_until_idle(queries: Sequence[StreamingQuery]) -> None:
         query.processAllAvailable()
 
 
+def wait_for_first_trigger(query: StreamingQuery) -> None:
+    """Block until the stream has processed what was waiting when it started, if anything was."""
+    _wait(query, lambda: query.status["message"].startswith("Waiting") or bool(query.lastProgress))
+
+
 def wait_for_batch(query: StreamingQuery, batch_id: int) -> None:
-    """Block until the stream has completed that micro-batch or ended; raise if it failed."""
-    while not any(p.batchId >= batch_id and p.numInputRows for p in query.recentProgress):
-        if query.awaitTermination(_POLL_SECONDS):
-            return
+    """Block until the stream has completed that micro-batch."""
+
+    def is_done() -> bool:
+        # An idle stream also reports progress, under the id of the batch that is still to come.
+        return any(p.batchId >= batch_id and p.numInputRows for p in query.recentProgress)
+
+    _wait(query, is_done)
 
 
 def stop_streams(queries: Sequence[StreamingQuery], grace_seconds: float = 60) -> None:
@@ -127,6 +135,12 @@ def stop_streams(queries: Sequence[StreamingQuery], grace_seconds: float = 60) -
             raise failure
 
 
+def _wait(query: StreamingQuery, is_done: Callable[[], bool]) -> None:
+    """Poll until done or until the stream ends, and raise if it failed."""
+    while not is_done() and not query.awaitTermination(_POLL_SECONDS):
+        pass
+
+
 def _is_in_batch(query: StreamingQuery) -> bool:
     status = query.status
     return query.isActive and status["isTriggerActive"] and status["isDataAvailable"]

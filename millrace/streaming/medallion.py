@@ -30,6 +30,7 @@ from millrace.streaming.batches import (
     Reporter,
     log_batch,
     stop_streams,
+    wait_for_first_trigger,
 )
 from millrace.streaming.bronze import read_bronze, start_bronze_ingest
 from millrace.streaming.gold import GOLD_TRIGGER, MaintainedTotals, read_gold
@@ -100,12 +101,14 @@ class Medallion:
     def running(self, triggers: Triggers = Triggers()) -> Iterator[list[StreamingQuery]]:
         """Run the streams for the length of a block, resuming from their checkpoints.
 
-        Yields them in the order that data flows. Absent tables are created first.
+        Yields them in the order that data flows. Absent tables are created first. Each stream
+        starts once the one before it has taken its backlog, which so reaches gold without a wait.
         """
         queries: list[StreamingQuery] = []
         try:
             for query in self._start_streams(triggers):
                 queries.append(query)
+                wait_for_first_trigger(query)
             yield queries
         finally:
             stop_streams(queries)
