@@ -181,15 +181,16 @@ class KeyedTable:
         self, narrow: Callable[[DataFrame], DataFrame], version: int | None = None
     ) -> DataFrame:
         snapshot, patches = self._layers(version)
-        rows = narrow(self._scan([snapshot, *patches]).where(f"{ADDED} IS NOT FALSE"))
-        if patches:
-            newest = narrow(self._scan(patches)).groupBy(*self.keys)
+        # Leaving an empty snapshot out spares a first load, the largest batch of all, every join.
+        layers = patches if snapshot.mark == _CREATED_EMPTY else [snapshot, *patches]
+        if not layers:
+            return self._scan([snapshot]).drop(VERSION, ADDED).limit(0)
+        rows = narrow(self._scan(layers).where(f"{ADDED} IS NOT FALSE"))
+        if later := layers[1:]:
+            newest = narrow(self._scan(later)).groupBy(*self.keys)
             newest = newest.agg(F.expr(f"max({VERSION}) AS _newest"))
             superseded = F.expr(f"{VERSION} IS DISTINCT FROM _newest")
             rows = lookup_join(rows, newest, self.keys, "left_anti", superseded)
-        elif snapshot.mark == _CREATED_EMPTY:
-            # Lets the optimizer drop the whole lookup from a first load, the largest batch of all.
-            rows = rows.limit(0)
         return rows.drop(VERSION, ADDED)
 
     def _commits(self) -> list[_Commit]:
