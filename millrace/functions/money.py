@@ -20,7 +20,7 @@ def whole_cents(price: Column) -> Column:
     return price.try_cast(_PRICE_TYPE)
 
 
-def amount(quantity: str = "quantity", price: str = "price") -> Column:
+def amount(quantity: str, price: str) -> Column:
     """Quantity times the price in whole cents; null if either is unusable."""
     return F.col(quantity) * whole_cents(F.col(price))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +25,11 @@ def event_instant(text: str) -> Column:
     return F.when(F.col(text).rlike(_EVENT_TIME_TEXT), in_utc.try_cast("timestamp"))
 
 
+def microseconds(length: timedelta) -> int:
+    """A length of time in the unit of ``unix_micros``, where no daylight saving can stretch it."""
+    return length // timedelta(microseconds=1)
+
+
 def period_number(instant: Column | str, seconds: int) -> Column:
     """How many whole periods of ``seconds`` lie between 1970 and the instant."""
     return F.floor(F.unix_seconds(instant) / seconds)

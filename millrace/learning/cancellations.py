@@ -13,13 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.feed import CREATE, DELETE, Feed
+from millrace.folders import materialize
 from millrace.functions.times import DAY_SECONDS, event_instant, period_number
 from millrace.operators.filters import filter_ops
 from millrace.operators.history import log_timelines
 from millrace.operators.joins import lookup_join
 from millrace.operators.latest import least_per_key
 from millrace.operators.stamps import INGESTED_AT
-from millrace.sources.folders import materialize
 
 CANCELLED = "cancelled"
 

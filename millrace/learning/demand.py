@@ -13,9 +13,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.folders import materialize
 from millrace.operators.filters import drop_null_keys
-from millrace.operators.metrics import ORDER_ID
-from millrace.sources.folders import materialize
+from millrace.operators.metrics import SALE_MEASURES
 
 _WEEK = 7
 _LOOKBACK_WEEKS = 12
@@ -29,9 +29,9 @@ def forecast_orders(sales: DataFrame, item: str, day: str, start: date, days: in
 
     There is one row for each of the ``days`` and each item that had an order before.
     """
-    dated = drop_null_keys(sales, [item, day, ORDER_ID])
+    dated = drop_null_keys(sales, [item, day, SALE_MEASURES.order])
     dated = dated.withColumn("offset", F.datediff(day, F.lit(start))).where(F.col("offset") < days)
-    orders = F.count_distinct(ORDER_ID).alias("orders")
+    orders = F.count_distinct(SALE_MEASURES.order).alias("orders")
     daily = materialize(dated.groupBy(item, "offset").agg(orders))
     totals = _forecast_totals(_recent_totals(daily), days)
 

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.sources.folders import materialize
+from millrace.folders import materialize
 
 _MAX_ITERATIONS = 100
 # In standard deviations: centres that move less than this have settled.

@@ -8,9 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from millrace.folders import materialize
 from millrace.operators.joins import lookup_join
 from millrace.operators.latest import greatest_per_key
-from millrace.sources.folders import materialize
 
 
 def resolve_renames(renames: DataFrame) -> DataFrame:

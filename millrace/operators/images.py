@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.feed import CREATE, DELETE, UPDATE, UPSERT_OPS, Feed
+from millrace.folders import materialize
 from millrace.functions.conditions import all_of, first_label, joined_labels
 from millrace.functions.text import from_text
 from millrace.operators.envelope import (
@@ -22,7 +23,6 @@ from millrace.operators.filters import drop_null_keys
 from millrace.operators.latest import distinct_changes
 from millrace.operators.reshape import explode_present
 from millrace.operators.timelines import Timelines, last_before
-from millrace.sources.folders import materialize
 
 # The characters that a JSON value of each type starts with. Any other starts a number.
 _JSON_TYPE_STARTS = {"string": '"', "object": "{", "array": "[", "boolean": "tf"}

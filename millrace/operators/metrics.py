@@ -1,8 +1,9 @@
-"""Orders, revenue and average order value of rows with ``sale_id``, ``quantity`` and ``price``."""
+"""Orders, revenue and average order value per group."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,25 +11,37 @@ from pyspark.sql import functions as F
 from millrace.functions.money import amount, average, whole_cents
 from millrace.functions.text import FLOATING_TYPES
 
-ORDER_ID = "sale_id"
 METRICS = ("total_orders", "total_revenue", "avg_order_value")
 
 # The revenue as a decimal, before it is reported as a double.
 EXACT_REVENUE = "_revenue"
 
 
-def distinct_orders(rsd: float | None = None) -> Column:
-    """Count a group's distinct orders: exactly, or with a relative standard deviation ``rsd``.
+class Measures(NamedTuple):
+    """The columns that orders and revenue are computed from."""
 
-    A running aggregate on a stream can only estimate, because its state must stay small.
-    """
-    orders = F.count_distinct(ORDER_ID) if rsd is None else F.approx_count_distinct(ORDER_ID, rsd)
-    return orders.alias("total_orders")
+    order: str
+    quantity: str
+    price: str
 
+    def amount(self) -> Column:
+        return amount(self.quantity, self.price)
 
-def revenue() -> Column:
-    """Sum a group's amounts exactly; null if none of its rows has one."""
-    return F.sum(amount()).alias(EXACT_REVENUE)
+    def distinct_orders(self, rsd: float | None = None) -> Column:
+        """Count a group's distinct orders: exactly, or with a relative standard deviation ``rsd``.
+
+        A running aggregate on a stream can only estimate, because its state must stay small.
+        """
+        exact = rsd is None
+        orders = F.count_distinct(self.order) if exact else F.approx_count_distinct(self.order, rsd)
+        return orders.alias("total_orders")
+
+    def revenue(self) -> Column:
+        """Sum a group's amounts exactly; null if none of its rows has one."""
+        return F.sum(self.amount()).alias(EXACT_REVENUE)
+
+
+SALE_MEASURES = Measures(order="sale_id", quantity="quantity", price="price")
 
 
 def total_revenue() -> Column:
@@ -41,14 +54,19 @@ def avg_order_value() -> Column:
     return exact.cast("double").alias("avg_order_value")
 
 
-def sales_metrics(sales: DataFrame, by: Sequence[str], rsd: float | None = None) -> DataFrame:
+def sales_metrics(
+    sales: DataFrame,
+    by: Sequence[str],
+    rsd: float | None = None,
+    measures: Measures = SALE_MEASURES,
+) -> DataFrame:
     """The three metrics per group, on a batch or, with ``rsd``, on a stream."""
-    totals = sales.groupBy(*by).agg(distinct_orders(rsd), revenue())
+    totals = sales.groupBy(*by).agg(measures.distinct_orders(rsd), measures.revenue())
     return totals.select(*by, "total_orders", total_revenue(), avg_order_value())
 
 
-def group_sums(rows: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """``total_<measure>`` per group. Floating-point measures are summed exactly, in whole cents."""
+def group_sums(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """``total_<column>`` per group. Floating-point columns are summed exactly, in whole cents."""
     types = dict(rows.dtypes)
 
     def total(name: str) -> Column:
@@ -56,4 +74,4 @@ def group_sums(rows: DataFrame, by: Sequence[str], measures: Sequence[str]) -> D
             return F.sum(whole_cents(F.col(name))).cast("double")
         return F.sum(name)
 
-    return rows.groupBy(*by).agg(*(total(name).alias(f"total_{name}") for name in measures))
+    return rows.groupBy(*by).agg(*(total(name).alias(f"total_{name}") for name in columns))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.operators.filters import drop_null_keys
-from millrace.operators.metrics import EXACT_REVENUE, distinct_orders, revenue, total_revenue
+from millrace.operators.metrics import EXACT_REVENUE, SALE_MEASURES, total_revenue
 from millrace.operators.reshape import explode_present
 
 RANK = "revenue_rank"
@@ -28,17 +28,17 @@ def subtotals(
     labels = (F.when(F.grouping(column) == 0, label) for label, column in dimensions.items())
     counts = (F.count_distinct(column).alias(name) for name, column in distinct.items())
     cube = sales.cube(*dimensions.values())
-    cells = cube.agg(F.concat_ws("_", *labels).alias("grain"), *counts, revenue())
+    cells = cube.agg(F.concat_ws("_", *labels).alias("grain"), *counts, SALE_MEASURES.revenue())
     grain = F.when(F.col("grain") == "", "total").otherwise(F.col("grain")).alias("grain")
     return cells.select(grain, *dimensions.values(), *distinct, total_revenue())
 
 
 def top_by_revenue(sales: DataFrame, item: str, limit: int) -> DataFrame:
     """The best non-null items by revenue, each with its share of the revenue of all sales."""
-    totals = sales.groupBy(item).agg(distinct_orders(), revenue())
+    totals = sales.groupBy(item).agg(SALE_MEASURES.distinct_orders(), SALE_MEASURES.revenue())
     best_first = [F.desc(EXACT_REVENUE), item]
     best = drop_null_keys(totals, [item, EXACT_REVENUE]).orderBy(*best_first).limit(limit)
-    overall = sales.agg(revenue()).select(total_revenue()).scalar()
+    overall = sales.agg(SALE_MEASURES.revenue()).select(total_revenue()).scalar()
     return best.select(
         F.row_number().over(Window.orderBy(*best_first)).alias(RANK),
         item,
@@ -51,7 +51,7 @@ def top_by_revenue(sales: DataFrame, item: str, limit: int) -> DataFrame:
 def top_within(sales: DataFrame, group: str, item: str, limit: int) -> DataFrame:
     """The best items of each group by revenue, from one row per order. Nulls are left out."""
     totals = drop_null_keys(sales, [group, item]).groupBy(group, item)
-    totals = totals.agg(F.count("*").alias("total_orders"), revenue())
+    totals = totals.agg(F.count("*").alias("total_orders"), SALE_MEASURES.revenue())
     rank = F.row_number().over(Window.partitionBy(group).orderBy(F.desc(EXACT_REVENUE), item))
     # Spark applies a limit on a rank within each task first, so a group shuffles few rows.
     ranked = drop_null_keys(totals, [EXACT_REVENUE]).withColumn(RANK, rank)
@@ -70,7 +70,7 @@ def rolling_totals(
     All lists and windows hold one entry per day, so the calendar bounds them.
     """
     sales = drop_null_keys(sales, [item, date]).withColumn("day", F.unix_date(date))
-    sold = sales.groupBy(item, "day").agg(revenue(), F.lit(True).alias("sold"))
+    sold = sales.groupBy(item, "day").agg(SALE_MEASURES.revenue(), F.lit(True).alias("sold"))
     timeline = sold.join(_window_movements(sales, item, distinct, days), [item, "day"], "full")
 
     so_far = Window.partitionBy(item).orderBy("day")

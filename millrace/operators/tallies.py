@@ -11,26 +11,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.money import amount
-from millrace.operators.metrics import (
-    EXACT_REVENUE,
-    avg_order_value,
-    distinct_orders,
-    revenue,
-    total_revenue,
-)
+from millrace.operators.metrics import EXACT_REVENUE, Measures, avg_order_value, total_revenue
 
 _ROWS, _PRICED_ROWS = "_rows", "_priced_rows"
 _ADDITIVE = ("total_orders", EXACT_REVENUE, _ROWS, _PRICED_ROWS)
 
 
-def tally(sales: DataFrame, by: Sequence[str]) -> DataFrame:
+def tally(sales: DataFrame, by: Sequence[str], measures: Measures) -> DataFrame:
     """The tally of each group of sales."""
-    return _with_metrics(_additive_totals(sales, by), by)
+    return _with_metrics(_additive_totals(sales, by, measures), by)
 
 
 def adjust_tallies(
-    tallies: DataFrame, changes: DataFrame, by: Sequence[str], step: str, added: str
+    tallies: DataFrame,
+    changes: DataFrame,
+    by: Sequence[str],
+    measures: Measures,
+    step: str,
+    added: str,
 ) -> DataFrame:
     """The tallies after some sales rows were ``added`` and the others taken away.
 
@@ -38,7 +36,7 @@ def adjust_tallies(
     enters its groups as a whole, which is what makes an exact distinct count additive.
     """
     sign = F.when(F.col(added), 1).otherwise(-1)
-    moves = _additive_totals(changes, [*by, step, added])
+    moves = _additive_totals(changes, [*by, step, added], measures)
     moves = moves.select(*by, *((F.col(name) * sign).alias(name) for name in _ADDITIVE))
     summed = (
         tallies.select(*by, *_ADDITIVE)
@@ -51,12 +49,12 @@ def adjust_tallies(
     return _with_metrics(summed, by)
 
 
-def _additive_totals(sales: DataFrame, by: Sequence[str]) -> DataFrame:
+def _additive_totals(sales: DataFrame, by: Sequence[str], measures: Measures) -> DataFrame:
     return sales.groupBy(*by).agg(
-        distinct_orders(),
-        revenue(),
+        measures.distinct_orders(),
+        measures.revenue(),
         F.count("*").alias(_ROWS),
-        F.count(amount()).alias(_PRICED_ROWS),
+        F.count(measures.amount()).alias(_PRICED_ROWS),
     )
 
 

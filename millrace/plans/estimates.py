@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.feed import CREATE
+from millrace.folders import scratch_path
 from millrace.functions.times import event_instant, utc_date
 from millrace.operators import sketches
 from millrace.operators.filters import filter_ops
@@ -17,7 +18,6 @@ from millrace.operators.stamps import INGESTED_AT
 from millrace.plans import sql_parts as sql
 from millrace.plans.inputs import live_sales, load
 from millrace.retail import SALES, with_sale_date
-from millrace.sources.folders import scratch_path
 from millrace.sources.tables import write_table
 
 LAG_QUANTILES = {"p50_lag": 0.5, "p95_lag": 0.95, "p99_lag": 0.99}

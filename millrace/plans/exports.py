@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.folders import scratch_path
 from millrace.operators.envelope import flatten_envelope, own_image, parse_envelopes
 from millrace.operators.extracts import latest_extract, successive_changes
 from millrace.plans import sql_parts as sql
 from millrace.plans.inputs import load
 from millrace.retail import SALES
-from millrace.sources.folders import scratch_path
 from millrace.sources.landing import read_landing
 from millrace.sources.publish import publish_changes, publish_table
 

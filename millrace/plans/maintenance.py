@@ -7,6 +7,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.folders import scratch_path
 from millrace.operators.clustering import cluster_by, with_file_index
 from millrace.operators.filters import drop_null_keys
 from millrace.operators.latest import compact_log, greatest_per_key
@@ -16,7 +17,6 @@ from millrace.operators.stamps import INGESTED_AT, SILVER_STAMPS
 from millrace.plans import sql_parts as sql
 from millrace.plans.inputs import live_sales, load
 from millrace.retail import SALES, with_sale_date
-from millrace.sources.folders import scratch_path
 from millrace.sources.keyed_table import KeyedTable
 from millrace.sources.tables import write_table
 

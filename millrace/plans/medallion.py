@@ -9,12 +9,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.folders import scratch_path
 from millrace.operators.joins import lookup_join
 from millrace.operators.stamps import AGGREGATED_AT
 from millrace.plans import sql_parts as sql
 from millrace.plans.inputs import load
 from millrace.retail import SALES
-from millrace.sources.folders import scratch_path
 from millrace.sources.replay import equal_ranges, replay_landing
 from millrace.streaming.batches import BatchReport, log_batch, wait_for_batch, wait_until_idle
 from millrace.streaming.medallion import Medallion, Triggers

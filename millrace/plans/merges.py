@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.feed import Feed
+from millrace.folders import scratch_path
 from millrace.operators import filters, merge
 from millrace.operators.latest import current_rows, greatest_per_key, latest_changes, rows_as_of
 from millrace.operators.metrics import sales_metrics
@@ -21,7 +22,6 @@ from millrace.operators.stamps import (
 from millrace.plans import sql_parts as sql
 from millrace.plans.inputs import live_sales, load
 from millrace.retail import SALES
-from millrace.sources.folders import scratch_path
 from millrace.sources.keyed_table import KeyedTable
 
 AUDIT_MOMENT = datetime(2026, 6, 1, tzinfo=timezone.utc)

@@ -1,4 +1,4 @@
-"""Streams that watch the change log within limits of time."""
+"""Streams that watch the change log: deduplication, hourly sales and quick cancellations."""
 
 from __future__ import annotations
 
@@ -13,13 +13,9 @@ from millrace.retail import SALES
 from millrace.sources.replay import equal_ranges
 from millrace.sources.tables import read_table
 from millrace.streaming.bronze import read_bronze
-from millrace.streaming.monitors import (
-    read_hourly_sales,
-    start_first_seen_filter,
-    start_hourly_sales,
-    start_quick_deletes,
-    start_redelivery_filter,
-)
+from millrace.streaming.dedup import start_first_seen_filter, start_redelivery_filter
+from millrace.streaming.hourly import read_hourly_sales, start_hourly_sales
+from millrace.streaming.quick_deletes import start_quick_deletes
 
 _CANCELLATION_SCHEMA = (
     "sale_id string, create_seq bigint, delete_seq bigint, customer_id string, product_id string"

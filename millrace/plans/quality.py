@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.feed import ALL_OPS
+from millrace.folders import scratch_path
 from millrace.functions.times import utc_date
 from millrace.operators.latest import current_rows
 from millrace.operators.metrics import sales_metrics
@@ -18,7 +19,6 @@ from millrace.operators.stamps import AGGREGATED_AT, INGESTED_AT, stamp_aggregat
 from millrace.plans import sql_parts as sql
 from millrace.plans.inputs import load, load_as_found, table_path
 from millrace.retail import BRONZE_CHECKS, SALES
-from millrace.sources.folders import scratch_path
 from millrace.sources.tables import write_table
 from millrace.streaming.bronze import validate_bronze
 

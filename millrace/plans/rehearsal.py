@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.sources.folders import scratch_path
+from millrace.folders import scratch_path
 from millrace.sources.replay import equal_ranges, replay_landing, replay_table
 from millrace.streaming.batches import AVAILABLE_NOW
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.folders import scratch_path
 from millrace.functions.times import event_date
 from millrace.operators import metrics, reports
 from millrace.operators.latest import current_rows
@@ -12,7 +13,6 @@ from millrace.operators.stamps import AGGREGATED_AT, stamp_aggregated
 from millrace.plans import sql_parts as sql
 from millrace.plans.inputs import live_sales, load
 from millrace.retail import SALES, with_sale_date
-from millrace.sources.folders import scratch_path
 from millrace.sources.keyed_table import KeyedTable
 
 _DISTINCT_COUNTS = {"total_orders": "sale_id", "customers": "customer_id"}

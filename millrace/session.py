@@ -9,8 +9,10 @@ from pyspark.sql import SparkSession
 # Read when the session is created.
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    # Recording a Python call site per expression would double the time to plan a micro-batch.
+    # Recording a Python call site per expression slows down the planning of every micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The streams of one chain generate more classes per trigger than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # Applied only where neither the cluster nor the caller has chosen a value.

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millrace.folders import Folder
 from millrace.operators.clustering import cluster_by
 from millrace.operators.joins import keep_keys, lookup_join
-from millrace.sources.folders import Folder
 from millrace.sources.tables import Mark
 
 # The columns that a patch has beyond the table's.

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.sources.folders import Folder
+from millrace.folders import Folder
 from millrace.sources.tables import FILE_STREAM_OPTIONS
 
 LANDED_SCHEMA = "file_no bigint, landed_at timestamp, body string"

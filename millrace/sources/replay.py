@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.sources.folders import Folder
+from millrace.folders import Folder
 from millrace.sources.landing import BUNDLE_OPTIONS, BUNDLE_SUFFIX
 
 MIN_INSTALMENTS = 2

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.sources.folders import Folder
+from millrace.folders import Folder
 
 # By default Spark ignores a file that is a week older than the newest one it has seen, which would
 # lose restored files and the first files of a slow write.

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.sources.folders import Folder
+from millrace.folders import Folder
 from millrace.sources.tables import Mark, append_part
 
 log = logging.getLogger(__name__)

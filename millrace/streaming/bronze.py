@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.feed import Feed
+from millrace.folders import Folder, materialize
 from millrace.functions.text import is_blank
 from millrace.operators.envelope import (
     FieldReader,
@@ -20,7 +21,6 @@ from millrace.operators.envelope import (
 from millrace.operators.images import undeclared_fields
 from millrace.operators.quality import Check, quality_gate, validate_suite
 from millrace.operators.stamps import BRONZE_STAMPS, INGESTED_AT, stamp_ingested
-from millrace.sources.folders import Folder, materialize
 from millrace.sources.landing import read_landing_stream
 from millrace.sources.tables import Mark, append_part, read_table, read_table_stream
 from millrace.streaming.batches import (

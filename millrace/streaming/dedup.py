@@ -11,13 +11,25 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from millrace.feed import Feed
+from millrace.folders import Folder
 from millrace.functions.conditions import all_of
+from millrace.functions.times import microseconds
 from millrace.operators.latest import least_per_key
 from millrace.operators.stamps import INGESTED_AT
+from millrace.sources.tables import Mark, append_part
+from millrace.streaming.batches import (
+    DEFAULT_TRIGGER,
+    Reporter,
+    append_sink,
+    for_each_batch,
+    log_batch,
+)
+from millrace.streaming.bronze import read_bronze_stream
 
 _SEEN_AT = "_seen_at"
 
@@ -45,7 +57,7 @@ def drop_redeliveries(
     copies = stream.where(has_identity).withWatermark(INGESTED_AT, _interval(disorder))
     copies = _tag_batch(copies).withColumn("_window", window)
 
-    ingested, gap = F.unix_micros(INGESTED_AT), horizon // timedelta(microseconds=1)
+    ingested, gap = F.unix_micros(INGESTED_AT), microseconds(horizon)
     in_second_period = ingested >= F.unix_micros("_window.start") + gap
     firsts = least_per_key(
         copies,
@@ -58,6 +70,43 @@ def drop_redeliveries(
     return passing.union(stream.where(~has_identity))
 
 
+def start_redelivery_filter(
+    spark: SparkSession,
+    bronze: str,
+    path: str,
+    checkpoint: str,
+    feed: Feed,
+    *,
+    horizon: timedelta = timedelta(hours=24),
+    trigger: str = DEFAULT_TRIGGER,
+    report: Reporter = log_batch,
+) -> StreamingQuery:
+    """Append the log to another table, without copies that follow one within ``horizon``."""
+    Folder.at(spark, path).create()
+    passing = drop_redeliveries(read_bronze_stream(spark, bronze, feed), feed, horizon)
+
+    def append(batch: DataFrame, mark: Mark) -> None:
+        append_part(batch, path, mark)
+
+    return for_each_batch(passing, append, checkpoint, "redeliveries", trigger, report, cache=True)
+
+
+def start_first_seen_filter(
+    spark: SparkSession,
+    bronze: str,
+    path: str,
+    checkpoint: str,
+    feed: Feed,
+    identity: Sequence[str],
+    *,
+    trigger: str = DEFAULT_TRIGGER,
+    report: Reporter = log_batch,
+) -> StreamingQuery:
+    """Append only the first row ever of each ``identity`` to another table; null is one value."""
+    firsts = first_seen(read_bronze_stream(spark, bronze, feed), identity, feed.arrival)
+    return append_sink(firsts, path, checkpoint, "first seen", trigger, report)
+
+
 def _tag_batch(stream: DataFrame) -> DataFrame:
     return stream.withColumn(_SEEN_AT, F.current_timestamp())
 
@@ -70,4 +119,4 @@ def _from_this_batch(winners: DataFrame) -> DataFrame:
 
 
 def _interval(length: timedelta) -> str:
-    return f"{length // timedelta(microseconds=1)} microseconds"
+    return f"{microseconds(length)} microseconds"

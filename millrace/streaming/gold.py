@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.feed import Feed
 from millrace.operators.filters import filter_ops
-from millrace.operators.metrics import METRICS, sales_metrics
+from millrace.operators.metrics import METRICS, SALE_MEASURES, Measures, sales_metrics
 from millrace.operators.stamps import AGGREGATED_AT, stamp_aggregated
 from millrace.operators.tallies import adjust_tallies, tally
 from millrace.sources.keyed_table import ADDED, VERSION, KeyedTable
@@ -38,6 +38,7 @@ def start_running_totals(
     feed: Feed,
     by: Sequence[str],
     *,
+    measures: Measures = SALE_MEASURES,
     rsd: float = ORDERS_RSD,
     compact_every: int = COMPACT_EVERY,
     trigger: str = GOLD_TRIGGER,
@@ -49,7 +50,7 @@ def start_running_totals(
     taken back. For a silver table with updates and deletes, see :class:`MaintainedTotals`.
     """
     stream = filter_ops(read_table_stream(spark, sales, feed.schema()), feed)
-    totals = stamp_aggregated(sales_metrics(stream, by, rsd))
+    totals = stamp_aggregated(sales_metrics(stream, by, rsd, measures))
     table = KeyedTable(spark, gold, by, totals.schema).ensure()
 
     def merge(batch: DataFrame, mark: Mark) -> None:
@@ -68,36 +69,42 @@ class MaintainedTotals:
     """
 
     def __init__(
-        self, spark: SparkSession, silver: str, gold: str, feed: Feed, by: Mapping[str, Column]
+        self,
+        spark: SparkSession,
+        silver: str,
+        gold: str,
+        feed: Feed,
+        by: Mapping[str, Column],
+        measures: Measures = SALE_MEASURES,
     ) -> None:
-        self._spark, self._silver_path, self._feed, self._by = spark, silver, feed, dict(by)
+        if list(feed.keys) != [measures.order]:
+            raise ValueError("distinct orders add up only if each order is one key of silver")
+        self._spark = spark
+        self._silver_path = silver
+        self._feed = feed
+        self._by = dict(by)
+        self._measures = measures
         self._silver = silver_table(spark, silver, feed).ensure()
-        schema = stamp_aggregated(tally(self._sales(self._silver.read()), list(by))).schema
-        self._gold = KeyedTable(spark, gold, list(by), schema)
+        self._gold = KeyedTable(spark, gold, list(by), self._tally(self._silver.read()).schema)
 
     def catch_up(self) -> None:
         """Bring gold to silver's newest version, however many it has missed.
 
-        Gold is built from scratch if it is new, or if a write to silver since didn't record
-        the rows that it replaced.
+        Gold is built from scratch if it is new, or if a write to silver since didn't record the
+        rows that it replaced.
         """
-        gold, by = self._gold, self._gold.keys
-        reached, mark = gold.position(_SILVER), Mark(_SILVER, self._silver.version())
-        if reached == mark.position:
+        reached, newest = self._gold.position(_SILVER), self._silver.version()
+        if reached == newest:
             return
-        if reached is not None and reached > mark.position:
+        if reached is not None and reached > newest:
             raise ValueError(f"gold is ahead of {self._silver_path}, so it follows another table")
-        changes = None if reached is None else self._silver.changes(reached, mark.position)
+        mark = Mark(_SILVER, newest)
+        changes = None if reached is None else self._silver.changes(reached, newest)
         if changes is None:
-            totals = tally(self._sales(self._silver.read(mark.position)), by)
-            gold.overwrite(stamp_aggregated(totals), mark)
-            return
-        moved = self._sales(changes)
-
-        def adjusted(old: DataFrame) -> DataFrame:
-            return stamp_aggregated(adjust_tallies(old, moved, by, VERSION, ADDED))
-
-        gold.merge(moved, adjusted, mark)
+            self._gold.overwrite(self._tally(self._silver.read(newest)), mark)
+        else:
+            moved = self._sales(changes)
+            self._gold.merge(moved, lambda old: self._adjust(old, moved), mark)
 
     def start(
         self, checkpoint: str, *, trigger: str = GOLD_TRIGGER, report: Reporter = log_batch
@@ -135,3 +142,10 @@ class MaintainedTotals:
 
     def _sales(self, silver_rows: DataFrame) -> DataFrame:
         return filter_ops(silver_rows, self._feed).withColumns(self._by)
+
+    def _tally(self, silver_rows: DataFrame) -> DataFrame:
+        return stamp_aggregated(tally(self._sales(silver_rows), list(self._by), self._measures))
+
+    def _adjust(self, tallies: DataFrame, moved: DataFrame) -> DataFrame:
+        adjusted = adjust_tallies(tallies, moved, list(self._by), self._measures, VERSION, ADDED)
+        return stamp_aggregated(adjusted)

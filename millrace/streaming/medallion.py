@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.feed import Feed
+from millrace.folders import Folder
 from millrace.operators.latest import first_seen_rows, latest_changes
+from millrace.operators.metrics import SALE_MEASURES, Measures
 from millrace.operators.quality import Check, Gate
 from millrace.operators.stamps import stamp_processed
-from millrace.sources.folders import Folder
 from millrace.streaming.batches import (
     AVAILABLE_NOW,
     DEFAULT_TRIGGER,
@@ -61,6 +62,7 @@ class Medallion:
 
     Attributes:
         by: The columns that gold groups by.
+        measures: The columns that gold counts and sums.
         first_seen: Apply only the first change per key and op, in order of arrival. By default the
             change with the feed's highest sequence wins.
         checks: What every bronze batch must pass before it is merged in order.
@@ -71,6 +73,7 @@ class Medallion:
     base: str
     feed: Feed
     by: Sequence[str]
+    measures: Measures = SALE_MEASURES
     first_seen: bool = False
     checks: Sequence[Check] = ()
     landing: str | None = None
@@ -157,7 +160,8 @@ class Medallion:
 
     def _totals(self, root: str) -> MaintainedTotals:
         by = {name: F.col(name) for name in self.by}
-        return MaintainedTotals(self.spark, f"{root}/silver", f"{root}/gold", self.feed, by)
+        paths = f"{root}/silver", f"{root}/gold"
+        return MaintainedTotals(self.spark, *paths, self.feed, by, self.measures)
 
     def _live(self) -> str:
         return self._generation(self._newest_generation()).path

@@ -42,7 +42,7 @@ def test_money_text_has_two_decimals_at_any_size(spark):
 
 def test_amounts_round_the_price_first_and_do_not_overflow(spark):
     rows = [(3, 0.335), (2**31 - 1, 1e15), (1, NAN), (1, INFINITY), (None, 1.0)]
-    amounts = frame(spark, "quantity int, price double", rows).select(amount())
+    amounts = frame(spark, "units int, price double", rows).select(amount("units", "price"))
     assert bag(amounts) == {(Decimal("1.02"),): 1, ((2**31 - 1) * 10**15,): 1, (None,): 3}
 
 

@@ -10,7 +10,9 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from millrace import Feed
 from millrace.cli import main
+from millrace.operators.metrics import Measures
 from millrace.plans.medallion import FULL_REFRESH_SQL, medallion_continuous_run
 from millrace.retail import BRONZE_CHECKS, SALES
 from millrace.sources.tables import read_table
@@ -144,6 +146,17 @@ def test_without_sequence_numbers_the_last_file_to_land_wins(chain):
     assert_rows(totals(chain), ("C1", 2, 40.0))
 
 
+def test_the_chain_runs_on_another_schema(spark, tmp_path):
+    trips = Feed({"trip": "bigint", "city": "string", "km": "int", "rate": "double"}, ("trip",))
+    chain = Medallion(spark, str(tmp_path), trips, ["city"], Measures("trip", "km", "rate"))
+    images = ({"trip": trip, "city": "Oslo", "km": 4, "rate": 1.25} for trip in (1, 2, 2))
+    land(chain.landing_path, *(json.dumps({"op": "c", "after": i, "seq": 1}) for i in images))
+    chain.run_once()
+    assert_rows(chain.gold().drop("_aggregated_at"), ("Oslo", 2, 10.0, 5.0))
+    with pytest.raises(ValueError, match="one key"):
+        replace(chain, measures=Measures("city", "km", "rate")).run_once()
+
+
 def test_default_triggers_are_ten_ten_and_thirty_seconds():
     assert Triggers() == ("10 seconds", "10 seconds", "30 seconds")
 

@@ -17,10 +17,12 @@ from millrace.plans.inputs import live_sales, load
 from millrace.retail import BRONZE_CHECKS, SALES
 from millrace.sources.replay import replay_table
 from millrace.sources.tables import append_part, read_table
-from millrace.streaming import monitors
 from millrace.streaming.batches import AVAILABLE_NOW, BatchReport
+from millrace.streaming.dedup import start_first_seen_filter, start_redelivery_filter
 from millrace.streaming.gold import MaintainedTotals, read_gold, start_running_totals
 from millrace.streaming.history import read_history, start_history
+from millrace.streaming.hourly import read_hourly_sales, start_hourly_sales
+from millrace.streaming.quick_deletes import start_quick_deletes
 from millrace.streaming.silver import (
     load_extract,
     read_silver,
@@ -220,7 +222,7 @@ def test_gold_catches_up_over_several_versions_and_after_unrecorded_writes(spark
 
 
 def test_each_copy_extends_the_horizon_and_old_changes_are_forgotten(spark, run_of):
-    run = run_of(monitors.start_redelivery_filter)
+    run = run_of(start_redelivery_filter)
     copy = partial(change, "u", "a", 1)
     run.send(copy(quantity=0, **at()), copy(**at(hours=20)), change("u", None, 1, quantity=7))
     run.send(copy(**at(hours=44)), copy(quantity=2, **at(hours=68, microseconds=1)))
@@ -230,7 +232,7 @@ def test_each_copy_extends_the_horizon_and_old_changes_are_forgotten(spark, run_
 
 
 def test_first_seen_filter_survives_a_replay(spark, run_of):
-    run = run_of(monitors.start_first_seen_filter, ["sale_id"])
+    run = run_of(start_first_seen_filter, ["sale_id"])
     run.send(change("c", "a", 1), change("c", "a", 2))
     run.replay_last_batch()
     run.send(change("c", "a", 3), change("c", "b", 4))
@@ -238,17 +240,17 @@ def test_first_seen_filter_survives_a_replay(spark, run_of):
 
 
 def test_hourly_sales_judge_lateness_row_by_row(spark, run_of):
-    run = run_of(monitors.start_hourly_sales, "event_ts")
+    run = run_of(start_hourly_sales, "event_ts")
     run.send(change("c", "future", 1, event_ts="2062-01-01 00:00:00"), change("c", "a", 1))
     on_time, late = at(hours=2), at(hours=2, microseconds=1)
     run.send(change("c", "a", 1), change("c", "b", 1, **on_time), change("c", "c", 1, **late))
     run.replay_last_batch()
-    hours = monitors.read_hourly_sales(spark, run.target).drop("hour_start")
+    hours = read_hourly_sales(spark, run.target).drop("hour_start")
     assert_rows(hours, (2, 20.0, 1), (1, 10.0, 0))
 
 
 def test_quick_deletes_are_paired_once_whichever_event_comes_first(spark, run_of):
-    run = run_of(monitors.start_quick_deletes, [])
+    run = run_of(start_quick_deletes, [])
     run.send(change("c", "a", 1, **at()), change("d", "b", 2, **at()), change("c", "c", 1, **at()))
     run.send(
         change("d", "a", 2, **at(hours=1)),

@@ -8,9 +8,9 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from millrace.folders import Folder, scratch_path
 from millrace.operators.clustering import cluster_by, with_file_index
 from millrace.plans.maintenance import compact_clustered
-from millrace.sources.folders import Folder, scratch_path
 from millrace.sources.keyed_table import KeyedTable
 from millrace.sources.replay import equal_ranges, replay_table
 from millrace.sources.tables import Mark, append_part, read_table, write_table
