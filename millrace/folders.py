@@ -52,7 +52,7 @@ class Folder:
         entries = self._file_system.listStatus(self._hadoop_path) if self.exists() else []
         if not entries:
             return []
-        # Fetched as one string, so that a listing takes a few round trips however long it is.
+        # Fetched as one string, so that a listing takes a few JVM calls however long it is.
         paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         listing = getattr(self.spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
         _, *names = f",{listing[1:-1]}".split(f",{paths[0].getParent()}/")

@@ -14,14 +14,15 @@ MIN_FILES = 4
 
 
 def cluster_by(
-    rows: DataFrame, columns: Sequence[str], rows_per_file: int = ROWS_PER_FILE
+    rows: DataFrame, columns: Sequence[str], row_count: int, rows_per_file: int = ROWS_PER_FILE
 ) -> DataFrame:
     """The same rows in few sorted partitions that cover ascending ranges of ``columns``.
 
-    A value with more rows than fit in a file is spread over neighbouring files. The tie-break
-    includes the input partition, so that even identical rows can be split.
+    ``row_count`` only sizes the files, so an estimate will do. A value with more rows than fit in a
+    file is spread over neighbouring files. The tie-break includes the input partition, so that even
+    identical rows can be split.
     """
-    files = max(MIN_FILES, math.ceil(rows.count() / rows_per_file))
+    files = max(MIN_FILES, math.ceil(row_count / rows_per_file))
     spread = rows.withColumn("_spread", F.xxhash64(*rows.columns, F.spark_partition_id()))
     ranges = spread.repartitionByRange(files, *columns, "_spread")
     return ranges.drop("_spread").sortWithinPartitions(*columns)

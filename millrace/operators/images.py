@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.feed import CREATE, DELETE, UPDATE, UPSERT_OPS, Feed
 from millrace.folders import materialize
-from millrace.functions.conditions import all_of, first_label, joined_labels
+from millrace.functions.conditions import all_of, joined_labels
 from millrace.functions.text import from_text
 from millrace.operators.envelope import (
     FieldReader,
@@ -24,8 +24,14 @@ from millrace.operators.latest import distinct_changes
 from millrace.operators.reshape import explode_present
 from millrace.operators.timelines import Timelines, last_before
 
-# The characters that a JSON value of each type starts with. Any other starts a number.
-_JSON_TYPE_STARTS = {"string": '"', "object": "{", "array": "[", "boolean": "tf"}
+# The JSON type of each variant type that isn't a number.
+_JSON_TYPES = {
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "OBJECT": "object",
+    "ARRAY": "array",
+    "VOID": "null",
+}
 
 
 def merge_partial_updates(events: DataFrame, feed: Feed) -> DataFrame:
@@ -154,9 +160,9 @@ def schema_drift(files: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _json_type(value: Column) -> Column:
-    start = F.substring(F.to_json(value), 1, 1)
-    types = {name: start.isin(*starts) for name, starts in _JSON_TYPE_STARTS.items()}
-    return first_label({"null": F.is_variant_null(value), **types}).otherwise("number")
+    variant_type = F.substring_index(F.schema_of_variant(value), "<", 1)
+    json_types = F.map_from_arrays(F.lit([*_JSON_TYPES]), F.lit([*_JSON_TYPES.values()]))
+    return F.coalesce(F.try_element_at(json_types, variant_type), F.lit("number"))
 
 
 def _typed(feed: Feed, read: FieldReader, names: Iterable[str]) -> Column:

@@ -37,7 +37,8 @@ _REPAIR_ORDER = (
 
 def compact_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite silver as few files clustered by customer, and show which file holds each row."""
-    clustered = cluster_by(load(spark, data_dir, "silver_sales"), ["customer_id"])
+    silver = load(spark, data_dir, "silver_sales")
+    clustered = cluster_by(silver, ["customer_id"], silver.count())
     return with_file_index(write_table(clustered, f"{scratch_path(spark, 'compaction')}/silver"))
 
 

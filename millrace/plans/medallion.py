@@ -14,6 +14,7 @@ from millrace.operators.joins import lookup_join
 from millrace.operators.stamps import AGGREGATED_AT
 from millrace.plans import sql_parts as sql
 from millrace.plans.inputs import load
+from millrace.plans.rehearsal import BACKLOG_TRIGGER
 from millrace.retail import SALES
 from millrace.sources.replay import equal_ranges, replay_landing
 from millrace.streaming.batches import BatchReport, log_batch, wait_for_batch, wait_until_idle
@@ -22,8 +23,7 @@ from millrace.streaming.medallion import Medallion, Triggers
 BY_CUSTOMER = ("customer_id",)
 STOP_AT = datetime(2026, 7, 8, tzinfo=timezone.utc)
 
-# For working through an archive, where there is no reason to wait between batches.
-_BACKLOG_TRIGGERS = Triggers.all("50 milliseconds")
+_BACKLOG_TRIGGERS = Triggers.all(BACKLOG_TRIGGER)
 _REPORT = pa.schema({"layer": pa.string(), "batch_id": pa.int64(), "batch_rows": pa.int64()})
 
 

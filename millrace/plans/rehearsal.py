@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,7 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.folders import scratch_path
 from millrace.sources.replay import equal_ranges, replay_landing, replay_table
-from millrace.streaming.batches import AVAILABLE_NOW
+from millrace.streaming.batches import AVAILABLE_NOW, stop_streams
+
+# For working through an archive, where there is no reason to wait between batches.
+BACKLOG_TRIGGER = "50 milliseconds"
 
 # Starts a stream when called with a ``trigger``.
 Job = Callable[..., StreamingQuery]
@@ -21,8 +24,8 @@ Job = Callable[..., StreamingQuery]
 class Rehearsal:
     """New locations for one run of a streaming job: its source, its target and its checkpoint.
 
-    The source receives the table in instalments, and the job is started from its checkpoint for
-    each, as a scheduler would start it.
+    The source receives the table in instalments, one per micro-batch. The job ends after the first
+    and is restarted from its checkpoint for the rest.
     """
 
     spark: SparkSession
@@ -52,10 +55,19 @@ class Rehearsal:
     def feed_table(self, rows: DataFrame, job: Job, instalment: Column | None = None) -> None:
         """Stream the rows to the job, in order of ``file_no`` unless instalments are given."""
         instalment = equal_ranges(rows, "file_no") if instalment is None else instalment
-        for _ in replay_table(rows, instalment, self.source):
-            job(trigger=AVAILABLE_NOW).awaitTermination()
+        _follow(job, replay_table(rows, instalment, self.source))
 
     def feed_landing(self, files: DataFrame, job: Job) -> None:
         """Land the archived files for the job, in order of ``file_no``."""
-        for _ in replay_landing(files, equal_ranges(files, "file_no"), self.source):
-            job(trigger=AVAILABLE_NOW).awaitTermination()
+        _follow(job, replay_landing(files, equal_ranges(files, "file_no"), self.source))
+
+
+def _follow(job: Job, instalments: Iterator[None]) -> None:
+    next(instalments)
+    job(trigger=AVAILABLE_NOW).awaitTermination()
+    resumed = job(trigger=BACKLOG_TRIGGER)
+    try:
+        for _ in instalments:
+            resumed.processAllAvailable()
+    finally:
+        stop_streams([resumed])

@@ -163,12 +163,13 @@ class KeyedTable:
 
     def compact(self, by: Sequence[str] | None = None) -> None:
         """Fold any patches into a snapshot clustered by the keys, or recluster ``by`` others."""
-        newest = self._commits()[-1]
-        if newest.is_snapshot and by is None:
+        snapshot, patches = self._layers()
+        if not patches and by is None:
             return
         # Folding patches keeps the version, so that followers of changes() see no gap.
-        version = newest.version + 1 if newest.is_snapshot else newest.version
-        self._write(cluster_by(self.read(), by or self.keys), _Commit(version, _SNAPSHOT))
+        version = patches[-1].version if patches else snapshot.version + 1
+        at_most = self._scan([snapshot, *patches]).count()
+        self._write(cluster_by(self.read(), by or self.keys, at_most), _Commit(version, _SNAPSHOT))
 
     def obsolete_paths(self, oldest_version: int) -> list[str]:
         """The folders that a retention job may remove if no earlier version is needed any more."""

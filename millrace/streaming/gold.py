@@ -17,6 +17,8 @@ from millrace.sources.tables import Mark, read_table_stream
 from millrace.streaming.batches import DEFAULT_TRIGGER, Reporter, for_each_batch, log_batch
 from millrace.streaming.silver import silver_table, start_ordered_merge
 
+# Gold's defaults: how often it runs, the relative standard deviation of estimated orders, and after
+# how many batches running totals are compacted.
 GOLD_TRIGGER = "30 seconds"
 ORDERS_RSD = 0.05
 COMPACT_EVERY = 10

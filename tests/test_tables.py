@@ -169,7 +169,8 @@ def test_compacted_files_cover_ascending_ranges(spark, data_dir):
 
 def test_clustering_spreads_identical_rows_of_a_hot_value(spark, tmp_path):
     rows = spark.range(0, 8000, numPartitions=32).selectExpr("if(id % 2 = 0, 4000, id) AS value")
-    stored = write_table(cluster_by(rows, ["value"], rows_per_file=1000), f"{tmp_path}/table")
+    clustered = cluster_by(rows, ["value"], row_count=8000, rows_per_file=1000)
+    stored = write_table(clustered, f"{tmp_path}/table")
     sizes = bag(with_file_index(stored), "file_index")
     assert len(sizes) == 8 and sum(sizes.values()) == 8000 and max(sizes.values()) < 1500
 
