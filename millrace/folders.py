@@ -12,6 +12,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.session import is_local
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -110,6 +112,6 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     return f"file://{tempfile.gettempdir()}"

@@ -23,7 +23,7 @@ from millrace.feed import Feed
 from millrace.folders import Folder
 from millrace.operators.latest import first_seen_rows, latest_changes
 from millrace.operators.metrics import SALE_MEASURES, Measures
-from millrace.operators.quality import Check, Gate
+from millrace.operators.quality import Check, Gate, quality_gate, validate_suite
 from millrace.operators.stamps import stamp_processed
 from millrace.streaming.batches import (
     AVAILABLE_NOW,
@@ -105,7 +105,7 @@ class Medallion:
         """Run the streams for the length of a block, resuming from their checkpoints.
 
         Yields them in the order that data flows. Absent tables are created first. Each stream
-        starts once the one before it has taken its backlog, which so reaches gold without a wait.
+        starts once the one before it has taken its backlog, so a backlog waits for no trigger.
         """
         queries: list[StreamingQuery] = []
         try:
@@ -124,13 +124,16 @@ class Medallion:
     def full_refresh(self) -> None:
         """Rebuild all layers from the landing folder alone, while no streams are running.
 
-        Readers switch to the three new tables at once, and only if all of them were written.
+        Readers switch to the three new tables at once, and only if bronze passed its checks and
+        all of them were written.
         """
         with self._generation(self._newest_generation() + 1).staged() as root:
             # One batch holds the whole folder. Its new checkpoint lists the files, so that streams
             # started afterwards don't ingest them a second time.
             self._start_bronze(root, _REBUILT, AVAILABLE_NOW).awaitTermination()
             log = read_bronze(self.spark, f"{root}/bronze", self.feed)
+            if self.checks:
+                quality_gate(validate_suite(log, self.checks))
             rebuild = first_seen_rows if self.first_seen else latest_changes
             silver = silver_table(self.spark, f"{root}/silver", self.feed)
             silver.overwrite(stamp_processed(rebuild(log, self.feed)))

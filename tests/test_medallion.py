@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from millrace import Feed
 from millrace.cli import main
 from millrace.operators.metrics import Measures
+from millrace.operators.quality import QualityError
 from millrace.plans.medallion import FULL_REFRESH_SQL, medallion_continuous_run
 from millrace.retail import BRONZE_CHECKS, SALES
 from millrace.sources.tables import read_table
@@ -107,12 +108,14 @@ def test_running_streams_pick_up_files_and_a_restart_changes_nothing(spark, chai
     assert table_files(chain.base) == written
 
 
-def test_a_failed_gate_stops_the_chain_with_its_error(spark, chain):
+def test_a_failed_gate_stops_the_streams_and_a_refresh(spark, chain):
     land(chain.landing_path, event("c", "a", 1, customer_id="guest"))
     with pytest.raises(StreamingQueryException, match="customer_id_regex"):
         with replace(chain, checks=BRONZE_CHECKS).running(QUICKLY) as streams:
             wait_until_idle(streams)
     assert not spark.streams.active
+    with pytest.raises(QualityError, match="customer_id_regex"):
+        replace(chain, checks=BRONZE_CHECKS).full_refresh()
     assert (chain.bronze().count(), chain.silver().count()) == (1, 0)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from millrace.folders import Folder, scratch_path
 from millrace.operators.clustering import cluster_by, with_file_index
+from millrace.operators.merge import upsert
 from millrace.plans.maintenance import compact_clustered
 from millrace.sources.keyed_table import KeyedTable
 from millrace.sources.replay import equal_ranges, replay_table
@@ -64,6 +65,13 @@ def test_a_patch_replaces_whole_keys_and_rewrites_no_file(tmp_path, table, rows)
     assert before.items() <= files_below(tmp_path).items()
 
 
+def test_a_batch_merge_into_a_stored_table_equals_merging_the_whole_table(table, rows):
+    stored = rows(("a", 0), ("a", 0), ("b", 0), ("c", 0), (None, 0))
+    source = rows(("a", 1), ("d", 1), (None, 1))
+    table.overwrite(stored).merge(source, lambda old: upsert(old, source, ["id"]))
+    assert bag(table.read()) == bag(upsert(stored, source, ["id"]), "id", "value")
+
+
 def test_readers_keep_their_version_through_later_writes(table, rows):
     first = table.overwrite(rows(("a", 0))).read()
     table.upsert(rows(("a", 1)))
