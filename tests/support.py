@@ -77,6 +77,14 @@ def forget_last_commit(checkpoint: str) -> None:
         path.unlink(missing_ok=True)
 
 
+def lose_executor(spark: SparkSession) -> None:
+    """Forget all shuffle output and cached blocks, as the loss of the only executor would."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in spark._jsc.getPersistentRDDs():
+        environment.blockManager().removeRdd(rdd_id)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in values}

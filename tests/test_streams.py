@@ -17,8 +17,9 @@ from millrace.plans.inputs import live_sales, load
 from millrace.retail import BRONZE_CHECKS, SALES
 from millrace.sources.replay import replay_table
 from millrace.sources.tables import append_part, read_table
-from millrace.streaming.batches import AVAILABLE_NOW, BatchReport
-from millrace.streaming.dedup import start_first_seen_filter, start_redelivery_filter
+from millrace.streaming.batches import AVAILABLE_NOW, BatchReport, for_each_batch
+from millrace.streaming.bronze import read_bronze_stream
+from millrace.streaming.dedup import first_seen, start_first_seen_filter, start_redelivery_filter
 from millrace.streaming.gold import MaintainedTotals, read_gold, start_running_totals
 from millrace.streaming.history import read_history, start_history
 from millrace.streaming.hourly import read_hourly_sales, start_hourly_sales
@@ -31,7 +32,7 @@ from millrace.streaming.silver import (
     start_ordered_merge,
 )
 from millrace.streaming.soft_deletes import read_soft_deleted, start_soft_delete_merge
-from tests.support import NOON, assert_rows, bag, bronze, change, forget_last_commit
+from tests.support import NOON, assert_rows, bag, bronze, change, forget_last_commit, lose_executor
 
 
 class Run:
@@ -239,6 +240,21 @@ def test_first_seen_filter_survives_a_replay(spark, run_of):
     assert_rows(read_table(spark, run.target).select("seq"), (1,), (4,))
 
 
+def test_a_stateful_batch_is_the_same_when_a_lost_executor_makes_it_run_again(spark, run_of):
+    def start(spark, source, target, checkpoint, feed, **options):
+        def append_after_a_loss(batch, mark):
+            lose_executor(spark)
+            append_part(batch, target, mark)
+
+        firsts = first_seen(read_bronze_stream(spark, source, feed), feed.keys, feed.arrival)
+        return for_each_batch(firsts, append_after_a_loss, checkpoint, "t", **options, cache=True)
+
+    run = run_of(start)
+    run.send(change("c", "a", 1), change("c", "a", 2))
+    run.send(change("c", "a", 3), change("c", "b", 4))
+    assert_rows(read_table(spark, run.target).select("seq"), (1,), (4,))
+
+
 def test_hourly_sales_judge_lateness_row_by_row(spark, run_of):
     run = run_of(start_hourly_sales, "event_ts")
     run.send(change("c", "future", 1, event_ts="2062-01-01 00:00:00"), change("c", "a", 1))
