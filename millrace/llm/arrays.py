@@ -66,3 +66,12 @@ def split_words(texts: pa.Array, separators: bytes) -> tuple[pa.Array, np.ndarra
     is_word = pc.greater(pc.binary_length(words), 0)
     text_of = pc.list_parent_indices(parts).filter(is_word).to_numpy()
     return words.filter(is_word), np.bincount(text_of, minlength=len(texts))
+
+
+def list_array(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
+
+
+def flat_values(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of all lists and each list's length."""
+    return pc.list_flatten(lists).to_numpy(), pc.list_value_length(lists).to_numpy()

@@ -4,16 +4,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.folders import Folder
+from millrace.llm.embedding_dedup import embedding_duplicates
+from millrace.llm.jaccard_join import jaccard_components
 from millrace.llm.language_id import fit_language_model, identify_languages
 from millrace.llm.license_templates import LICENSE_TEMPLATES
 from millrace.llm.licenses import scan_licenses
 from millrace.llm.mixing import plan_curriculum, schedules_in_turn
 from millrace.llm.packing import cut_pieces, pack_pieces
+from millrace.llm.pii import replace_personal_data
 from millrace.llm.text_density import extract_main_text
+from millrace.llm.top_k import top_inner_products
+from millrace.llm.urls import ALLOW, BLOCK, Rule, TreeSettings, apply_rules, judge_by_template
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
@@ -26,6 +31,20 @@ CURRICULUM = ((6.0, 5.5, 3.0), (1.5, 1.75, 3.0), (0.5, 0.75, 2.0))
 # The names that the licence report counts place by place.
 BASE_LICENSE_NAMES = ("mit license", "apache license", "general public license")
 
+URL_RULES = (
+    Rule(ALLOW, "org", "/"),
+    Rule(BLOCK, "example.org", "/es/"),
+    Rule(BLOCK, "example.org", "/en/1"),
+    Rule(ALLOW, "com", "/fr/"),
+    Rule(BLOCK, "com", "/de/"),
+)
+# Words in a URL that mark its page as gambling, adult, drug or advertising spam.
+SPAM_WORDS = "ads adserver bets betting casino gambling payday pills poker porn viagra xxx".split()
+
+# Whoever has the key can test guesses against surrogates, so set your own for real data.
+SURROGATE_KEY_SETTING = "spark.millrace.surrogates.secret"
+PUBLIC_SURROGATE_KEY = "millrace"
+
 _SMALL_TABLE_BYTES_PER_CORE = 4 << 20
 
 
@@ -37,9 +56,10 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return rows.repartition(cores) if is_small else rows
 
 
-def with_languages(documents: DataFrame) -> DataFrame:
-    """Predict every document's language with a model that has not seen the held-out quarter."""
-    return identify_languages(documents, fit_language_model(documents.where(~_is_held_out())))
+def with_surrogates(documents: DataFrame) -> DataFrame:
+    """Replace personal data under the session's key."""
+    key = documents.sparkSession.conf.get(SURROGATE_KEY_SETTING, PUBLIC_SURROGATE_KEY)
+    return replace_personal_data(documents, key)
 
 
 def with_curriculum(documents: DataFrame) -> DataFrame:
@@ -56,8 +76,11 @@ def packed(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language, and whether the document was held out of training."""
-    return with_languages(load(spark, data_dir, "documents")).select(
-        "doc_id", _is_held_out().alias("held_out"), "lang_pred", "score", "byte_share"
+    documents = load(spark, data_dir, "documents")
+    is_held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    model = fit_language_model(documents.where(~is_held_out))
+    return identify_languages(documents, model).select(
+        "doc_id", is_held_out.alias("held_out"), "lang_pred", "score", "byte_share"
     )
 
 
@@ -91,6 +114,64 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     ).orderBy(F.asc_nulls_last("first_position"), "doc_id")
 
 
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.9 or more, its component, and whether it is kept."""
+    return embedding_duplicates(load(spark, data_dir, "embeddings"), min_cosine=0.9)
+
+
+def jaccard_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component, at a similarity of 0.75 or more between five-word shingles."""
+    return jaccard_components(load(spark, data_dir, "documents"), threshold=0.75, width=5)
+
+
+JACCARD_NEAR_DUPLICATES_SQL = r"""
+WITH RECURSIVE words AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id, unnest(
+        [array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]
+    ) AS shingle
+    FROM words WHERE len(words) > 0
+), sizes AS (
+    SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1
+), links AS (
+    SELECT one, other
+    FROM (SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS common
+          FROM shingles a JOIN shingles b USING (shingle) GROUP BY 1, 2)
+    JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * common >= 75 * (a.size + b.size - common)
+), reached AS (
+    SELECT doc_id, doc_id AS member FROM sizes
+    UNION SELECT doc_id, other FROM reached JOIN links ON member = one
+)
+SELECT doc_id, size AS n_shingles, min(member) AS component_id
+FROM reached JOIN sizes USING (doc_id) GROUP BY 1, 2
+"""
+
+
+def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text with surrogates for its personal data, and how many of which kinds there were."""
+    return with_surrogates(load(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        "text",
+        F.size("entities").cast("long").alias("n_replaced"),
+        F.array_join(F.sort_array(F.array_distinct("entities")), ",").alias("kinds"),
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's verdict: its rule's, or its template's as learnt from rules and spam words."""
+    ruled = apply_rules(load(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)
+    is_spam = F.concat("host", "path").rlike(f"(?i)(?<![a-z])(?:{'|'.join(SPAM_WORDS)})(?![a-z])")
+    is_bad = F.coalesce(F.col("verdict") == BLOCK, F.when(is_spam, True))
+    # These labels seek out bad pages, so a page without one is more likely good.
+    judged = judge_by_template(ruled, is_bad, TreeSettings(unlabelled_weight=0.25))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "template", "purity")
+
+
 def pattern_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens."""
     return packed(load(spark, data_dir, "documents"))
@@ -102,5 +183,22 @@ def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
-def _is_held_out() -> Column:
-    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the twenty others with the greatest inner product."""
+    embeddings = load(spark, data_dir, "embeddings")
+    return top_inner_products(embeddings.where("vec_id % 20 = 0"), embeddings, k=20, scale=64)
+
+
+NEAREST_EMBEDDINGS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(64 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT q.vec_id AS query_id, v.vec_id, list_inner_product(q.vector, v.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors v ON q.vec_id % 20 = 0 AND q.vec_id != v.vec_id
+)
+SELECT query_id,
+    (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+    vec_id, score
+FROM scores QUALIFY rank <= 20
+"""
