@@ -42,7 +42,7 @@ _MAIL = pa.schema(
 _FINDINGS = "doc_id long, size long, shingles array<long>"
 
 
-def shared_shingles(documents: DataFrame, width: int, bucket_bytes: int = 12 << 20) -> DataFrame:
+def shared_shingles(documents: DataFrame, width: int, bucket_bytes: int = 8 << 20) -> DataFrame:
     """Each ``doc_id`` with the ``size`` of its set and the ``shingles`` that others have too.
 
     A bucket gets the shingles of about ``bucket_bytes`` of text. Of a shingle that is frequent, a
