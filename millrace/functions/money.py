@@ -1,36 +1,74 @@
 """Exact money arithmetic.
 
 Sums of doubles depend on the order of their terms, so they would change with the partitioning and
-drift when amounts are added and taken back. Amounts are decimals until they are reported.
+drift when amounts are added and taken back. Money is therefore a struct until it is reported: an
+``exact`` decimal, and beside it a double ``excess`` for prices too large to have cents. Either part
+is null if nothing went into it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-MONEY_TYPE = "decimal(38,2)"
+MONEY_TYPE = "struct<exact: decimal(38,2), excess: double>"
 
-# The widest price that any 32-bit quantity can multiply without leaving MONEY_TYPE.
-_PRICE_TYPE = "decimal(27,2)"
+# Doubles beyond this type are whole numbers. It leaves room for any quantity and 10^10 such terms.
+_PRICE_TYPE = "decimal(18,2)"
 
 
 def whole_cents(price: Column) -> Column:
-    """The price rounded half-up to cents; null if it is NaN, infinite or beyond 10^25."""
+    """The price as a decimal rounded half-up to cents; null if it is NaN, infinite or too large."""
     return price.try_cast(_PRICE_TYPE)
 
 
+def as_money(price: Column) -> Column:
+    """Any finite price, rounded half-up to cents."""
+    cents = whole_cents(price)
+    return _money(cents, F.when(F.isnull(cents) & (F.abs(price) < float("inf")), price))
+
+
+def times(money: Column, factor: Column) -> Column:
+    return _money(money["exact"] * factor, money["excess"] * factor)
+
+
+def negated_if(condition: Column, money: Column) -> Column:
+    return F.when(condition, _money(-money["exact"], -money["excess"])).otherwise(money)
+
+
 def amount(quantity: str, price: str) -> Column:
-    """Quantity times the price in whole cents; null if either is unusable."""
-    return F.col(quantity) * whole_cents(F.col(price))
+    """Quantity times the price in whole cents; nothing if either is null or not finite."""
+    return times(as_money(F.col(price)), F.col(quantity))
+
 
+def total(money: Column, over: WindowSpec | None = None) -> Column:
+    """The sum over a group, or over a window."""
+    sums = (F.sum(money[part]) for part in ("exact", "excess"))
+    return _money(*(each.over(over) if over else each for each in sums))
 
-def average(total: Column, count: Column) -> Column:
-    """``total / count`` rounded to cents, halves away from zero; null if ``count`` is 0.
+
+def reported(money: Column) -> Column:
+    """The money as a double; null if nothing went into it."""
+    exact, excess = money["exact"].cast("double"), money["excess"]
+    return F.coalesce(exact + excess, exact, excess)
+
+
+def reported_average(money: Column, count: Column) -> Column:
+    """The money per ``count`` as a double, rounded to cents if it is small enough to have any."""
+    exact = F.when(F.isnull(money["excess"]), average(money["exact"], count))
+    return F.coalesce(exact.cast("double"), F.try_divide(reported(money), count))
+
+
+def average(decimal: Column, count: Column) -> Column:
+    """``decimal / count`` rounded to cents, halves away from zero; null if that is undefined.
 
     A decimal division rounds to six places by itself, which could lift x.xx4999996 onto a half.
     Cutting the quotient off after three places makes the rounding to cents the only one.
     """
-    mills = total * 1000
+    mills = F.try_multiply(decimal, F.lit(1000))
     whole_mills = F.try_divide(mills - F.try_mod(mills, count), count)
     return F.round(whole_mills / 1000, 2)
+
+
+def _money(exact: Column, excess: Column) -> Column:
+    return F.struct(exact.alias("exact"), excess.alias("excess"))

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from millrace.feed import CREATE, DELETE, UPDATE, Feed
+from millrace.functions import money
 from millrace.functions.conditions import differs, first_label
-from millrace.functions.money import amount
 from millrace.functions.times import event_date, utc_date
 from millrace.operators.filters import is_sequenced, sequenced_changes
 from millrace.operators.history import change_timelines, log_timelines, row_state, transitions
@@ -92,10 +92,8 @@ def revenue_ledger(log: DataFrame, feed: Feed, account: str) -> DataFrame:
     """
 
     def booking(state: str, sign: int) -> Column:
-        value = F.coalesce(amount(f"{state}.quantity", f"{state}.price"), F.lit(0))
-        entry = F.struct(
-            f"{state}.{account}", F.lit(sign).alias("orders"), (value * sign).alias("revenue")
-        )
+        value = money.negated_if(F.lit(sign < 0), money.amount(f"{state}.quantity", f"{state}.price"))
+        entry = F.struct(f"{state}.{account}", F.lit(sign).alias("orders"), value.alias("revenue"))
         return F.when(F.isnotnull(state), entry)
 
     changes = transitions(log, feed.narrowed(account, "quantity", "price"), [INGESTED_AT]).rows
@@ -103,16 +101,16 @@ def revenue_ledger(log: DataFrame, feed: Feed, account: str) -> DataFrame:
         changes, [utc_date(INGESTED_AT).alias(INGEST_DATE)], [booking("old", -1), booking("new", 1)]
     )
     days = entries.groupBy(account, INGEST_DATE).agg(
-        F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue")
+        F.sum("orders").alias("orders"), money.total(F.col("revenue")).alias("revenue")
     )
     so_far = _days_of(account)
     return days.select(
         account,
         INGEST_DATE,
         F.col("orders").alias("orders_delta"),
-        F.col("revenue").cast("double").alias("revenue_delta"),
+        _reported_or_zero(F.col("revenue")).alias("revenue_delta"),
         F.sum("orders").over(so_far).alias("orders_balance"),
-        F.sum("revenue").over(so_far).cast("double").alias("revenue_balance"),
+        _reported_or_zero(money.total(F.col("revenue"), so_far)).alias("revenue_balance"),
     )
 
 
@@ -121,7 +119,7 @@ def revenue_restatements(log: DataFrame, feed: Feed, event_time: str) -> DataFra
     states = day_end_states(log, feed.narrowed(event_time, "quantity", "price"))
     spans = states.select(
         event_date(f"state.{event_time}").alias("sale_date"),
-        amount("state.quantity", "state.price").alias("amount"),
+        money.amount("state.quantity", "state.price").alias("amount"),
         F.col(INGEST_DATE).alias("since"),
         "until",
     )
@@ -131,11 +129,15 @@ def revenue_restatements(log: DataFrame, feed: Feed, event_time: str) -> DataFra
     }
     measures = []
     for view, counts in views.items():
-        revenue = F.coalesce(F.sum(F.when(counts, F.col("amount"))), F.lit(0)).cast("double")
+        revenue = _reported_or_zero(money.total(F.when(counts, F.col("amount"))))
         measures += [F.count_if(counts).alias(f"{view}_orders"), revenue.alias(f"{view}_revenue")]
     counted = spans.where(F.isnotnull("sale_date") & (views["closing"] | views["final"]))
     return counted.groupBy("sale_date").agg(*measures)
 
 
+def _reported_or_zero(revenue: Column) -> Column:
+    return F.coalesce(money.reported(revenue), F.lit(0.0))
+
+
 def _days_of(*keys: str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(INGEST_DATE)

@@ -8,12 +8,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.money import amount, average, whole_cents
+from millrace.functions import money
 from millrace.functions.text import FLOATING_TYPES
 
 METRICS = ("total_orders", "total_revenue", "avg_order_value")
 
-# The revenue as a decimal, before it is reported as a double.
+# The revenue as money, before it is reported as a double.
 EXACT_REVENUE = "_revenue"
 
 
@@ -25,7 +25,7 @@ class Measures(NamedTuple):
     price: str
 
     def amount(self) -> Column:
-        return amount(self.quantity, self.price)
+        return money.amount(self.quantity, self.price)
 
     def distinct_orders(self, rsd: float | None = None) -> Column:
         """Count a group's distinct orders: exactly, or with a relative standard deviation ``rsd``.
@@ -37,21 +37,21 @@ class Measures(NamedTuple):
         return orders.alias("total_orders")
 
     def revenue(self) -> Column:
-        """Sum a group's amounts exactly; null if none of its rows has one."""
-        return F.sum(self.amount()).alias(EXACT_REVENUE)
+        """Sum a group's amounts exactly."""
+        return money.total(self.amount()).alias(EXACT_REVENUE)
 
 
 SALE_MEASURES = Measures(order="sale_id", quantity="quantity", price="price")
 
 
 def total_revenue() -> Column:
-    """The exact revenue as it is reported."""
-    return F.col(EXACT_REVENUE).cast("double").alias("total_revenue")
+    """The exact revenue as it is reported; null if no row had an amount."""
+    return money.reported(F.col(EXACT_REVENUE)).alias("total_revenue")
 
 
 def avg_order_value() -> Column:
-    exact = average(F.col(EXACT_REVENUE), F.col("total_orders"))
-    return exact.cast("double").alias("avg_order_value")
+    average = money.reported_average(F.col(EXACT_REVENUE), F.col("total_orders"))
+    return average.alias("avg_order_value")
 
 
 def sales_metrics(
@@ -71,7 +71,7 @@ def group_sums(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> Da
 
     def total(name: str) -> Column:
         if types[name] in FLOATING_TYPES:
-            return F.sum(whole_cents(F.col(name))).cast("double")
+            return money.reported(money.total(money.as_money(F.col(name))))
         return F.sum(name)
 
     return rows.groupBy(*by).agg(*(total(name).alias(f"total_{name}") for name in columns))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from itertools import starmap
+from itertools import product, starmap
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.folders import materialize
+from millrace.functions import money
 from millrace.operators.filters import drop_null_keys
 from millrace.operators.metrics import EXACT_REVENUE, SALE_MEASURES, total_revenue
 from millrace.operators.reshape import explode_present
@@ -20,31 +22,49 @@ def subtotals(
 ) -> DataFrame:
     """Exact distinct counts and revenue for every combination of the dimensions.
 
+    No sale is copied into its subtotals. Revenue is first summed per finest cell, and each counted
+    value is first reduced to the set of cells that it occurs in, which the result's size bounds.
+
     Args:
         dimensions: The column of each dimension, by its label. A row's ``grain`` joins the labels
             that it is grouped by, or is 'total'.
         distinct: The column whose values each count is of, by the count's name.
     """
-    labels = (F.when(F.grouping(column) == 0, label) for label, column in dimensions.items())
-    counts = (F.count_distinct(column).alias(name) for name, column in distinct.items())
-    cube = sales.cube(*dimensions.values())
-    cells = cube.agg(F.concat_ws("_", *labels).alias("grain"), *counts, SALE_MEASURES.revenue())
-    grain = F.when(F.col("grain") == "", "total").otherwise(F.col("grain")).alias("grain")
-    return cells.select(grain, *dimensions.values(), *distinct, total_revenue())
+
+    def containing(cell: Column) -> Column:
+        """The finest cell and all the subtotals that it is part of."""
+        cells = []
+        for uses in product([True, False], repeat=len(dimensions)):
+            grain = "_".join(label for label, used in zip(dimensions, uses) if used) or "total"
+            parts = (F.when(F.lit(u), cell[c]).alias(c) for c, u in zip(dimensions.values(), uses))
+            cells.append(F.struct(F.lit(grain).alias("grain"), *parts))
+        return F.array(*cells)
+
+    finest = F.struct(*dimensions.values())
+    shares = sales.groupBy(finest.alias("_cell")).agg(SALE_MEASURES.revenue())
+    shares = shares.select(F.inline(containing(F.col("_cell"))), EXACT_REVENUE)
+    for name, column in distinct.items():
+        cells = F.array_distinct(F.flatten(F.transform(F.collect_set(finest), containing)))
+        values = drop_null_keys(sales, [column]).groupBy(column).agg(cells.alias("_cells"))
+        ones = values.select(F.inline("_cells"), F.lit(1).alias(name))
+        shares = shares.unionByName(ones, allowMissingColumns=True)
+    revenue = money.reported(money.total(F.col(EXACT_REVENUE))).alias("total_revenue")
+    counts = (F.count(name).alias(name) for name in distinct)
+    return shares.groupBy("grain", *dimensions.values()).agg(*counts, revenue)
 
 
 def top_by_revenue(sales: DataFrame, item: str, limit: int) -> DataFrame:
     """The best non-null items by revenue, each with its share of the revenue of all sales."""
     totals = sales.groupBy(item).agg(SALE_MEASURES.distinct_orders(), SALE_MEASURES.revenue())
-    best_first = [F.desc(EXACT_REVENUE), item]
-    best = drop_null_keys(totals, [item, EXACT_REVENUE]).orderBy(*best_first).limit(limit)
-    overall = sales.agg(SALE_MEASURES.revenue()).select(total_revenue()).scalar()
+    totals = materialize(totals.select("*", total_revenue()))
+    best = drop_null_keys(totals, [item, "total_revenue"]).orderBy(*_best_first(item)).limit(limit)
+    overall = totals.agg(money.reported(money.total(F.col(EXACT_REVENUE)))).scalar()
     return best.select(
-        F.row_number().over(Window.orderBy(*best_first)).alias(RANK),
+        F.row_number().over(Window.orderBy(*_best_first(item))).alias(RANK),
         item,
         "total_orders",
-        total_revenue(),
-        F.try_divide(total_revenue(), overall).alias("revenue_share"),
+        "total_revenue",
+        F.try_divide("total_revenue", overall).alias("revenue_share"),
     )
 
 
@@ -52,12 +72,11 @@ def top_within(sales: DataFrame, group: str, item: str, limit: int) -> DataFrame
     """The best items of each group by revenue, from one row per order. Nulls are left out."""
     totals = drop_null_keys(sales, [group, item]).groupBy(group, item)
     totals = totals.agg(F.count("*").alias("total_orders"), SALE_MEASURES.revenue())
-    rank = F.row_number().over(Window.partitionBy(group).orderBy(F.desc(EXACT_REVENUE), item))
+    totals = drop_null_keys(totals.select("*", total_revenue()), ["total_revenue"])
+    rank = F.row_number().over(Window.partitionBy(group).orderBy(*_best_first(item)))
     # Spark applies a limit on a rank within each task first, so a group shuffles few rows.
-    ranked = drop_null_keys(totals, [EXACT_REVENUE]).withColumn(RANK, rank)
-    return ranked.where(F.col(RANK) <= limit).select(
-        group, RANK, item, "total_orders", total_revenue()
-    )
+    best = totals.withColumn(RANK, rank).where(F.col(RANK) <= limit)
+    return best.select(group, RANK, item, "total_orders", "total_revenue")
 
 
 def rolling_totals(
@@ -77,7 +96,7 @@ def rolling_totals(
     rolled = timeline.withColumns(
         {
             **{name: F.coalesce(F.sum(name).over(so_far), F.lit(0)) for name in distinct},
-            EXACT_REVENUE: F.sum(EXACT_REVENUE).over(so_far.rangeBetween(1 - days, 0)),
+            EXACT_REVENUE: money.total(F.col(EXACT_REVENUE), so_far.rangeBetween(1 - days, 0)),
         }
     )
     return rolled.where("sold").select(
@@ -85,6 +104,11 @@ def rolling_totals(
     )
 
 
+def _best_first(item: str) -> list[Column]:
+    """The exact part decides between revenues that round to the same double."""
+    return [F.desc("total_revenue"), F.desc(f"{EXACT_REVENUE}.exact"), F.col(item)]
+
+
 def _window_movements(
     sales: DataFrame, item: str, distinct: Mapping[str, str], days: int
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """Sales totals in a form that can be added to and taken from, so they never need recomputing.
 
 Besides the reported metrics, a tally keeps the exact revenue, the rows behind it (to know when a
-group has emptied) and the rows with an amount (to know when its revenue is null again).
+group has emptied) and the rows behind each part of the revenue (to know when it is null again).
 """
 
 from __future__ import annotations
@@ -11,10 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions import money
 from millrace.operators.metrics import EXACT_REVENUE, Measures, avg_order_value, total_revenue
 
-_ROWS, _PRICED_ROWS = "_rows", "_priced_rows"
-_ADDITIVE = ("total_orders", EXACT_REVENUE, _ROWS, _PRICED_ROWS)
+_ROWS = "_rows"
+_ROWS_BEHIND = {"exact": "_exact_rows", "excess": "_excess_rows"}
+_COUNTS = ("total_orders", _ROWS, *_ROWS_BEHIND.values())
 
 
 def tally(sales: DataFrame, by: Sequence[str], measures: Measures) -> DataFrame:
@@ -35,29 +37,33 @@ def adjust_tallies(
     Each ``step`` must take away all the rows of any order it touches. The order then leaves and
     enters its groups as a whole, which is what makes an exact distinct count additive.
     """
-    sign = F.when(F.col(added), 1).otherwise(-1)
-    moves = _additive_totals(changes, [*by, step, added], measures)
-    moves = moves.select(*by, *((F.col(name) * sign).alias(name) for name in _ADDITIVE))
+    sign, revenue = F.when(F.col(added), 1).otherwise(-1), F.col(EXACT_REVENUE)
+    moves = _additive_totals(changes, [*by, step, added], measures).select(
+        *by, *(F.col(name) * sign for name in _COUNTS), money.negated_if(~F.col(added), revenue)
+    )
+    parts = (
+        F.when(F.sum(rows) > 0, F.sum(revenue[part])).alias(part)
+        for part, rows in _ROWS_BEHIND.items()
+    )
     summed = (
-        tallies.select(*by, *_ADDITIVE)
+        tallies.select(*by, *_COUNTS, revenue)
         .union(moves)
         .groupBy(*by)
-        .agg(*(F.sum(name).alias(name) for name in _ADDITIVE))
-        .where(F.col(_ROWS) > 0)
-        .withColumn(EXACT_REVENUE, F.when(F.col(_PRICED_ROWS) > 0, F.col(EXACT_REVENUE)))
+        .agg(*(F.sum(name).alias(name) for name in _COUNTS), F.struct(*parts).alias(EXACT_REVENUE))
     )
-    return _with_metrics(summed, by)
+    return _with_metrics(summed.where(F.col(_ROWS) > 0), by)
 
 
 def _additive_totals(sales: DataFrame, by: Sequence[str], measures: Measures) -> DataFrame:
+    amount = measures.amount()
     return sales.groupBy(*by).agg(
         measures.distinct_orders(),
-        measures.revenue(),
+        money.total(amount).alias(EXACT_REVENUE),
         F.count("*").alias(_ROWS),
-        F.count(measures.amount()).alias(_PRICED_ROWS),
+        *(F.count(amount[part]).alias(rows) for part, rows in _ROWS_BEHIND.items()),
     )
 
 
 def _with_metrics(totals: DataFrame, by: Sequence[str]) -> DataFrame:
-    orders, *bookkeeping = _ADDITIVE
+    orders, *bookkeeping = (*_COUNTS, EXACT_REVENUE)
     return totals.select(*by, orders, total_revenue(), avg_order_value(), *bookkeeping)

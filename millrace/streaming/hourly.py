@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.feed import CREATE, Feed
-from millrace.functions.money import MONEY_TYPE
+from millrace.functions import money
 from millrace.functions.times import event_instant, microseconds, utc_hour
 from millrace.operators.filters import drop_null_keys, filter_ops
 from millrace.operators.metrics import EXACT_REVENUE, SALE_MEASURES, Measures, total_revenue
@@ -61,7 +61,8 @@ def start_hourly_sales(
         f"if(is_late, NULL, amount) AS {EXACT_REVENUE}",
         "if(is_late, 1L, 0L) AS late_orders",
     )
-    sums = [F.sum(name).alias(name) for name in additions.columns[1:]]
+    sums = [F.sum(name).alias(name) for name in ("total_orders", "late_orders")]
+    sums.append(money.total(F.col(EXACT_REVENUE)).alias(EXACT_REVENUE))
 
     def add(batch: DataFrame, mark: Mark) -> None:
         table.merge(batch, lambda old: old.union(batch).groupBy("hour_start").agg(*sums), mark)
@@ -70,5 +71,5 @@ def start_hourly_sales(
 
 
 def _hourly_table(spark: SparkSession, path: str) -> KeyedTable:
-    totals = f"total_orders bigint, {EXACT_REVENUE} {MONEY_TYPE}, late_orders bigint"
+    totals = f"total_orders bigint, {EXACT_REVENUE} {money.MONEY_TYPE}, late_orders bigint"
     return KeyedTable(spark, path, ["hour_start"], f"hour_start timestamp, {totals}")

@@ -13,7 +13,8 @@ from millrace import Feed
 from millrace.functions.money import amount, average
 from millrace.functions.text import from_text, money_text
 from millrace.functions.times import event_date, event_instant, utc_date, utc_hour
-from tests.support import bag, frame
+from millrace.operators.metrics import group_sums, sales_metrics
+from tests.support import assert_rows, bag, frame
 
 NAN, INFINITY = float("nan"), float("inf")
 
@@ -42,10 +43,24 @@ def test_money_text_has_two_decimals_at_any_size(spark):
 
 def test_amounts_round_the_price_first_and_do_not_overflow(spark):
     rows = [(3, 0.335), (2**31 - 1, 1e15), (1, NAN), (1, INFINITY), (None, 1.0)]
-    amounts = frame(spark, "units int, price double", rows).select(amount("units", "price"))
+    amounts = frame(spark, "units int, price double", rows).select(amount("units", "price").exact)
     assert bag(amounts) == {(Decimal("1.02"),): 1, ((2**31 - 1) * 10**15,): 1, (None,): 3}
 
 
+def test_prices_of_any_finite_size_are_summed(spark):
+    rows = [("a", "s1", 1, 1e25), ("a", "s2", 1, 5.0), ("b", "s3", 2 * 10**9, 1e24)]
+    rows += [("c", "s4", 1, 1e300), ("c", "s4", -1, 1e300), ("c", "s5", 1, 0.5)]
+    sales = frame(spark, "who string, sale_id string, quantity int, price double", rows)
+    expected = ("a", 2, 1e25, 5e24), ("b", 1, 2e9 * 1e24, 2e9 * 1e24), ("c", 2, 0.5, 0.25)
+    assert_rows(sales_metrics(sales, ["who"]), *expected)
+    assert_rows(group_sums(sales, ["who"], ["price"]), ("a", 1e25), ("b", 1e24), ("c", 2e300))
+
+
+def test_group_sums_add_up_each_column_by_itself(spark):
+    sales = frame(spark, "who string, quantity int, price double", [("a", 2, 100), ("a", 1, 200)])
+    assert_rows(group_sums(sales, ["who"], ["quantity", "price"]), ("a", 3, 300.0))
+
+
 @settings(max_examples=5, deadline=None, database=None)
 @given(st.lists(st.tuples(st.integers(-(10**24), 10**24), st.integers(1, 10**12)), min_size=30))
 @example([(1, 2), (-1, 2), (4_999_999, 10_000_000), (-4_999_999, 10_000_000)])
