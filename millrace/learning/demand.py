@@ -2,12 +2,12 @@
 
 Most products sell too rarely to show a weekly pattern or a trend of their own. Both are learned
 from the total of all products, and each product gets its recent share of the forecast total.
+All of the history counts, with weights that halve as it ages.
 """
 
 from __future__ import annotations
 
 from datetime import date
-from itertools import combinations
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,8 +18,15 @@ from millrace.operators.filters import drop_null_keys
 from millrace.operators.metrics import SALE_MEASURES
 
 _WEEK = 7
-_LOOKBACK_WEEKS = 12
+_TREND_HALF_LIFE_WEEKS = 6
 _SHARE_HALF_LIFE_DAYS = 56
+# In squared weeks: the spread of history at which a slope is trusted by half.
+_SLOPE_SHRINKAGE = 8.0
+# The share of the slope that is left after each week beyond the history.
+_DAMPING = 0.95
+# A week that misses the trend by this share of the level counts half.
+_OUTLIER_SHARE = 0.25
+_REWEIGHTINGS = 5
 # Added to every product's weighted orders, so that a quiet spell doesn't forecast exactly zero.
 _PRIOR_ORDERS = 0.5
 
@@ -33,7 +40,9 @@ def forecast_orders(sales: DataFrame, item: str, day: str, start: date, days: in
     dated = dated.withColumn("offset", F.datediff(day, F.lit(start))).where(F.col("offset") < days)
     orders = F.count_distinct(SALE_MEASURES.order).alias("orders")
     daily = materialize(dated.groupBy(item, "offset").agg(orders))
-    totals = _forecast_totals(_recent_totals(daily), days)
+    # One row per day with orders, so the calendar bounds it.
+    history = daily.where("offset < 0").groupBy("offset").sum("orders").collect()
+    totals = _forecast_totals(*np.array(history).T, days) if history else [0.0] * days
 
     offset = F.col("offset")
     recency = F.pow(2.0, offset / _SHARE_HALF_LIFE_DAYS)
@@ -51,30 +60,27 @@ def forecast_orders(sales: DataFrame, item: str, day: str, start: date, days: in
     )
 
 
-def _recent_totals(daily: DataFrame) -> np.ndarray:
-    """All items' orders on each day of the lookback: a row per week, oldest first."""
-    totals = np.zeros(_LOOKBACK_WEEKS * _WEEK)
-    recent = daily.where(F.col("offset").between(-len(totals), -1))
-    for offset, orders in recent.groupBy("offset").sum("orders").collect():
-        totals[offset] = orders
-    return totals.reshape(_LOOKBACK_WEEKS, _WEEK)
-
-
-def _forecast_totals(weeks: np.ndarray, days: int) -> list[float]:
-    """Continue the weekly trend and spread it over the weekdays.
-
-    The trend is a median of slopes (Theil-Sen), so one promotion or outage doesn't tilt it.
-    """
-    if not weeks.any():
-        return [0.0] * days
-    weeks = weeks[np.flatnonzero(weeks.any(axis=1))[0] :]
-    sums, index = weeks.sum(axis=1), np.arange(len(weeks))
-    slopes = [(sums[j] - sums[i]) / (j - i) for i, j in combinations(index, 2)]
-    # The first week may be a partial one, which would dominate a trend over few weeks.
-    slope = np.median(slopes) if len(weeks) >= _LOOKBACK_WEEKS // 2 else 0.0
-    level = np.median(sums - slope * index)
-    weekday_shares = weeks.sum(axis=0) / weeks.sum()
+def _forecast_totals(offsets: np.ndarray, orders: np.ndarray, days: int) -> list[float]:
+    """Continue the trend of the weeks that had orders, and spread it over the weekdays."""
+    weeks, week_of = np.unique(offsets // _WEEK, return_inverse=True)
+    ages = weeks[-1] - weeks
+    recency = 0.5 ** (ages / _TREND_HALF_LIFE_WEEKS)
+    level, slope = _robust_line(-ages, np.bincount(week_of, orders), recency)
+    weekdays = np.bincount(offsets % _WEEK, orders * recency[week_of], _WEEK)
 
     ahead = np.arange(days)
-    weekly = np.maximum(level + slope * (len(weeks) + ahead // _WEEK), 0.0)
-    return (weekly * weekday_shares[ahead % _WEEK]).tolist()
+    reach = _DAMPING * (1 - _DAMPING ** (ahead // _WEEK - weeks[-1])) / (1 - _DAMPING)
+    weekly = np.maximum(level + slope * reach, 0.0)
+    return (weekly * weekdays[ahead % _WEEK] / weekdays.sum()).round(9).tolist()
+
+
+def _robust_line(x: np.ndarray, y: np.ndarray, recency: np.ndarray) -> tuple[float, float]:
+    """Value at 0 and shrunken slope, reweighted so that a promotion or outage doesn't tilt it."""
+    weights = recency
+    for _ in range(_REWEIGHTINGS):
+        mean_x, mean_y = np.average(x, weights=weights), np.average(y, weights=weights)
+        spread = weights @ (x - mean_x) ** 2 + _SLOPE_SHRINKAGE
+        slope = weights @ ((x - mean_x) * (y - mean_y)) / spread
+        misses = (y - mean_y - slope * (x - mean_x)) / (_OUTLIER_SHARE * mean_y)
+        weights = recency / (1 + misses**2)
+    return mean_y - slope * mean_x, slope

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -9,33 +11,28 @@ from pyspark.sql import functions as F
 
 from millrace.folders import materialize
 
-_MAX_ITERATIONS = 100
 # In standard deviations: centres that move less than this have settled.
 _TOLERANCE = 2e-3
-_MAX_ATTEMPTS = 5
 
 Point = tuple[float, ...]
 
 
-def learn_segments(totals: DataFrame, segments: int, seed: int = 0) -> DataFrame:
+def learn_segments(
+    totals: DataFrame, segments: int, seed: int = 0, first_iterations: int = 100
+) -> DataFrame:
     """Add a ``segment`` to rows with ``total_orders`` and ``total_revenue``.
 
     Both measures are heavy-tailed, so rows are clustered on their standardised logarithms.
-    Segments are numbered from the lowest typical revenue to the highest.
+    Segments are numbered from the lowest typical revenue to the highest. All of them are used if
+    there are enough distinct rows, and what hasn't settled after ``first_iterations`` goes on.
     """
     totals = materialize(totals)
     logarithms = [F.log1p(F.greatest("total_revenue", F.lit(0.0))), F.log1p("total_orders")]
     coordinates = _standardised(totals, logarithms)
     # Many customers share a point, and a point counted once can't be drawn as two centres.
     points = totals.groupBy(F.array(*coordinates).alias("point")).agg(F.count("*").alias("weight"))
-
-    def distance(centre: Point) -> Column:
-        return sum((coordinate - value) ** 2 for coordinate, value in zip(coordinates, centre))
-
-    centres = sorted(_centres(points, segments, seed))
-    distances = F.array(*map(distance, centres)).cast("array<double>")
-    nearest = F.array_position(distances, F.array_min(distances)) - 1
-    return totals.withColumn("segment", nearest.cast("int"))
+    centres = sorted(_centres(points, segments, seed, first_iterations))
+    return totals.withColumn("segment", _nearest(coordinates, centres)["centre"])
 
 
 def _standardised(rows: DataFrame, measures: list[Column]) -> list[Column]:
@@ -47,16 +44,40 @@ def _standardised(rows: DataFrame, measures: list[Column]) -> list[Column]:
     ]
 
 
-def _centres(points: DataFrame, count: int, seed: int) -> list[Point]:
+def _nearest(coordinates: list[Column], centres: list[Point]) -> Column:
+    """The squared ``distance`` to the nearest ``centre``, and its number."""
+    distances = (sum((x - value) ** 2 for x, value in zip(coordinates, c)) for c in centres)
+    choices = F.array(*(F.struct(distance, F.lit(n)) for n, distance in enumerate(distances)))
+    return F.array_min(choices.cast("array<struct<distance: double, centre: int>>"))
+
+
+def _centres(points: DataFrame, count: int, seed: int, iterations: int) -> list[Point]:
     """The k-means centres, or the points themselves if there are no more than ``count``."""
     some = points.take(count + 1)
     if len(some) <= count:
         return [tuple(row.point) for row in some]
     features = points.select(array_to_vector(F.col("point")).alias("features"), "weight")
-    kmeans = KMeans(k=count, weightCol="weight", maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
-    # A fit can, rarely, leave a centre without any point.
-    for attempt in range(_MAX_ATTEMPTS):
-        model = kmeans.setSeed(seed + attempt).fit(features)
-        if sum(size > 0 for size in model.summary.clusterSizes) == count:
-            break
-    return [tuple(centre.tolist()) for centre in model.clusterCenters()]
+    kmeans = KMeans(k=count, weightCol="weight", maxIter=iterations, tol=_TOLERANCE, seed=seed)
+    return _settled(points, [tuple(c.tolist()) for c in kmeans.fit(features).clusterCenters()])
+
+
+def _settled(points: DataFrame, centres: list[Point]) -> list[Point]:
+    """Iterate until every centre has points and lies at their mean.
+
+    A centre without any moves to the point that is served worst. Each pass lowers the summed
+    squared distance, so the loop ends.
+    """
+    coordinates, weight = [F.col("point")[axis] for axis in range(len(centres[0]))], F.col("weight")
+    mean = F.array(*(F.sum(x * weight) / F.sum(weight) for x in coordinates)).alias("mean")
+    worst = F.max(F.struct("nearest.distance", "point")).alias("worst")
+    while True:
+        served = points.withColumn("nearest", _nearest(coordinates, centres))
+        groups = served.groupBy("nearest.centre").agg(mean, worst).collect()
+        moved = list(centres)
+        for group in groups:
+            moved[group.centre] = tuple(group.mean)
+        if idle := set(range(len(centres))) - {group.centre for group in groups}:
+            moved[min(idle)] = tuple(max(group.worst for group in groups).point)
+        elif max(map(math.dist, centres, moved)) <= _TOLERANCE:
+            return centres
+        centres = moved

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from millrace.learning.cancellations import score_cancellations
 from millrace.learning.demand import forecast_orders
-from millrace.learning.segments import learn_segments
+from millrace.learning.segments import _settled, learn_segments
 from millrace.plans import predictions
 from tests.support import assert_rows, bag, bronze, change, frame
 
@@ -37,6 +37,11 @@ def test_every_segment_is_used_that_can_be(spark, distinct):
     assert sorted(segments) == [(number,) for number in range(min(distinct, 5))]
 
 
+def test_an_idle_centre_is_given_points_and_all_centres_settle(spark):
+    points = frame(spark, "point array<double>, weight int", [([x], 1) for x in (0, 1, 10, 11, 30)])
+    assert sorted(_settled(points, [(0.0,), (1.0,), (999.0,)])) == [(0.5,), (10.5,), (30.0,)]
+
+
 def area_under_roc(scores):
     positives, negatives = scores.cancelled.sum(), (~scores.cancelled).sum()
     rank_sum = scores.risk.rank()[scores.cancelled].sum()
@@ -92,3 +97,21 @@ def test_the_forecast_learns_weekdays_and_never_sees_the_days_it_forecasts(spark
     sales = frame(spark, "sale_id string, product_id string, day date", history + future)
     forecast = forecast_orders(sales, "product_id", "day", start, 2).drop("day")
     assert_rows(forecast, ("P1", 0, 4.0), ("P1", 50, 0.0))
+
+
+def test_the_forecast_uses_history_of_any_age(spark):
+    start = date(2026, 4, 17)
+
+    def first_day(orders_by_weeks_ago):
+        history = [
+            (f"s{n}", "P1", start - timedelta(weeks=ago))
+            for ago, orders in orders_by_weeks_ago.items()
+            for n in range(orders)
+        ]
+        sales = frame(spark, "sale_id string, product_id string, day date", history)
+        return forecast_orders(sales, "product_id", "day", start, 1).first().forecast_orders
+
+    recent = dict.fromkeys(range(1, 13), 20)
+    assert first_day({13: 20, 14: 20}) == 20
+    assert first_day(recent | dict.fromkeys(range(13, 20), 16)) > 20.2
+    assert first_day(recent | {2900: 1}) == pytest.approx(20)
