@@ -20,6 +20,13 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "flawed",
 }
 
+# A field's unquoted number, unless it is of a plain form that the parser hands on as it stands.
+_REFORMATTED_NUMBER = (
+    r"""("(?<=[^\s:,\[{\\]")\s*+:\s*+)(?=[-\d])"""
+    r"(?!(?:-?[1-9]\d*+|0|-?(?:[1-9]\d{0,6}|0(?!\.000))\.(?:0|\d{0,7}[1-9]))\s*[,}])"
+    r"(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}])"
+)
+
 FieldReader = Callable[[str], Column]
 
 
@@ -27,15 +34,20 @@ def parse_envelopes(files: DataFrame, value_type: str = "string") -> DataFrame:
     """Add ``is_event``, ``op``, ``seq``, ``before`` and ``after`` to rows that have a ``body``.
 
     A body is an event if it is exactly one JSON object; otherwise the other four are null. Images
-    are maps from field name to ``value_type``, and null unless they are objects.
+    are maps from field name to ``value_type``, and null unless they are objects. As text, a number
+    keeps its spelling.
     """
+    body = F.col("body")
+    text = F.regexp_replace(body, _REFORMATTED_NUMBER, '$1"$2"') if value_type == "string" else body
     # Spark's parser stops after the first value and keeps what it read before an error. Wrapping
     # the body ahead of an end marker exposes cut-off bodies and trailing text. It also reports an
     # image of the wrong type as a flaw, so those rare bodies get a second, purely syntactic look.
-    wrapped = F.concat(F.lit('{"event":'), "body", F.lit(',"ended":true}'))
+    wrapped = F.concat(F.lit('{"event":'), text, F.lit(',"ended":true}'))
     schema = f"event {_ENVELOPE.format(value_type)}, ended boolean, flawed string"
     is_valid = "_parsed.ended AND (_parsed.flawed IS NULL OR try_parse_json(body) IS NOT NULL)"
-    event = F.when(F.expr(is_valid), F.col("_parsed.event"))
+    # Trailing text may pass for further fields of the wrapper, but never also for list items.
+    is_alone = F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2
+    event = F.when(F.expr(is_valid) & is_alone, F.col("_parsed.event"))
     return (
         files.withColumn("_parsed", F.from_json(wrapped, schema, _STRICT_JSON))
         # Filters can't be pushed through a generator, so no later step parses the body again.
@@ -95,16 +107,20 @@ def flatten_envelope(
 
 
 def encode_changes(changes: DataFrame, feed: Feed) -> DataFrame:
-    """One JSON ``body`` per flat change. An op other than c, u or d fails the job."""
+    """One JSON ``body`` per flat change, with ``seq`` if it has one. An unknown op fails the job."""
+    return changes.select(event_body(changes, feed).alias("body"))
+
+
+def event_body(changes: DataFrame, feed: Feed) -> Column:
     op, row = F.col(feed.op), F.struct(*feed.fields)
     unsupported = F.raise_error(F.concat(F.lit("unsupported op: "), F.coalesce(op, F.lit("null"))))
     envelope = F.struct(
         F.when(op.isin(*ALL_OPS), op).otherwise(unsupported).alias("op"),
         F.when(op == DELETE, row).alias("before"),
         F.when(op.isin(*UPSERT_OPS), row).alias("after"),
-        F.col(feed.sequence).alias("seq"),
+        *([F.col(feed.sequence).alias("seq")] if feed.sequence in changes.columns else []),
     )
-    return changes.select(F.to_json(envelope, {"ignoreNullFields": "false"}).alias("body"))
+    return F.to_json(envelope, {"ignoreNullFields": "false"})
 
 
 def cast_failures(events: DataFrame, feed: Feed) -> DataFrame:

@@ -47,6 +47,10 @@ def test_only_one_whole_json_object_is_an_event(spark):
         '{"op": "c"} and more',
         '{"op": "c"}{"op": "d"}',
         '{"op": "c"}}',
+        '{"op": "c"},"x":1',
+        '{"op": "c"},"event":{"op": "d"}',
+        '{"op": "c"},"ended":true} and more',
+        '{"op": "c"},0] and more',
         "{'op': 'c'}",
         '[{"op": "c"}]',
         "null",
@@ -55,6 +59,13 @@ def test_only_one_whole_json_object_is_an_event(spark):
     assert_rows(parsed(spark, *bodies).select("is_event", "op").distinct(), (False, None))
 
 
+def test_unquoted_numbers_keep_their_spelling(spark):
+    numbers = ["1.10", "1e2", "-0", "0.0001", "12345678.5", "0.12345678901234567890", "2.5", "7"]
+    fields = ", ".join(f'"n{place}": {number}' for place, number in enumerate(numbers))
+    [event] = parsed(spark, f'{{"after": {{{fields}, "text": ": 1.10, \\"a\\": 1.10}}"}}}}').collect()
+    assert sorted(event.after.values()) == sorted([*numbers, ': 1.10, "a": 1.10}'])
+
+
 def test_an_image_that_is_no_object_is_absent_and_spoils_nothing_else(spark):
     body = {"op": "u", "before": [{"units": 1}], "after": {"units": 2}, "seq": "3"}
     [event] = parsed(spark, body).collect()
