@@ -5,8 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_FILE = 2_000_000
@@ -29,8 +28,10 @@ def cluster_by(
 
 
 def with_file_index(stored: DataFrame, name: str = "file_index") -> DataFrame:
-    """Number the files of one Parquet folder from 0 and give each row that of its file."""
-    files = sorted(path.rpartition("/")[2] for path in stored.inputFiles())
-    index = pa.table({"_file": files, name: pa.array(range(len(files)), pa.int32())})
+    """Number the files of one write from 0, in the order of its tasks, and give each row its own."""
     located = stored.withColumn("_file", F.col("_metadata.file_name"))
-    return located.join(stored.sparkSession.createDataFrame(index), "_file").drop("_file")
+    task = F.regexp_extract("_file", r"\d+", 0).try_cast("bigint")
+    # The window holds one row per file.
+    index = F.row_number().over(Window.orderBy(task, F.length("_file"), "_file")) - 1
+    files = located.select("_file").distinct().withColumn(name, index)
+    return located.join(files, "_file").drop("_file")

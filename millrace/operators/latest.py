@@ -61,13 +61,7 @@ def first_seen_rows(log: DataFrame, feed: Feed) -> DataFrame:
 
 def rows_as_of(log: DataFrame, feed: Feed, moment: datetime) -> DataFrame:
     """The table as it was known from the changes ingested strictly before ``moment``."""
-    known = F.col(INGESTED_AT) < F.lit(moment)
-    arrival = F.col(feed.arrival)
-    # A change is dated by its first copy. Finding that takes a shuffle of its own, which is needed
-    # only if ingestion times and arrival numbers disagree across the moment.
-    [disagree] = log.agg(F.max(F.when(known, arrival)) > F.min(F.when(~known, arrival))).first()
-    changes = distinct_changes(log, feed) if disagree else log
-    return current_rows(changes.where(known), feed)
+    return current_rows(log.where(F.col(INGESTED_AT) < F.lit(moment)), feed)
 
 
 def compact_log(log: DataFrame, feed: Feed, before: datetime) -> DataFrame:

@@ -123,7 +123,7 @@ def sales_as_of(spark: SparkSession, data_dir: str, moment: datetime = AUDIT_MOM
 
 
 SALES_AS_OF_SQL = f"""
-    WITH known AS (SELECT * FROM {sql.CHANGES} WHERE _ingested_at < TIMESTAMPTZ '{AUDIT_MOMENT}')
+    WITH known AS (SELECT * FROM bronze_changes WHERE _ingested_at < TIMESTAMPTZ '{AUDIT_MOMENT}')
     SELECT {sql.FIELDS}, cdc_op, seq, _ingested_at FROM {sql.current("known")}"""
 
 

@@ -4,6 +4,8 @@ import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -175,6 +177,12 @@ def test_compacted_files_cover_ascending_ranges(spark, data_dir):
     assert [row[1:] for row in ordered] == sorted(row[1:] for row in ordered)
 
 
+def test_files_are_numbered_by_task_beyond_five_digits(spark, tmp_path):
+    for task in (100_000, 20_000):
+        pq.write_table(pa.table({"task": [task]}), tmp_path / f"part-{task}-c000.parquet")
+    assert_rows(with_file_index(spark.read.parquet(str(tmp_path))), (20_000, 0), (100_000, 1))
+
+
 def test_clustering_spreads_identical_rows_of_a_hot_value(spark, tmp_path):
     rows = spark.range(0, 8000, numPartitions=32).selectExpr("if(id % 2 = 0, 4000, id) AS value")
     clustered = cluster_by(rows, ["value"], row_count=8000, rows_per_file=1000)
