@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Text handled at once. Working arrays take some tens of times as much.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -6,18 +6,21 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 from millrace.llm.arrays import offsets_of, ranges, strings_at, utf8_bytes
 
-_STRINGS_AT_ONCE = 4096
+_WORDS_PER_CALL = 256
+# Frequent words come early, so the memory simply stops growing when it is full.
+_WORDS_REMEMBERED = 1 << 19
 
 
 class Encoder:
     """Gives the ids of a ``tokenizers`` definition, reading special tokens as ordinary text.
 
-    Byte-level tokenizers never merge across words, so each distinct word of a batch is encoded
-    only once. Any other kind gets whole texts.
+    Byte-level tokenizers never merge across words, so a word's ids are worked out once and then
+    copied. Any other kind gets whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -33,35 +36,58 @@ class Encoder:
             and tokenizer.normalizer is None
             and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
         )
+        tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+        self._token_bytes = np.array([len(token or "") for token in tokens])
+        self._memory = pa.array([], pa.large_string()), np.zeros(0, "<u4"), np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and their offsets. A null text has none."""
+        if not self._by_word:
+            return self._encode_each(texts.fill_null(""))
         data, offsets = utf8_bytes(texts)
-        cuts = _word_cuts(data, offsets) if self._by_word else np.unique(offsets)
-        parts = strings_at(data, cuts).dictionary_encode()
-        ids, lengths = self._encode_each(parts.dictionary)
-        kinds = parts.indices.to_numpy()
-        sizes = lengths[kinds]
-        flat = ids[ranges(offsets_of(lengths)[kinds], sizes)]
-        return flat, offsets_of(sizes)[np.searchsorted(cuts, offsets)]
+        is_cut = _sure_cuts(data)
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        words = strings_at(data, cuts).dictionary_encode()
+        ids, starts, ends = self._look_up(words.dictionary)
+        kinds = words.indices.to_numpy()
+        sizes = (ends - starts)[kinds]
+        return ids[ranges(starts[kinds], sizes)], offsets_of(sizes)[np.searchsorted(cuts, offsets)]
+
+    def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """An array of ids, and where in it those of each distinct word start and end."""
+        known, ids, offsets = self._memory
+        number = np.full(len(words), -1)
+        among_words = pc.index_in(known, words).fill_null(-1).to_numpy()
+        number[among_words[among_words >= 0]] = np.flatnonzero(among_words >= 0)
+        new = words.filter(number < 0)
+        number[number < 0] = len(known) + np.arange(len(new))
+        new_ids, new_offsets = self._encode_words(new)
+        ids, offsets = np.append(ids, new_ids), np.append(offsets, len(ids) + new_offsets[1:])
+        if len(known) < _WORDS_REMEMBERED:
+            self._memory = pa.concat_arrays([known, new]), ids, offsets
+        return ids, offsets[number], offsets[number + 1]
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Encode neighbours in one call where they can't merge, and divide the ids by their bytes."""
+        data, offsets = utf8_bytes(words)
+        starts_call = ~_sure_cuts(data)[offsets]
+        starts_call[::_WORDS_PER_CALL] = True
+        ids, _ = self._encode_each(strings_at(data, offsets[starts_call]))
+        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
 
     def _encode_each(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [
-            encoding.ids
-            for first in range(0, len(strings), _STRINGS_AT_ONCE)
-            for encoding in self._tokenizer.encode_batch_fast(
-                strings[first : first + _STRINGS_AT_ONCE].to_pylist(), add_special_tokens=False
-            )
-        ]
+        encode = self._tokenizer.encode
+        encoded = [encode(string, add_special_tokens=False).ids for string in strings.to_pylist()]
         ids = np.fromiter(chain.from_iterable(encoded), "<u4")
-        return ids, np.fromiter(map(len, encoded), np.int64)
+        return ids, offsets_of(np.fromiter(map(len, encoded), np.int64))
 
 
-def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Places where the byte-level splitter is sure to cut, whatever stands around them.
+def _sure_cuts(data: np.ndarray) -> np.ndarray:
+    """For each place, whether the byte-level splitter cuts there whatever stands further away.
 
-    These are the ends of texts, a space or line feed after visible ASCII, a space before visible
-    ASCII, and the end of a line feed that stands alone between two such characters.
+    It does before a space or line feed that follows visible ASCII, before a space that precedes
+    visible ASCII, and after a line feed that stands alone between two such characters.
     """
     is_visible = (data > 0x20) & (data < 0x7F)
     is_space, is_feed = data == ord(" "), data == ord("\n")
@@ -69,5 +95,4 @@ def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     is_cut[1:-1] = is_visible[:-1] & (is_space | is_feed)[1:]
     is_cut[:-2] |= is_space[:-1] & is_visible[1:]
     is_cut[2:-1] |= is_visible[:-2] & is_feed[1:-1] & is_visible[2:]
-    is_cut[offsets] = True
-    return np.flatnonzero(is_cut)
+    return is_cut
