@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators.quality import QualityError
 from millrace.plans.catalog import all_jobs
-from millrace.retail import BRONZE_CHECKS, SALES
+from millrace.retail import BRONZE_CHECKS, SALES, by_day
 from millrace.session import build_session
+from millrace.sources.files import Intake
 from millrace.sources.publish import publish_changes, publish_table
 from millrace.sources.tables import read_table, write_table
 from millrace.streaming.bronze import validate_bronze
@@ -43,7 +44,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """keep bronze, silver and gold current until interrupted"""
-    chain = _chain(spark, args, checks=BRONZE_CHECKS if args.gate else ())
+    chain = _chain(spark, args)
     if args.once:
         chain.run_once()
         return
@@ -93,10 +94,21 @@ def _list_jobs() -> None:
         print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
 
 
-def _chain(spark: SparkSession, args: Namespace, **options: object) -> Medallion:
-    feed = SALES.by_arrival() if args.merge == "arrival" else SALES
-    options |= {"first_seen": args.merge == "first-seen", "landing": args.landing}
-    return Medallion(spark, args.base, feed, ["customer_id"], **options)
+def _chain(spark: SparkSession, args: Namespace) -> Medallion:
+    return Medallion(
+        spark,
+        args.base,
+        SALES.by_arrival() if args.merge == "arrival" else SALES,
+        by_day() if args.by == "day" else ["customer_id"],
+        first_seen=args.merge == "first-seen",
+        require_sequence=args.merge == "sequence",
+        checks=BRONZE_CHECKS if args.gate or args.quarantine else (),
+        quarantining=args.quarantine,
+        running_gold=args.running_gold,
+        landing=args.landing,
+        existing=dict(args.existing),
+        intake=Intake(args.max_files, args.max_file_age),
+    )
 
 
 def _print(rows: DataFrame) -> None:
@@ -122,10 +134,24 @@ def _parser() -> ArgumentParser:
     chain.add_argument("--landing", help="the landing folder, if not BASE/landing")
     chain.add_argument(
         "--merge",
-        choices=("sequence", "arrival", "first-seen"),
-        default="sequence",
-        help="which change of a sale wins; events without seq need one of the last two",
+        choices=("auto", "sequence", "arrival", "first-seen"),
+        default="auto",
+        help="which change of a sale wins; auto goes by seq, and by arrival where there is none",
+    )
+    chain.add_argument("--by", choices=("customer", "day"), default="customer", help="gold's groups")
+    chain.add_argument("--running-gold", action="store_true", help="never take a sale out of gold")
+    chain.add_argument("--gate", action="store_true", help="halt at a batch that fails its checks")
+    chain.add_argument("--quarantine", action="store_true", help="set failing rows aside instead")
+    chain.add_argument(
+        "--existing",
+        action="append",
+        default=[],
+        type=_setting,
+        metavar="LAYER=PATH",
+        help="a Parquet table to take over as bronze, silver or gold",
     )
+    chain.add_argument("--max-files", type=int, help="take a backlog in batches of so many files")
+    chain.add_argument("--max-file-age", default=Intake().max_age, help="forget older files: 7d, say")
 
     def add(name: str, command: Callable[..., None], *parents: ArgumentParser) -> ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, parents=parents)
@@ -134,7 +160,6 @@ def _parser() -> ArgumentParser:
 
     run = add("run", _run, chain)
     run.add_argument("--once", action="store_true", help="process what has landed, then exit")
-    run.add_argument("--gate", action="store_true", help="halt at a batch that fails its checks")
     run.add_argument(
         "--triggers", nargs=3, default=Triggers(), metavar="INTERVAL", help="one for each layer"
     )

@@ -25,6 +25,8 @@ class Feed:
         arrival: The integer column that numbers deliveries. Of several changes with one key and
             sequence, the first to arrive counts. Without it, the greatest values win.
         op: The column that holds the op code. Without it, every change is an upsert.
+        requires_sequence: Whether ordered merges skip a change that has no sequence. If not, such
+            changes count in order of arrival, as older than any change that has one.
     """
 
     fields: Mapping[str, str]
@@ -32,6 +34,7 @@ class Feed:
     sequence: str = "seq"
     arrival: str | None = "file_no"
     op: str | None = "cdc_op"
+    requires_sequence: bool = True
 
     def __post_init__(self) -> None:
         if not self.keys or not set(self.keys) <= set(self.fields):
@@ -76,5 +79,6 @@ class Feed:
     def precedence(self) -> Column:
         """A value that is greatest for the change that decides its key's current state."""
         if self.arrival:
-            return F.struct(self.sequence, F.bitwise_not(self.arrival).alias("earliness"))
+            tie_break = f"if({self.sequence} IS NULL, {self.arrival}, ~{self.arrival})"
+            return F.struct(self.sequence, F.expr(tie_break).alias("tie_break"))
         return F.struct(self.sequence, *(name for name in self.values if name != self.sequence))

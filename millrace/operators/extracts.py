@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.feed import CREATE, DELETE, UPDATE, Feed
@@ -18,7 +18,7 @@ def latest_extract(extracts: DataFrame, date: str) -> DataFrame:
 def snapshot_changes(new: DataFrame, feed: Feed, old: DataFrame | None = None) -> DataFrame:
     """The changes that turn ``old`` into ``new``; without ``old``, a create for every row.
 
-    A key that ``old`` holds several times is updated if any of its rows differs.
+    A key that ``old`` holds several times is updated, so that the change can leave it with one row.
     """
     if old is None:
         return new.withColumn(feed.op, F.lit(CREATE))
@@ -26,7 +26,8 @@ def snapshot_changes(new: DataFrame, feed: Feed, old: DataFrame | None = None) -
         rows.select(*feed.fields, F.lit(is_newer).alias("_is_newer"))
         for rows, is_newer in ((old, False), (new, True))
     ]
-    return _differences(sides[0].union(sides[1]), feed.keys, feed)
+    is_repeated = F.expr("count_if(NOT _is_newer) > 1")
+    return _differences(sides[0].union(sides[1]), feed.keys, feed, is_repeated)
 
 
 def successive_changes(extracts: DataFrame, feed: Feed, date: str) -> DataFrame:
@@ -40,19 +41,19 @@ def successive_changes(extracts: DataFrame, feed: Feed, date: str) -> DataFrame:
         F.struct(F.col("_next").alias(date), F.lit(False).alias("_is_newer")),
     )
     sides = extracts.join(F.broadcast(dates), date).select(*feed.fields, F.inline(roles))
-    return _differences(sides.where(F.isnotnull(date)), [date, *feed.keys], feed)
+    return _differences(sides.where(F.isnotnull(date)), [date, *feed.keys], feed, F.lit(False))
 
 
-def _differences(sides: DataFrame, by: Sequence[str], feed: Feed) -> DataFrame:
-    """Compare the older rows of each group with its newer ones, which must be copies."""
+def _differences(sides: DataFrame, by: Sequence[str], feed: Feed, is_forced: Column) -> DataFrame:
+    """One change for each group whose greatest older and newer rows differ, or that is forced."""
     values, is_newer = F.struct(*feed.values), F.col("_is_newer")
     older, newer = F.when(~is_newer, values), F.when(is_newer, values)
     pairs = sides.groupBy(*by).agg(
-        F.min(older).alias("least_old"), F.max(older).alias("old"), F.max(newer).alias("new")
+        is_forced.alias("_is_forced"), F.max(older).alias("old"), F.max(newer).alias("new")
     )
     op = F.when(F.isnull("old"), CREATE).when(F.isnull("new"), DELETE).otherwise(UPDATE)
     return (
-        pairs.where("new IS DISTINCT FROM old OR new IS DISTINCT FROM least_old")
+        pairs.where("new IS DISTINCT FROM old OR _is_forced")
         .withColumn("shown", F.coalesce("new", "old"))
         .select(*by, "shown.*", op.alias(feed.op))
     )

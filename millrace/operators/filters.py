@@ -32,8 +32,9 @@ def keyed_changes(log: DataFrame, feed: Feed) -> DataFrame:
 
 
 def is_sequenced(feed: Feed) -> Column:
-    """Whether a row has a key, a known op and a sequence, and so can be put in order."""
-    required = [*feed.keys, feed.sequence, *([feed.op] if feed.op else [])]
+    """Whether a row has a key, a known op and any required sequence, and so can be ordered."""
+    sequence = [feed.sequence] if feed.requires_sequence else []
+    required = [*feed.keys, *sequence, *([feed.op] if feed.op else [])]
     is_complete = all_of(F.isnotnull(name) for name in required)
     return is_complete & F.col(feed.op).isin(*ALL_OPS) if feed.op else is_complete
 

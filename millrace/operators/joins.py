@@ -7,14 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# From this size on, a table is thinned out before a semi join that might otherwise shuffle it all.
-PREFILTER_BYTES = 1 << 30
-
-# The Bloom filter has this many 64-bit words at most, which bounds its broadcast. A key sets three
-# bits of one word; with 20 million keys, about one other key in a hundred gets through.
-_WORD_INDEX_BITS = 22
-_BITS_PER_KEY = 3
-
 
 def lookup_join(
     rows: DataFrame,
@@ -39,31 +31,9 @@ def lookup_join(
 
 def keep_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``others``."""
-    if _estimated_bytes(rows) >= PREFILTER_BYTES:
-        rows = bloom_prefilter(rows, others, keys)
     return lookup_join(rows, others.select(*keys).distinct(), keys, "left_semi")
 
 
 def drop_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key doesn't occur in ``others``."""
     return lookup_join(rows, others.select(*keys).distinct(), keys, "left_anti")
-
-
-def bloom_prefilter(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All rows whose key occurs in ``others`` and few of the rest, without shuffling ``rows``.
-
-    The filter has a fixed greatest size, so it can be broadcast when the keys themselves can't.
-    """
-    digest = f"xxhash64({', '.join(keys)})"
-    word = F.expr(f"{digest} & {(1 << _WORD_INDEX_BITS) - 1}")
-    offsets = (_WORD_INDEX_BITS + 6 * number for number in range(_BITS_PER_KEY))
-    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {n}) & 63))" for n in offsets)
-    # Equal values of different types hash differently.
-    others = others.to(rows.select(*keys).schema.toNullable())
-    words = others.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    is_set = (word == F.col("_word")) & F.expr(f"(({bits}) & ~_bits) = 0")
-    return rows.join(F.broadcast(words), is_set, "left_semi")
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -53,12 +53,6 @@ def current_rows_by_arrival(log: DataFrame, feed: Feed, order: Sequence[str]) ->
     return last.where(~feed.is_delete())
 
 
-def first_seen_rows(log: DataFrame, feed: Feed) -> DataFrame:
-    """The table that the log leads to if only the first change per key and op counts."""
-    firsts = least_per_key(keyed_changes(log, feed), [*feed.keys, feed.op], feed.arrival)
-    return current_rows_by_arrival(firsts, feed, [feed.arrival])
-
-
 def rows_as_of(log: DataFrame, feed: Feed, moment: datetime) -> DataFrame:
     """The table as it was known from the changes ingested strictly before ``moment``."""
     return current_rows(log.where(F.col(INGESTED_AT) < F.lit(moment)), feed)

@@ -82,6 +82,13 @@ def validate_suite(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
 
 def quality_gate(report: DataFrame) -> DataFrame:
     """Log each line of a :func:`validate_suite` report; return it, or raise if any check failed."""
+    if failed := log_report(report):
+        raise QualityError(failed, report)
+    return report
+
+
+def log_report(report: DataFrame) -> list[str]:
+    """Log each line of a :func:`validate_suite` report, and name the checks that failed."""
     failed = []
     for line in report.collect():
         name = f"{line.column_name}_{line.check_kind}"
@@ -89,9 +96,7 @@ def quality_gate(report: DataFrame) -> DataFrame:
         log.info("%s %s: %d of %d rows unexpected", name, verdict, line.unexpected, line.total_rows)
         if not line.success:
             failed.append(name)
-    if failed:
-        raise QualityError(failed, report)
-    return report
+    return failed
 
 
 class Gate:

@@ -116,17 +116,22 @@ SOURCE_SILVER_RECONCILIATION_SQL = f"""
 
 
 def silver_resync_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive the one batch of changes whose merge brings silver back in line with the source."""
+    """Derive the one batch of changes whose merge brings silver back in line with the source.
+
+    Apply it with :func:`millrace.sources.merges.overwrite_keys`, which leaves a sale one row.
+    """
     extract = latest_extract(load(spark, data_dir, "source_extracts"), "extract_date")
     return snapshot_changes(extract, SALES, drop_null_keys(live_sales(spark, data_dir), SALES.keys))
 
 
 SILVER_RESYNC_CHANGES_SQL = f"""
-    WITH stored AS (SELECT * FROM {sql.LIVE_SALES} WHERE sale_id IS NOT NULL),
+    WITH stored AS (
+        SELECT *, count(*) OVER (PARTITION BY sale_id) AS copies
+        FROM {sql.LIVE_SALES} WHERE sale_id IS NOT NULL),
     source AS (SELECT {sql.FIELDS} FROM {sql.LATEST_EXTRACT})
     SELECT DISTINCT source.*, if(stored.sale_id IS NULL, 'c', 'u') AS cdc_op
     FROM source LEFT JOIN stored ON source.sale_id = stored.sale_id
-    WHERE stored.sale_id IS NULL OR {_DIFFERING_FIELDS} <> ''
+    WHERE stored.sale_id IS NULL OR copies > 1 OR {_DIFFERING_FIELDS} <> ''
     UNION ALL
     SELECT {sql.FIELDS}, 'd' FROM stored ANTI JOIN source USING (sale_id)
     QUALIFY row_number() OVER (

@@ -3,37 +3,48 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.folders import scratch_path
+from millrace.feed import CREATE, DELETE, UPDATE
+from millrace.folders import materialize, scratch_path
+from millrace.operators.extracts import successive_changes
 from millrace.operators.joins import lookup_join
 from millrace.operators.stamps import AGGREGATED_AT
 from millrace.plans import sql_parts as sql
+from millrace.plans.exports import EXTRACT_DIFF_CHANGES_SQL
 from millrace.plans.inputs import load
 from millrace.plans.rehearsal import BACKLOG_TRIGGER
-from millrace.retail import SALES
+from millrace.retail import BRONZE_CHECKS, SALES, by_day
+from millrace.sources.publish import publish_changes
 from millrace.sources.replay import equal_ranges, replay_landing
-from millrace.streaming.batches import BatchReport, log_batch, wait_for_batch, wait_until_idle
+from millrace.sources.tables import write_table
+from millrace.streaming.batches import (
+    BatchReport,
+    has_completed,
+    log_batch,
+    wait_until,
+    wait_until_idle,
+)
+from millrace.streaming.gold import is_level_with
 from millrace.streaming.medallion import Medallion, Triggers
 
 BY_CUSTOMER = ("customer_id",)
 STOP_AT = datetime(2026, 7, 8, tzinfo=timezone.utc)
 
 _BACKLOG_TRIGGERS = Triggers.all(BACKLOG_TRIGGER)
-_REPORT = pa.schema({"layer": pa.string(), "batch_id": pa.int64(), "batch_rows": pa.int64()})
+_REPORT = pa.schema(
+    {"layer": pa.string(), **dict.fromkeys(["batch_id", "batch_rows", "skipped_rows"], pa.int64())}
+)
 
 
 def medallion_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all three streams side by side with first-seen deduplication, and return gold."""
-    files = load(spark, data_dir, "landing_files")
-    chain = Medallion(spark, scratch_path(spark, "medallion"), SALES, BY_CUSTOMER, first_seen=True)
-    with chain.running(_BACKLOG_TRIGGERS) as streams:
-        for _ in replay_landing(files, equal_ranges(files, "file_no"), chain.landing_path):
-            wait_until_idle(streams)
+    chain = _chain(spark, first_seen=True)
+    _run_landing_files(chain, data_dir)
     return chain.gold().drop(AGGREGATED_AT)
 
 
@@ -50,7 +61,7 @@ def medallion_stop_and_resume(
     Each customer's bronze rows and gold totals show that nothing was lost or repeated.
     """
     files = load(spark, data_dir, "landing_files")
-    chain = Medallion(spark, scratch_path(spark, "medallion"), SALES, BY_CUSTOMER)
+    chain = _chain(spark, require_sequence=True)
     for _ in replay_landing(files, F.col("landed_at") >= F.lit(stop_at), chain.landing_path):
         with chain.running(_BACKLOG_TRIGGERS) as streams:
             wait_until_idle(streams)
@@ -76,8 +87,8 @@ def medallion_continuous_run(
 ) -> DataFrame:
     """Run the streams on their timed triggers while the files land, and return each batch's report.
 
-    Once bronze has picked up the last file, the streams are told to stop, and one untimed pass
-    takes what is still between layers through to gold. ``table_rows`` is what a layer then holds.
+    The streams are told to stop once the last file has reached gold. ``table_rows`` is what a layer
+    then holds.
     """
     reports: dict[tuple[str, int], BatchReport] = {}
 
@@ -85,14 +96,18 @@ def medallion_continuous_run(
         log_batch(report)
         reports[report.stream, report.batch_id] = report
 
+    def received_by(layer: str) -> int:
+        return sum(r.rows + r.skipped for r in list(reports.values()) if r.stream == layer)
+
     files = load(spark, data_dir, "landing_files")
-    chain = Medallion(spark, scratch_path(spark, "medallion"), SALES, BY_CUSTOMER, report=record)
+    chain = _chain(spark, require_sequence=True, report=record)
     landings = replay_landing(files, equal_ranges(files, "file_no"), chain.landing_path)
     next(landings)
-    with chain.running(triggers) as (bronze, *_):
+    with chain.running(triggers) as streams:
         for batch_id, _ in enumerate(landings, start=1):
-            wait_for_batch(bronze, batch_id)
-    chain.run_once()
+            wait_until(streams, partial(has_completed, streams[0], batch_id))
+        wait_until(streams, lambda: received_by("silver") == received_by("bronze"))
+        wait_until(streams, partial(is_level_with, spark, chain.path("gold"), chain.path("silver")))
 
     layers = {"bronze": chain.bronze(), "silver": chain.silver(), "gold": chain.gold()}
     sizes = (
@@ -106,10 +121,106 @@ def medallion_continuous_run(
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild bronze, silver and gold from the landing folder in one run, and return gold."""
-    chain = Medallion(spark, scratch_path(spark, "refresh"), SALES, BY_CUSTOMER)
+    chain = _chain(spark, require_sequence=True)
     for _ in replay_landing(load(spark, data_dir, "landing_files"), F.lit(0), chain.landing_path):
         chain.full_refresh()
     return chain.gold().drop(AGGREGATED_AT)
 
 
 FULL_REFRESH_SQL = sql.metrics(sql.current(sql.FLAT_EVENTS))
+
+
+def source_to_gold_replication(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land each extract's changes as events without a sequence, and carry them through to gold.
+
+    Returns each customer's changes in bronze beside the totals in gold.
+    """
+    chain = _chain(spark)
+    extracts = load(spark, data_dir, "source_extracts")
+    changes = materialize(successive_changes(extracts, SALES, "extract_date"))
+    # One row per extract, so the calendar bounds the list.
+    waves = sorted(changes.select(F.unix_date("extract_date")).distinct().collect())
+    with chain.running(_BACKLOG_TRIGGERS) as streams:
+        for [day] in waves:
+            wave = changes.where(F.col("extract_date") == F.date_from_unix_date(F.lit(day)))
+            publish_changes(wave, chain.landing_path, f"{chain.base}/set_aside", SALES)
+            wait_until_idle(streams)
+
+    ops = {"creates": CREATE, "updates": UPDATE, "deletes": DELETE}
+    counts = (F.count_if(F.col(SALES.op) == op).alias(name) for name, op in ops.items())
+    ingested = chain.bronze().groupBy(*BY_CUSTOMER).agg(*counts)
+    customers = lookup_join(ingested, chain.gold().drop(AGGREGATED_AT), BY_CUSTOMER, "left")
+    return customers.fillna({"total_orders": 0})
+
+
+SOURCE_TO_GOLD_REPLICATION_SQL = f"""
+    SELECT ingested.*, coalesce(total_orders, 0) AS total_orders, total_revenue, avg_order_value
+    FROM (SELECT customer_id, count(*) FILTER (cdc_op = 'c') AS creates,
+                 count(*) FILTER (cdc_op = 'u') AS updates, count(*) FILTER (cdc_op = 'd') AS deletes
+          FROM ({EXTRACT_DIFF_CHANGES_SQL}) GROUP BY 1) AS ingested
+    LEFT JOIN ({sql.metrics(sql.LATEST_EXTRACT)}) AS gold
+        ON ingested.customer_id IS NOT DISTINCT FROM gold.customer_id"""
+
+
+def medallion_checked_running_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chain ingestion, checks with a quarantine, the first-seen merge and running totals.
+
+    Returns gold, which never takes a sale back, beside each customer's ``live_sales`` in silver.
+    """
+    chain = _chain(spark, first_seen=True, checks=BRONZE_CHECKS, quarantining=True, running_gold=True)
+    _run_landing_files(chain, data_dir)
+    live = chain.silver().groupBy(*BY_CUSTOMER).agg(F.count("*").alias("live_sales"))
+    customers = lookup_join(chain.gold().drop(AGGREGATED_AT), live, BY_CUSTOMER, "left")
+    return customers.fillna({"live_sales": 0})
+
+
+# Orders are estimates, so neither they nor the average can be stated.
+MEDALLION_CHECKED_RUNNING_GOLD_SQL = f"""
+    SELECT customer_id, {sql.REVENUE} AS total_revenue, count(*) FILTER (is_last) AS live_sales
+    FROM (SELECT *, file_no = max(file_no) OVER (PARTITION BY sale_id) AS is_last
+          FROM {sql.first_per_op(f"(SELECT * FROM {sql.FLAT_EVENTS} WHERE NOT {sql.IS_BAD})")})
+    WHERE cdc_op <> 'd' GROUP BY customer_id"""
+
+
+def medallion_daily_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take over copies of plain bronze and silver, work off all that waits, and keep daily gold."""
+    root = scratch_path(spark, "takeover")
+    existing = {"bronze": f"{root}/bronze_changes", "silver": f"{root}/silver_sales"}
+    for path in existing.values():
+        write_table(load(spark, data_dir, path.rpartition("/")[2]), path)
+    chain = Medallion(spark, root, SALES, by_day(), first_seen=True, existing=existing)
+    # The backlog goes first; the landed files follow after a restart from the checkpoints.
+    chain.run_once()
+    _run_landing_files(chain, data_dir)
+    return chain.gold().drop(AGGREGATED_AT)
+
+
+MEDALLION_DAILY_CATCH_UP_SQL = f"""
+    WITH log AS (
+        SELECT * EXCLUDE (file_no), row_number() OVER (ORDER BY is_landed, file_no) AS file_no
+        FROM (SELECT false AS is_landed, file_no, {sql.FIELDS}, cdc_op FROM bronze_changes
+              UNION ALL
+              SELECT true, file_no, {sql.FIELDS}, cdc_op FROM {sql.FLAT_EVENTS})),
+    counted AS {sql.first_per_op("log")},
+    undeleted AS (
+        SELECT sale_id FROM silver_sales
+        ANTI JOIN (SELECT sale_id FROM counted WHERE cdc_op = 'd') USING (sale_id)),
+    sales AS (
+        SELECT {sql.FIELDS} FROM {sql.last_arrived("counted")} LEFT JOIN undeleted USING (sale_id)
+        WHERE cdc_op <> 'd'
+        UNION ALL
+        SELECT {sql.FIELDS} FROM {sql.LIVE_SALES} ANTI JOIN counted USING (sale_id))
+    {sql.metrics("sales", f"{sql.SALE_DATE} AS sale_date")}"""
+
+
+def _chain(spark: SparkSession, **options: object) -> Medallion:
+    """A chain with gold per customer, in a new folder."""
+    return Medallion(spark, scratch_path(spark, "medallion"), SALES, BY_CUSTOMER, **options)
+
+
+def _run_landing_files(chain: Medallion, data_dir: str) -> None:
+    """Keep the chain running while the archived files land in instalments."""
+    files = load(chain.spark, data_dir, "landing_files")
+    with chain.running(_BACKLOG_TRIGGERS) as streams:
+        for _ in replay_landing(files, equal_ranges(files, "file_no"), chain.landing_path):
+            wait_until_idle(streams)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from millrace.plans import sql_parts as sql
 from millrace.plans.inputs import live_sales, load
 from millrace.retail import SALES
 from millrace.sources.keyed_table import KeyedTable
+from millrace.sources.merges import merge_into, upsert_into
 
 AUDIT_MOMENT = datetime(2026, 6, 1, tzinfo=timezone.utc)
 
@@ -69,11 +71,11 @@ FILTER_OPS_SQL = f"SELECT * FROM {sql.LIVE_SALES}"
 
 
 def merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each sale's last change to arrive into silver, and store the result in one commit."""
+    """Merge each sale's last change to arrive into silver, writing only those sales."""
     log = filters.drop_null_keys(load(spark, data_dir, "bronze_changes"), SALES.keys)
     batch = stamp_processed(greatest_per_key(log, SALES.keys, SALES.arrival))
-    merged = merge.merge_changes(load(spark, data_dir, "silver_sales"), batch, SALES)
-    silver = KeyedTable(spark, scratch_path(spark, "silver"), SALES.keys).overwrite(merged)
+    silver = _stored_copy(spark, data_dir, "silver_sales", SALES.keys)
+    merge_into(silver, batch, SALES)
     return silver.read().drop(*SILVER_STAMPS)
 
 
@@ -93,8 +95,8 @@ def upsert_customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert fresh customer totals into the stored gold table, deleting nothing."""
     keys = ["customer_id"]
     fresh = stamp_aggregated(sales_metrics(live_sales(spark, data_dir), keys))
-    upserted = merge.upsert(load(spark, data_dir, "gold_customers"), fresh, keys)
-    gold = KeyedTable(spark, scratch_path(spark, "gold"), keys).overwrite(upserted)
+    gold = _stored_copy(spark, data_dir, "gold_customers", keys)
+    upsert_into(gold, fresh)
     return gold.read().drop(AGGREGATED_AT)
 
 
@@ -142,3 +144,9 @@ COMPOSITE_KEY_UPSERT_SQL = f"""
         PARTITION BY l_orderkey, l_linenumber
         ORDER BY l_shipdate DESC, l_partkey DESC, l_suppkey DESC, l_quantity DESC,
                  l_extendedprice DESC) = 1"""
+
+
+def _stored_copy(spark: SparkSession, data_dir: str, name: str, keys: Sequence[str]) -> KeyedTable:
+    """A keyed copy of an input table to merge into, as no job touches its input."""
+    rows = load(spark, data_dir, name).withColumn(merge.ACTION, F.lit("kept"))
+    return KeyedTable(spark, scratch_path(spark, name), keys).overwrite(rows)

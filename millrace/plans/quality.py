@@ -10,17 +10,25 @@ from pyspark.sql import functions as F
 from millrace.feed import ALL_OPS
 from millrace.folders import scratch_path
 from millrace.functions.times import utc_date
-from millrace.operators.latest import current_rows
+from millrace.operators.latest import current_rows, latest_changes
 from millrace.operators.metrics import sales_metrics
 from millrace.operators.profile import profile_columns
 from millrace.operators.quality import QualityError, failure_trend, quarantine_split
 from millrace.operators.rules import validate_rules
-from millrace.operators.stamps import AGGREGATED_AT, INGESTED_AT, stamp_aggregated, stamp_processed
+from millrace.operators.stamps import (
+    AGGREGATED_AT,
+    INGESTED_AT,
+    SOURCE,
+    stamp_aggregated,
+    stamp_processed,
+)
 from millrace.plans import sql_parts as sql
 from millrace.plans.inputs import load, load_as_found, table_path
-from millrace.retail import BRONZE_CHECKS, SALES
+from millrace.retail import BRONZE_CHECKS, SALES, spelling_repairs
 from millrace.sources.tables import write_table
 from millrace.streaming.bronze import validate_bronze
+from millrace.streaming.quarantine import QUARANTINE, Quarantine
+from millrace.streaming.silver import read_silver, silver_table
 
 log = logging.getLogger(__name__)
 
@@ -75,6 +83,31 @@ BRONZE_QUARANTINE_SPLIT_SQL = f"""
     FROM bronze_changes WHERE {sql.IS_BAD}"""
 
 
+def quarantine_repair_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build silver from the clean changes, then mend quarantined ones and merge those that pass."""
+    root = scratch_path(spark, "repair")
+    quarantine = Quarantine(spark, f"{root}/quarantine", SALES, BRONZE_CHECKS)
+    clean, _ = quarantine.screen(load(spark, data_dir, "bronze_changes"))
+    silver = silver_table(spark, f"{root}/silver", SALES)
+    silver.overwrite(stamp_processed(latest_changes(clean, SALES)))
+    quarantine.replay(spelling_repairs(), silver)
+    return read_silver(spark, f"{root}/silver", SALES).select(
+        *SALES.fields, "cdc_op", "seq", (F.col(SOURCE) == QUARANTINE).alias("repaired")
+    )
+
+
+_LOWER, _UPPER = "'abcdefghijklmnopqrstuvwxyz'", "'ABCDEFGHIJKLMNOPQRSTUVWXYZ'"
+
+QUARANTINE_REPAIR_REPLAY_SQL = f"""
+    WITH mended AS (
+        SELECT * REPLACE (translate(trim(cdc_op, ' '), {_UPPER}, {_LOWER}) AS cdc_op,
+                          translate(trim(customer_id, ' '), {_LOWER}, {_UPPER}) AS customer_id,
+                          translate(trim(product_id, ' '), {_LOWER}, {_UPPER}) AS product_id)
+        FROM (SELECT *, {sql.IS_BAD} AS repaired FROM bronze_changes))
+    SELECT {sql.FIELDS}, cdc_op, seq, repaired
+    FROM {sql.current(f"(SELECT * FROM mended WHERE NOT {sql.IS_BAD})")}"""
+
+
 def validated_customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine bad changes, apply the clean ones in order and total them per customer."""
     root = scratch_path(spark, "validated")

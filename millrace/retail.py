@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from millrace.feed import ALL_OPS, Feed
 from millrace.functions.times import event_date
@@ -52,4 +55,16 @@ BRONZE_CHECKS = (
 
 def with_sale_date(sales: DataFrame) -> DataFrame:
     """Add ``sale_date``, which is null unless ``event_ts`` is well formed."""
-    return sales.withColumn("sale_date", event_date("event_ts"))
+    return sales.withColumns(by_day())
+
+
+def by_day() -> dict[str, Column]:
+    """The grouping of daily gold."""
+    return {"sale_date": event_date("event_ts")}
+
+
+def spelling_repairs() -> dict[str, Column]:
+    """Ops and ids without surrounding spaces, and with their ASCII letters in the right case."""
+    lowered, raised = (ascii_uppercase, ascii_lowercase), (ascii_lowercase, ascii_uppercase)
+    cases = {"cdc_op": lowered, "customer_id": raised, "product_id": raised}
+    return {name: F.translate(F.trim(name), *case) for name, case in cases.items()}

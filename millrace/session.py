@@ -23,7 +23,7 @@ _DEFAULT_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "64m",
     # Unlike the legacy INT96 encoding, this one has statistics that let scans skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Deduplication state grows with the number of keys, so it belongs on disk, not on the heap.
+    # Running totals grow with the number of groups, so they belong on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,17 +13,22 @@ from pyspark.sql.types import StructType
 from millrace.folders import Folder
 from millrace.operators.clustering import cluster_by
 from millrace.operators.joins import keep_keys, lookup_join
-from millrace.sources.tables import Mark
+from millrace.sources.marks import Mark
+from millrace.sources.slots import SLOT, Probe, with_slot, write_paged, write_slotted
 
 # The columns that a patch has beyond the table's.
 VERSION, ADDED = "_version", "_added"
 
 _SNAPSHOTS, _PATCHES = "snapshots", "patches"
-# The kinds of commit. Both of the last two are patches, but an upsert's lacks the rows it replaced.
-_SNAPSHOT, _MERGE, _UPSERT = "snapshot", "merge", "upsert"
+# The kinds of commit. A rewrite is a snapshot of rows that the table already had. Both of the last
+# two are patches, but an upsert's lacks the rows it replaced.
+_SNAPSHOT, _REWRITE, _MERGE, _UPSERT = "snapshot", "rewrite", "merge", "upsert"
 _CREATED_EMPTY = Mark("empty", 0)
 
-# Every tenth patch, compact if the patches have reached a quarter of the snapshot's size, so that
+# Commits lie in subfolders of so many versions, of which a micro-batch lists only the newest.
+_VERSIONS_PER_SHELF = 1000
+
+# Every tenth version, compact if the patches have reached a quarter of the snapshot's size, so that
 # a byte of changes never costs more than about five bytes of rewriting, or if they are too many
 # to list quickly.
 _COMPACTION_INTERVAL = 10
@@ -39,11 +45,12 @@ class _Commit(NamedTuple):
 
     @property
     def is_snapshot(self) -> bool:
-        return self.kind == _SNAPSHOT
+        return self.kind in (_SNAPSHOT, _REWRITE)
 
     @property
     def folder(self) -> str:
-        name = f"{_SNAPSHOTS if self.is_snapshot else _PATCHES}/{self.version:010d}.{self.kind}"
+        tree = _SNAPSHOTS if self.is_snapshot else _PATCHES
+        name = f"{tree}/{self.version // _VERSIONS_PER_SHELF:07d}/{self.version:010d}.{self.kind}"
         return f"{name}.{self.mark}" if self.mark else name
 
     @classmethod
@@ -59,7 +66,8 @@ class KeyedTable:
     one whole version. A patch holds the rows that a write took away and added, and supersedes all
     earlier rows of the keys in it; null is a key like any other. A write that carries a
     :class:`Mark` the table has already reached is skipped, which makes a replayed micro-batch
-    harmless. A table has one writer at a time.
+    harmless. A table has one writer at a time. Rows are found by their first key, so that should be
+    the one that narrows a lookup most.
     """
 
     def __init__(
@@ -75,12 +83,20 @@ class KeyedTable:
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._schema = declared.toNullable() if declared else None
 
+    @classmethod
+    def found_at(cls, spark: SparkSession, path: str) -> KeyedTable | None:
+        """The keyed table at ``path`` with its own keys and schema, if there is one."""
+        table = cls(spark, path, [])
+        if not (table._folder / _SNAPSHOTS).exists() or table.version() is None:
+            return None
+        table.keys = table._stored_schema()[SLOT].metadata["keys"]
+        return table
+
     @property
     def schema(self) -> StructType:
         """The declared schema, or else that of the newest snapshot."""
         if self._schema is None:
-            snapshot, _ = self._layers()
-            self._schema = self.spark.read.parquet(self._path(snapshot)).schema
+            self._schema = StructType([f for f in self._stored_schema() if f.name != SLOT])
         return self._schema
 
     @property
@@ -90,12 +106,16 @@ class KeyedTable:
 
     def version(self) -> int | None:
         """The newest version, or None if the table doesn't exist."""
-        return max((commit.version for commit in self._commits()), default=None)
+        return next((commit.version for commit in self._history()), None)
+
+    def exists(self) -> bool:
+        """Whether the folder holds this table, or plain Parquet files that it will take over."""
+        return self.version() is not None or bool(self._plain_names())
 
     def position(self, source: str) -> int | None:
         """How far the table has got with ``source``, or None if it has taken nothing from it."""
-        marks = (commit.mark for commit in self._commits() if commit.mark)
-        return max((mark.position for mark in marks if mark.source == source), default=None)
+        marks = (commit.mark for commit in self._history() if commit.mark)
+        return next((mark.position for mark in marks if mark.source == source), None)
 
     def has(self, mark: Mark | None) -> bool:
         """Whether the write with this mark has been committed."""
@@ -104,30 +124,47 @@ class KeyedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the newest version, or of an earlier one."""
-        return self._overlay(lambda rows: rows, version)
+        if self.version() is None and self._plain_names():
+            return self._plain_rows()
+        return self._overlay(self._filled_layers(version), self._scan)
 
     def rows_for(self, wanted: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-        """The stored rows that agree with any ``wanted`` row on the keys, or on some of them."""
-        return self._overlay(lambda rows: keep_keys(rows, wanted, keys or self.keys))
+        """The stored rows that agree with any ``wanted`` row on the keys, or on the first few."""
+        layers = self._filled_layers()
+        probe = Probe.of(wanted, self.schema[self.keys[0]]) if layers else None
+        return self._overlay(
+            layers, lambda commits: keep_keys(self._scan(commits, probe), wanted, keys or self.keys)
+        )
 
     def changes(self, after: int, up_to: int) -> DataFrame | None:
         """The rows taken away and added between two versions; None unless all were recorded."""
-        patches = [c for c in self._commits() if c.kind == _MERGE and after < c.version <= up_to]
+        later = takewhile(lambda commit: commit.version > after, self._history())
+        patches = [commit for commit in later if commit.kind == _MERGE and commit.version <= up_to]
         return self._scan(patches) if patches and len(patches) == up_to - after else None
 
     def ensure(self) -> KeyedTable:
-        """Create the table empty under its declared schema, unless it exists."""
-        if self.version() is None:
-            nulls = F.lit(None).cast(self.schema).alias("row")
-            self.overwrite(self.spark.range(0).select(nulls).select("row.*"), _CREATED_EMPTY)
-        return self
-
-    def overwrite(self, rows: DataFrame, mark: Mark | None = None) -> KeyedTable:
-        """Make ``rows`` the whole table, with nulls in any declared columns that they lack."""
+        """Create the table under its declared schema, unless it exists.
+
+        Plain Parquet files in its folder are copied to the first snapshot. They stay where they
+        are, but play no part from then on.
+        """
+        if self.version() is not None:
+            return self
+        if self._plain_names():
+            rows = self._plain_rows()
+            self._write(rows, _Commit(0, _REWRITE), rows.count())
+            return self
+        return self.overwrite(self._no_rows(), _CREATED_EMPTY)
+
+    def overwrite(self, rows: DataFrame, mark: Mark | None = None, row_count: int = 0) -> KeyedTable:
+        """Make ``rows`` the whole table, with nulls in any declared columns that they lack.
+
+        Given a rough ``row_count``, the snapshot is partitioned now and not only when compacted.
+        """
         if not self.has(mark):
             self._schema = self._schema or rows.schema.toNullable()
-            given = StructType([field for field in self._schema if field.name in rows.columns])
-            self._write(rows.to(given), _Commit(self._next_version(), _SNAPSHOT, mark))
+            commit = _Commit(self._next_version(), _SNAPSHOT, mark)
+            self._write(conformed(rows, self._schema), commit, row_count)
         return self
 
     def upsert(self, rows: DataFrame, mark: Mark | None = None) -> None:
@@ -152,70 +189,79 @@ class KeyedTable:
         if self.has(mark):
             return
         version = self._next_version()
-        columns = [*self.schema.names, f"{version}L AS {VERSION}"]
-        patch = new.selectExpr(*columns, f"true AS {ADDED}")
+        patch = new.selectExpr("*", f"{version}L AS {VERSION}", f"true AS {ADDED}")
         if old is not None:
-            patch = old.selectExpr(*columns, f"false AS {ADDED}").union(patch)
+            old = old.selectExpr("*", f"{version}L AS {VERSION}", f"false AS {ADDED}")
+            patch = old.unionByName(patch, allowMissingColumns=True)
         commit = _Commit(version, _UPSERT if old is None else _MERGE, mark)
-        self._write(patch.to(self._patch_schema()), commit)
-        if self._compaction_is_due():
+        self._write(conformed(patch, self._patch_schema()), commit)
+        if version % _COMPACTION_INTERVAL == 0 and self._compaction_is_due():
             self.compact()
 
     def compact(self, by: Sequence[str] | None = None) -> None:
-        """Fold any patches into a snapshot clustered by the keys, or recluster ``by`` others."""
+        """Fold any patches into a snapshot laid out for merges, or cluster it ``by`` some columns."""
         snapshot, patches = self._layers()
         if not patches and by is None:
             return
         # Folding patches keeps the version, so that followers of changes() see no gap.
-        version = patches[-1].version if patches else snapshot.version + 1
-        at_most = self._scan([snapshot, *patches]).count()
-        self._write(cluster_by(self.read(), by or self.keys, at_most), _Commit(version, _SNAPSHOT))
+        commit = _Commit(patches[-1].version if patches else snapshot.version + 1, _REWRITE)
+        rows, at_most = self.read(), self._scan([snapshot, *patches]).count()
+        if by is None:
+            self._write(rows, commit, at_most)
+            return
+        with (self._folder / commit.folder).staged() as staging:
+            write_paged(with_slot(cluster_by(rows, by, at_most), self.keys), staging)
+
+    def has_patches(self) -> bool:
+        """Whether anything was written since the last snapshot or compaction."""
+        return bool(self._layers()[1])
 
     def obsolete_paths(self, oldest_version: int) -> list[str]:
         """The folders that a retention job may remove if no earlier version is needed any more."""
         snapshot, _ = self._layers(oldest_version)
-        commits = self._commits()
+        commits = list(self._history())[::-1]
         newest_marks = {commit.mark.source: commit for commit in commits if commit.mark}.values()
         return [self._path(c) for c in commits[: commits.index(snapshot)] if c not in newest_marks]
 
-    def _overlay(
-        self, narrow: Callable[[DataFrame], DataFrame], version: int | None = None
-    ) -> DataFrame:
-        snapshot, patches = self._layers(version)
-        # Leaving an empty snapshot out spares a first load, the largest batch of all, every join.
-        layers = patches if snapshot.mark == _CREATED_EMPTY else [snapshot, *patches]
+    def _overlay(self, layers: list[_Commit], scan: Callable[[list[_Commit]], DataFrame]) -> DataFrame:
         if not layers:
-            return self._scan([snapshot]).drop(VERSION, ADDED).limit(0)
-        rows = narrow(self._scan(layers).where(f"{ADDED} IS NOT FALSE"))
+            return self._no_rows()
+        rows = scan(layers).where(f"{ADDED} IS NOT FALSE")
         if later := layers[1:]:
-            newest = narrow(self._scan(later)).groupBy(*self.keys)
-            newest = newest.agg(F.expr(f"max({VERSION}) AS _newest"))
+            newest = scan(later).groupBy(*self.keys).agg(F.expr(f"max({VERSION}) AS _newest"))
             superseded = F.expr(f"{VERSION} IS DISTINCT FROM _newest")
             rows = lookup_join(rows, newest, self.keys, "left_anti", superseded)
         return rows.drop(VERSION, ADDED)
 
-    def _commits(self) -> list[_Commit]:
-        """All commits, oldest first. A compaction follows the patch whose version it shares."""
+    def _history(self) -> Iterator[_Commit]:
+        """The commits, newest first. A compaction is newer than the patch whose version it has."""
         # Patches are listed first, so that none is seen without the snapshot that it rests on.
-        names = (self._folder / _PATCHES).names() + (self._folder / _SNAPSHOTS).names()
-        return sorted(map(_Commit.parse, names), key=lambda c: (c.version, c.is_snapshot))
+        trees = self._folder / _PATCHES, self._folder / _SNAPSHOTS
+        for shelf in sorted({name for tree in trees for name in tree.names()}, reverse=True):
+            commits = [_Commit.parse(name) for tree in trees for name in (tree / shelf).names()]
+            yield from sorted(commits, key=lambda c: (c.version, c.is_snapshot), reverse=True)
 
     def _layers(self, version: int | None = None) -> tuple[_Commit, list[_Commit]]:
-        """The snapshot that a version rests on, and the patches on top of it."""
-        commits = [c for c in self._commits() if version is None or c.version <= version]
-        for index in reversed(range(len(commits))):
-            if commits[index].is_snapshot:
-                return commits[index], commits[index + 1 :]
+        """The snapshot that a version rests on, and the patches on top of it, oldest first."""
+        patches = []
+        for commit in self._history():
+            if version is None or commit.version <= version:
+                if commit.is_snapshot:
+                    return commit, patches[::-1]
+                patches.append(commit)
         raise FileNotFoundError(f"no such table or version at {self._folder.path}")
 
+    def _filled_layers(self, version: int | None = None) -> list[_Commit]:
+        """Leaving an empty snapshot out spares a first load, the largest batch, every join."""
+        snapshot, patches = self._layers(version)
+        return patches if snapshot.mark == _CREATED_EMPTY else [snapshot, *patches]
+
     def _next_version(self) -> int:
         version = self.version()
         return 0 if version is None else version + 1
 
     def _compaction_is_due(self) -> bool:
         snapshot, patches = self._layers()
-        if len(patches) % _COMPACTION_INTERVAL:
-            return False
         patch_bytes = sum((self._folder / patch.folder).size() for patch in patches)
         snapshot_bytes = (self._folder / snapshot.folder).size()
         return len(patches) >= _MAX_PATCHES or patch_bytes >= _MAX_PATCH_SHARE * snapshot_bytes
@@ -223,13 +269,57 @@ class KeyedTable:
     def _patch_schema(self) -> StructType:
         return StructType(list(self.schema)).add(VERSION, "long").add(ADDED, "boolean")
 
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
+    def _stored_schema(self) -> StructType:
+        snapshot, _ = self._layers()
+        return self.spark.read.parquet(self._path(snapshot), recursiveFileLookup=True).schema
+
+    def _no_rows(self) -> DataFrame:
+        nulls = F.lit(None).cast(self.schema).alias("row")
+        return self.spark.range(1).where("false").select(nulls).select("row.*")
+
+    def _plain_names(self) -> list[str]:
+        return [name for name in self._folder.names() if name not in (_SNAPSHOTS, _PATCHES)]
+
+    def _plain_rows(self) -> DataFrame:
+        is_partitioned = any("=" in name for name in self._plain_names())
+        options = {"mergeSchema": True, "recursiveFileLookup": not is_partitioned}
+        rows = self.spark.read.parquet(self._folder.path, **options)
+        return conformed(rows, self._schema) if self._schema else rows
+
+    def _scan(self, commits: Sequence[_Commit], probe: Probe | None = None) -> DataFrame:
         """The commits' rows in one scan. A snapshot's rows have nulls in the patch columns."""
-        return self.spark.read.schema(self._patch_schema()).parquet(*map(self._path, commits))
+        paths = list(map(self._path, commits))
+        if probe and commits[0].is_snapshot:
+            paths[:1] = probe.paths_in(self._folder / commits[0].folder)
+        reader = self.spark.read.schema(self._patch_schema().add(SLOT, "integer"))
+        rows = reader.parquet(*paths, recursiveFileLookup=True)
+        return (rows.where(probe.condition) if probe else rows).drop(SLOT)
 
     def _path(self, commit: _Commit) -> str:
         return f"{self._folder.path}/{commit.folder}"
 
-    def _write(self, rows: DataFrame, commit: _Commit) -> None:
+    def _write(self, rows: DataFrame, commit: _Commit, row_count: int = 0) -> None:
         with (self._folder / commit.folder).staged() as staging:
-            rows.write.parquet(staging)
+            write_slotted(rows, staging, self.keys, row_count)
+
+
+def additions_after(files: DataFrame, version: int) -> DataFrame:
+    """Of the rows of all files below a table's folder, those that it gained after ``version``.
+
+    Rows of plain files count if the table wasn't keyed yet, which version -1 stands for. Reading a
+    row of a later write that may have taken rows away fails.
+    """
+    name = rf"/(?:{_SNAPSHOTS}|{_PATCHES})/\d+/(\d+)\.([a-z]+)"
+    number, kind = (F.regexp_extract("_metadata.file_path", name, part) for part in (1, 2))
+    number = F.coalesce(number.try_cast("bigint"), F.lit(0))
+    refusal = F.raise_error("rows were updated or deleted in a table that is read as append-only")
+    only_adds = F.when((number == 0) | ((kind == _MERGE) & F.col(ADDED)), True).otherwise(refusal)
+    is_new = (number > version) & (kind != _REWRITE)
+    return files.where(is_new).where(F.when(is_new, only_adds)).drop(ADDED)
+
+
+def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The rows under ``schema``, with nulls in the columns that they lack."""
+    given = set(rows.columns)
+    absent = {f.name: F.lit(None).cast(f.dataType) for f in schema if f.name not in given}
+    return rows.withColumns(absent).to(schema)

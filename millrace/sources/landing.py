@@ -1,8 +1,9 @@
-"""The landing folder, where change events arrive as lines of JSON.
+"""The landing folder, where change events arrive as JSON.
 
-Producers drop plain files with one event per line, usually one line per file. Millions of tiny
-files are slow to list and open, so the folder may also hold *bundles*: subfolders named
-``*.bundle`` in which each JSON line stands for one landed file.
+Producers drop one event per file, on however many lines. Millions of tiny files are slow to list
+and open, so the folder may also hold ``*.jsonl`` files with one event per line, and *bundles*:
+subfolders named ``*.bundle`` in which each JSON line stands for one landed file and brings its own
+arrival number. A file is read in one piece, so it should stay below a few hundred megabytes.
 
 Either way a landed event is read as ``file_no``, ``landed_at`` and the unparsed ``body``.
 """
@@ -11,48 +12,96 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.folders import Folder
-from millrace.sources.tables import FILE_STREAM_OPTIONS
+from millrace.sources.files import BUNDLE_SUFFIX, Intake, Source, follow_folder
 
 LANDED_SCHEMA = "file_no bigint, landed_at timestamp, body string"
-BUNDLE_SUFFIX = ".bundle"
+LINES_SUFFIX = ".jsonl"
+
+_LINES_PER_FILE = {"maxRecordsPerFile": "20000"}
 BUNDLE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+BUNDLE_OPTIONS |= _LINES_PER_FILE
 
-# A plain file's number is its modification time in milliseconds, followed by this many bits of a
-# hash of its path, which order the files of one millisecond the same way on every read.
-_TIE_BITS = 20
+_PATH = "_path"
 
 
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
-    """Everything that has landed so far."""
-    return _landed(spark.read.option("recursiveFileLookup", True).text(path))
-
+    """Everything that has landed so far, but for files without a single byte."""
+    return _landed(spark.read.text(path, wholetext=True, recursiveFileLookup=True)).drop(_PATH)
 
-def read_landing_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """What has landed and what lands later: each file once, at most ``max_files`` to a batch."""
-    Folder.at(spark, path).create()
-    limit = {"maxFilesPerTrigger": max_files} if max_files else {}
-    return _landed(spark.readStream.options(**FILE_STREAM_OPTIONS, **limit).text(path))
 
+def follow_landing(spark: SparkSession, path: str, intake: Intake = Intake()) -> Source:
+    """What has landed and what lands later, each file once."""
+    files = follow_folder(spark, path, "text", "value string", intake, wholetext=True)
+    return files.transform(_landed)
 
-def write_landing(bodies: DataFrame, path: str) -> None:
-    """Land a column of JSON lines, many to a file. Consumers see all of them or none."""
-    with (Folder.at(bodies.sparkSession, path) / f"events-{uuid.uuid4().hex}").staged() as staging:
-        bodies.write.text(staging)
 
+def empty_files(landed: DataFrame, checkpoint: str, batch_id: int) -> DataFrame:
+    """The files of a micro-batch of :func:`follow_landing` that have no bytes, as landed rows.
 
-def _landed(lines: DataFrame) -> DataFrame:
-    path, modified = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
-    tie_break = F.pmod(F.xxhash64(path), F.lit(1 << _TIE_BITS))
-    plain = F.struct(
-        (F.shiftleft(F.unix_millis(modified), _TIE_BITS) + tie_break).alias("file_no"),
+    No scan yields a row for them, so they are taken from the checkpoint's list of the batch's files.
+    """
+    lists = f"{checkpoint}/sources/0/{batch_id}{{,.compact}}"
+    listed = landed.sparkSession.read.json(lists, "path string, timestamp bigint, batchId bigint")
+    path, modified = _plain_path(F.col("path")), F.timestamp_millis("timestamp")
+    files = listed.where((F.col("batchId") == batch_id) & ~_holds_lines(path)).select(
+        _file_number(path, modified).alias("file_no"),
+        modified.alias("landed_at"),
+        F.lit("").alias("body"),
+        path.alias(_PATH),
+    )
+    return files.join(landed.select(_PATH), _PATH, "left_anti").drop(_PATH)
+
+
+def write_landing(events: DataFrame, path: str) -> None:
+    """Land each row's ``body``, under its ``file_no`` if it has one. Consumers see all or none."""
+    is_numbered = "file_no" in events.columns
+    name = f"events-{uuid.uuid4().hex}{BUNDLE_SUFFIX if is_numbered else LINES_SUFFIX}"
+    with (Folder.at(events.sparkSession, path) / name).staged() as staging:
+        if is_numbered:
+            files = events.select("file_no", F.current_timestamp().alias("landed_at"), "body")
+            files.write.save(staging, "json", **BUNDLE_OPTIONS)
+        else:
+            events.select("body").write.save(staging, "text", **_LINES_PER_FILE)
+
+
+def _landed(files: DataFrame) -> DataFrame:
+    path, modified = _plain_path(F.col("_metadata.file_path")), F.col("_metadata.file_modification_time")
+    lines = F.array_remove(F.split("value", "\n"), "")
+    described = files.select(
+        path.alias(_PATH),
         modified.alias("landed_at"),
-        F.col("value").alias("body"),
+        _file_number(path, modified).alias("file_no"),
+        F.when(_holds_lines(path), lines).otherwise(F.array("value")).alias("bodies"),
     )
-    bundled = F.from_json("value", LANDED_SCHEMA, {**BUNDLE_OPTIONS, "mode": "FAILFAST"})
-    landed = F.when(path.contains(f"{BUNDLE_SUFFIX}/"), bundled).otherwise(plain)
+    # An outer generator, from which Spark infers no filter that would split a file a second time.
+    bodies = described.select("*", F.posexplode_outer("bodies").alias("line", "body"))
+    plain = F.expr("struct(file_no + line AS file_no, landed_at, body)")
+    bundled = F.from_json("body", LANDED_SCHEMA, {**BUNDLE_OPTIONS, "mode": "FAILFAST"})
+    landed = F.when(F.col(_PATH).contains(f"{BUNDLE_SUFFIX}/"), bundled).otherwise(plain)
     # Filters can't be pushed through a generator, so a line is unpacked only once.
-    return lines.select(F.inline(F.array(landed)))
+    return bodies.where("line IS NOT NULL").select(F.inline(F.array(landed)), _PATH)
+
+
+def _holds_lines(path: Column) -> Column:
+    return path.rlike(rf"\{LINES_SUFFIX}(/|$)|\{BUNDLE_SUFFIX}/")
+
+
+def _plain_path(uri: Column) -> Column:
+    """The path without its scheme, which Spark spells in more than one way."""
+    return F.regexp_replace(uri, "^[^/]*/+", "")
+
+
+def _file_number(path: Column, modified: Column) -> Column:
+    """The second of a file's modification, followed by 31 bits that place it within that second.
+
+    Where times are whole seconds, 30 of them are a hash of the path. Otherwise they hold the
+    millisecond and 20 bits of that hash. Either way, every read orders the files alike.
+    """
+    millisecond, tie_break = F.pmod(F.unix_millis(modified), 1000), F.xxhash64(path)
+    timed = F.shiftleft(1024 + millisecond, 20) + F.pmod(tie_break, 1 << 20)
+    within = F.when(millisecond == 0, F.pmod(tie_break, 1 << 30)).otherwise(timed)
+    return F.shiftleft(F.unix_seconds(modified), 31) + within

@@ -8,21 +8,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.feed import ALL_OPS, Feed
-from millrace.operators.envelope import encode_changes
+from millrace.operators.envelope import event_body
 from millrace.operators.extracts import snapshot_changes
 from millrace.operators.filters import filter_ops
 from millrace.sources.landing import write_landing
 from millrace.sources.tables import append_part
 
+_LEAST_NUMBER = -(2**63)
+
 
 def publish_table(table: DataFrame, position: str, landing: str, feed: Feed) -> None:
-    """Land one create event per row, with the ``position`` column as its sequence."""
+    """Start a feed with one create event per row, whose sequence is the ``position`` column.
+
+    The events count as having arrived before any change.
+    """
     creates = snapshot_changes(table, feed).withColumn(feed.sequence, F.col(position))
-    write_landing(encode_changes(creates, feed), landing)
+    number = (F.monotonically_increasing_id() + _LEAST_NUMBER).alias("file_no")
+    write_landing(creates.select(number, event_body(creates, feed).alias("body")), landing)
 
 
 def publish_changes(changes: DataFrame, landing: str, set_aside: str, feed: Feed) -> None:
-    """Land one event per change. Rows whose op has no event go to the ``set_aside`` table."""
+    """Land one event per change. Rows whose op has no event go to the ``set_aside`` table.
+
+    Changes that have an arrival number keep it, so a consumer applies them in their original order.
+    """
     unsupported = changes.where(F.isnull(feed.op) | ~F.col(feed.op).isin(*ALL_OPS))
     append_part(unsupported, set_aside, f"export-{uuid.uuid4().hex}")
-    write_landing(encode_changes(filter_ops(changes, feed, ALL_OPS), feed), landing)
+    number = [F.col(feed.arrival).alias("file_no")] if feed.arrival in changes.columns else []
+    supported = filter_ops(changes, feed, ALL_OPS)
+    write_landing(supported.select(*number, event_body(changes, feed).alias("body")), landing)

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.folders import Folder
-from millrace.sources.landing import BUNDLE_OPTIONS, BUNDLE_SUFFIX
+from millrace.sources.files import BUNDLE_SUFFIX, PART_SUFFIX
+from millrace.sources.landing import BUNDLE_OPTIONS
 
 MIN_INSTALMENTS = 2
 ROWS_PER_INSTALMENT = 5_000_000_000
@@ -29,7 +30,7 @@ def equal_ranges(rows: DataFrame, column: Column | str, at_least: int = MIN_INST
 
 def replay_table(rows: DataFrame, instalment: Column, path: str) -> Iterator[None]:
     """Append the rows to the table at ``path``, in ascending order of ``instalment``."""
-    return _replay(rows, instalment, path, "", "parquet", {})
+    return _replay(rows, instalment, path, PART_SUFFIX, "parquet", {})
 
 
 def replay_landing(files: DataFrame, instalment: Column, path: str) -> Iterator[None]:

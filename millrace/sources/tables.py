@@ -2,32 +2,14 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.folders import Folder
-
-# By default Spark ignores a file that is a week older than the newest one it has seen, which would
-# lose restored files and the first files of a slow write.
-FILE_STREAM_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
-
-
-class Mark(NamedTuple):
-    """Names a write by where its input came from, so that a repeat of it can be recognised."""
-
-    source: str
-    position: int
-
-    def __str__(self) -> str:
-        return f"{self.source}.{self.position}"
-
-    @classmethod
-    def parse(cls, text: str) -> Mark:
-        source, _, position = text.rpartition(".")
-        return cls(source, int(position))
+from millrace.sources.files import PART_SUFFIX, Intake, Source, follow_folder
+from millrace.sources.keyed_table import ADDED, KeyedTable, additions_after, conformed
+from millrace.sources.marks import Mark
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -35,7 +17,7 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
     with Folder.at(spark, path).staged() as staging:
         rows.write.parquet(staging)
-    return read_table(spark, path, rows.schema)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def append_part(rows: DataFrame, path: str, name: str | Mark) -> bool:
@@ -43,7 +25,7 @@ def append_part(rows: DataFrame, path: str, name: str | Mark) -> bool:
 
     Returns whether anything was written.
     """
-    part = Folder.at(rows.sparkSession, path) / str(name)
+    part = Folder.at(rows.sparkSession, path) / f"{name}{PART_SUFFIX}"
     if part.exists():
         return False
     with part.staged() as staging:
@@ -53,19 +35,55 @@ def append_part(rows: DataFrame, path: str, name: str | Mark) -> bool:
 
 def part_name() -> Column:
     """The name of the part that a row of :func:`read_table` was appended in."""
-    return F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))
+    return F.regexp_extract("_metadata.file_path", rf"([^/]*)\{PART_SUFFIX}/[^/]*$", 1)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """All committed rows. Columns that older parts lack read as null.
+    """All committed rows, or of a keyed table the current ones. Absent columns read as null.
 
     Without ``schema``, the footers of all files are read to find the widest one.
     """
+    if keyed := KeyedTable.found_at(spark, path):
+        return conformed(keyed.read(), _struct(schema)) if schema else keyed.read()
     reader = spark.read.option("recursiveFileLookup", True)
     return (reader.schema(schema) if schema else reader.option("mergeSchema", True)).parquet(path)
 
 
-def read_table_stream(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """The table's rows, then its later appends. A micro-batch always holds whole parts."""
-    Folder.at(spark, path).create()
-    return spark.readStream.options(**FILE_STREAM_OPTIONS).schema(schema).parquet(path)
+def follow_table(
+    spark: SparkSession, path: str, schema: StructType | str, intake: Intake = Intake()
+) -> Source:
+    """An append-only table's rows, then its later appends. A micro-batch holds whole parts."""
+    return follow_folder(spark, path, "parquet", schema, intake)
+
+
+def read_table_stream(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    checkpoint: str,
+    intake: Intake = Intake(),
+) -> DataFrame:
+    """Any table's rows, then those added later, for a stream that needs no order.
+
+    A keyed table's starting state is copied to the ``checkpoint``, so that compactions repeat none
+    of it. The stream fails if a later write to such a table may have taken a row away.
+    """
+    schema, starts = _struct(schema), Folder.at(spark, f"{checkpoint}/start")
+    if not starts.names():
+        if keyed := KeyedTable.found_at(spark, path):
+            version = keyed.version()
+            write_table(conformed(keyed.read(version), schema), f"{starts.path}/{version}")
+        else:
+            Folder.at(spark, path).create()
+            (starts / "-1").create()
+    [version] = map(int, starts.names())
+
+    def files(folder: str, columns: StructType) -> DataFrame:
+        return spark.readStream.load(folder, "parquet", columns, **intake.options())
+
+    later = additions_after(files(path, StructType([*schema]).add(ADDED, "boolean")), version)
+    return later if version < 0 else files(f"{starts.path}/{version}", schema).union(later)
+
+
+def _struct(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.folders import Folder
-from millrace.sources.tables import Mark, append_part
+from millrace.sources.files import Source
+from millrace.sources.marks import Mark
+from millrace.sources.tables import append_part
 
 log = logging.getLogger(__name__)
 
@@ -25,17 +27,29 @@ _MIN_ROWS_PER_TASK = 10_000
 _POLL_SECONDS = 0.05
 
 
+class Outcome(NamedTuple):
+    """What became of a micro-batch's rows."""
+
+    applied: int
+    skipped: int = 0
+    quarantined: int = 0
+
+
 class BatchReport(NamedTuple):
+    """A non-empty micro-batch: the ``rows`` that it applied, and those that it didn't."""
+
     stream: str
     batch_id: int
     rows: int
+    skipped: int = 0
+    quarantined: int = 0
 
 
 Reporter = Callable[[BatchReport], None]
 
 
 def log_batch(report: BatchReport) -> None:
-    log.info("%s: batch %d applied, %d rows", *report)
+    log.info("%s: batch %d applied %d rows, skipped %d and quarantined %d", *report)
 
 
 @contextmanager
@@ -51,8 +65,37 @@ def cached(rows: DataFrame) -> Iterator[tuple[DataFrame, int]]:
         rows.unpersist()
 
 
+def start_batches(
+    source: Source,
+    handle: Callable[[DataFrame, Mark], Outcome],
+    checkpoint: str,
+    name: str,
+    trigger: str,
+    report: Reporter,
+) -> StreamingQuery:
+    """Start calling ``handle`` on every micro-batch, and report those that had any rows."""
+    context = source.stream.sparkSession.sparkContext
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        # The id is kept in the checkpoint. A new checkpoint counts its batches from 0 again, but
+        # under a new id, so they aren't mistaken for replays.
+        mark = Mark(context.getLocalProperty("sql.streaming.queryId"), batch_id)
+        if any(outcome := handle(source.rows_of(batch), mark)):
+            report(BatchReport(name, batch_id, *outcome))
+
+    timing = {"availableNow": True} if trigger == AVAILABLE_NOW else {"processingTime": trigger}
+    return (
+        source.stream.writeStream.foreachBatch(on_batch)
+        .outputMode("update")
+        .queryName(f"{name} at {checkpoint}")
+        .option("checkpointLocation", checkpoint)
+        .trigger(**timing)
+        .start()
+    )
+
+
 def for_each_batch(
-    stream: DataFrame,
+    source: Source,
     apply: Callable[[DataFrame, Mark], object],
     checkpoint: str,
     name: str,
@@ -68,17 +111,17 @@ def for_each_batch(
     requires; for a plain table, reading its files again is cheaper.
     """
 
-    def handle(batch: DataFrame, mark: Mark) -> int:
+    def handle(batch: DataFrame, mark: Mark) -> Outcome:
         with cached(batch) if cache else nullcontext((batch, batch.count())) as (rows, count):
             if count:
                 apply(rows, mark)
-        return count
+        return Outcome(count)
 
-    return _start(stream, handle, checkpoint, name, trigger, report)
+    return start_batches(source, handle, checkpoint, name, trigger, report)
 
 
 def append_sink(
-    stream: DataFrame,
+    source: Source,
     path: str,
     checkpoint: str,
     name: str,
@@ -86,16 +129,20 @@ def append_sink(
     report: Reporter = log_batch,
 ) -> StreamingQuery:
     """Start appending each micro-batch to a table exactly once, in one pass and without a cache."""
-    Folder.at(stream.sparkSession, path).create()
+    Folder.at(source.stream.sparkSession, path).create()
 
-    def handle(batch: DataFrame, mark: Mark) -> int:
-        written = Observation()
-        if append_part(batch.observe(written, F.count("*").alias("rows")), path, mark):
-            return written.get["rows"]
-        # A replayed batch must still be run, or a stateful stream wouldn't commit its state.
-        return batch.count()
+    def handle(batch: DataFrame, mark: Mark) -> Outcome:
+        return Outcome(append_counted(batch, path, mark))
 
-    return _start(stream, handle, checkpoint, name, trigger, report)
+    return start_batches(source, handle, checkpoint, name, trigger, report)
+
+
+def append_counted(rows: DataFrame, path: str, mark: Mark) -> int:
+    """Append the rows unless an earlier attempt did, and count them in the same pass."""
+    written = Observation()
+    if append_part(rows.observe(written, F.count("*").alias("rows")), path, mark):
+        return written.get["rows"]
+    return rows.count()
 
 
 def wait_until_idle(queries: Sequence[StreamingQuery]) -> None:
@@ -106,17 +153,23 @@ def wait_until_idle(queries: Sequence[StreamingQuery]) -> None:
 
 def wait_for_first_trigger(query: StreamingQuery) -> None:
     """Block until the stream has processed what was waiting when it started, if anything was."""
-    _wait(query, lambda: query.status["message"].startswith("Waiting") or bool(query.lastProgress))
 
+    def is_done() -> bool:
+        return query.status["message"].startswith("Waiting") or bool(query.lastProgress)
+
+    wait_until([query], is_done)
 
-def wait_for_batch(query: StreamingQuery, batch_id: int) -> None:
-    """Block until the stream has completed that micro-batch."""
 
-    def is_done() -> bool:
-        # An idle stream also reports progress, under the id of the batch that is still to come.
-        return any(p.batchId >= batch_id and p.numInputRows for p in query.recentProgress)
+def has_completed(query: StreamingQuery, batch_id: int) -> bool:
+    """Whether the stream is through with that micro-batch."""
+    # An idle stream also reports progress, under the id of the batch that is still to come.
+    return any(p.batchId >= batch_id and p.numInputRows for p in query.recentProgress)
 
-    _wait(query, is_done)
+
+def wait_until(queries: Sequence[StreamingQuery], is_done: Callable[[], bool]) -> None:
+    """Poll until done or until one of the streams ends, and raise if it failed."""
+    while not is_done() and not any(query.awaitTermination(_POLL_SECONDS) for query in queries):
+        pass
 
 
 def stop_streams(queries: Sequence[StreamingQuery], grace_seconds: float = 60) -> None:
@@ -135,40 +188,6 @@ def stop_streams(queries: Sequence[StreamingQuery], grace_seconds: float = 60) -
             raise failure
 
 
-def _wait(query: StreamingQuery, is_done: Callable[[], bool]) -> None:
-    """Poll until done or until the stream ends, and raise if it failed."""
-    while not is_done() and not query.awaitTermination(_POLL_SECONDS):
-        pass
-
-
 def _is_in_batch(query: StreamingQuery) -> bool:
     status = query.status
     return query.isActive and status["isTriggerActive"] and status["isDataAvailable"]
-
-
-def _start(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, Mark], int],
-    checkpoint: str,
-    name: str,
-    trigger: str,
-    report: Reporter,
-) -> StreamingQuery:
-    context = stream.sparkSession.sparkContext
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        # The id is kept in the checkpoint. A new checkpoint counts its batches from 0 again, but
-        # under a new id, so they aren't mistaken for replays.
-        mark = Mark(context.getLocalProperty("sql.streaming.queryId"), batch_id)
-        if rows := handle(batch, mark):
-            report(BatchReport(name, batch_id, rows))
-
-    timing = {"availableNow": True} if trigger == AVAILABLE_NOW else {"processingTime": trigger}
-    return (
-        stream.writeStream.foreachBatch(on_batch)
-        .outputMode("update")
-        .queryName(f"{name} at {checkpoint}")
-        .option("checkpointLocation", checkpoint)
-        .trigger(**timing)
-        .start()
-    )

@@ -20,15 +20,20 @@ from millrace.operators.envelope import (
 )
 from millrace.operators.images import undeclared_fields
 from millrace.operators.quality import Check, quality_gate, validate_suite
-from millrace.operators.stamps import BRONZE_STAMPS, INGESTED_AT, stamp_ingested
-from millrace.sources.landing import read_landing_stream
-from millrace.sources.tables import Mark, append_part, read_table, read_table_stream
+from millrace.operators.stamps import BRONZE_STAMPS, stamp_ingested
+from millrace.sources.files import Intake, Source
+from millrace.sources.landing import empty_files, follow_landing
+from millrace.sources.marks import Mark
+from millrace.sources.tables import append_part, follow_table, read_table
 from millrace.streaming.batches import (
     DEFAULT_TRIGGER,
+    Outcome,
     Reporter,
+    append_counted,
     append_sink,
-    for_each_batch,
+    cached,
     log_batch,
+    start_batches,
 )
 
 DEAD_LETTER_SCHEMA = "file_no bigint, reason string, body string"
@@ -39,8 +44,8 @@ def read_bronze(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     return read_table(spark, path, feed.schema(**BRONZE_STAMPS))
 
 
-def read_bronze_stream(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
-    return read_table_stream(spark, path, feed.schema(**BRONZE_STAMPS))
+def follow_bronze(spark: SparkSession, path: str, feed: Feed, intake: Intake = Intake()) -> Source:
+    return follow_table(spark, path, feed.schema(**BRONZE_STAMPS), intake)
 
 
 def validate_bronze(spark: SparkSession, path: str, checks: Sequence[Check]) -> DataFrame:
@@ -61,7 +66,7 @@ def start_bronze_ingest(
     read: FieldReader = either_image,
     strict: bool = False,
     track_extra_fields: bool = False,
-    max_files: int | None = None,
+    intake: Intake = Intake(),
     trigger: str = DEFAULT_TRIGGER,
     report: Reporter = log_batch,
 ) -> StreamingQuery:
@@ -74,13 +79,15 @@ def start_bronze_ingest(
         read: Which image a field is taken from.
         strict: Fail on a value that can't take its declared type, rather than store a null.
         track_extra_fields: Add ``extra_fields``, which names the fields that are still undeclared.
-        max_files: Work a backlog off in batches of this many files, oldest first.
     """
-    files = read_landing_stream(spark, landing, max_files)
-    events = parse_envelopes(files.where(~is_blank(F.col("body"))))
     keep: list[Column] = [undeclared_fields(feed).alias(EXTRA_FIELDS)] if track_extra_fields else []
-    changes = flatten_envelope(events, feed, read=read, strict=strict, keep=keep)
-    return append_sink(stamp_ingested(changes), bronze, checkpoint, "bronze", trigger, report)
+
+    def flatten(files: DataFrame) -> DataFrame:
+        events = parse_envelopes(files.where(~is_blank(F.col("body"))))
+        return stamp_ingested(flatten_envelope(events, feed, read=read, strict=strict, keep=keep))
+
+    changes = follow_landing(spark, landing, intake).transform(flatten)
+    return append_sink(changes, bronze, checkpoint, "bronze", trigger, report)
 
 
 def start_screened_ingest(
@@ -91,19 +98,24 @@ def start_screened_ingest(
     checkpoint: str,
     feed: Feed,
     *,
+    intake: Intake = Intake(),
     trigger: str = DEFAULT_TRIGGER,
     report: Reporter = log_batch,
 ) -> StreamingQuery:
-    """Append usable events to bronze, and all others with a reason to a dead-letter table."""
-    events = parse_envelopes(read_landing_stream(spark, landing))
-    events = events.withColumn("reason", rejection_reason(feed))
-    letter = F.when(F.isnotnull("reason"), F.struct("file_no", "reason", "body")).alias("_letter")
-    judged = stamp_ingested(flatten_envelope(events, feed, keep=[letter]))
+    """Append usable events to bronze, and all other files with a reason to a dead-letter table."""
+
+    def judge(files: DataFrame) -> DataFrame:
+        return parse_envelopes(files).withColumn("reason", rejection_reason(feed))
 
-    def divert(batch: DataFrame, mark: Mark) -> None:
-        append_part(batch.where("_letter IS NOT NULL").select("_letter.*"), dead_letters, mark)
-        append_part(batch.where("_letter IS NULL").select(*feed.columns, INGESTED_AT), bronze, mark)
+    def divert(batch: DataFrame, mark: Mark) -> Outcome:
+        with cached(batch) as (judged, _):
+            empty = judge(empty_files(judged, checkpoint, mark.position))
+            letters = judged.unionByName(empty, allowMissingColumns=True).where("reason IS NOT NULL")
+            rejected = append_counted(letters.select("file_no", "reason", "body"), dead_letters, mark)
+            changes = stamp_ingested(flatten_envelope(judged.where("reason IS NULL"), feed))
+            return Outcome(append_counted(changes, bronze, mark), quarantined=rejected)
 
     for path in (bronze, dead_letters):
         Folder.at(spark, path).create()
-    return for_each_batch(judged, divert, checkpoint, "bronze", trigger, report, cache=True)
+    files = follow_landing(spark, landing, intake).transform(judge)
+    return start_batches(files, divert, checkpoint, "bronze", trigger, report)

@@ -1,17 +1,17 @@
-"""Deduplication across micro-batches, with its memory in Spark's state store.
+"""Deduplication across micro-batches, with its memory in a keyed table beside the checkpoint.
 
-``dropDuplicates`` keeps an arbitrary one of the copies that share a batch. These are running
-aggregates instead, which keep the earliest copy and reduce a hot key before the shuffle. An
-aggregate emits its winner whenever a batch touches it, so each row is tagged with its batch's
-timestamp and passed on only in that batch.
+``dropDuplicates`` keeps an arbitrary one of the copies that share a batch, and a watermark drops
+late rows. Here a batch is reduced to its earliest copies by an aggregation, which also shrinks a hot
+key before the shuffle, and these are looked up among the stored identities. The memory is written
+last, so a replayed batch reaches the same verdicts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,104 +19,135 @@ from millrace.feed import Feed
 from millrace.folders import Folder
 from millrace.functions.conditions import all_of
 from millrace.functions.times import microseconds
+from millrace.operators.joins import drop_keys, lookup_join
 from millrace.operators.latest import least_per_key
-from millrace.operators.stamps import INGESTED_AT
-from millrace.sources.tables import Mark, append_part
+from millrace.operators.stamps import BRONZE_STAMPS, INGESTED_AT
+from millrace.sources.files import Intake
+from millrace.sources.keyed_table import KeyedTable
+from millrace.sources.marks import Mark
+from millrace.sources.tables import append_part
 from millrace.streaming.batches import (
     DEFAULT_TRIGGER,
+    Outcome,
     Reporter,
-    append_sink,
-    for_each_batch,
+    append_counted,
+    cached,
     log_batch,
+    start_batches,
 )
-from millrace.streaming.bronze import read_bronze_stream
+from millrace.streaming.bronze import follow_bronze
 
-_SEEN_AT = "_seen_at"
+_LAST_SEEN = "_last_seen"
 
 
-def first_seen(stream: DataFrame, identity: Sequence[str], arrival: str) -> DataFrame:
-    """The first row ever of each identity. Identities are remembered for good."""
-    firsts = least_per_key(_tag_batch(stream), identity, F.struct(_SEEN_AT, arrival))
-    return _from_this_batch(firsts)
-
-
-def drop_redeliveries(
-    stream: DataFrame, feed: Feed, horizon: timedelta, disorder: timedelta = timedelta(hours=1)
-) -> DataFrame:
-    """Drop each copy of a change that was ingested within ``horizon`` of the copy before it.
+def on_first_seen(
+    spark: SparkSession,
+    checkpoint: str,
+    feed: Feed,
+    identity: Sequence[str],
+    apply: Callable[[DataFrame, Mark], object],
+) -> Callable[[DataFrame, Mark], Outcome]:
+    """A batch handler that gives ``apply`` the first row ever of each identity; null is one value."""
+    seen = _memory(spark, checkpoint, feed, identity)
 
-    Time is cut into periods as long as the horizon. Only the first copy in a period can pass, and
-    only the last copy of the period before can stop it, so a sliding window over two periods holds
-    all there is to know. The watermark evicts a window when it ends.
+    def handle(batch: DataFrame, mark: Mark) -> Outcome:
+        received = batch.count()
+        if not received or seen.has(mark):
+            return Outcome(0, received)
+        firsts = least_per_key(batch, identity, feed.arrival)
+        with cached(drop_keys(firsts, seen.rows_for(batch), identity)) as (rows, count):
+            if count:
+                apply(rows, mark)
+                seen.upsert(rows, mark)
+        return Outcome(count, received - count)
 
-    Rows must come in order of ingestion, give or take ``disorder``; Spark drops those that don't.
-    """
-    identity = [*feed.keys, feed.sequence]
-    has_identity = all_of(F.isnotnull(name) for name in identity)
-    window = F.window(INGESTED_AT, _interval(2 * horizon), _interval(horizon))
-    copies = stream.where(has_identity).withWatermark(INGESTED_AT, _interval(disorder))
-    copies = _tag_batch(copies).withColumn("_window", window)
-
-    ingested, gap = F.unix_micros(INGESTED_AT), microseconds(horizon)
-    in_second_period = ingested >= F.unix_micros("_window.start") + gap
-    firsts = least_per_key(
-        copies,
-        [*identity, "_window"],
-        F.when(in_second_period, F.struct(_SEEN_AT, INGESTED_AT, feed.arrival)),
-        _stopped_until=F.max(F.when(~in_second_period, ingested + gap)),
-    )
-    is_clear = F.isnull("_stopped_until") | (ingested > F.col("_stopped_until"))
-    passing = _from_this_batch(firsts).where(is_clear).select(*stream.columns)
-    return passing.union(stream.where(~has_identity))
+    return handle
 
 
-def start_redelivery_filter(
+def start_first_seen_filter(
     spark: SparkSession,
     bronze: str,
     path: str,
     checkpoint: str,
     feed: Feed,
+    identity: Sequence[str],
     *,
-    horizon: timedelta = timedelta(hours=24),
+    intake: Intake = Intake(),
     trigger: str = DEFAULT_TRIGGER,
     report: Reporter = log_batch,
 ) -> StreamingQuery:
-    """Append the log to another table, without copies that follow one within ``horizon``."""
+    """Append only the first row ever of each ``identity`` to another table."""
     Folder.at(spark, path).create()
-    passing = drop_redeliveries(read_bronze_stream(spark, bronze, feed), feed, horizon)
 
-    def append(batch: DataFrame, mark: Mark) -> None:
-        append_part(batch, path, mark)
+    def append(rows: DataFrame, mark: Mark) -> None:
+        append_part(rows, path, mark)
 
-    return for_each_batch(passing, append, checkpoint, "redeliveries", trigger, report, cache=True)
+    handle = on_first_seen(spark, checkpoint, feed, identity, append)
+    source = follow_bronze(spark, bronze, feed, intake)
+    return start_batches(source, handle, checkpoint, "first seen", trigger, report)
 
 
-def start_first_seen_filter(
+def start_redelivery_filter(
     spark: SparkSession,
     bronze: str,
     path: str,
     checkpoint: str,
     feed: Feed,
-    identity: Sequence[str],
     *,
+    horizon: timedelta = timedelta(hours=24),
+    intake: Intake = Intake(),
     trigger: str = DEFAULT_TRIGGER,
     report: Reporter = log_batch,
 ) -> StreamingQuery:
-    """Append only the first row ever of each ``identity`` to another table; null is one value."""
-    firsts = first_seen(read_bronze_stream(spark, bronze, feed), identity, feed.arrival)
-    return append_sink(firsts, path, checkpoint, "first seen", trigger, report)
-
-
-def _tag_batch(stream: DataFrame) -> DataFrame:
-    return stream.withColumn(_SEEN_AT, F.current_timestamp())
-
+    """Append the log to another table, without copies that follow one within ``horizon``.
 
-def _from_this_batch(winners: DataFrame) -> DataFrame:
-    row = F.struct(*(name for name in winners.columns if name != _SEEN_AT))
-    # A generator, not a filter: Spark 4.1 fails to cache a micro-batch that keeps the sort order of
-    # an aggregate.
-    return winners.select(F.inline(F.when(F.col(_SEEN_AT) == F.current_timestamp(), F.array(row))))
-
-
-def _interval(length: timedelta) -> str:
-    return f"{microseconds(length)} microseconds"
+    The memory holds one last-seen time per change, until a batch brings a row ingested more than
+    ``horizon`` later. A row that comes out of order is judged by what is remembered, so it passes
+    unless it is known to be a copy.
+    """
+    Folder.at(spark, path).create()
+    identity, gap = [*feed.keys, feed.sequence], microseconds(horizon)
+    memory = _memory(spark, checkpoint, feed, identity, **{_LAST_SEEN: "bigint"})
+    ingested = F.unix_micros(INGESTED_AT)
+    is_traceable = all_of(F.isnotnull(name) for name in (*identity, INGESTED_AT))
+
+    def handle(batch: DataFrame, mark: Mark) -> Outcome:
+        received, newest = batch.agg(F.count("*"), F.max(ingested)).first()
+        if not received or memory.has(mark):
+            return Outcome(0, received)
+        copies = batch.where(is_traceable)
+        periods = _first_per_period(copies, identity, feed.arrival, gap)
+        with cached(lookup_join(periods, memory.rows_for(copies), identity, "left")) as (rows, _):
+            nearest = F.least(ingested - F.col("_previous"), F.abs(ingested - F.col(_LAST_SEEN)))
+            clear = rows.where(F.isnull(nearest) | (nearest > gap)).select(batch.columns)
+            passed = append_counted(clear.union(batch.where(~is_traceable)), path, mark)
+
+            is_expired = F.lit(newest) - F.col(_LAST_SEEN) > gap
+            latest = F.max(F.greatest("_last", _LAST_SEEN)).alias(_LAST_SEEN)
+            fresh = rows.groupBy(identity).agg(latest).where(~is_expired)
+            memory.replace(memory.read().where(is_expired), fresh, mark)
+        return Outcome(passed, received - passed)
+
+    source = follow_bronze(spark, bronze, feed, intake)
+    return start_batches(source, handle, checkpoint, "redeliveries", trigger, report)
+
+
+def _first_per_period(copies: DataFrame, identity: list[str], arrival: str, gap: int) -> DataFrame:
+    """Each change's first copy in each period of ``gap`` microseconds, as only that one can pass.
+
+    ``_last`` is when the period's last copy came, and ``_previous`` the same for the period before.
+    """
+    ingested = F.unix_micros(INGESTED_AT)
+    timed = copies.withColumn("_period", ingested - F.pmod(ingested, gap))
+    order = F.struct(INGESTED_AT, arrival)
+    firsts = least_per_key(timed, [*identity, "_period"], order, _last=F.max(ingested))
+    previous = F.lag("_last").over(Window.partitionBy(identity).orderBy("_period"))
+    return firsts.withColumn("_previous", previous)
+
+
+def _memory(
+    spark: SparkSession, checkpoint: str, feed: Feed, identity: Sequence[str], **more: str
+) -> KeyedTable:
+    types = feed.columns | BRONZE_STAMPS | more
+    schema = ", ".join(f"{name} {types[name]}" for name in (*identity, *more))
+    return KeyedTable(spark, f"{checkpoint}/seen", identity, schema).ensure()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.feed import Feed
@@ -12,9 +13,18 @@ from millrace.operators.filters import filter_ops
 from millrace.operators.metrics import METRICS, SALE_MEASURES, Measures, sales_metrics
 from millrace.operators.stamps import AGGREGATED_AT, stamp_aggregated
 from millrace.operators.tallies import adjust_tallies, tally
+from millrace.sources.files import Intake, Source
 from millrace.sources.keyed_table import ADDED, VERSION, KeyedTable
-from millrace.sources.tables import Mark, read_table_stream
-from millrace.streaming.batches import DEFAULT_TRIGGER, Reporter, for_each_batch, log_batch
+from millrace.sources.marks import Mark
+from millrace.sources.tables import follow_table, read_table_stream
+from millrace.streaming.batches import (
+    DEFAULT_TRIGGER,
+    Outcome,
+    Reporter,
+    for_each_batch,
+    log_batch,
+    start_batches,
+)
 from millrace.streaming.silver import silver_table, start_ordered_merge
 
 # Gold's defaults: how often it runs, the relative standard deviation of estimated orders, and after
@@ -26,41 +36,51 @@ COMPACT_EVERY = 10
 # Maintained gold marks each write with the silver version that it reflects.
 _SILVER = "silver"
 
+# Column names, or expressions by the names that they get.
+Grouping = Sequence[str] | Mapping[str, Column]
+
 
 def read_gold(spark: SparkSession, path: str, by: Sequence[str]) -> DataFrame:
     """Each group's metrics and when they were last written."""
     return KeyedTable(spark, path, by).read().select(*by, *METRICS, AGGREGATED_AT)
 
 
+def is_level_with(spark: SparkSession, gold: str, silver: str) -> bool:
+    """Whether maintained gold reflects silver's newest version."""
+    return KeyedTable(spark, gold, []).position(_SILVER) == KeyedTable(spark, silver, []).version()
+
+
 def start_running_totals(
     spark: SparkSession,
     sales: str,
     gold: str,
     checkpoint: str,
     feed: Feed,
-    by: Sequence[str],
+    by: Grouping,
     *,
     measures: Measures = SALE_MEASURES,
     rsd: float = ORDERS_RSD,
     compact_every: int = COMPACT_EVERY,
+    intake: Intake = Intake(),
     trigger: str = GOLD_TRIGGER,
     report: Reporter = log_batch,
 ) -> StreamingQuery:
-    """Aggregate an append-only table of sales, upserting the totals of the groups a batch changed.
+    """Aggregate a table that only gains sales, upserting the totals of the groups a batch changed.
 
     The state is a fixed-size sketch and a sum per group, so orders are estimated and nothing can be
-    taken back. For a silver table with updates and deletes, see :class:`MaintainedTotals`.
+    taken back: the stream fails at an update or delete. For those, see :class:`MaintainedTotals`.
     """
-    stream = filter_ops(read_table_stream(spark, sales, feed.schema()), feed)
-    totals = stamp_aggregated(sales_metrics(stream, by, rsd, measures))
-    table = KeyedTable(spark, gold, by, totals.schema).ensure()
+    stream = filter_ops(read_table_stream(spark, sales, feed.schema(), checkpoint, intake), feed)
+    totals = sales_metrics(stream.withColumns(_expressions(by)), list(by), rsd, measures)
+    totals = stamp_aggregated(totals)
+    table = KeyedTable(spark, gold, list(by), totals.schema).ensure()
 
     def merge(batch: DataFrame, mark: Mark) -> None:
         table.upsert(batch, mark)
-        if mark.position % compact_every == 0:
-            table.compact()
+        if mark.position % compact_every == 0 and table.has_patches():
+            table.compact(table.keys)
 
-    return for_each_batch(totals, merge, checkpoint, "gold", trigger, report, cache=True)
+    return for_each_batch(Source(totals), merge, checkpoint, "gold", trigger, report, cache=True)
 
 
 class MaintainedTotals:
@@ -76,7 +96,7 @@ class MaintainedTotals:
         silver: str,
         gold: str,
         feed: Feed,
-        by: Mapping[str, Column],
+        by: Grouping,
         measures: Measures = SALE_MEASURES,
     ) -> None:
         if list(feed.keys) != [measures.order]:
@@ -84,7 +104,7 @@ class MaintainedTotals:
         self._spark = spark
         self._silver_path = silver
         self._feed = feed
-        self._by = dict(by)
+        self._by = _expressions(by)
         self._measures = measures
         self._silver = silver_table(spark, silver, feed).ensure()
         self._gold = KeyedTable(spark, gold, list(by), self._tally(self._silver.read()).schema)
@@ -109,20 +129,31 @@ class MaintainedTotals:
             self._gold.merge(moved, lambda old: self._adjust(old, moved), mark)
 
     def start(
-        self, checkpoint: str, *, trigger: str = GOLD_TRIGGER, report: Reporter = log_batch
+        self,
+        checkpoint: str,
+        *,
+        intake: Intake = Intake(),
+        trigger: str = GOLD_TRIGGER,
+        report: Reporter = log_batch,
     ) -> StreamingQuery:
         """Follow silver as a stream of its own, catching up whenever new patches have appeared."""
+
+        def handle(patches: DataFrame, mark: Mark) -> Outcome:
+            self.catch_up()
+            return Outcome(patches.count())
+
         self.catch_up()
-        patches = read_table_stream(self._spark, self._silver.patches_path, f"{VERSION} bigint")
-        return for_each_batch(
-            patches, lambda batch, mark: self.catch_up(), checkpoint, "gold", trigger, report
-        )
+        # The patches only wake the stream, which always goes all the way to the newest version.
+        unlimited = intake._replace(max_files=None)
+        source = follow_table(self._spark, self._silver.patches_path, f"{VERSION} bigint", unlimited)
+        return start_batches(source, handle, checkpoint, "gold", trigger, report)
 
     def start_with_silver(
         self,
         bronze: str,
         checkpoint: str,
         *,
+        intake: Intake = Intake(),
         trigger: str = DEFAULT_TRIGGER,
         report: Reporter = log_batch,
     ) -> StreamingQuery:
@@ -138,6 +169,7 @@ class MaintainedTotals:
             checkpoint,
             self._feed,
             after_merge=self.catch_up,
+            intake=intake,
             trigger=trigger,
             report=report,
         )
@@ -151,3 +183,7 @@ class MaintainedTotals:
     def _adjust(self, tallies: DataFrame, moved: DataFrame) -> DataFrame:
         adjusted = adjust_tallies(tallies, moved, list(self._by), self._measures, VERSION, ADDED)
         return stamp_aggregated(adjusted)
+
+
+def _expressions(by: Grouping) -> dict[str, Column]:
+    return dict(by) if isinstance(by, Mapping) else {name: F.col(name) for name in by}

@@ -11,10 +11,11 @@ from millrace.functions.conditions import differs
 from millrace.operators.filters import sequenced_changes
 from millrace.operators.history import ENDED_BY, VALID_FROM, VALID_TO, with_validity
 from millrace.operators.joins import lookup_join
+from millrace.sources.files import Intake
 from millrace.sources.keyed_table import KeyedTable
-from millrace.sources.tables import Mark
+from millrace.sources.marks import Mark
 from millrace.streaming.batches import DEFAULT_TRIGGER, Reporter, cached, for_each_batch, log_batch
-from millrace.streaming.bronze import read_bronze_stream
+from millrace.streaming.bronze import follow_bronze
 
 
 def read_history(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
@@ -30,6 +31,7 @@ def start_history(
     checkpoint: str,
     feed: Feed,
     *,
+    intake: Intake = Intake(),
     trigger: str = DEFAULT_TRIGGER,
     report: Reporter = log_batch,
 ) -> StreamingQuery:
@@ -39,7 +41,8 @@ def start_history(
     only those whose end moves are written again.
     """
     table = _history_table(spark, path, feed).ensure()
-    changes = sequenced_changes(read_bronze_stream(spark, bronze, feed), feed).select(*feed.columns)
+    log = follow_bronze(spark, bronze, feed, intake)
+    changes = log.transform(lambda rows: sequenced_changes(rows, feed).select(*feed.columns))
     ending = F.struct(VALID_TO, ENDED_BY)
 
     def merge(batch: DataFrame, mark: Mark) -> None:

@@ -14,11 +14,12 @@ from millrace.functions.times import event_instant, microseconds, utc_hour
 from millrace.operators.filters import drop_null_keys, filter_ops
 from millrace.operators.metrics import EXACT_REVENUE, SALE_MEASURES, Measures, total_revenue
 from millrace.operators.stamps import INGESTED_AT
+from millrace.sources.files import Intake
 from millrace.sources.keyed_table import KeyedTable
-from millrace.sources.tables import Mark
-from millrace.streaming.batches import DEFAULT_TRIGGER, Reporter, for_each_batch, log_batch
-from millrace.streaming.bronze import read_bronze_stream
-from millrace.streaming.dedup import first_seen
+from millrace.sources.marks import Mark
+from millrace.streaming.batches import DEFAULT_TRIGGER, Reporter, log_batch, start_batches
+from millrace.streaming.bronze import follow_bronze
+from millrace.streaming.dedup import on_first_seen
 
 
 def read_hourly_sales(spark: SparkSession, path: str) -> DataFrame:
@@ -36,6 +37,7 @@ def start_hourly_sales(
     *,
     grace: timedelta = timedelta(hours=2),
     measures: Measures = SALE_MEASURES,
+    intake: Intake = Intake(),
     trigger: str = DEFAULT_TRIGGER,
     report: Reporter = log_batch,
 ) -> StreamingQuery:
@@ -47,27 +49,31 @@ def start_hourly_sales(
     table = _hourly_table(spark, path).ensure()
     hour = utc_hour(event_instant(event_time))
     deadline = F.unix_micros(hour) + microseconds(timedelta(hours=1) + grace)
-    creates = filter_ops(read_bronze_stream(spark, bronze, feed), feed, [CREATE]).select(
-        *feed.keys,
-        feed.arrival,
-        hour.alias("hour_start"),
-        (F.unix_micros(INGESTED_AT) > deadline).alias("is_late"),
-        measures.amount().alias("amount"),
-    )
-    sales = first_seen(drop_null_keys(creates, [*feed.keys, "hour_start"]), feed.keys, feed.arrival)
-    additions = sales.selectExpr(
-        "hour_start",
-        "if(is_late, 0L, 1L) AS total_orders",
-        f"if(is_late, NULL, amount) AS {EXACT_REVENUE}",
-        "if(is_late, 1L, 0L) AS late_orders",
-    )
     sums = [F.sum(name).alias(name) for name in ("total_orders", "late_orders")]
     sums.append(money.total(F.col(EXACT_REVENUE)).alias(EXACT_REVENUE))
 
-    def add(batch: DataFrame, mark: Mark) -> None:
-        table.merge(batch, lambda old: old.union(batch).groupBy("hour_start").agg(*sums), mark)
+    def timed_creates(rows: DataFrame) -> DataFrame:
+        creates = filter_ops(rows, feed, [CREATE]).select(
+            *feed.keys,
+            feed.arrival,
+            hour.alias("hour_start"),
+            (F.unix_micros(INGESTED_AT) > deadline).alias("is_late"),
+            measures.amount().alias("amount"),
+        )
+        return drop_null_keys(creates, [*feed.keys, "hour_start"])
 
-    return for_each_batch(additions, add, checkpoint, "hourly sales", trigger, report, cache=True)
+    def add(sales: DataFrame, mark: Mark) -> None:
+        new = sales.selectExpr(
+            "hour_start",
+            "if(is_late, 0L, 1L) AS total_orders",
+            f"if(is_late, NULL, amount) AS {EXACT_REVENUE}",
+            "if(is_late, 1L, 0L) AS late_orders",
+        )
+        table.merge(new, lambda old: old.union(new).groupBy("hour_start").agg(*sums), mark)
+
+    source = follow_bronze(spark, bronze, feed, intake).transform(timed_creates)
+    handle = on_first_seen(spark, checkpoint, feed, feed.keys, add)
+    return start_batches(source, handle, checkpoint, "hourly sales", trigger, report)
 
 
 def _hourly_table(spark: SparkSession, path: str) -> KeyedTable:

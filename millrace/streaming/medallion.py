@@ -3,28 +3,31 @@
 ::
 
     <base>/landing
-    <base>/generations/<n>/{bronze,silver,gold,checkpoints}
+    <base>/generations/<n>/{bronze,quarantine,silver,applied,gold,checkpoints}
 
 The newest generation is the live one. A full refresh builds the next and deletes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.feed import Feed
 from millrace.folders import Folder
-from millrace.operators.latest import first_seen_rows, latest_changes
+from millrace.operators.filters import keyed_changes
+from millrace.operators.latest import latest_changes
 from millrace.operators.metrics import SALE_MEASURES, Measures
 from millrace.operators.quality import Check, Gate, quality_gate, validate_suite
 from millrace.operators.stamps import stamp_processed
+from millrace.sources.files import Intake
+from millrace.sources.merges import counted_changes, first_seen_outcomes, outcome_rows
+from millrace.sources.tables import append_part
 from millrace.streaming.batches import (
     AVAILABLE_NOW,
     DEFAULT_TRIGGER,
@@ -34,15 +37,11 @@ from millrace.streaming.batches import (
     wait_for_first_trigger,
 )
 from millrace.streaming.bronze import read_bronze, start_bronze_ingest
-from millrace.streaming.gold import GOLD_TRIGGER, MaintainedTotals, read_gold
-from millrace.streaming.silver import (
-    read_silver,
-    silver_table,
-    start_first_seen_merge,
-    start_ordered_merge,
-)
+from millrace.streaming.gold import GOLD_TRIGGER, MaintainedTotals, read_gold, start_running_totals
+from millrace.streaming.quarantine import Quarantine
+from millrace.streaming.silver import read_silver, silver_table, start_merge
 
-# The two stretches of a generation's bronze: what its full refresh ingested, and what came after.
+# The two stretches of a refreshed bronze: what the refresh ingested, and what came after.
 _REBUILT, _STREAMED = "bronze/rebuilt", "bronze/streamed"
 
 
@@ -61,35 +60,44 @@ class Medallion:
     """Three streams, each with its own checkpoint, that are connected only through their tables.
 
     Attributes:
-        by: The columns that gold groups by.
+        by: The columns that gold groups by, or expressions over silver by their names.
         measures: The columns that gold counts and sums.
         first_seen: Apply only the first change per key and op, in order of arrival. By default the
-            change with the feed's highest sequence wins.
-        checks: What every bronze batch must pass before it is merged in order.
+            change with the highest sequence wins, and among those without one the last to arrive.
+        require_sequence: Skip changes without a sequence instead, with a warning.
+        checks: What bronze's rows must pass before they are merged.
+        quarantining: Set the rows that fail a check aside. By default they halt the chain.
+        running_gold: Add every applied create and update to gold, with estimated orders, and never
+            take anything back. By default gold equals the totals of silver's current rows.
         landing: Where events land, if not in ``<base>/landing``.
+        existing: Tables to take over as 'bronze', 'silver' or 'gold', until a full refresh.
+        intake: How each stream takes its files.
     """
 
     spark: SparkSession
     base: str
     feed: Feed
-    by: Sequence[str]
+    by: Sequence[str] | Mapping[str, Column]
     measures: Measures = SALE_MEASURES
     first_seen: bool = False
+    require_sequence: bool = False
     checks: Sequence[Check] = ()
+    quarantining: bool = False
+    running_gold: bool = False
     landing: str | None = None
+    existing: Mapping[str, str] = field(default_factory=dict)
+    intake: Intake = Intake()
     report: Reporter = log_batch
 
-    def __post_init__(self) -> None:
-        if self.first_seen and self.checks:
-            raise ValueError("the first-seen merge drops rows before a check could see them")
-
     @property
     def landing_path(self) -> str:
         return self.landing or f"{self.base}/landing"
 
     def path(self, layer: str) -> str:
-        """Where the live generation keeps 'bronze', 'silver' or 'gold'."""
-        return f"{self._live()}/{layer}"
+        """Where the live generation keeps a layer, such as 'bronze', 'silver' or 'gold'."""
+        number = self._newest_generation()
+        own = f"{self._generation(number).path}/{layer}"
+        return own if number else self.existing.get(layer, own)
 
     def bronze(self) -> DataFrame:
         return read_bronze(self.spark, self.path("bronze"), self.feed)
@@ -98,7 +106,10 @@ class Medallion:
         return read_silver(self.spark, self.path("silver"), self.feed)
 
     def gold(self) -> DataFrame:
-        return read_gold(self.spark, self.path("gold"), self.by)
+        return read_gold(self.spark, self.path("gold"), list(self.by))
+
+    def quarantine(self) -> Quarantine:
+        return Quarantine(self.spark, self.path("quarantine"), self.feed, self.checks)
 
     @contextmanager
     def running(self, triggers: Triggers = Triggers()) -> Iterator[list[StreamingQuery]]:
@@ -124,50 +135,74 @@ class Medallion:
     def full_refresh(self) -> None:
         """Rebuild all layers from the landing folder alone, while no streams are running.
 
-        Readers switch to the three new tables at once, and only if bronze passed its checks and
-        all of them were written.
+        Readers switch to the new tables at once, and only if bronze passed its checks and all of
+        them were written. Running gold alone is built just after the switch.
         """
+        feed = self._merged_feed()
         with self._generation(self._newest_generation() + 1).staged() as root:
-            # One batch holds the whole folder. Its new checkpoint lists the files, so that streams
-            # started afterwards don't ingest them a second time.
-            self._start_bronze(root, _REBUILT, AVAILABLE_NOW).awaitTermination()
-            log = read_bronze(self.spark, f"{root}/bronze", self.feed)
-            if self.checks:
+            # The new checkpoint lists the files, so that streams started afterwards don't ingest
+            # them a second time.
+            paths = self.landing_path, f"{root}/{_REBUILT}", f"{root}/checkpoints/bronze"
+            ingest = start_bronze_ingest(self.spark, *paths, feed, **self._options(AVAILABLE_NOW))
+            ingest.awaitTermination()
+            log = read_bronze(self.spark, f"{root}/bronze", feed)
+            at_most = log.count()
+            if self.quarantining:
+                log, _ = Quarantine(self.spark, f"{root}/quarantine", feed, self.checks).screen(log)
+            elif self.checks:
                 quality_gate(validate_suite(log, self.checks))
-            rebuild = first_seen_rows if self.first_seen else latest_changes
-            silver = silver_table(self.spark, f"{root}/silver", self.feed)
-            silver.overwrite(stamp_processed(rebuild(log, self.feed)))
-            self._totals(root).catch_up()
+            if self.first_seen:
+                outcomes = first_seen_outcomes(keyed_changes(log, feed), feed)
+                rows, applied = outcome_rows(outcomes, feed), counted_changes(outcomes, feed)
+            else:
+                rows = applied = latest_changes(log, feed)
+            silver = silver_table(self.spark, f"{root}/silver", feed)
+            silver.overwrite(stamp_processed(rows), row_count=at_most)
+            if self.running_gold:
+                append_part(applied, f"{root}/applied", "rebuilt")
+            else:
+                self._totals(f"{root}/silver", f"{root}/gold").catch_up()
+        if self.running_gold:
+            self._start_gold(AVAILABLE_NOW).awaitTermination()
 
     def _start_streams(self, triggers: Triggers) -> Iterator[StreamingQuery]:
         """Start each stream only when it is asked for."""
-        root = self._live()
-        yield self._start_bronze(root, _STREAMED, triggers.bronze)
-        yield self._start_silver(root, triggers.silver)
-        checkpoint = f"{root}/checkpoints/gold"
-        yield self._totals(root).start(checkpoint, trigger=triggers.gold, report=self.report)
-
-    def _start_bronze(self, root: str, bronze: str, trigger: str) -> StreamingQuery:
-        paths = self.landing_path, f"{root}/{bronze}", f"{root}/checkpoints/bronze"
-        return start_bronze_ingest(
-            self.spark, *paths, self.feed, trigger=trigger, report=self.report
+        # Silver already reflects what a refresh ingested.
+        bronze = self.path(_STREAMED if self._newest_generation() else "bronze")
+        paths = self.landing_path, bronze, self.path("checkpoints/bronze")
+        yield start_bronze_ingest(self.spark, *paths, self.feed, **self._options(triggers.bronze))
+        yield start_merge(
+            self.spark,
+            bronze,
+            self.path("silver"),
+            self.path("checkpoints/silver"),
+            self._merged_feed(),
+            first_seen=self.first_seen,
+            before_merge=Gate(self.checks) if self.checks and not self.quarantining else None,
+            quarantine=self.quarantine() if self.quarantining else None,
+            applied_log=self.path("applied") if self.running_gold else None,
+            **self._options(triggers.silver),
         )
+        yield self._start_gold(triggers.gold)
+
+    def _start_gold(self, trigger: str) -> StreamingQuery:
+        gold, checkpoint = self.path("gold"), self.path("checkpoints/gold")
+        options = self._options(trigger)
+        if not self.running_gold:
+            return self._totals(self.path("silver"), gold).start(checkpoint, **options)
+        paths = self.path("applied"), gold, checkpoint
+        return start_running_totals(
+            self.spark, *paths, self.feed, self.by, measures=self.measures, **options
+        )
+
+    def _totals(self, silver: str, gold: str) -> MaintainedTotals:
+        return MaintainedTotals(self.spark, silver, gold, self.feed, self.by, self.measures)
+
+    def _merged_feed(self) -> Feed:
+        return replace(self.feed, requires_sequence=self.require_sequence)
 
-    def _start_silver(self, root: str, trigger: str) -> StreamingQuery:
-        # Silver already reflects what a refresh ingested, but first-seen state must learn of it.
-        bronze = "bronze" if self.first_seen else _STREAMED
-        paths = f"{root}/{bronze}", f"{root}/silver", f"{root}/checkpoints/silver"
-        start = start_first_seen_merge if self.first_seen else start_ordered_merge
-        gate = {"before_merge": Gate(self.checks)} if self.checks else {}
-        return start(self.spark, *paths, self.feed, **gate, trigger=trigger, report=self.report)
-
-    def _totals(self, root: str) -> MaintainedTotals:
-        by = {name: F.col(name) for name in self.by}
-        paths = f"{root}/silver", f"{root}/gold"
-        return MaintainedTotals(self.spark, *paths, self.feed, by, self.measures)
-
-    def _live(self) -> str:
-        return self._generation(self._newest_generation()).path
+    def _options(self, trigger: str) -> dict[str, object]:
+        return {"intake": self.intake, "trigger": trigger, "report": self.report}
 
     def _newest_generation(self) -> int:
         return max(map(int, Folder.at(self.spark, f"{self.base}/generations").names()), default=0)

@@ -14,12 +14,17 @@ from millrace.feed import CREATE, DELETE, Feed
 from millrace.folders import Folder
 from millrace.functions.times import microseconds, period_number
 from millrace.operators.filters import filter_ops, sequenced_changes
-from millrace.operators.stamps import INGESTED_AT
+from millrace.operators.joins import lookup_join
+from millrace.operators.stamps import BRONZE_STAMPS, INGESTED_AT
+from millrace.sources.files import Intake
 from millrace.sources.keyed_table import KeyedTable
-from millrace.sources.tables import Mark, append_part
-from millrace.streaming.batches import DEFAULT_TRIGGER, Reporter, for_each_batch, log_batch
-from millrace.streaming.bronze import read_bronze_stream
-from millrace.streaming.dedup import first_seen
+from millrace.sources.marks import Mark
+from millrace.sources.tables import append_part
+from millrace.streaming.batches import DEFAULT_TRIGGER, Reporter, log_batch, start_batches
+from millrace.streaming.bronze import follow_bronze
+from millrace.streaming.dedup import on_first_seen
+
+_CREATES_PER_SALT = 200
 
 
 def start_quick_deletes(
@@ -31,6 +36,7 @@ def start_quick_deletes(
     details: Sequence[str],
     *,
     within: timedelta = timedelta(hours=1),
+    intake: Intake = Intake(),
     trigger: str = DEFAULT_TRIGGER,
     report: Reporter = log_batch,
 ) -> StreamingQuery:
@@ -40,40 +46,54 @@ def start_quick_deletes(
     the batch that brings the second of the two, whichever that is.
     """
     feed = feed.narrowed(*details)
-    changes = sequenced_changes(read_bronze_stream(spark, bronze, feed), feed)
-    changes = first_seen(changes, [*feed.keys, feed.sequence], feed.arrival)
     period = period_number(INGESTED_AT, math.ceil(within.total_seconds()))
-    events = filter_ops(changes, feed, [CREATE, DELETE]).withColumn("_period", period)
-
-    bucket = [*feed.keys, "_period"]
-    earlier = KeyedTable(spark, f"{checkpoint}/events", [*bucket, feed.sequence], events.schema)
-    earlier.ensure()
+    # The period leads the key, so a batch reads only the stretches of time that it reaches into.
+    bucket = ["_period", *feed.keys]
+    schema = feed.schema(**BRONZE_STAMPS, _period="bigint")
+    earlier = KeyedTable(spark, f"{checkpoint}/events", [*bucket, feed.sequence], schema).ensure()
     Folder.at(spark, path).create()
 
-    def pair_up(batch: DataFrame, mark: Mark) -> None:
-        nearby = earlier.rows_for(_in_adjacent_periods(batch), bucket)
+    def pair_up(changes: DataFrame, mark: Mark) -> None:
+        events = filter_ops(changes, feed, [CREATE, DELETE]).withColumn("_period", period)
+        nearby = earlier.rows_for(_in_adjacent_periods(events), bucket).hint("rebalance")
         candidates = nearby.withColumn("_is_new", F.lit(False))
-        candidates = candidates.union(batch.withColumn("_is_new", F.lit(True)))
+        candidates = candidates.unionByName(events.withColumn("_is_new", F.lit(True)))
         # Pairs first: once the batch is among the earlier events, it would pair up twice.
         append_part(_new_pairs(candidates, feed, within), path, mark)
-        earlier.upsert(batch, mark)
+        earlier.upsert(events, mark)
 
-    return for_each_batch(events, pair_up, checkpoint, "quick deletes", trigger, report, cache=True)
+    source = follow_bronze(spark, bronze, feed, intake)
+    source = source.transform(lambda rows: sequenced_changes(rows, feed))
+    handle = on_first_seen(spark, checkpoint, feed, [*feed.keys, feed.sequence], pair_up)
+    return start_batches(source, handle, checkpoint, "quick deletes", trigger, report)
 
 
 def _new_pairs(events: DataFrame, feed: Feed, within: timedelta) -> DataFrame:
-    """Join on key and period, so that a busy key's events meet only their neighbours in time."""
+    """Join on key and period, so that a busy key's events meet only their neighbours in time.
+
+    Where even these are many, the creates are salted and the deletes go to every salt. The pairs
+    far outnumber the events, so the number of tasks is set here and not left to the events' size.
+    """
+    bucket = ["_period", *feed.keys]
     creates = filter_ops(events, feed, [CREATE]).withColumnRenamed(feed.sequence, "create_seq")
     deletes = _in_adjacent_periods(filter_ops(events, feed, [DELETE])).select(
-        *feed.keys,
-        "_period",
+        *bucket,
         F.col(feed.sequence).alias("delete_seq"),
         F.col(INGESTED_AT).alias("_deleted_at"),
         F.col("_is_new").alias("_delete_is_new"),
     )
+    salts = creates.groupBy(bucket).agg(F.ceil(F.count("*") / _CREATES_PER_SALT).alias("_salts"))
+    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def salted(rows: DataFrame, salt: str) -> DataFrame:
+        rows = lookup_join(rows, salts, bucket).withColumn("_salt", F.expr(salt))
+        return rows.drop("_salts").repartition(tasks, *bucket, "_salt")
+
+    creates = salted(creates, "pmod(xxhash64(create_seq), _salts)")
+    deletes = salted(deletes, "explode(sequence(0L, _salts - 1))")
     apart = F.abs(F.unix_micros(INGESTED_AT) - F.unix_micros("_deleted_at"))
     return (
-        creates.join(deletes, [*feed.keys, "_period"])
+        creates.join(deletes, [*bucket, "_salt"])
         .where("delete_seq > create_seq AND (_is_new OR _delete_is_new)")
         .where(apart <= microseconds(within))
         .select(*feed.keys, "create_seq", "delete_seq", *feed.values)

@@ -1,11 +1,15 @@
 """Bronze to silver: a stream of changes keeps a table of current rows.
 
-Per micro-batch, silver is scanned once for the batch's keys and only those keys are written.
+Per micro-batch, only the batch's keys are looked up and only those that change are written. The
+table is the only state.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,15 +17,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.feed import Feed
 from millrace.operators.extracts import snapshot_changes
-from millrace.operators.filters import keyed_changes, sequenced_changes
-from millrace.operators.latest import greatest_per_key
-from millrace.operators.merge import merge_in_arrival_order
+from millrace.operators.filters import is_sequenced
 from millrace.operators.stamps import BRONZE_STAMPS, SILVER_STAMPS, stamp_processed
+from millrace.sources.files import Intake
 from millrace.sources.keyed_table import KeyedTable
-from millrace.sources.tables import Mark
-from millrace.streaming.batches import DEFAULT_TRIGGER, Reporter, cached, for_each_batch, log_batch
-from millrace.streaming.bronze import read_bronze_stream
-from millrace.streaming.dedup import first_seen
+from millrace.sources.marks import Mark
+from millrace.sources.merges import SEEN_OPS, is_tombstone, merge_first_seen, merge_in_order
+from millrace.sources.tables import append_part
+from millrace.streaming.batches import DEFAULT_TRIGGER, Outcome, Reporter, log_batch, start_batches
+from millrace.streaming.bronze import follow_bronze
+from millrace.streaming.quarantine import Quarantine
+
+log = logging.getLogger(__name__)
 
 # The source layer of rows loaded from an extract, and the mark under which its cut is kept.
 EXTRACT = "extract"
@@ -29,13 +36,13 @@ EXTRACT = "extract"
 
 def silver_table(spark: SparkSession, path: str, feed: Feed) -> KeyedTable:
     """The table under its declared schema: the feed's flat change and the audit columns."""
-    return KeyedTable(spark, path, feed.keys, feed.schema(**BRONZE_STAMPS, **SILVER_STAMPS))
+    schema = feed.schema(**BRONZE_STAMPS, **SILVER_STAMPS, **{SEEN_OPS: "string"})
+    return KeyedTable(spark, path, feed.keys, schema)
 
 
 def read_silver(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
-    """The current rows, without the tombstones that the ordered merge keeps for deleted keys."""
-    is_tombstone = feed.is_delete() & F.isnotnull(feed.sequence)
-    return silver_table(spark, path, feed).read().where(~is_tombstone)
+    """The current rows, without the tombstones that the merges keep for deleted keys."""
+    return silver_table(spark, path, feed).read().where(~is_tombstone(feed)).drop(SEEN_OPS)
 
 
 def load_extract(extract: DataFrame, position: str, silver: str, feed: Feed) -> None:
@@ -45,74 +52,70 @@ def load_extract(extract: DataFrame, position: str, silver: str, feed: Feed) ->
     it. It is committed together with the rows, and the ordered merge starts after it.
     """
     table = silver_table(extract.sparkSession, silver, feed)
-    if table.version() is None:
-        [cut] = extract.agg(F.max(position)).first()
+    if not table.exists():
+        cut, row_count = extract.agg(F.max(position), F.count("*")).first()
         creates = snapshot_changes(extract, feed).withColumn(feed.sequence, F.lit(cut).cast("long"))
         mark = None if cut is None else Mark(EXTRACT, cut)
-        table.overwrite(stamp_processed(creates, EXTRACT), mark)
+        table.overwrite(stamp_processed(creates, EXTRACT), mark, row_count)
 
 
-def start_ordered_merge(
+def start_merge(
     spark: SparkSession,
     bronze: str,
     silver: str,
     checkpoint: str,
     feed: Feed,
     *,
-    before_merge: Callable[[DataFrame], None] = lambda batch: None,
-    after_merge: Callable[[], None] = lambda: None,
+    first_seen: bool,
+    before_merge: Callable[[DataFrame], None] | None = None,
+    quarantine: Quarantine | None = None,
+    applied_log: str | None = None,
+    after_merge: Callable[[], None] | None = None,
+    intake: Intake = Intake(),
     trigger: str = DEFAULT_TRIGGER,
     report: Reporter = log_batch,
 ) -> StreamingQuery:
-    """Keep each key at its highest-sequence change, however late, often or unordered changes come.
-
-    A delete stays as a tombstone, so that an older update can't revive the key. Stored rows without
-    a sequence are older than any change. The table is the only state.
+    """Merge bronze into silver, which is created or, if it is plain Parquet, taken over.
 
     Args:
+        first_seen: Apply only the first create, update and delete of each key, in order of arrival.
+            This needs no sequence numbers, but takes a second update for a redelivery and loses
+            it. Otherwise each key is kept at its highest-sequence change, however late, often or
+            unordered changes come, and stored rows without a sequence are older than any change.
         before_merge: Sees each batch first. If it raises, as a :class:`Gate` does, the stream halts
             with the batch uncommitted, and a restart meets it again.
+        quarantine: Takes the rows that fail its checks, which then play no part in the merge.
+        applied_log: An append-only table that gets the changes that take effect.
         after_merge: Runs once a batch is in silver, also if a replay found it there already.
     """
     table = silver_table(spark, silver, feed).ensure()
-    stream = read_bronze_stream(spark, bronze, feed)
+    source = follow_bronze(spark, bronze, feed, intake).transform(stamp_processed)
+    is_usable = is_sequenced(feed)
+    lacks_sequence = is_sequenced(replace(feed, requires_sequence=False)) & ~is_usable
     if (cut := table.position(EXTRACT)) is not None:
-        stream = stream.where(F.isnull(feed.sequence) | (F.col(feed.sequence) > cut))
-
-    def merge(batch: DataFrame, mark: Mark) -> None:
-        before_merge(batch)
-        changes = sequenced_changes(batch, feed)
-        table.merge(
-            changes,
-            lambda old: greatest_per_key(old.unionByName(changes), feed.keys, feed.precedence()),
-            mark,
-        )
-        after_merge()
-
-    return for_each_batch(stamp_processed(stream), merge, checkpoint, "silver", trigger, report)
-
-
-def start_first_seen_merge(
-    spark: SparkSession,
-    bronze: str,
-    silver: str,
-    checkpoint: str,
-    feed: Feed,
-    *,
-    trigger: str = DEFAULT_TRIGGER,
-    report: Reporter = log_batch,
-) -> StreamingQuery:
-    """Apply only the first create, update and delete of each key, in order of arrival.
-
-    This needs no sequence numbers, but takes a second update for a redelivery and loses it.
-    """
-    table = silver_table(spark, silver, feed).ensure()
-    changes = keyed_changes(read_bronze_stream(spark, bronze, feed), feed)
-    firsts = stamp_processed(first_seen(changes, [*feed.keys, feed.op], feed.arrival))
-
-    def merge(batch: DataFrame, mark: Mark) -> None:
-        # Spark shares no work downstream of a cached batch, so the matches are cached as well.
-        with cached(table.rows_for(batch)) as (old, _):
-            table.replace(old, merge_in_arrival_order(old, batch, feed), mark)
-
-    return for_each_batch(firsts, merge, checkpoint, "silver", trigger, report, cache=True)
+        is_usable &= F.isnull(feed.sequence) | (F.col(feed.sequence) > cut)
+    counts = F.count("*"), F.count_if(is_usable), F.count_if(lacks_sequence)
+
+    def merge(batch: DataFrame, mark: Mark) -> Outcome:
+        batch, quarantined = quarantine.screen(batch, mark) if quarantine else (batch, 0)
+        received, applied, unsequenced = batch.agg(*counts).first()
+        if not received:
+            return Outcome(0, 0, quarantined)
+        if before_merge:
+            before_merge(batch)
+        witness = partial(append_part, path=applied_log, name=mark) if applied_log else None
+        if first_seen:
+            applied = merge_first_seen(table, batch, feed, mark, witness)
+        else:
+            if unsequenced:
+                log.warning("%d changes are skipped for lack of %s", unsequenced, feed.sequence)
+            merge_in_order(table, batch.where(is_usable), feed, mark, witness)
+        if after_merge:
+            after_merge()
+        return Outcome(applied, received - applied, quarantined)
+
+    return start_batches(source, merge, checkpoint, "silver", trigger, report)
+
+
+start_ordered_merge = partial(start_merge, first_seen=False)
+start_first_seen_merge = partial(start_merge, first_seen=True)

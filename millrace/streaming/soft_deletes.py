@@ -9,10 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from millrace.feed import Feed
 from millrace.operators.filters import sequenced_changes
 from millrace.operators.joins import lookup_join
+from millrace.sources.files import Intake
 from millrace.sources.keyed_table import KeyedTable
-from millrace.sources.tables import Mark
+from millrace.sources.marks import Mark
 from millrace.streaming.batches import DEFAULT_TRIGGER, Reporter, for_each_batch, log_batch
-from millrace.streaming.bronze import read_bronze_stream
+from millrace.streaming.bronze import follow_bronze
 
 IS_DELETED = "is_deleted"
 
@@ -33,6 +34,7 @@ def start_soft_delete_merge(
     checkpoint: str,
     feed: Feed,
     *,
+    intake: Intake = Intake(),
     trigger: str = DEFAULT_TRIGGER,
     report: Reporter = log_batch,
 ) -> StreamingQuery:
@@ -41,10 +43,12 @@ def start_soft_delete_merge(
     A late update below a delete still changes the values, unless it is only a garbled redelivery of
     some delete. The deletes seen so far are kept beside the table to tell the two apart.
     """
-    changes = sequenced_changes(read_bronze_stream(spark, bronze, feed), feed).select(*feed.columns)
+    log = follow_bronze(spark, bronze, feed, intake)
+    changes = log.transform(lambda rows: sequenced_changes(rows, feed).select(*feed.columns))
+    shape = spark.createDataFrame([], feed.schema())
     identity, delivery = [*feed.keys, feed.sequence], [*feed.keys, feed.sequence, feed.arrival]
-    table = KeyedTable(spark, path, feed.keys, _as_rows(changes, feed).schema).ensure()
-    deletes = KeyedTable(spark, f"{path}/deletes", delivery, changes.select(delivery).schema)
+    table = KeyedTable(spark, path, feed.keys, _as_rows(shape, feed).schema).ensure()
+    deletes = KeyedTable(spark, f"{path}/deletes", delivery, shape.select(delivery).schema)
     deletes.ensure()
 
     def merge(batch: DataFrame, mark: Mark) -> None:

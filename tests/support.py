@@ -48,7 +48,11 @@ def bag(rows: DataFrame | pa.Table, *columns: str) -> Counter:
     """The rows as a multiset of tuples, with NaN as text so that it equals itself."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     values = (table.column(name).to_pylist() for name in columns or table.column_names)
-    return Counter(tuple(map(_comparable, row)) for row in zip(*values))
+    return bag_of(zip(*values))
+
+
+def bag_of(rows: Iterable[tuple]) -> Counter:
+    return Counter(tuple(map(_comparable, row)) for row in rows)
 
 
 def assert_rows(rows: DataFrame, *expected: tuple) -> None:
@@ -69,6 +73,22 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_scanned(collected: DataFrame) -> int:
+    """How many rows the file scans of a collected DataFrame produced."""
+    total, pending = 0, [collected._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        kind, children = node.getClass().getSimpleName(), node.children()
+        pending += [children.apply(number) for number in range(children.size())]
+        if kind == "AdaptiveSparkPlanExec":
+            pending.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            pending.append(node.plan())
+        elif kind == "FileSourceScanExec":
+            total += node.longMetric("numOutputRows").value()
+    return total
+
+
 def forget_last_commit(checkpoint: str) -> None:
     """Leave a stream's checkpoint as a crash right after its last batch's writes would."""
     commits = Path(checkpoint, "commits")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -15,11 +16,15 @@ from millrace.cli import main
 from millrace.operators.metrics import Measures
 from millrace.operators.quality import QualityError
 from millrace.plans.medallion import FULL_REFRESH_SQL, medallion_continuous_run
-from millrace.retail import BRONZE_CHECKS, SALES
+from millrace.retail import BRONZE_CHECKS, SALES, by_day, spelling_repairs
+from millrace.sources.files import Intake
+from millrace.sources.landing import read_landing
+from millrace.sources.publish import publish_changes
 from millrace.sources.tables import read_table
-from millrace.streaming.batches import AVAILABLE_NOW, wait_until_idle
+from millrace.streaming.batches import AVAILABLE_NOW, BatchReport, wait_until_idle
 from millrace.streaming.bronze import start_bronze_ingest, start_screened_ingest
 from millrace.streaming.medallion import Medallion, Triggers
+from millrace.streaming.silver import silver_table
 from tests.support import assert_rows, bag, bronze, change, forget_last_commit, run_sql
 
 QUICKLY = Triggers.all("100 milliseconds")
@@ -75,9 +80,9 @@ def test_each_file_is_ingested_once_and_a_wider_feed_keeps_old_rows(spark, tmp_p
 def test_a_backlog_can_be_taken_in_bounded_batches(spark, tmp_path):
     paths, reports = [f"{tmp_path}/{name}" for name in ("in", "out", "state")], []
     land(paths[0], *(event("c", key) for key in "abc"))
-    options = {"max_files": 2, "trigger": AVAILABLE_NOW, "report": reports.append}
+    options = {"intake": Intake(max_files=2), "trigger": AVAILABLE_NOW, "report": reports.append}
     start_bronze_ingest(spark, *paths, SALES, **options).awaitTermination()
-    assert reports == [("bronze", 0, 2), ("bronze", 1, 1)]
+    assert reports == [BatchReport("bronze", 0, 2), BatchReport("bronze", 1, 1)]
 
 
 def test_a_stop_between_dead_letters_and_bronze_repeats_nothing(spark, tmp_path):
@@ -93,6 +98,69 @@ def test_a_stop_between_dead_letters_and_bronze_repeats_nothing(spark, tmp_path)
     assert_rows(read_table(spark, letters).select("reason"), ("bad_number",))
 
 
+def test_every_plain_file_is_accepted_or_rejected_once(spark, tmp_path):
+    landing, log, letters, _ = paths = [f"{tmp_path}/{name} é" for name in "abcd"]
+    pretty, trailing = json.dumps(json.loads(event("c", "a", 1)), indent=2), event("c", "b", 2) + ',"x":1'
+    land(landing, pretty, "", " \n", trailing)
+    Path(landing, "more.jsonl").write_text("".join(f"{event('u', 'z', n)}\n" for n in (7, 5, 6)))
+    start_screened_ingest(spark, *paths, SALES, trigger=AVAILABLE_NOW).awaitTermination()
+    assert [row.seq for row in read_table(spark, log).orderBy("file_no").collect()] == [1, 7, 5, 6]
+    rejected = read_table(spark, letters).orderBy("file_no").drop("file_no").collect()
+    assert rejected == [("blank", ""), ("blank", " \n"), ("malformed", trailing)]
+
+
+def test_files_of_one_second_get_distinct_numbers(spark, tmp_path):
+    for number in range(3000):
+        (file := tmp_path / f"{number}.json").write_text("{}")
+        os.utime(file, (1_000_000, 1_000_000))
+    # Two equal hashes among so many happen once in about 240 folders, and three almost never.
+    assert len(bag(read_landing(spark, str(tmp_path)), "file_no")) >= 2999
+
+
+@pytest.mark.parametrize(
+    "options, quantity",
+    [({}, 3), ({"feed": SALES.by_arrival()}, 39), ({"first_seen": True}, 0)],
+    ids=["sequence", "arrival", "first seen"],
+)
+def test_published_changes_keep_their_order_of_arrival(spark, chain, options, quantity):
+    log = bronze(spark, [change("u", "a", 9 if 3 <= n < 30 else 1, quantity=n) for n in range(40)])
+    chain = replace(chain, **options)
+    publish_changes(log.repartition(3, "file_no"), chain.landing_path, f"{chain.base}/aside", SALES)
+    chain.run_once()
+    assert_rows(chain.silver().select("quantity"), (quantity,))
+
+
+def test_checks_first_seen_merge_and_daily_running_gold_need_no_sequence(chain):
+    reports = []
+    options = {"first_seen": True, "checks": BRONZE_CHECKS, "running_gold": True}
+    chain = replace(chain, by=by_day(), **options, report=reports.append)
+    land(chain.landing_path, event("c", "a", quantity=0), event("c", "a"), event("c", "a"))
+    with pytest.raises(StreamingQueryException, match="quantity_between"):
+        chain.run_once()
+
+    chain = replace(chain, quarantining=True)
+    chain.run_once()
+    assert BatchReport("silver", 0, rows=1, skipped=1, quarantined=1) in reports
+    chain.full_refresh()
+    land(chain.landing_path, event("u", "a", quantity=2), event("d", "a"))
+    chain.run_once()
+    assert_rows(chain.gold().drop("_aggregated_at"), (date(2026, 5, 1), 1, 30.0, 30.0))
+    assert_rows(chain.quarantine().read().select("failed_checks"), ("quantity_between",))
+    assert_rows(chain.silver())
+
+
+def test_only_rows_that_still_fail_stay_in_quarantine(spark, chain):
+    chain = replace(chain, checks=BRONZE_CHECKS, quarantining=True)
+    faulty = event("u", "a", 1, customer_id="c2"), event("c", "b", 1, customer_id=" c3 ")
+    land(chain.landing_path, event("u", "a", 2), *faulty, event("c", "z", 1, customer_id=" guest"))
+    chain.run_once()
+    for _ in range(2):
+        chain.quarantine().replay(spelling_repairs(), silver_table(spark, chain.path("silver"), SALES))
+    chain.run_once()
+    assert_rows(totals(chain), ("C1", 1, 10.0), ("C3", 1, 10.0))
+    assert_rows(chain.quarantine().read().select("customer_id"), (" guest",))
+
+
 def test_running_streams_pick_up_files_and_a_restart_changes_nothing(spark, chain):
     with chain.running(QUICKLY) as streams:
         land(chain.landing_path, event("c", "a", 1), event("c", "b", 2))
@@ -132,16 +200,17 @@ def test_a_refresh_forgets_earlier_tables_and_streams_go_on_from_it(chain, first
     assert_rows(totals(chain), ("C1", 1, revenue))
     assert sorted(Path(chain.landing_path).iterdir()) == landed
 
-    land(chain.landing_path, event("c", "b", 4))
+    land(chain.landing_path, event("c", "b", 4), event("u", "a", 1, quantity=9))
     reports = []
     replace(chain, report=reports.append).run_once()
-    assert ("silver", 0, 2 if first_seen else 1) in reports
-    assert chain.bronze().count() == 3
+    assert BatchReport("silver", 0, *((1, 1) if first_seen else (2, 0))) in reports
+    assert chain.bronze().count() == 4
     assert_rows(totals(chain), ("C1", 2, revenue + 10))
 
 
-def test_without_sequence_numbers_the_last_file_to_land_wins(chain):
-    chain = replace(chain, feed=SALES.by_arrival())
+@pytest.mark.parametrize("feed", [SALES, SALES.by_arrival()], ids=["default", "by arrival"])
+def test_without_sequence_numbers_the_last_file_to_land_wins(chain, feed):
+    chain = replace(chain, feed=feed)
     land(chain.landing_path, event("c", "a"), event("u", "a", quantity=2), event("d", "b"))
     chain.run_once()
     land(chain.landing_path, event("u", "a", quantity=3), event("c", "b"))
@@ -164,7 +233,8 @@ def test_default_triggers_are_ten_ten_and_thirty_seconds():
     assert Triggers() == ("10 seconds", "10 seconds", "30 seconds")
 
 
-def test_a_continuous_run_reports_every_batch(spark, awkward_dir):
+def test_a_continuous_run_reaches_gold_on_its_triggers(spark, awkward_dir, monkeypatch):
+    monkeypatch.delattr(Medallion, "run_once")
     reports = medallion_continuous_run(spark, awkward_dir, QUICKLY).collect()
     by_layer = {layer: [r for r in reports if r.layer == layer] for layer in Triggers._fields}
     assert all(sorted(r.batch_id for r in batches) == [0, 1] for batches in by_layer.values())

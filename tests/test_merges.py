@@ -8,20 +8,17 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from millrace import Feed
+from millrace.folders import scratch_path
 from millrace.operators.extracts import snapshot_changes
 from millrace.operators.filters import drop_null_keys, filter_ops, filter_positive
 from millrace.operators.latest import compact_log, current_rows, latest_changes
-from millrace.operators.merge import (
-    DuplicateKeyError,
-    apply_ordered_changes,
-    merge_changes,
-    merge_in_arrival_order,
-    upsert,
-)
+from millrace.operators.merge import DuplicateKeyError, apply_ordered_changes, merge_changes, upsert
 from millrace.operators.stamps import stamp_aggregated, stamp_ingested, stamp_processed
 from millrace.plans.inputs import load
 from millrace.plans.maintenance import COMPACT_BEFORE
 from millrace.retail import SALES
+from millrace.sources.merges import merge_first_seen
+from millrace.streaming.silver import read_silver, silver_table
 from tests.support import NOON, assert_rows, bag, frame
 
 ITEMS = Feed({"id": "string", "value": "int"}, keys=("id",))
@@ -70,16 +67,21 @@ def test_a_batch_that_holds_a_key_twice_is_refused(spark):
     st.lists(st.tuples(ids, values), min_size=8),
     st.lists(st.tuples(ids, values, st.sampled_from("cud")), min_size=12),
 )
-def test_one_pass_equals_merging_the_changes_one_by_one(spark, stored, changes):
-    expected = stored
+def test_one_pass_equals_merging_the_first_changes_one_by_one(spark, stored, changes):
+    expected, seen = stored, set()
     for key, value, op in changes:
+        if (key, op) in seen:
+            continue
+        seen.add((key, op))
         others = [row for row in expected if row[0] != key]
         copies = 0 if op == "d" else max(1, len(expected) - len(others))
         expected = others + [(key, value)] * copies
 
     batch = frame(spark, f"{BATCH}, file_no bigint", [(*row, n) for n, row in enumerate(changes)])
-    merged = merge_in_arrival_order(frame(spark, TABLE, stored), batch, ITEMS)
-    assert bag(merged, "id", "value") == Counter(expected)
+    path = scratch_path(spark, "items")
+    table = silver_table(spark, path, ITEMS).overwrite(frame(spark, TABLE, stored))
+    assert merge_first_seen(table, batch, ITEMS) == len(seen)
+    assert bag(read_silver(spark, path, ITEMS), "id", "value") == Counter(expected)
 
 
 @few_examples

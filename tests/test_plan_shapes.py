@@ -7,15 +7,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.operators import joins
-from millrace.operators.joins import bloom_prefilter, drop_keys, keep_keys, lookup_join
+from millrace.operators.joins import drop_keys, lookup_join
 from millrace.operators.merge import upsert
 from millrace.operators.quality import validate_suite
 from millrace.plans import envelopes, merges, quality, reports
 from millrace.plans.inputs import load
 from millrace.retail import BRONZE_CHECKS
 from millrace.sources.keyed_table import KeyedTable
-from tests.support import bag, executed_plan, settings
+from tests.support import executed_plan, rows_scanned, settings
 
 # Makes a table of kilobytes count as large and its hot partition as skewed.
 AS_IF_LARGE = {
@@ -72,20 +71,20 @@ def test_a_hot_key_is_split_even_against_a_freshly_grouped_lookup(spark, join):
         assert "skew=true" in executed_plan(join(rows, lookup))
 
 
-def test_a_bloom_filter_loses_no_match_and_passes_few_others(spark):
-    rows = spark.range(200_000).selectExpr("nullif(id, 0) AS id", "CAST(id % 3 AS string) AS part")
-    wanted = rows.where("id IS NULL OR id % 2 = 0").withColumn("id", F.col("id").cast("int"))
-    passed = bag(bloom_prefilter(rows, wanted, ["id", "part"]))
-    assert bag(wanted) <= passed and passed.total() < 100_100
+def test_looking_up_one_key_reads_a_small_fraction_of_a_large_table(spark, tmp_path):
+    rows = spark.range(0, 200_000, numPartitions=2).selectExpr("md5(string(id)) AS key", "id")
+    wanted = spark.sql("SELECT md5('8') AS key")
+    table = KeyedTable(spark, str(tmp_path), ["key"]).overwrite(rows)
+    table.upsert(rows.where("id % 8 = 0"))
+    for rearrange in (lambda: None, table.compact, lambda: table.compact(["key"])):
+        rearrange()
+        found = table.rows_for(wanted)
+        assert [row.id for row in found.collect()] == [8]
+        assert 0 < rows_scanned(found) <= 14_000
 
 
-def test_a_large_table_is_thinned_out_before_it_is_shuffled(spark, monkeypatch):
-    monkeypatch.setattr(joins, "PREFILTER_BYTES", 1000)
-    with settings(spark, AS_IF_LARGE):
-        kept = keep_keys(spark.range(10_000), spark.range(-5, 5), ["id"])
-        plan = executed_plan(kept)
-    assert kept.count() == 5
-    assert re.search("SortMergeJoin.*Exchange hashpartitioning.*BroadcastHashJoin", plan, re.DOTALL)
+def test_a_rollup_copies_no_sale(spark, sample_dir):
+    assert "Expand" not in executed_plan(reports.sales_rollup(spark, sample_dir))
 
 
 def test_a_merge_scans_the_table_once_and_shuffles_only_its_matches(spark, tmp_path, monkeypatch):

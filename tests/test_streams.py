@@ -15,11 +15,12 @@ from millrace.operators.quality import Gate
 from millrace.operators.stamps import stamp_processed
 from millrace.plans.inputs import live_sales, load
 from millrace.retail import BRONZE_CHECKS, SALES
+from millrace.sources.files import Intake
 from millrace.sources.replay import replay_table
 from millrace.sources.tables import append_part, read_table
-from millrace.streaming.batches import AVAILABLE_NOW, BatchReport, for_each_batch
-from millrace.streaming.bronze import read_bronze_stream
-from millrace.streaming.dedup import first_seen, start_first_seen_filter, start_redelivery_filter
+from millrace.streaming.batches import AVAILABLE_NOW, BatchReport, start_batches
+from millrace.streaming.bronze import follow_bronze
+from millrace.streaming.dedup import on_first_seen, start_first_seen_filter, start_redelivery_filter
 from millrace.streaming.gold import MaintainedTotals, read_gold, start_running_totals
 from millrace.streaming.history import read_history, start_history
 from millrace.streaming.hourly import read_hourly_sales, start_hourly_sales
@@ -104,7 +105,7 @@ def test_first_seen_merge_loses_second_updates_and_recreates(run_of):
     run = run_of(start_first_seen_merge)
     run.send(change("c", "a", None), change("c", "b", None), change("u", "a", None, quantity=2))
     run.send(change("u", "a", None, quantity=3), change("d", "b", None), change("c", "b", None))
-    assert [report.rows for report in run.reports] == [3, 1]
+    assert [(report.rows, report.skipped) for report in run.reports] == [(3, 0), (1, 2)]
     run.replay_last_batch()
     run.send(change("c", "b", None))
     assert_rows(run.silver("sale_id", "quantity"), ("a", 2))
@@ -159,7 +160,7 @@ def test_running_totals_count_once_and_compact_on_schedule(spark, run_of):
     run.replay_last_batch()
     gold = read_gold(spark, run.target, ["customer_id"]).drop("_aggregated_at")
     assert_rows(gold, ("C1", 2, 75.0, 37.5), (None, 1, 20.0, 20.0))
-    snapshots = Path(run.target).glob("snapshots/*")
+    snapshots = Path(run.target).glob("snapshots/*/*")
     assert sorted(int(path.name.partition(".")[0]) for path in snapshots) == [0, 1, 3]
 
 
@@ -227,9 +228,17 @@ def test_each_copy_extends_the_horizon_and_old_changes_are_forgotten(spark, run_
     copy = partial(change, "u", "a", 1)
     run.send(copy(quantity=0, **at()), copy(**at(hours=20)), change("u", None, 1, quantity=7))
     run.send(copy(**at(hours=44)), copy(quantity=2, **at(hours=68, microseconds=1)))
-    query = run.send(change("u", "b", 1, quantity=3, **at(days=30)))
+    run.replay_last_batch()
+    run.send(change("u", "b", 1, quantity=3, **at(hours=92, microseconds=2)))
     assert_rows(read_table(spark, run.target).select("quantity"), (0,), (7,), (2,), (3,))
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
+    assert_rows(read_table(spark, f"{run.checkpoint}/seen").select("sale_id"), ("b",))
+
+
+def test_a_first_copy_passes_however_late_it_comes(spark, run_of):
+    run = run_of(start_redelivery_filter)
+    run.send(change("u", "a", 1, **at(days=9)))
+    run.send(change("u", "b", 1, **at()), change("u", "a", 1, **at(days=9, hours=-3)))
+    assert_rows(read_table(spark, run.target).select("sale_id"), ("a",), ("b",))
 
 
 def test_first_seen_filter_survives_a_replay(spark, run_of):
@@ -238,6 +247,7 @@ def test_first_seen_filter_survives_a_replay(spark, run_of):
     run.replay_last_batch()
     run.send(change("c", "a", 3), change("c", "b", 4))
     assert_rows(read_table(spark, run.target).select("seq"), (1,), (4,))
+    assert_rows(read_table(spark, f"{run.checkpoint}/seen"), ("a",), ("b",))
 
 
 def test_a_stateful_batch_is_the_same_when_a_lost_executor_makes_it_run_again(spark, run_of):
@@ -246,8 +256,8 @@ def test_a_stateful_batch_is_the_same_when_a_lost_executor_makes_it_run_again(sp
             lose_executor(spark)
             append_part(batch, target, mark)
 
-        firsts = first_seen(read_bronze_stream(spark, source, feed), feed.keys, feed.arrival)
-        return for_each_batch(firsts, append_after_a_loss, checkpoint, "t", **options, cache=True)
+        handle = on_first_seen(spark, checkpoint, feed, feed.keys, append_after_a_loss)
+        return start_batches(follow_bronze(spark, source, feed), handle, checkpoint, "t", **options)
 
     run = run_of(start)
     run.send(change("c", "a", 1), change("c", "a", 2))
@@ -276,3 +286,60 @@ def test_quick_deletes_are_paired_once_whichever_event_comes_first(spark, run_of
     run.replay_last_batch()
     run.send(change("d", "a", 2, **at(hours=1)), change("d", "a", 3, **at(hours=1)))
     assert_rows(read_table(spark, run.target), ("a", 1, 2), ("a", 1, 3), ("b", 1, 2))
+
+
+def test_the_pairs_of_one_busy_sale_come_from_several_tasks(spark, run_of):
+    run = run_of(start_quick_deletes, [])
+    run.send(*(change("cd"[seq >= 1500], "tab", seq, **at()) for seq in range(1510)))
+    per_file = bag(read_table(spark, run.target).select("_metadata.file_name"))
+    assert per_file.total() == 15_000 and max(per_file.values()) < 7500
+
+
+def test_a_plain_silver_table_keeps_its_rows(spark, run_of):
+    run = run_of(start_first_seen_merge)
+    stored = bronze(spark, [change("c", key, None) for key in "aabc"]).drop("file_no", "seq")
+    stored.write.partitionBy("product_id").parquet(run.target)
+    assert run.silver("*").count() == 4
+    run.send(change("u", "a", None, quantity=2), change("d", "b", None))
+    assert_rows(run.silver("sale_id", "product_id", "quantity"), *[("a", "P1", 2)] * 2, ("c", "P1", 1))
+
+
+def test_running_totals_follow_a_keyed_silver_until_it_takes_a_row_back(spark, run_of):
+    run = run_of(start_ordered_merge)
+    paths = run.target, f"{run.root}/gold", f"{run.root}/gold state"
+    spark.sql("SELECT 'C9' AS customer_id, 1D AS total_revenue").write.parquet(paths[1])
+
+    def revenues():
+        query = start_running_totals(spark, *paths, SALES, ["customer_id"], trigger=AVAILABLE_NOW)
+        query.awaitTermination()
+        return read_table(spark, paths[1]).select("customer_id", "total_revenue")
+
+    run.send(change("c", "a", 1, quantity=9))
+    run.send(change("u", "a", 2))
+    assert_rows(revenues(), ("C1", 10.0), ("C9", 1.0))
+    run.send(change("c", "b", 3), change("u", "a", 2))
+    silver_table(spark, run.target, SALES).compact()
+    assert_rows(revenues(), ("C1", 20.0), ("C9", 1.0))
+    assert read_table(spark, run.target).count() == 2
+
+    run.send(change("d", "a", 4))
+    with pytest.raises(StreamingQueryException, match="updated or deleted"):
+        revenues()
+
+
+def test_changes_without_a_required_sequence_are_reported_as_skipped(run_of, caplog):
+    run = run_of(start_ordered_merge)
+    run.send(change("c", "a", None), change("c", "b", 1), change("r", "c", 2))
+    assert run.reports == [BatchReport("silver", 0, rows=1, skipped=2)]
+    assert "1 changes are skipped for lack of seq" in caplog.text
+
+
+def test_a_limited_intake_takes_whole_parts_in_order(spark, run_of):
+    run = run_of(start_first_seen_filter, ["sale_id"], intake=Intake(max_files=2))
+    for part in range(2):
+        rows = bronze(spark, [change("c", key, 1) for key in ("a", str(part)) * 3], 6 * part)
+        # The first copies lie in each part's last file.
+        append_part(rows.repartitionByRange(3, F.desc("file_no")), run.source, str(part))
+    run.resume()
+    assert [report.rows + report.skipped for report in run.reports] == [6, 6]
+    assert_rows(read_table(spark, run.target).select("file_no"), (0,), (1,), (7,))

@@ -11,12 +11,20 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from millrace.folders import Folder, scratch_path
+from millrace.operators.audits import reconcile
 from millrace.operators.clustering import cluster_by, with_file_index
+from millrace.operators.extracts import latest_extract
 from millrace.operators.merge import upsert
+from millrace.plans.audits import silver_resync_changes
+from millrace.plans.inputs import live_sales, load
 from millrace.plans.maintenance import compact_clustered
+from millrace.retail import SALES
+from millrace.sources import keyed_table
 from millrace.sources.keyed_table import KeyedTable
+from millrace.sources.marks import Mark
+from millrace.sources.merges import overwrite_keys, upsert_into
 from millrace.sources.replay import equal_ranges, replay_table
-from millrace.sources.tables import Mark, append_part, read_table, write_table
+from millrace.sources.tables import append_part, read_table, write_table
 from tests.support import assert_rows, bag, frame
 
 SCHEMA = "id string, value int"
@@ -67,11 +75,33 @@ def test_a_patch_replaces_whole_keys_and_rewrites_no_file(tmp_path, table, rows)
     assert before.items() <= files_below(tmp_path).items()
 
 
-def test_a_batch_merge_into_a_stored_table_equals_merging_the_whole_table(table, rows):
+def test_a_batch_merge_into_a_stored_table_equals_merging_the_whole_table(tmp_path, table, rows):
     stored = rows(("a", 0), ("a", 0), ("b", 0), ("c", 0), (None, 0))
     source = rows(("a", 1), ("d", 1), (None, 1))
-    table.overwrite(stored).merge(source, lambda old: upsert(old, source, ["id"]))
+    table.overwrite(stored)
+    before = files_below(tmp_path)
+    upsert_into(table, source)
     assert bag(table.read()) == bag(upsert(stored, source, ["id"]), "id", "value")
+    assert before.items() <= files_below(tmp_path).items()
+    assert set(bag(table.changes(0, 1), "id")) == {("a",), ("d",), (None,)}
+
+
+def test_nothing_is_left_to_reconcile_after_a_resync(spark, tmp_path, awkward_dir):
+    silver = KeyedTable(spark, str(tmp_path), SALES.keys).overwrite(live_sales(spark, awkward_dir))
+    overwrite_keys(silver, silver_resync_changes(spark, awkward_dir), SALES)
+    extract = latest_extract(load(spark, awkward_dir, "source_extracts"), "extract_date")
+    assert_rows(reconcile(extract, silver.read(), SALES))
+
+
+def test_a_write_lists_only_the_newest_commits(table, rows, monkeypatch):
+    monkeypatch.setattr(keyed_table, "_VERSIONS_PER_SHELF", 2)
+    for number in range(5):
+        table.overwrite(rows(("a", number)), Mark("stream", number))
+    listed, names = [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda folder: listed.append(folder.path) or names(folder))
+    table.merge(rows(("a", 0)), lambda old: old, Mark("stream", 5))
+    assert {Path(path).name for path in listed if Path(path).name.isdigit()} == {"0000002"}
+    assert_rows(table.read(version=1), ("a", 1))
 
 
 def test_readers_keep_their_version_through_later_writes(table, rows):
@@ -115,7 +145,7 @@ def test_patches_are_folded_once_they_outweigh_the_snapshot(tmp_path, table, row
     table.ensure()
     for n in range(11):
         table.upsert(rows(("a", n), (f"k{n % 2}", n)), Mark(f"s{n // 3}", n))
-    assert len(list(tmp_path.glob("snapshots/0*"))) == 2
+    assert len(list(tmp_path.glob("snapshots/*/0*"))) == 2
 
     obsolete = table.obsolete_paths(oldest_version=table.version())
     # Of the ten folded patches, those that hold a source's latest mark must stay.
