@@ -1,14 +1,19 @@
-"""Every job that has SQL beside it returns exactly what DuckDB makes of that SQL."""
+"""Jobs return exactly what DuckDB makes of the SQL beside them, and what their models give."""
 
 from __future__ import annotations
 
 import inspect
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from millrace.plans.catalog import all_jobs
-from tests.support import bag, run_sql
+from tests.awkward_tables import SCHEMAS
+from tests.models import MODELS
+from tests.support import bag, bag_of, run_sql
 
 JOBS = all_jobs()
 STATEMENTS = {
@@ -26,26 +31,47 @@ OPEN_COLUMNS = {
     "gold_customer_stream": {"total_orders", "avg_order_value", "_aggregated_at"},
     "landing_change_export": {"body"},
     "landing_initial_load": {"body"},
+    "medallion_checked_running_gold": {"total_orders", "avg_order_value"},
     "product_demand_forecast": {"forecast_orders"},
     "silver_merge_stream": {"_processed_at"},
 }
 
+SLOW_OPERATORS = ("CartesianProduct", "NestedLoopJoin", "EvalPython")
+
+
+@cache
+def plain_tables(data_dir):
+    return {name: pq.read_table(f"{data_dir}/{name}.parquet").to_pylist() for name in SCHEMAS}
+
+
+@pytest.fixture(scope="module")
+def checked_writes():
+    """Make any write fail whose plan has a slow operator, as results show only the last read."""
+    write = DataFrameWriter.parquet
+
+    def checked(writer, *args, **options):
+        plan = writer._df._jdf.queryExecution().sparkPlan().toString()
+        assert not any(operator in plan for operator in SLOW_OPERATORS), plan
+        write(writer, *args, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checked)
+        yield
+
 
 @pytest.fixture(scope="module")
-def results(spark, request):
+def results(spark, request, checked_writes):
     """The selected jobs, run a few at a time: on small tables a job leaves most cores idle."""
 
     def run(name, data_dir):
         result = JOBS[name](spark, data_dir)
         return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
 
-    selected = [i.callspec.params for i in request.session.items if i.module is request.module]
+    cases = (i.callspec.params for i in request.session.items if i.module is request.module)
     pool = ThreadPoolExecutor(4)
     yield {
-        (case["name"], case["tables"]): pool.submit(
-            run, case["name"], request.getfixturevalue(f"{case['tables']}_dir")
-        )
-        for case in selected
+        (name, tables): pool.submit(run, name, request.getfixturevalue(f"{tables}_dir"))
+        for name, tables in dict.fromkeys((case["name"], case["tables"]) for case in cases)
     }
     pool.shutdown(cancel_futures=True)
     assert not spark.streams.active
@@ -63,5 +89,12 @@ def test_job_matches_its_sql(results, request, name, tables):
     assert (actual.num_rows > 0) or tables != "awkward"
     for column in open_columns - {"avg_order_value"}:
         assert actual.column(column).null_count == 0
-    for slow_operator in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
-        assert slow_operator not in plan
+    assert not any(operator in plan for operator in SLOW_OPERATORS)
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+@pytest.mark.parametrize("name", MODELS)
+def test_job_matches_its_model(results, request, name, tables):
+    actual, _ = results[name, tables].result()
+    expected = MODELS[name](plain_tables(request.getfixturevalue(f"{tables}_dir")))
+    assert bag(actual) == bag_of(expected)
