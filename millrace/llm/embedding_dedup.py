@@ -90,7 +90,8 @@ def _vectors(embeddings: DataFrame) -> DataFrame:
 
 def _distinct(vectors: DataFrame) -> DataFrame:
     copies = vectors.where("vector IS NOT NULL").groupBy("vector")
-    return stored(copies.agg(F.min("vec_id").cast("long").alias("id"), F.count("*").alias("weight")))
+    least = F.min("vec_id").cast("long")
+    return stored(copies.agg(least.alias("id"), F.count("*").alias("weight")))
 
 
 def _tree_pairs(distinct: DataFrame, min_cosine: float, tree_size: int) -> DataFrame:

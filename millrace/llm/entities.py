@@ -6,12 +6,12 @@ from typing import NamedTuple
 
 # Common given names, one list for each script and gender. A name is replaced from its own list.
 GIVEN_NAMES = {
-    ("latin", "female"): """Alice Anna Barbara Camille Carmen Claire Elena Elizabeth Emily Emma Fatima
-        Hannah Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lucía Maria Marie Mary Monika
-        Olivia Patricia Petra Priya Sarah Sofia Sophie Susan Ursula""".split(),
-    ("latin", "male"): """Ahmed Andreas Antonio Carlos Charles Daniel David François Hans Jacques James
-        Javier John José Joseph Juan Jürgen Klaus Luis Manuel Matthew Michael Miguel Mohammed Nicolas
-        Paul Peter Pierre Rahul Richard Robert Stefan Thomas William""".split(),
+    ("latin", "female"): """Alice Anna Barbara Camille Carmen Claire Elena Elizabeth Emily Emma
+        Fatima Hannah Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lucía Maria Marie Mary
+        Monika Olivia Patricia Petra Priya Sarah Sofia Sophie Susan Ursula""".split(),
+    ("latin", "male"): """Ahmed Andreas Antonio Carlos Charles Daniel David François Hans Jacques
+        James Javier John José Joseph Juan Jürgen Klaus Luis Manuel Matthew Michael Miguel Mohammed
+        Nicolas Paul Peter Pierre Rahul Richard Robert Stefan Thomas William""".split(),
     ("cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Татьяна".split(),
     ("cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Сергей".split(),
     ("greek", "female"): "Βασιλική Γεωργία Ελένη Κατερίνα Μαρία Σοφία".split(),
@@ -74,7 +74,11 @@ KINDS = (
         f"(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{2,6}}(?::{_HEXTET}){{1,5}}",
         context=f"(?={_HEXTET}+:)",
     ),
-    Kind("card", r"\d{15,16}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}", context=r"(?=\d)(?<!\d\.)"),
+    Kind(
+        "card",
+        r"\d{15,16}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
+        context=r"(?=\d)(?<!\d\.)",
+    ),
     Kind("ssn", r"\d{3}-\d{2}-\d{4}"),
     Kind(
         "phone",

@@ -29,6 +29,7 @@ from millrace.operators.joins import lookup_join
 # What a set costs a task beyond its shingles, which keeps slices of tiny sets from being long.
 _SET_OVERHEAD = 100
 _MEMBER = ("region", "doc_id", "volume", "settled")
+_PLACED_SCHEMA = "parent long, cell int, doc_id long, volume int, is_guest boolean, settled boolean"
 
 
 def jaccard_components(
@@ -38,7 +39,7 @@ def jaccard_components(
     pivots: int = 16,
     slice_shingles: int = 1 << 20,
 ) -> DataFrame:
-    """Each ``doc_id`` with its ``n_shingles`` and the least id that links lead to, ``component_id``.
+    """Each ``doc_id``, its ``n_shingles``, and as ``component_id`` the least id that links reach.
 
     Words lie between ASCII white space, with A to Z lowered. A document's set holds its distinct
     runs of ``width`` words, or all its words as one if they are fewer. Sets link if their Jaccard
@@ -71,7 +72,7 @@ def jaccard_pairs(
 ) -> DataFrame:
     """Every link as ``(high, low, is_copy)``, with sets and odd rows as in ``jaccard_components``.
 
-    Documents with equal sets are tied as copies to the least of them, which carries all their links.
+    Documents with equal sets are tied as copies to the least of them, which carries their links.
     """
     rule = Rule(_exactly(threshold), False, pivots)
     profiles, sets = _distinct_sets(documents, rule, width)
@@ -81,7 +82,9 @@ def jaccard_pairs(
     return copies.union(links.withColumn("is_copy", F.lit(False)))
 
 
-def drop_near_duplicates(documents: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, threshold: float = 0.75, width: int = 5
+) -> DataFrame:
     """Keep the least ``doc_id`` of each component, with all columns, and any row without an id."""
     components = jaccard_components(documents, threshold, width)
     surplus = stored(components.where("doc_id > component_id").select("doc_id"))
@@ -135,7 +138,8 @@ def _neighbourhoods(sets: DataFrame, rule: Rule) -> DataFrame:
         .select(F.col("doc_id").alias("high"), "low")
         .distinct()
     )
-    members = component_roots(ties).selectExpr("low AS region", "explode(array(high, low)) AS doc_id")
+    roots = component_roots(ties)
+    members = roots.selectExpr("low AS region", "explode(array(high, low)) AS doc_id")
     volumes = sets.select("doc_id", (F.size("shingles") + _SET_OVERHEAD).alias("volume"))
     return members.distinct().join(volumes, "doc_id").withColumn("settled", F.lit(False))
 
@@ -155,9 +159,9 @@ def _links(sets: DataFrame, rule: Rule, limit: int) -> DataFrame:
         members = outcome.where("low IS NULL").withColumn("region", F.xxhash64("parent", "cell"))
         cells = members.groupBy("parent", "region").agg(_work(), F.every("is_guest").alias("idle"))
         cells = cells.where("NOT idle")
-        left = cells.groupBy(F.col("parent").alias("region")).agg(F.sum("work").alias("left"))
+        left = cells.groupBy(F.col("parent").alias("region")).agg(F.sum("work").alias("rest"))
         futile = large.groupBy("region").agg(_work()).join(left, "region")
-        futile = stored(futile.where(F.col("left") > voronoi.PAYOFF * F.col("work")).select("region"))
+        futile = stored(futile.where(f"rest > {voronoi.PAYOFF} * work").select("region"))
         final.append(lookup_join(large, futile, ["region"], "left_semi"))
         cells = cells.join(futile.withColumnRenamed("region", "parent"), "parent", "left_anti")
         members = lookup_join(members, cells.select("region"), ["region"], "left_semi")
@@ -186,13 +190,12 @@ def _divide(members: DataFrame, rule: Rule) -> DataFrame:
     pivots = pivots.where(F.col("pivot") <= rule.pivots)
     pivots = pivots.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
     sliced = members.withColumn("slice", F.pmod(F.xxhash64("doc_id"), "slices"))
-    member_schema = "parent long, cell int, doc_id long, volume int, is_guest boolean, settled boolean"
 
     def divide_slice(rows: pa.Table) -> pa.Table:
         return _divide_slice(rows, rule)
 
     slices = sliced.unionByName(pivots, allowMissingColumns=True).groupBy("region", "slice")
-    return slices.applyInArrow(divide_slice, f"{member_schema}, {LINK_SCHEMA}")
+    return slices.applyInArrow(divide_slice, f"{_PLACED_SCHEMA}, {LINK_SCHEMA}")
 
 
 def _divide_slice(rows: pa.Table, rule: Rule) -> pa.Table:

@@ -62,7 +62,7 @@ def plan_curriculum(
     if sources.count() > max_sources:
         raise ValueError(f"found more than {max_sources} sources")
     sources = sources.withColumn("schedule", schedule(F.col("source")).cast("array<double>"))
-    slices = slices.select("source", "slice", sum_before("words", ["source"], "slice").alias("base"))
+    slices = slices.withColumn("base", sum_before("words", ["source"], "slice"))
     slices = _join_on(slices, _with_targets(sources, volume, max_epochs), "source")
 
     ahead = F.col("base") + sum_before("size", ["queue"], "turn", "size")

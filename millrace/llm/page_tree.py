@@ -45,7 +45,7 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 class Node:
     """A block element, or a leaf: the running text between two block tags.
 
-    The counts start as the node's own; ``main_text`` adds those of its descendants.
+    The counts are the node's own until those of its descendants are added.
     """
 
     tag: str
@@ -75,8 +75,9 @@ class _Reader(HTMLParser):
         self._block = self.nodes[0]
         self._open: list[tuple[str, str]] = []
         self._depth: Counter[str] = Counter()
+        self._roles: Counter[str] = Counter()
         self._parts: list[str] = []
-        self._link_chars = self._links = self._unseen = 0
+        self._link_chars = self._links = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "head", "body"):
@@ -95,15 +96,16 @@ class _Reader(HTMLParser):
         role = ""
         if is_hidden or tag in _UNSEEN or (is_marked and tag not in _BLOCKS):
             role = "unseen"
-            self._unseen += 1
         elif tag == "a" and any(name == "href" for name, _ in attrs):
             role = "link"
             self._links += 1
         if tag in _BLOCKS:
-            self._block = self._add(Node(tag, self._block, is_marked or tag in _FURNITURE))
+            # An article within an article is how HTML marks a reader's comment.
+            is_marked |= tag in _FURNITURE or (tag == "article" and self._depth[tag] > 0)
+            self._block = self._add(Node(tag, self._block, is_marked))
         self._open.append((tag, role))
         self._depth[tag] += 1
-        self._depth[role] += 1
+        self._roles[role] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -112,16 +114,15 @@ class _Reader(HTMLParser):
         while self._depth[tag] and closed != tag:
             closed, role = self._open.pop()
             self._depth[closed] -= 1
-            self._depth[role] -= 1
-            self._unseen -= role == "unseen"
+            self._roles[role] -= 1
             if closed in _BLOCKS:
                 self.end_text()
                 self._block = self._block.parent
 
     def handle_data(self, data: str) -> None:
-        if not self._unseen:
+        if not self._roles["unseen"]:
             self._parts.append(data)
-            if self._depth["link"]:
+            if self._roles["link"]:
                 self._link_chars += len(data.strip())
 
     def end_text(self) -> None:

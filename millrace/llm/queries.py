@@ -136,7 +136,8 @@ WITH RECURSIVE words AS (
     ) AS shingle
     FROM words WHERE len(words) > 0
 ), sizes AS (
-    SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1
+    SELECT doc_id, count(shingle) AS size
+    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1
 ), links AS (
     SELECT one, other
     FROM (SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS common

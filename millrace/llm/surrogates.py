@@ -78,9 +78,12 @@ def stand_in(kind: Column, entity: Column, seed: Column, key: str, attempt: int)
 
 def in_layout_of(value: Column, surrogate: Column) -> Column:
     """The surrogate's letters and digits, with the value's case and everything between its own."""
+
+    def in_case_of(was: Column, now: Column) -> Column:
+        return F.when(was != F.lower(was), F.upper(now)).otherwise(now)
+
     old, new = (F.regexp_extract_all(text, F.lit(_SYMBOL), 0) for text in (value, surrogate))
-    cased = F.zip_with(old, new, lambda was, now: F.when(was != F.lower(was), F.upper(now)).otherwise(now))
-    return interleave(F.split(value, _SYMBOL), cased)
+    return interleave(F.split(value, _SYMBOL), F.zip_with(old, new, in_case_of))
 
 
 def interleave(gaps: Column, fillings: Column) -> Column:

@@ -69,7 +69,7 @@ class Encoder:
         return ids, offsets[number], offsets[number + 1]
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Encode neighbours in one call where they can't merge, and divide the ids by their bytes."""
+        """Encode neighbours in one call where they can't merge, and divide the ids by bytes."""
         data, offsets = utf8_bytes(words)
         starts_call = ~_sure_cuts(data)[offsets]
         starts_call[::_WORDS_PER_CALL] = True

@@ -83,7 +83,8 @@ def join(region: Region, rule: Rule) -> Iterator[np.ndarray]:
 def divide(region: Region, pivots: np.ndarray, rule: Rule) -> tuple[np.ndarray, list[Cell]]:
     """All links of the pivots, and the cells in which any other link lies, the outer one last."""
     links, is_link, distances = _compare(region, pivots, rule)
-    home = np.where(is_link.any(axis=0), np.where(is_link, distances, 2).argmin(axis=0), len(pivots))
+    nearest = np.where(is_link, distances, np.inf).argmin(axis=0)
+    home = np.where(is_link.any(axis=0), nearest, len(pivots))
     home[pivots] = -1
     in_window = distances <= 2 * float(1 - rule.threshold) + 1e-9
     families = least_labels(len(pivots), *is_link[:, pivots].nonzero())

@@ -26,7 +26,8 @@ def points() -> np.ndarray:
     draw = np.random.default_rng(5)
     cluster = draw.normal(size=5) + 0.05 * draw.normal(size=(60, 5))
     copies = np.tile(draw.normal(size=5), (80, 1))
-    return np.vstack([draw.normal(size=(120, 5)), cluster, copies, [[2, 1, 0, 0, 0]], np.zeros((3, 5))])
+    noise = draw.normal(size=(120, 5))
+    return np.vstack([noise, cluster, copies, [[2, 1, 0, 0, 0]], np.zeros((3, 5))])
 
 
 @pytest.fixture(scope="module")

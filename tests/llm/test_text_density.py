@@ -12,13 +12,15 @@ from tests.support import assert_rows, frame
 
 STORY = "The river rose in the night, and by morning the mill stood in a lake. " * 3 + "End."
 MENU = "<ul>" + '<li><a href="/">Section name</a>' * 8 + "</ul>"
+SOUP = "<p> </p> <a href> </a> </link> <li> <nav> <table> </table> </b> <b> <![ <!-- &# < x".split()
 
 
 @pytest.mark.parametrize(
     "html, lines",
     [
         (
-            f"<title>Tab</title><script>var t='</p>';</script><header>Site</header><nav>{MENU}</nav>"
+            "<title>Tab</title><script>var t='</p>';</script>"
+            f"<header>Site</header><nav>{MENU}</nav>"
             f'<div class="ad">Buy now</div><article><h1>Flood</h1><p><b>{STORY}<br><p>Short.</p>'
             f'<form>Subscribe</form></article><div id="readerComments"><p>{STORY * 3}</div>'
             "<footer>&copy; Site",
@@ -31,7 +33,7 @@ MENU = "<ul>" + '<li><a href="/">Section name</a>' * 8 + "</ul>"
         ),
         (
             f"<article><h1>Flood</h1><section><p>{STORY}<p>{STORY}</section>"
-            f"<section><p>Brief.</section>{MENU}</article>",
+            f"<section><p>Brief.</section>{MENU}<article>{STORY * 4}</article></article>",
             ["Flood", STORY, STORY, "Brief."],
         ),
         (
@@ -55,7 +57,7 @@ def test_the_article_is_all_that_remains(html, lines):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <a href> </a> <li> <nav> </b> <b> <![ <!-- &# < x".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_has_a_result(parts):
     assert all(line == line.strip() for line in main_text(" ".join(parts)).split("\n"))
 

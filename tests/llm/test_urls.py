@@ -30,7 +30,8 @@ RULED = {
 
 @pytest.mark.parametrize("urls", [[], [*RULED, *RULED]], ids=["empty", "odd"])
 def test_the_longest_rule_decides(spark, tmp_path, urls):
-    frame(spark, "page_id long, url string", enumerate(urls)).write.parquet(f"{tmp_path}/pages.parquet")
+    pages = frame(spark, "page_id long, url string", enumerate(urls))
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
     found = queries.url_verdicts(spark, str(tmp_path)).drop("template", "purity")
     assert_rows(found, *((number, *RULED[url]) for number, url in enumerate(urls)))
 
@@ -45,7 +46,8 @@ def test_templates_carry_labels_to_unlabelled_pages(spark):
     ruled = apply_rules(with_clashing(rows, "host", "shape", "template", "verdict"), [])
     judged = records(judge_by_template(ruled, F.col("spam"), TreeSettings(max_depth=2)))
     assert len(judged) == len(pages) + 1 and {row["shape"] for row in judged} == {"clash"}
-    assert {row["url"]: (row["template"], row["verdict"]) for row in judged if row["spam"] is None} == {
+    unlabelled = [row for row in judged if row["spam"] is None]
+    assert {row["url"]: (row["template"], row["verdict"]) for row in unlabelled} == {
         "http://site.net/news/77": ("site.net/news/{n}", "allow"),
         "http://site.net/tag/unseen": ("site.net/{search..tag}/*", "block"),
         "http://site.net/": ("site.net", "allow"),
