@@ -37,7 +37,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put surrogates in place of personal data, and bring ``n_chars`` up to date where it changes."""
+    """Put surrogates in place of personal data, and update ``n_chars`` where a text changes."""
     replaced = with_surrogates(_beside_row(docs, "doc_id", "text"))
     if "n_chars" in docs.columns:
         length = F.when(F.size("entities") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
@@ -74,11 +74,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _beside_row(docs: DataFrame, *columns: str) -> DataFrame:
-    """An operator's inputs, beside the rest of the ``row``, which its outputs then can't replace."""
+    """An operator's inputs, beside the rest of the ``row``, which its outputs can't replace."""
     row = F.struct("*").withField("text", F.lit(None).cast("string"))
     return docs.select(*columns, row.alias("row"))
 
 
 def _row_with(results: DataFrame) -> DataFrame:
     """The original columns again, with the text as the operator left it."""
-    return results.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    row = F.col("row").withField("text", F.col("text"))
+    return results.select(row.alias("row")).select("row.*")
