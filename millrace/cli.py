@@ -138,7 +138,7 @@ def _parser() -> ArgumentParser:
         default="auto",
         help="which change of a sale wins; auto goes by seq, and by arrival where there is none",
     )
-    chain.add_argument("--by", choices=("customer", "day"), default="customer", help="gold's groups")
+    chain.add_argument("--by", choices=("customer", "day"), default="customer", help="gold's key")
     chain.add_argument("--running-gold", action="store_true", help="never take a sale out of gold")
     chain.add_argument("--gate", action="store_true", help="halt at a batch that fails its checks")
     chain.add_argument("--quarantine", action="store_true", help="set failing rows aside instead")
@@ -151,7 +151,7 @@ def _parser() -> ArgumentParser:
         help="a Parquet table to take over as bronze, silver or gold",
     )
     chain.add_argument("--max-files", type=int, help="take a backlog in batches of so many files")
-    chain.add_argument("--max-file-age", default=Intake().max_age, help="forget older files: 7d, say")
+    chain.add_argument("--max-file-age", default=Intake().max_age, help="forget older ones, as 7d")
 
     def add(name: str, command: Callable[..., None], *parents: ArgumentParser) -> ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, parents=parents)

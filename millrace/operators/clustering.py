@@ -28,7 +28,7 @@ def cluster_by(
 
 
 def with_file_index(stored: DataFrame, name: str = "file_index") -> DataFrame:
-    """Number the files of one write from 0, in the order of its tasks, and give each row its own."""
+    """Number the files of one write from 0, in the order of its tasks, and tell each row."""
     located = stored.withColumn("_file", F.col("_metadata.file_name"))
     task = F.regexp_extract("_file", r"\d+", 0).try_cast("bigint")
     # The window holds one row per file.

@@ -92,7 +92,8 @@ def revenue_ledger(log: DataFrame, feed: Feed, account: str) -> DataFrame:
     """
 
     def booking(state: str, sign: int) -> Column:
-        value = money.negated_if(F.lit(sign < 0), money.amount(f"{state}.quantity", f"{state}.price"))
+        amount = money.amount(f"{state}.quantity", f"{state}.price")
+        value = money.negated_if(F.lit(sign < 0), amount)
         entry = F.struct(f"{state}.{account}", F.lit(sign).alias("orders"), value.alias("revenue"))
         return F.when(F.isnotnull(state), entry)
 

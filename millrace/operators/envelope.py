@@ -107,7 +107,7 @@ def flatten_envelope(
 
 
 def encode_changes(changes: DataFrame, feed: Feed) -> DataFrame:
-    """One JSON ``body`` per flat change, with ``seq`` if it has one. An unknown op fails the job."""
+    """One JSON ``body`` per flat change, with ``seq`` if it has one. An unknown op fails."""
     return changes.select(event_body(changes, feed).alias("body"))
 
 

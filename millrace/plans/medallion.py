@@ -156,7 +156,8 @@ def source_to_gold_replication(spark: SparkSession, data_dir: str) -> DataFrame:
 SOURCE_TO_GOLD_REPLICATION_SQL = f"""
     SELECT ingested.*, coalesce(total_orders, 0) AS total_orders, total_revenue, avg_order_value
     FROM (SELECT customer_id, count(*) FILTER (cdc_op = 'c') AS creates,
-                 count(*) FILTER (cdc_op = 'u') AS updates, count(*) FILTER (cdc_op = 'd') AS deletes
+                 count(*) FILTER (cdc_op = 'u') AS updates,
+                 count(*) FILTER (cdc_op = 'd') AS deletes
           FROM ({EXTRACT_DIFF_CHANGES_SQL}) GROUP BY 1) AS ingested
     LEFT JOIN ({sql.metrics(sql.LATEST_EXTRACT)}) AS gold
         ON ingested.customer_id IS NOT DISTINCT FROM gold.customer_id"""
@@ -167,7 +168,9 @@ def medallion_checked_running_gold(spark: SparkSession, data_dir: str) -> DataFr
 
     Returns gold, which never takes a sale back, beside each customer's ``live_sales`` in silver.
     """
-    chain = _chain(spark, first_seen=True, checks=BRONZE_CHECKS, quarantining=True, running_gold=True)
+    chain = _chain(
+        spark, first_seen=True, checks=BRONZE_CHECKS, quarantining=True, running_gold=True
+    )
     _run_landing_files(chain, data_dir)
     live = chain.silver().groupBy(*BY_CUSTOMER).agg(F.count("*").alias("live_sales"))
     customers = lookup_join(chain.gold().drop(AGGREGATED_AT), live, BY_CUSTOMER, "left")

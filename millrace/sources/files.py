@@ -66,7 +66,8 @@ def follow_folder(
     """The rows of the folder's files, then those of later ones, each once."""
     Folder.at(spark, path).create()
     if not intake.max_files:
-        return Source(spark.readStream.load(path, file_format, schema, **intake.options(), **options))
+        reader = spark.readStream.options(**intake.options(), **options)
+        return Source(reader.load(path, file_format, schema))
 
     def read(listing: DataFrame) -> DataFrame:
         reader, paths = listing.sparkSession.read, _whole_parts(listing)

@@ -156,7 +156,9 @@ class KeyedTable:
             return self
         return self.overwrite(self._no_rows(), _CREATED_EMPTY)
 
-    def overwrite(self, rows: DataFrame, mark: Mark | None = None, row_count: int = 0) -> KeyedTable:
+    def overwrite(
+        self, rows: DataFrame, mark: Mark | None = None, row_count: int = 0
+    ) -> KeyedTable:
         """Make ``rows`` the whole table, with nulls in any declared columns that they lack.
 
         Given a rough ``row_count``, the snapshot is partitioned now and not only when compacted.
@@ -199,7 +201,7 @@ class KeyedTable:
             self.compact()
 
     def compact(self, by: Sequence[str] | None = None) -> None:
-        """Fold any patches into a snapshot laid out for merges, or cluster it ``by`` some columns."""
+        """Fold any patches into a snapshot laid out for merges, or clustered ``by`` columns."""
         snapshot, patches = self._layers()
         if not patches and by is None:
             return
@@ -223,7 +225,9 @@ class KeyedTable:
         newest_marks = {commit.mark.source: commit for commit in commits if commit.mark}.values()
         return [self._path(c) for c in commits[: commits.index(snapshot)] if c not in newest_marks]
 
-    def _overlay(self, layers: list[_Commit], scan: Callable[[list[_Commit]], DataFrame]) -> DataFrame:
+    def _overlay(
+        self, layers: list[_Commit], scan: Callable[[list[_Commit]], DataFrame]
+    ) -> DataFrame:
         if not layers:
             return self._no_rows()
         rows = scan(layers).where(f"{ADDED} IS NOT FALSE")

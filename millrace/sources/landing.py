@@ -42,7 +42,7 @@ def follow_landing(spark: SparkSession, path: str, intake: Intake = Intake()) ->
 def empty_files(landed: DataFrame, checkpoint: str, batch_id: int) -> DataFrame:
     """The files of a micro-batch of :func:`follow_landing` that have no bytes, as landed rows.
 
-    No scan yields a row for them, so they are taken from the checkpoint's list of the batch's files.
+    No scan yields a row for them, so they come from the checkpoint's list of the batch's files.
     """
     lists = f"{checkpoint}/sources/0/{batch_id}{{,.compact}}"
     listed = landed.sparkSession.read.json(lists, "path string, timestamp bigint, batchId bigint")
@@ -69,7 +69,8 @@ def write_landing(events: DataFrame, path: str) -> None:
 
 
 def _landed(files: DataFrame) -> DataFrame:
-    path, modified = _plain_path(F.col("_metadata.file_path")), F.col("_metadata.file_modification_time")
+    path = _plain_path(F.col("_metadata.file_path"))
+    modified = F.col("_metadata.file_modification_time")
     lines = F.array_remove(F.split("value", "\n"), "")
     described = files.select(
         path.alias(_PATH),

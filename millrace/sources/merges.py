@@ -120,7 +120,7 @@ def counted_changes(outcomes: DataFrame, feed: Feed) -> DataFrame:
 
 
 def outcome_rows(outcomes: DataFrame, feed: Feed) -> DataFrame:
-    """Each key's last counted change: once after a delete, else for every row that it overwrites."""
+    """Each key's last counted change: once after a delete, else for each row it overwrites."""
     ops = F.col(f"counted.{feed.op}")
     copies = F.when(F.array_contains(ops, DELETE), 1).otherwise(F.greatest("live_rows", F.lit(1)))
     rows = outcomes.select(

@@ -28,7 +28,7 @@ _MAX_PUSHED_SLOTS = 100
 
 
 def write_slotted(rows: DataFrame, path: str, keys: Sequence[str], row_count: int = 0) -> None:
-    """Write the rows sorted by slot, in folders whose number and size grow as ``row_count``'s root."""
+    """Write rows sorted by slot, in folders whose number and size grow as ``row_count``'s root."""
     rows = with_slot(rows, keys)
     bucket_bits = min((math.isqrt(row_count) // 32).bit_length(), _SLOT_BITS)
     buckets = [_BUCKET] if bucket_bits else []

@@ -24,7 +24,7 @@ from millrace.operators.stamps import BRONZE_STAMPS, stamp_ingested
 from millrace.sources.files import Intake, Source
 from millrace.sources.landing import empty_files, follow_landing
 from millrace.sources.marks import Mark
-from millrace.sources.tables import append_part, follow_table, read_table
+from millrace.sources.tables import follow_table, read_table
 from millrace.streaming.batches import (
     DEFAULT_TRIGGER,
     Outcome,
@@ -110,8 +110,9 @@ def start_screened_ingest(
     def divert(batch: DataFrame, mark: Mark) -> Outcome:
         with cached(batch) as (judged, _):
             empty = judge(empty_files(judged, checkpoint, mark.position))
-            letters = judged.unionByName(empty, allowMissingColumns=True).where("reason IS NOT NULL")
-            rejected = append_counted(letters.select("file_no", "reason", "body"), dead_letters, mark)
+            files = judged.unionByName(empty, allowMissingColumns=True)
+            letters = files.where("reason IS NOT NULL").select("file_no", "reason", "body")
+            rejected = append_counted(letters, dead_letters, mark)
             changes = stamp_ingested(flatten_envelope(judged.where("reason IS NULL"), feed))
             return Outcome(append_counted(changes, bronze, mark), quarantined=rejected)
 

@@ -1,9 +1,9 @@
 """Deduplication across micro-batches, with its memory in a keyed table beside the checkpoint.
 
 ``dropDuplicates`` keeps an arbitrary one of the copies that share a batch, and a watermark drops
-late rows. Here a batch is reduced to its earliest copies by an aggregation, which also shrinks a hot
-key before the shuffle, and these are looked up among the stored identities. The memory is written
-last, so a replayed batch reaches the same verdicts.
+late rows. Here a batch is reduced to its earliest copies by an aggregation, which also shrinks a
+hot key before the shuffle, and these are looked up among the stored identities. The memory is
+written last, so a replayed batch reaches the same verdicts.
 """
 
 from __future__ import annotations
@@ -47,7 +47,7 @@ def on_first_seen(
     identity: Sequence[str],
     apply: Callable[[DataFrame, Mark], object],
 ) -> Callable[[DataFrame, Mark], Outcome]:
-    """A batch handler that gives ``apply`` the first row ever of each identity; null is one value."""
+    """A batch handler that gives ``apply`` the first row ever of each identity, null or not."""
     seen = _memory(spark, checkpoint, feed, identity)
 
     def handle(batch: DataFrame, mark: Mark) -> Outcome:

@@ -145,7 +145,7 @@ class MaintainedTotals:
         self.catch_up()
         # The patches only wake the stream, which always goes all the way to the newest version.
         unlimited = intake._replace(max_files=None)
-        source = follow_table(self._spark, self._silver.patches_path, f"{VERSION} bigint", unlimited)
+        source = follow_table(self._spark, self._silver.patches_path, f"{VERSION} long", unlimited)
         return start_batches(source, handle, checkpoint, "gold", trigger, report)
 
     def start_with_silver(

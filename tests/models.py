@@ -17,6 +17,7 @@ from fractions import Fraction
 FIELDS = ("sale_id", "customer_id", "product_id", "event_ts", "quantity", "price")
 VALUES = FIELDS[1:]
 OPS = ("c", "u", "d")
+IMAGES = ("before", "after")
 
 MODELS = {}
 
@@ -113,6 +114,11 @@ def current(rows):
     return live(changes[-1] for changes in histories(rows).values())
 
 
+def latest_extract(tables):
+    extracts = grouped(tables["source_extracts"], "extract_date")
+    return {row["sale_id"]: row for row in extracts[max(extracts, default=None)]}
+
+
 def failing_columns(row):
     passes = {name: row[name] is not None for name in ("sale_id", "event_ts")}
     passes["cdc_op"] = row["cdc_op"] in OPS
@@ -129,7 +135,7 @@ def events(tables):
         except ValueError:
             continue
         if isinstance(body, dict):
-            images = {n: body[n] if isinstance(body.get(n), dict) else {} for n in ("before", "after")}
+            images = {n: body[n] if isinstance(body.get(n), dict) else {} for n in IMAGES}
             yield file | images | {"cdc_op": body.get("op"), "seq": typed("seq", body.get("seq"))}
 
 
@@ -294,8 +300,7 @@ def first_seen_loss_audit(tables):
 
 @model
 def source_silver_reconciliation(tables):
-    extracts = grouped(tables["source_extracts"], "extract_date")
-    source = {row["sale_id"]: row for row in extracts[max(extracts, default=None)]}
+    source = latest_extract(tables)
     silver = grouped(live(tables["silver_sales"]), "sale_id")
     for sale in {*source, *silver} - {None}:
         stored = silver[sale]
@@ -308,7 +313,7 @@ def source_silver_reconciliation(tables):
 
 @model
 def silver_resync_changes(tables):
-    source = {r["sale_id"]: r for r in sorted(tables["source_extracts"], key=lambda r: r["extract_date"])}
+    source = latest_extract(tables)
     silver = grouped(live(tables["silver_sales"]), "sale_id")
     for sale, status, *_ in source_silver_reconciliation(tables):
         if status == "extra":
@@ -484,13 +489,16 @@ def quality_daily_trend(tables):
         earlier = sum(len(days[other]) for other in week)
         for name in (*FIELDS, "cdc_op"):
             baseline = sum(failures[other][name] for other in week) / earlier if week else None
-            yield day, name, len(rows), failures[day][name], failures[day][name] / len(rows), baseline
+            unexpected = failures[day][name]
+            yield day, name, len(rows), unexpected, unexpected / len(rows), baseline
 
 
 @model
 def bronze_column_profile(tables):
-    groups = grouped(tables["bronze_changes"], lambda r: r["cdc_op"] if r["cdc_op"] in OPS else "other")
-    for op, rows in groups.items():
+    def op_group(row):
+        return row["cdc_op"] if row["cdc_op"] in OPS else "other"
+
+    for op, rows in grouped(tables["bronze_changes"], op_group).items():
         for name in FIELDS:
             values = [row[name] for row in rows if row[name] is not None]
             lengths = [len(value) for value in values if isinstance(value, str)]
@@ -503,7 +511,7 @@ def bronze_column_profile(tables):
 def quarantine_repair_replay(tables):
     def mended(row):
         cases = {"cdc_op": bytes.lower, "customer_id": bytes.upper, "product_id": bytes.upper}
-        fixes = {n: case(row[n].strip(" ").encode()).decode() for n, case in cases.items() if row[n]}
+        fixes = {n: to(row[n].strip(" ").encode()).decode() for n, to in cases.items() if row[n]}
         return row | fixes | {"repaired": bool(failing_columns(row))}
 
     passing = (row for row in map(mended, tables["bronze_changes"]) if not failing_columns(row))
@@ -519,3 +527,11 @@ def medallion_daily_catch_up(tables):
             seen.add(pick(row, "sale_id", "cdc_op"))
             silver[row["sale_id"]] = live([row]) * max(len(silver[row["sale_id"]]), 1)
     return daily_sales({"silver_sales": [row for rows in silver.values() for row in rows]})
+
+
+@model
+def source_to_gold_replication(tables):
+    sales = grouped(latest_extract(tables).values(), "customer_id")
+    for customer, changes in grouped(extract_diff_changes(tables), lambda row: row[2]).items():
+        ops = Counter(op for *_, op in changes)
+        yield customer, *pick(ops, *OPS), *metrics(sales[customer])

@@ -62,7 +62,8 @@ def test_only_one_whole_json_object_is_an_event(spark):
 def test_unquoted_numbers_keep_their_spelling(spark):
     numbers = ["1.10", "1e2", "-0", "0.0001", "12345678.5", "0.12345678901234567890", "2.5", "7"]
     fields = ", ".join(f'"n{place}": {number}' for place, number in enumerate(numbers))
-    [event] = parsed(spark, f'{{"after": {{{fields}, "text": ": 1.10, \\"a\\": 1.10}}"}}}}').collect()
+    body = f'{{"after": {{{fields}, "text": ": 1.10, \\"a\\": 1.10}}"}}}}'
+    [event] = parsed(spark, body).collect()
     assert sorted(event.after.values()) == sorted([*numbers, ': 1.10, "a": 1.10}'])
 
 

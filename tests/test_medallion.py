@@ -100,7 +100,8 @@ def test_a_stop_between_dead_letters_and_bronze_repeats_nothing(spark, tmp_path)
 
 def test_every_plain_file_is_accepted_or_rejected_once(spark, tmp_path):
     landing, log, letters, _ = paths = [f"{tmp_path}/{name} é" for name in "abcd"]
-    pretty, trailing = json.dumps(json.loads(event("c", "a", 1)), indent=2), event("c", "b", 2) + ',"x":1'
+    pretty = json.dumps(json.loads(event("c", "a", 1)), indent=2)
+    trailing = event("c", "b", 2) + ',"x":1'
     land(landing, pretty, "", " \n", trailing)
     Path(landing, "more.jsonl").write_text("".join(f"{event('u', 'z', n)}\n" for n in (7, 5, 6)))
     start_screened_ingest(spark, *paths, SALES, trigger=AVAILABLE_NOW).awaitTermination()
@@ -154,8 +155,9 @@ def test_only_rows_that_still_fail_stay_in_quarantine(spark, chain):
     faulty = event("u", "a", 1, customer_id="c2"), event("c", "b", 1, customer_id=" c3 ")
     land(chain.landing_path, event("u", "a", 2), *faulty, event("c", "z", 1, customer_id=" guest"))
     chain.run_once()
+    silver = silver_table(spark, chain.path("silver"), SALES)
     for _ in range(2):
-        chain.quarantine().replay(spelling_repairs(), silver_table(spark, chain.path("silver"), SALES))
+        chain.quarantine().replay(spelling_repairs(), silver)
     chain.run_once()
     assert_rows(totals(chain), ("C1", 1, 10.0), ("C3", 1, 10.0))
     assert_rows(chain.quarantine().read().select("customer_id"), (" guest",))

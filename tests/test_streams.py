@@ -301,7 +301,8 @@ def test_a_plain_silver_table_keeps_its_rows(spark, run_of):
     stored.write.partitionBy("product_id").parquet(run.target)
     assert run.silver("*").count() == 4
     run.send(change("u", "a", None, quantity=2), change("d", "b", None))
-    assert_rows(run.silver("sale_id", "product_id", "quantity"), *[("a", "P1", 2)] * 2, ("c", "P1", 1))
+    silver = run.silver("sale_id", "product_id", "quantity")
+    assert_rows(silver, ("a", "P1", 2), ("a", "P1", 2), ("c", "P1", 1))
 
 
 def test_running_totals_follow_a_keyed_silver_until_it_takes_a_row_back(spark, run_of):
