@@ -78,6 +78,7 @@ class _Reader(HTMLParser):
         self._roles: Counter[str] = Counter()
         self._parts: list[str] = []
         self._link_chars = self._links = 0
+        self._is_line_empty = True
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "head", "body"):
@@ -89,7 +90,7 @@ class _Reader(HTMLParser):
         elif tag == "a":
             self.handle_endtag("a")
         elif tag == "br":
-            self.handle_data(" ")
+            self._break_line()
         if tag in _VOID:
             return
         is_hidden, is_marked = _marks(dict(attrs)) if attrs else (False, False)
@@ -122,6 +123,7 @@ class _Reader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._roles["unseen"]:
             self._parts.append(data)
+            self._is_line_empty &= data.isspace()
             if self._roles["link"]:
                 self._link_chars += len(data.strip())
 
@@ -132,6 +134,13 @@ class _Reader(HTMLParser):
             self._add(Node("", self._block, False, text, *counts))
         self._parts, self._link_chars, self._links = [], 0, 0
 
+    def _break_line(self) -> None:
+        """One line break is white space, but an empty line ends a paragraph."""
+        if self._is_line_empty:
+            self.end_text()
+        self._parts.append(" ")
+        self._is_line_empty = True
+
     def _add(self, node: Node) -> Node:
         self.nodes.append(node)
         self._block.children.append(node)

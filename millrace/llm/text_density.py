@@ -15,6 +15,12 @@ from pyspark.sql import functions as F
 
 from millrace.llm.page_tree import Node, read_page
 
+_PROSE = set("blockquote dl h1 h2 h3 h4 h5 h6 ol p pre ul".split())
+# A subtree elsewhere on the page is content if its density sum is this share of the greatest.
+_MIN_SHARE_APART = 0.4
+# What a list of links may have between two of them, such as " | ".
+_SEPARATOR_CHARS = 3
+
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Replace ``html`` by ``text``: the article's blocks in page order, one per line.
@@ -34,11 +40,37 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def main_text(html: str) -> str:
     """The text of the densest subtrees. Among equally dense ones, the outer or earlier is taken."""
     nodes = read_page(html)
-    _spread_furniture(nodes)
+    _spare_wrappers(nodes)
+    _hand_down_marks(nodes)
     _add_up(nodes)
-    body = nodes[0]
-    if body.chars == body.link_chars:
+    _hand_down_marks(nodes)
+    if nodes[0].chars == nodes[0].link_chars:
         return ""
+    content = _content_roots(nodes)
+    for node in nodes:
+        if node.parent in content:
+            content.add(node)
+    return "\n".join(n.text for n in nodes if n.text and n in content and not n.is_furniture)
+
+
+def composite_density(node: Node, body: Node) -> float:
+    """Characters per tag, scaled up as links become rare and down to 0 where all text is linked."""
+    plain = node.chars - node.link_chars
+    if not plain:
+        return 0.0
+    tags = max(node.tags, 1)
+    linked = node.chars * (node.link_chars / plain + max(body.link_chars, 1) / body.chars)
+    rarity = node.chars / max(node.link_chars, 1) * tags / max(node.link_tags, 1)
+    return node.chars / tags * math.log(rarity) / math.log(math.log(linked + math.e) + 1)
+
+
+def _content_roots(nodes: list[Node]) -> set[Node]:
+    """The subtree with the greatest sum of child densities, and the others that go with it.
+
+    The least density on its path to the body is the threshold. Every node that is reached from
+    the body without falling below it puts forward its own densest subtree.
+    """
+    body = nodes[0]
     density = {node: composite_density(node, body) for node in nodes}
     total = {node: sum(density[child] for child in node.children) for node in nodes}
     densest: dict[Node, Node] = {}
@@ -50,51 +82,61 @@ def main_text(html: str) -> str:
         path.append(path[-1].parent)
     threshold = min(density[node] for node in path)
     # An article is one piece of writing, so its headings and short sections go with its densest.
-    content = {next((node for node in path if node.tag == "article"), path[0])}
-    reached: set[Node | None] = {None}
+    main = next((node for node in path if node.tag == "article"), path[0])
+    is_section = main.tag != "article" and main.parent and main.parent.chars < body.chars
+
+    roots, reached = {main, *_headline(nodes, main)}, {body}
     for node in nodes:
         if node.parent in reached and density[node] >= threshold:
             reached.add(node)
-            content.add(densest[node])
-        if node.parent in content:
-            content.add(node)
-    return "\n".join(n.text for n in nodes if n.text and n in content and not n.is_furniture)
+            part = densest[node]
+            is_large = total[part] >= _MIN_SHARE_APART * total[path[0]]
+            if _holds_prose(part) and (is_large or (is_section and part.parent is main.parent)):
+                roots.add(part)
+    return roots
 
 
-def composite_density(node: Node, body: Node) -> float:
-    """Characters per tag, scaled up as links become rare and down to 0 where all text is linked."""
-    plain = node.chars - node.link_chars
-    if not plain:
-        return 0.0
-    tags = max(node.tags, 1)
-    linked = node.chars * (node.link_chars / plain + max(body.link_chars, 1) / body.chars)
-    rarity = node.chars / max(node.link_chars, 1) * tags / max(node.link_tags, 1)
-    return node.chars / tags * math.log(rarity) / math.log(math.log(linked + math.e) + 1)
+def _holds_prose(node: Node) -> bool:
+    """Whether it is or directly holds paragraphs, unlike a list of comments or a bare notice."""
+    return node.tag in _PROSE or any(child.tag in _PROSE for child in node.children)
 
 
-def _spread_furniture(nodes: list[Node]) -> None:
-    """Hand the mark down to descendants, but not from a wrapper around the page's main part."""
+def _headline(nodes: list[Node], main: Node) -> list[Node]:
+    """The last top-level heading up to the end of the main part, if there is one."""
+    last = main
+    while last.children:
+        last = last.children[-1]
+    return [node for node in nodes[: nodes.index(last)] if node.tag == "h1"][-1:]
+
+
+def _spare_wrappers(nodes: list[Node]) -> None:
+    """Take the mark off what merely wraps the page's one main part, such as a form."""
     landmarks = ([node for node in nodes if node.tag == tag] for tag in ("main", "article"))
     candidates = next(filter(None, landmarks), [])
     node = candidates[0] if len(candidates) == 1 else None
     while node:
         node.is_furniture &= node.tag in ("aside", "footer", "nav")
         node = node.parent
+
+
+def _hand_down_marks(nodes: list[Node]) -> None:
+    """All that furniture holds is furniture, but for the headline in an article's own header."""
     for node in nodes[1:]:
-        node.is_furniture |= node.parent.is_furniture
+        giver = node.parent
+        if node.tag == "h1" and giver.tag == "header" and giver.parent.tag == "article":
+            giver = giver.parent
+        node.is_furniture |= giver.is_furniture
 
 
 def _add_up(nodes: list[Node]) -> None:
     """Extend each node's counts to its subtree, and mark lists of links as furniture."""
     for node in reversed(nodes[1:]):
-        if node.is_furniture:
+        if node.is_furniture and not node.children:
             node.link_chars = node.chars
         elif node.tag and node.link_tags > 1 and node.tag != "p":
-            node.is_furniture = node.chars - node.link_chars < node.link_tags <= node.link_chars
+            node.is_furniture |= node.chars - node.link_chars < _SEPARATOR_CHARS * node.link_tags
         parent = node.parent
         parent.chars += node.chars
         parent.link_chars += node.link_chars
         parent.tags += node.tags + bool(node.tag)
-        parent.link_tags += node.link_tags
-    for node in nodes[1:]:
-        node.is_furniture |= node.parent.is_furniture
+        parent.link_tags += 0 if node.is_furniture else node.link_tags

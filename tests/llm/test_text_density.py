@@ -45,12 +45,25 @@ SOUP = "<p> </p> <a href> </a> </link> <li> <nav> <table> </table> </b> <b> <![
             "<table><tr><td>1<td>2<tr><td>3</table></main></form>",
             ["a &amp; b! cd", "1", "2", "3"],
         ),
+        (
+            f"<div>We use biscuits.</div><div>{MENU}</div>"
+            f"<div><h1>Flood</h1><div>{f'<p>{STORY}' * 4}"
+            f"</div><div><p>Last. {STORY}</div><div>{f'<div><p>Reader<p>{STORY}</div>' * 3}"
+            "</div></div><div><p>All of this site belongs to its makers.</div>",
+            ["Flood", *[STORY] * 4, f"Last. {STORY}"],
+        ),
+        (
+            '<table><tr><td><a href="/">Home</a> | <a href="/">News</a>'
+            f"<td>{STORY}<br><br>One<br>line<tr><td>Site</table>",
+            [STORY, "One line"],
+        ),
+        (f"<div><nav>{MENU}</nav><article><header><h1>A</h1>By me</header>B", ["A", "B"]),
         ("just text", ["just text"]),
         ("<div>" * 5000 + "deep", ["deep"]),
         (f"<article>{f'<p>{STORY}' * 2000}", [STORY] * 2000),
         (f"<nav>{MENU}</nav><!-- nothing -->", []),
     ],
-    ids=["marked", "unmarked", "sections", "apart", "inline", "bare", "deep", "long", "no article"],
+    ids="marked unmarked sections apart inline column table tiny bare deep long none".split(),
 )
 def test_the_article_is_all_that_remains(html, lines):
     assert main_text(html) == "\n".join(lines)
