@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -16,6 +17,8 @@ from millrace.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_MADE_IN_BLOCK: ContextVar[list[Folder]] = ContextVar("scratch folders")
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -90,9 +93,24 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     """Make a new folder that all executors can reach. It is removed when the application ends."""
     folder = Folder.at(spark, _shared_root(spark)) / f"{purpose}-{uuid.uuid4().hex}"
     folder.create()._file_system.deleteOnExit(folder._hadoop_path)
+    _MADE_IN_BLOCK.get([]).append(folder)
     return folder.path
 
 
+@contextmanager
+def discarding_intermediates() -> Iterator[None]:
+    """Remove the scratch folders that the block makes, but for the last, which is its result."""
+    made: list[Folder] = []
+    token = _MADE_IN_BLOCK.set(made)
+    try:
+        yield
+    finally:
+        _MADE_IN_BLOCK.reset(token)
+    _MADE_IN_BLOCK.get([]).extend(made[-1:])
+    for folder in made[:-1]:
+        folder._file_system.delete(folder._hadoop_path, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into shared storage, where they survive the loss of any executor.
 

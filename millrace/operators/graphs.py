@@ -1,6 +1,7 @@
 """Following links between keys, in a number of passes that is logarithmic in their length.
 
 Each pass is stored in the shared checkpoint folder, so a lost executor repeats one pass at most.
+Only the last is kept.
 """
 
 from __future__ import annotations
@@ -8,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from millrace.folders import materialize
+from millrace.folders import discarding_intermediates, materialize
 from millrace.operators.joins import lookup_join
 from millrace.operators.latest import greatest_per_key
 
 
+@discarding_intermediates()
 def resolve_renames(renames: DataFrame) -> DataFrame:
     """For each ``old_key``, the ``new_key`` it ends at, the ``hops`` to it and the ``last_seq``.
 
@@ -62,6 +64,7 @@ def linked_groups(rows: DataFrame, member: str, link: str) -> DataFrame:
     return lookup_join(members, sizes, ["group_id"], "left").select(member, "group_id", size)
 
 
+@discarding_intermediates()
 def connected_components(edges: DataFrame) -> DataFrame:
     """Rewire ``(high, low)`` edges until every node but a component's least has one, to the least.
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from millrace.folders import Folder, scratch_path
+from millrace.folders import Folder, discarding_intermediates, scratch_path
 from millrace.operators.audits import reconcile
 from millrace.operators.clustering import cluster_by, with_file_index
 from millrace.operators.extracts import latest_extract
@@ -184,6 +184,15 @@ def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert Path(scratch_path(spark, "test")).parent == Path(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_only_a_blocks_own_intermediates_are_discarded(spark):
+    paths = [scratch_path(spark, "earlier")]
+    with discarding_intermediates():
+        with discarding_intermediates():
+            paths += [scratch_path(spark, "step"), scratch_path(spark, "part")]
+        paths.append(scratch_path(spark, "result"))
+    assert [Path(path).exists() for path in paths] == [True, False, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
