@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.folders import discarding_intermediates
 from millrace.llm.frames import stored
 from millrace.llm.jaccard_join import drop_near_duplicates
 from millrace.llm.language_id import fit_language_model, identify_languages
@@ -69,7 +70,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, writing each result as Parquet to the shared folder."""
     docs = load(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        with discarding_intermediates():
+            docs = stored(stage(spark, docs, sf_dir))
     return docs
 
 
