@@ -26,7 +26,7 @@ class Feed:
             sequence, the first to arrive counts. Without it, the greatest values win.
         op: The column that holds the op code. Without it, every change is an upsert.
         requires_sequence: Whether ordered merges skip a change that has no sequence. If not, such
-            changes count in order of arrival, as older than any change that has one.
+            a change overrides all that arrived before it.
     """
 
     fields: Mapping[str, str]

@@ -39,7 +39,24 @@ def distinct_changes(log: DataFrame, feed: Feed) -> DataFrame:
 
 def latest_changes(log: DataFrame, feed: Feed, **totals: Column) -> DataFrame:
     """Each key's change with the highest sequence, even if it is a delete."""
-    return greatest_per_key(sequenced_changes(log, feed), feed.keys, feed.precedence(), **totals)
+    return deciding_rows(sequenced_changes(log, feed), feed, feed.precedence(), **totals)
+
+
+def deciding_rows(rows: DataFrame, feed: Feed, precedence: Column, **totals: Column) -> DataFrame:
+    """Each key's row with the highest precedence.
+
+    Where the feed allows changes without a sequence, one that arrived after that row takes its
+    place, and its sequence too, so that no older change can undo it later.
+    """
+    if feed.requires_sequence or not feed.arrival:
+        return greatest_per_key(rows, feed.keys, precedence, **totals)
+    values = [name for name in rows.columns if name not in (*feed.keys, feed.sequence)]
+    last = F.max_by(F.struct(*rows.columns), F.when(F.isnull(feed.sequence), precedence))
+    picked = greatest_per_key(rows, feed.keys, precedence, **totals, _last=last)
+    arrival = F.col(f"_last.{feed.arrival}")
+    is_later = F.coalesce(arrival > F.col(feed.arrival), F.isnotnull(arrival))
+    chosen = {n: F.when(is_later, F.col(f"_last.{n}")).otherwise(F.col(n)) for n in values}
+    return picked.withColumns(chosen).drop("_last")
 
 
 def current_rows(log: DataFrame, feed: Feed) -> DataFrame:

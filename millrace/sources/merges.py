@@ -11,7 +11,7 @@ from millrace.feed import ALL_OPS, DELETE, Feed
 from millrace.folders import materialize
 from millrace.operators.filters import keyed_changes, sequenced_changes
 from millrace.operators.joins import keep_keys
-from millrace.operators.latest import greatest_per_key
+from millrace.operators.latest import deciding_rows
 from millrace.operators.merge import ACTION, merge_changes, upsert
 from millrace.sources.keyed_table import KeyedTable
 from millrace.sources.marks import Mark
@@ -63,7 +63,7 @@ def merge_in_order(
     changes = sequenced_changes(batch, feed)
     old = table.rows_for(changes).hint("rebalance")
     both = old.withColumn("_is_stored", F.lit(True)).unionByName(changes, allowMissingColumns=True)
-    winners = greatest_per_key(both, feed.keys, F.struct(feed.precedence(), "_is_stored"))
+    winners = deciding_rows(both, feed, F.struct(feed.precedence(), "_is_stored"))
     winners = winners.where("_is_stored IS NULL").drop("_is_stored")
     if witness:
         witness(winners)

@@ -63,7 +63,7 @@ class Medallion:
         by: The columns that gold groups by, or expressions over silver by their names.
         measures: The columns that gold counts and sums.
         first_seen: Apply only the first change per key and op, in order of arrival. By default the
-            change with the highest sequence wins, and among those without one the last to arrive.
+            change with the highest sequence wins, unless one without a sequence arrives after it.
         require_sequence: Skip changes without a sequence instead, with a warning.
         checks: What bronze's rows must pass before they are merged.
         quarantining: Set the rows that fail a check aside. By default they halt the chain.

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from hypothesis import given, settings
@@ -17,7 +18,7 @@ from millrace.operators.stamps import stamp_aggregated, stamp_ingested, stamp_pr
 from millrace.plans.inputs import load
 from millrace.plans.maintenance import COMPACT_BEFORE
 from millrace.retail import SALES
-from millrace.sources.merges import merge_first_seen
+from millrace.sources.merges import merge_first_seen, merge_in_order
 from millrace.streaming.silver import read_silver, silver_table
 from tests.support import NOON, assert_rows, bag, frame
 
@@ -100,6 +101,17 @@ def test_ordered_changes_ignore_arrival_order_and_redelivery(spark, changes, ran
     assert_rows(apply_ordered_changes(target, log, ITEMS), *expected.items())
 
 
+def test_an_optional_sequence_lets_a_later_arrival_override(spark):
+    feed, path = replace(ITEMS, requires_sequence=False), scratch_path(spark, "items")
+    changes = [(5, "a", 1), (None, "b", 1), (None, "a", 2), (5, "b", 2), (5, "a", 1), (3, "a", 3)]
+    log = frame(spark, ITEMS.schema(), [(n, *row, "u") for n, row in enumerate(changes)])
+    table = silver_table(spark, path, feed).ensure()
+    for batch in range(3):
+        merge_in_order(table, log.where(f"file_no div 2 = {batch}"), feed)
+    for result in (read_silver(spark, path, feed), current_rows(log, feed)):
+        assert_rows(result.select("id", "value"), ("a", 2), ("b", 2))
+
+
 def test_of_two_copies_that_disagree_the_first_to_arrive_counts(spark):
     log = frame(spark, ITEMS.schema(), [(2, 5, "a", 2, "d"), (1, 5, "a", 1, "u")])
     assert_rows(current_rows(log, ITEMS).select("value"), (1,))
