@@ -1,7 +1,8 @@
 """Reducing each document to the number of its shingles and those that it shares with others.
 
 That is all that Jaccard similarity depends on, and for most documents it is very little. Shingles
-are compared by their 64-bit hashes, in buckets whose number grows with the corpus.
+are compared by their 64-bit hashes, in buckets whose number grows with the corpus. The shared ones
+then travel on to the home bucket of each of their holders.
 """
 
 from __future__ import annotations
@@ -39,7 +40,8 @@ _MAIL = pa.schema(
         "holders": pa.list_(pa.int64()),
     }
 )
-_FINDINGS = "doc_id long, size long, shingles array<long>"
+_PROFILE_SCHEMA = "doc_id long, size long, shingles array<long>"
+_MAIL_SCHEMA = f"bucket long, {_PROFILE_SCHEMA}, holders array<long>"
 
 
 def shared_shingles(documents: DataFrame, width: int, bucket_bytes: int = 8 << 20) -> DataFrame:
@@ -58,14 +60,13 @@ def shared_shingles(documents: DataFrame, width: int, bucket_bytes: int = 8 << 2
                 shingles, sizes = shingle_sets(batch["text"][part], width)
                 yield from _mail(batch["doc_id"][part].to_numpy(), shingles, sizes, buckets)
 
+    def reply(mail: pa.Table) -> pa.Table:
+        return _reply(mail, buckets)
+
     # Sorted, so that a repeated task forms the same batches and sends the same holders.
-    mail = texts.sortWithinPartitions("doc_id").mapInArrow(
-        post, f"bucket long, {_FINDINGS}, holders array<long>"
-    )
-    findings = mail.groupBy("bucket").applyInArrow(_open_bucket, _FINDINGS)
-    shingles = F.flatten(F.collect_list("shingles")).alias("shingles")
-    by_document = findings.repartition("doc_id").groupBy("doc_id")
-    return by_document.agg(F.max("size").alias("size"), shingles)
+    mail = texts.sortWithinPartitions("doc_id").mapInArrow(post, _MAIL_SCHEMA)
+    replies = mail.groupBy("bucket").applyInArrow(reply, _MAIL_SCHEMA)
+    return replies.groupBy("bucket").applyInArrow(_profiles, _PROFILE_SCHEMA)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -102,28 +103,50 @@ def _mail(
     ordered = shingles[by_value]
     stays[by_value[2:][ordered[2:] == ordered[:-2]]] = True
     known = list_array(shingles[stays], offsets_of(stays)[offsets_of(sizes)])
-    homes = ((doc_ids.view(np.uint64) * _MIXER) >> np.uint64(24)).view(np.int64) % buckets
+    homes = _homes(doc_ids, buckets)
     yield pa.record_batch([homes, doc_ids, sizes, known, pa.nulls(len(sizes))], _MAIL)
-
-    shingles, holders = shingles[~stays], doc_ids[owners(sizes)[~stays]]
-    bucket_of = (shingles % buckets).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket_of, kind="stable")
-    offsets = run_offsets(bucket_of[order])
-    parcels = [list_array(column[order], offsets) for column in (shingles, holders)]
-    absent = pa.nulls(len(offsets) - 1)
-    yield pa.record_batch([bucket_of[order[offsets[:-1]]], absent, absent, *parcels], _MAIL)
+    sent = shingles[~stays]
+    yield _parcels(sent, doc_ids[owners(sizes)[~stays]], sent % buckets)
 
 
-def _open_bucket(mail: pa.Table) -> pa.Table:
+def _reply(mail: pa.Table, buckets: int) -> pa.Table:
     """Pass the documents' own rows on, and tell each holder which shingles it shares."""
-    is_parcel = mail["doc_id"].is_null()
-    own_rows = mail.select(["doc_id", "size", "shingles"]).filter(pc.invert(is_parcel))
-    shingles, _ = flat_values(mail["shingles"].filter(is_parcel))
-    ordered = np.sort(shingles)
+    own_rows, shingles, holders = _opened(mail)
+    ordered = np.sort(shingles.to_numpy())
     is_shared = pc.is_in(shingles, pa.array(ordered[1:][ordered[1:] == ordered[:-1]]))
-    holders = pc.list_flatten(mail["holders"]).filter(is_shared).to_numpy()
+    shingles, holders = (column.filter(is_shared).to_numpy() for column in (shingles, holders))
+    replies = _parcels(shingles, holders, _homes(holders, buckets))
+    return pa.concat_tables([own_rows, pa.table(replies)])
+
+
+def _profiles(mail: pa.Table) -> pa.Table:
+    """Gather all that has come home into one row per document."""
+    own_rows, shingles, holders = _opened(mail)
+    known, counts = flat_values(own_rows["shingles"])
+    holders = np.append(holders.to_numpy(), np.repeat(own_rows["doc_id"].to_numpy(), counts))
     order = np.argsort(holders, kind="stable")
-    offsets = run_offsets(holders[order])
-    shared = list_array(pc.filter(shingles, is_shared).take(order), offsets)
-    replies = [holders[order[offsets[:-1]]], np.zeros(len(shared), np.int64), shared]
-    return pa.concat_tables([own_rows, pa.table(replies, own_rows.schema)])
+    sizes = own_rows.group_by("doc_id", use_threads=False).aggregate([("size", "max")])
+    sizes = sizes.sort_by("doc_id").rename_columns({"size_max": "size"})
+    offsets = np.append(np.searchsorted(holders[order], sizes["doc_id"].to_numpy()), len(order))
+    shared = list_array(np.append(shingles.to_numpy(), known)[order], offsets)
+    return sizes.append_column("shingles", shared)
+
+
+def _homes(doc_ids: np.ndarray, buckets: int) -> np.ndarray:
+    return ((doc_ids.view(np.uint64) * _MIXER) >> np.uint64(24)).view(np.int64) % buckets
+
+
+def _parcels(shingles: np.ndarray, holders: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket. A holder's shingles stay together, so its id compresses well."""
+    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+    offsets = run_offsets(buckets[order])
+    contents = [list_array(column[order], offsets) for column in (shingles, holders)]
+    absent = pa.nulls(len(offsets) - 1)
+    return pa.record_batch([buckets[order[offsets[:-1]]], absent, absent, *contents], _MAIL)
+
+
+def _opened(mail: pa.Table) -> tuple[pa.Table, pa.ChunkedArray, pa.ChunkedArray]:
+    """The documents' own rows, and the shingles and holders of all parcels."""
+    is_parcel = mail["doc_id"].is_null()
+    shingles = pc.list_flatten(mail["shingles"].filter(is_parcel))
+    return mail.filter(pc.invert(is_parcel)), shingles, pc.list_flatten(mail["holders"])
