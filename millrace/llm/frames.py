@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from millrace.folders import materialize
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -23,6 +24,16 @@ def stored(rows: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+def limit_arrow_batches(rows: DataFrame) -> None:
+    """Have the session send Python small batches, unless a size has been chosen for it.
+
+    A batch is buffered several times on its way, outside the heap, and texts make it large.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_ARROW_BATCH_BYTES, None) is None:
+        settings.set(_ARROW_BATCH_BYTES, "4m")
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

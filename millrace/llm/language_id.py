@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm import gru
 from millrace.llm.arrays import owners, ranges, run_offsets, utf8_bytes
+from millrace.llm.frames import limit_arrow_batches
 
 UNDETERMINED = "und"
 
@@ -80,6 +81,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     Ties go to the language that sorts first. Every row is kept, repeated or not, and the new
     columns replace any of their names.
     """
+    limit_arrow_batches(documents)
 
     @F.arrow_udf("lang_pred string, score double, byte_share double")
     def predict(texts: pa.Array) -> pa.Array:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import offsets_of, split_words, text_slices
+from millrace.llm.frames import limit_arrow_batches
 from millrace.llm.license_templates import LICENSE_TEMPLATES, Template
 from millrace.llm.suffix_automaton import SuffixAutomaton
 
@@ -40,6 +41,7 @@ def scan_licenses(
     A null or empty text has no words, no spans and score 0. Rows that repeat both ``doc_id`` and
     ``text`` give one row. Other columns are ignored.
     """
+    limit_arrow_batches(documents)
     matcher = _Matcher(templates, min_match)
     match_type = ", ".join(f"{name}: long" for name in _MATCH_FIELDS)
 

@@ -18,7 +18,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import offsets_of, owners, ranges, text_slices
-from millrace.llm.frames import hash_slice, shuffle_partitions, stored, sum_before, unwrap
+from millrace.llm.frames import (
+    hash_slice,
+    limit_arrow_batches,
+    shuffle_partitions,
+    stored,
+    sum_before,
+    unwrap,
+)
 from millrace.llm.patterns import Pattern, plan_patterns
 from millrace.llm.tokens import Encoder
 
@@ -35,6 +42,7 @@ def cut_pieces(
     short. A null or empty text is just ``end_id``. A repeated row gives its pieces again, and other
     columns are ignored. The tokenizer's file is needed only where the job is submitted.
     """
+    limit_arrow_batches(documents)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     shared = documents.sparkSession.sparkContext.broadcast(definition)
 

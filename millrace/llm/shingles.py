@@ -26,6 +26,7 @@ from millrace.llm.arrays import (
     split_words,
     text_slices,
 )
+from millrace.llm.frames import limit_arrow_batches
 
 _WHITE_SPACE = b" \t\n\v\f\r"
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -50,6 +51,7 @@ def shared_shingles(documents: DataFrame, width: int, bucket_bytes: int = 8 << 2
     A bucket gets the shingles of about ``bucket_bytes`` of text. Of a shingle that is frequent, a
     batch sends only two holders there; the others know already that they share it.
     """
+    limit_arrow_batches(documents)
     texts = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
     volume = texts.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 16)).first()[0] or 0
     buckets = max(volume // bucket_bytes + 1, texts.sparkSession.sparkContext.defaultParallelism)
