@@ -82,7 +82,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     slots = F.broadcast(pieces.sparkSession.createDataFrame(_slots(plan_patterns(histogram))))
 
     slices = rows.groupBy("length", "slice").count()
-    slices = slices.select("length", "slice", sum_before("count", ["length"], "slice").alias("base"))
+    slices = slices.withColumn("base", sum_before("count", ["length"], "slice"))
     in_slice = F.row_number().over(Window.partitionBy("length", "slice").orderBy("turn"))
     ranked = rows.join(slices, ["length", "slice"]).withColumn("rank", F.col("base") + in_slice - 1)
     return unwrap(

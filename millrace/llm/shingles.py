@@ -72,7 +72,7 @@ def shared_shingles(documents: DataFrame, width: int, bucket_bytes: int = 8 << 2
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of each text's distinct shingles, and their counts. A short text is one shingle."""
+    """The hashes of each text's distinct shingles, and their counts. A short text has one."""
     words, counts = split_words(texts, _WHITE_SPACE)
     words = words.dictionary_encode()
     vocabulary = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
