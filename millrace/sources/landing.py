@@ -20,10 +20,8 @@ from millrace.sources.files import BUNDLE_SUFFIX, Intake, Source, follow_folder
 
 LANDED_SCHEMA = "file_no bigint, landed_at timestamp, body string"
 LINES_SUFFIX = ".jsonl"
-
-_LINES_PER_FILE = {"maxRecordsPerFile": "20000"}
+MAX_LINES_PER_FILE = 200_000
 BUNDLE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-BUNDLE_OPTIONS |= _LINES_PER_FILE
 
 _PATH = "_path"
 
@@ -63,9 +61,10 @@ def write_landing(events: DataFrame, path: str) -> None:
     with (Folder.at(events.sparkSession, path) / name).staged() as staging:
         if is_numbered:
             files = events.select("file_no", F.current_timestamp().alias("landed_at"), "body")
-            files.write.save(staging, "json", **BUNDLE_OPTIONS)
+            writer = files.write.format("json").options(**BUNDLE_OPTIONS)
         else:
-            events.select("body").write.save(staging, "text", **_LINES_PER_FILE)
+            writer = events.select("body").write.format("text")
+        writer.save(staging, maxRecordsPerFile=MAX_LINES_PER_FILE)
 
 
 def _landed(files: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from millrace.feed import ALL_OPS, DELETE, Feed
 from millrace.folders import materialize
 from millrace.operators.filters import keyed_changes, sequenced_changes
-from millrace.operators.joins import keep_keys
+from millrace.operators.joins import lookup_join
 from millrace.operators.latest import deciding_rows
 from millrace.operators.merge import ACTION, merge_changes, upsert
 from millrace.sources.keyed_table import KeyedTable
@@ -67,7 +67,7 @@ def merge_in_order(
     winners = winners.where("_is_stored IS NULL").drop("_is_stored")
     if witness:
         witness(winners)
-    table.replace(keep_keys(old, winners, feed.keys), winners, mark)
+    table.replace(_replaced(old, winners, feed), winners, mark)
 
 
 def merge_first_seen(
@@ -87,7 +87,7 @@ def merge_first_seen(
         witness(counted_changes(keys, feed))
     applied = Observation()
     new = outcome_rows(keys.observe(applied, F.sum(F.size("counted")).alias("changes")), feed)
-    table.replace(keep_keys(old, keys, feed.keys), new, mark)
+    table.replace(_replaced(old, keys, feed), new, mark)
     return applied.get["changes"] or 0
 
 
@@ -132,5 +132,13 @@ def outcome_rows(outcomes: DataFrame, feed: Feed) -> DataFrame:
     return rows.select(*feed.keys, "last.*", SEEN_OPS)
 
 
+def _replaced(old: DataFrame, changed: DataFrame, feed: Feed) -> DataFrame:
+    """The stored rows of the keys that ``changed`` holds, once each.
+
+    Spark would push a semi join down to the table, and so read that a second time.
+    """
+    return lookup_join(old, changed.select(*feed.keys), feed.keys)
+
+
 def _as_new(changes: DataFrame) -> DataFrame:
     return changes.withColumn("_is_new", F.lit(True))

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from millrace.folders import Folder
 from millrace.sources.files import BUNDLE_SUFFIX, PART_SUFFIX
-from millrace.sources.landing import BUNDLE_OPTIONS
+from millrace.sources.landing import BUNDLE_OPTIONS, MAX_LINES_PER_FILE
 
 MIN_INSTALMENTS = 2
 ROWS_PER_INSTALMENT = 5_000_000_000
 
+_MIN_LINES_PER_FILE = 3000
+
 
 def equal_ranges(rows: DataFrame, column: Column | str, at_least: int = MIN_INSTALMENTS) -> Column:
     """Instalment numbers that cut a numeric column into equal ranges, more for a larger table."""
@@ -35,7 +37,11 @@ def replay_table(rows: DataFrame, instalment: Column, path: str) -> Iterator[Non
 
 def replay_landing(files: DataFrame, instalment: Column, path: str) -> Iterator[None]:
     """Land archived files again as bundles, in ascending order of ``instalment``."""
-    return _replay(files, instalment, path, BUNDLE_SUFFIX, "json", BUNDLE_OPTIONS)
+    # A landed file is read by one task, so there should be one for each core.
+    share = files.count() // (MIN_INSTALMENTS * files.sparkSession.sparkContext.defaultParallelism)
+    lines = min(max(share, _MIN_LINES_PER_FILE), MAX_LINES_PER_FILE)
+    options = BUNDLE_OPTIONS | {"maxRecordsPerFile": str(lines)}
+    return _replay(files, instalment, path, BUNDLE_SUFFIX, "json", options)
 
 
 def _replay(

@@ -12,9 +12,11 @@ from millrace.operators.merge import upsert
 from millrace.operators.quality import validate_suite
 from millrace.plans import envelopes, merges, quality, reports
 from millrace.plans.inputs import load
-from millrace.retail import BRONZE_CHECKS
+from millrace.retail import BRONZE_CHECKS, SALES
 from millrace.sources.keyed_table import KeyedTable
-from tests.support import executed_plan, rows_scanned, settings
+from millrace.sources.merges import merge_first_seen, merge_in_order
+from millrace.streaming.silver import silver_table
+from tests.support import bronze, change, executed_plan, rows_scanned, settings
 
 # Makes a table of kilobytes count as large and its hot partition as skewed.
 AS_IF_LARGE = {
@@ -96,3 +98,17 @@ def test_a_merge_scans_the_table_once_and_shuffles_only_its_matches(spark, tmp_p
     plan = executed_plan(plans[0])
     assert plan.count("FileScan") == 1
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("merge", [merge_in_order, merge_first_seen])
+def test_a_silver_merge_scans_the_table_once(spark, tmp_path, monkeypatch, merge):
+    table = silver_table(spark, str(tmp_path), SALES)
+    table.overwrite(bronze(spark, [change("c", "a", 1)]))
+    plans = []
+
+    def run(old, new, mark):
+        plans.append(executed_plan(old.unionByName(new, allowMissingColumns=True)))
+
+    monkeypatch.setattr(table, "replace", run)
+    merge(table, bronze(spark, [change("u", "a", 2)], 1), SALES)
+    assert plans[0].count("FileScan") == 1
