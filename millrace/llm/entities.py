@@ -36,8 +36,8 @@ NAME = rf"{_CAPITALISED}(?:-?{_CAPITALISED})?"
 class Kind(NamedTuple):
     """A mention is ``lead``, ``value`` and ``tail`` in a row, of which the value is replaced.
 
-    ``context`` looks around the mention's start. It decides whether a mention is found, but not
-    which kind it is: that is the first one that matches the mention by itself.
+    ``context`` looks around the mention's start, and ``guard`` around the value's. They decide
+    whether a mention is found, but not its kind: that is the first to match the mention by itself.
     """
 
     name: str
@@ -45,10 +45,11 @@ class Kind(NamedTuple):
     lead: str = ""
     tail: str = ""
     context: str = ""
+    guard: str = ""
 
     @property
     def in_text(self) -> str:
-        return f"{self.context}(?:{self.lead})(?:{self.value})(?:{self.tail})"
+        return f"{self.context}(?:{self.lead}){self.guard}(?:{self.value})(?:{self.tail})"
 
     @property
     def alone(self) -> str:
@@ -64,8 +65,9 @@ KINDS = (
     ),
     Kind(
         "secret",
-        r"(?=[A-Za-z+/_.-]{0,80}\d)[A-Za-z0-9+/_.-]{7,}[A-Za-z0-9]",
+        r"[A-Za-z0-9+/_.-]{7,}[A-Za-z0-9]",
         lead=r"""(?i:token|secret|password|api[_-]?key)["']? {0,3}[:=] {0,3}["']?|Bearer """,
+        guard=r"(?=[A-Za-z+/_.-]*+\d)",
     ),
     Kind("access_key", "[A-Za-z0-9]{16,}+", lead="AKIA|gh[pousr]_|sk_live_"),
     Kind("ipv4", rf"{_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)", context=r"(?=\d)(?<!\d\.)"),

@@ -38,6 +38,7 @@ _FURNITURE_WORDS = set(
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _LAYOUT_NOTE = re.compile(r"\b(?:has|with|without|no)[-_]\S+")
+_OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -62,7 +63,8 @@ class Node:
 def read_page(html: str) -> list[Node]:
     """The page's nodes in document order, the body first. Nesting may be of any depth."""
     reader = _Reader()
-    reader.feed(html.replace("<![", "<!-["))
+    # The parser raises at malformed marked sections and at references with thousands of digits.
+    reader.feed(_OVERLONG_REFERENCE.sub("\ufffd", html.replace("<![", "<!-[")))
     reader.close()
     reader.end_text()
     return reader.nodes

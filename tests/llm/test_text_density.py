@@ -58,7 +58,7 @@ SOUP = "<p> </p> <a href> </a> </link> <li> <nav> <table> </table> </b> <b> <![
             [STORY, "One line"],
         ),
         (f"<div><nav>{MENU}</nav><article><header><h1>A</h1>By me</header>B", ["A", "B"]),
-        ("just text", ["just text"]),
+        (f"just text<![x]> &#{'9' * 5000};", ["just text \ufffd"]),
         ("<div>" * 5000 + "deep", ["deep"]),
         (f"<article>{f'<p>{STORY}' * 2000}", [STORY] * 2000),
         (f"<nav>{MENU}</nav><!-- nothing -->", []),
