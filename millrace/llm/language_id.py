@@ -24,6 +24,7 @@ _EXCERPT_BYTES = 4 * _WINDOW_BYTES
 # So many windows advance together that their states stay in the processor's cache.
 _WINDOWS_AT_ONCE = 1024
 _MAX_UNITS = 128
+_DRAWS = 1 << 52
 
 
 class LanguageModel(NamedTuple):
@@ -45,27 +46,15 @@ def fit_language_model(
     The network and its training grow with the number of languages, counted as four at least. More
     than ``max_languages`` raise; none gives a model that always answers ``und``.
     """
-    draw = F.xxhash64("text")
-    slack = F.greatest(F.octet_length("text") - _EXCERPT_BYTES, F.lit(0))
-    start = (F.pmod(draw, slack + 1) + 1).cast("int")
-    excerpts = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
-        "lang",
-        draw.alias("draw"),
-        F.substring(F.col("text").cast("binary"), start, _EXCERPT_BYTES).alias("excerpt"),
-    )
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    sample = (
-        excerpts.withColumn("turn", turn)
-        .where(F.col("turn") <= documents_per_language)
-        .orderBy("turn", "lang")
-        .limit(documents_per_language * max_languages + 1)
-        .collect()
-    )
-    if not sample:
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    texts = usable.groupBy("lang").agg(F.approx_count_distinct("text"))
+    counts = dict(texts.take(max_languages + 1))
+    if len(counts) > max_languages:
+        raise ValueError(f"found more than {max_languages} languages")
+    if not counts:
         return LanguageModel((), None)
+    sample = sorted(_sample(usable, counts, documents_per_language).collect())
     languages, labels = np.unique(np.array([row.lang for row in sample], object), False, True)
-    if len(languages) > max_languages:
-        raise ValueError(f"found more than {max_languages} languages")
     data, offsets = utf8_bytes(pa.array([row.excerpt for row in sample], pa.binary()))
     excerpt_of, starts, ends = _window_bounds(offsets)
     scale = max(len(languages), 4)
@@ -93,6 +82,24 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return documents.withColumn("lang_pred", guess).withColumns(fields)
 
 
+def _sample(usable: DataFrame, counts: dict[str, int], size: int) -> DataFrame:
+    """Excerpts of each language's ``size`` distinct texts that draw the lowest numbers.
+
+    The rough ``counts`` of its texts say how low these will be, so few others are shuffled.
+    """
+    draw, margin = F.pmod(F.xxhash64("text"), F.lit(_DRAWS)), 2 * size + 50
+    shares = F.map_from_arrays(F.lit([*counts]), F.lit([margin / n for n in counts.values()]))
+    slack = F.greatest(F.octet_length("text") - _EXCERPT_BYTES, F.lit(0))
+    start = (draw % (slack + 1) + 1).cast("int")
+    excerpts = usable.where(draw / _DRAWS < shares[F.col("lang")]).select(
+        "lang",
+        draw.alias("draw"),
+        F.substring(F.col("text").cast("binary"), start, _EXCERPT_BYTES).alias("excerpt"),
+    )
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    return excerpts.distinct().withColumn("turn", turn).where(F.col("turn") <= size)
+
+
 def _predict(model: LanguageModel, texts: pa.Array) -> pa.StructArray:
     data, offsets = utf8_bytes(texts)
     sizes = np.diff(offsets)
