@@ -37,7 +37,7 @@ def embedding_duplicates(
     Vectors link if their cosine is ``min_cosine`` or more, and a component is named after and
     represented by its least id. An ``embedding`` that is null, empty, zero or not all finite links
     with nothing. Short ones are padded with zeros. Rows without an id are left out, rows of one id
-    count once, with their greatest vector, and other columns are ignored.
+    count once, with their greatest vector, other columns are ignored, and no rows give no rows.
 
     Equal vectors enter the trees once, and tasks return counts and stars rather than pairs.
     """

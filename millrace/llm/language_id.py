@@ -68,7 +68,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     Only ``text`` is read, and all of it. A null text or one without a letter is ``und`` with zeros.
     Ties go to the language that sorts first. Every row is kept, repeated or not, and the new
-    columns replace any of their names.
+    columns replace any of their names. An empty table gives no rows.
     """
     limit_arrow_batches(documents)
 

@@ -39,7 +39,8 @@ def scan_licenses(
     template. ``labels`` are those with ``min_coverage``, sorted; ``score`` is the best coverage.
 
     A null or empty text has no words, no spans and score 0. Rows that repeat both ``doc_id`` and
-    ``text`` give one row. Other columns are ignored.
+    ``text`` give one row. Texts of any length are read whole, other columns are ignored, and an
+    empty table gives no rows.
     """
     limit_arrow_batches(documents)
     matcher = _Matcher(templates, min_match)

@@ -46,8 +46,10 @@ def plan_curriculum(
 
     A null source is a source of its own. A document without words, or of a source whose schedule
     is null or zero, has no positions. Repeated rows queue one after the other. The new columns
-    replace any of their names. Queues are cut into slices, so that a large source is spread over
-    all tasks; the one row per source meets in one task, and more than ``max_sources`` raise.
+    replace any of their names. Texts of any length count in full, and an empty table gives no rows.
+
+    Queues are cut into slices, so that a large source is spread over all tasks. The one row per
+    source meets in one task, and more than ``max_sources`` raise.
     """
     words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
     queued = documents.select(

@@ -40,7 +40,8 @@ def cut_pieces(
     Returns ``doc_id``, ``piece``, ``start``, ``length``, the ``ids_crc32`` of the piece's ids as
     little-endian 32-bit words and, if asked, the ``ids``. Only a document's first piece can be
     short. A null or empty text is just ``end_id``. A repeated row gives its pieces again, and other
-    columns are ignored. The tokenizer's file is needed only where the job is submitted.
+    columns are ignored. Texts of any length are read whole, and an empty table gives no rows. The
+    tokenizer's file is needed only where the job is submitted.
     """
     limit_arrow_batches(documents)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")

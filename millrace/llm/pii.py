@@ -29,7 +29,8 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     one surrogate and different entities have different ones; see ``assign_surrogates``.
 
     A null text stays null and any other without a mention stays as it is, with no entities. Every
-    row is kept, repeated or not, and an existing ``entities`` column is replaced.
+    row is kept, repeated or not, and an existing ``entities`` column is replaced. Texts of any
+    length are read whole, and an empty table gives no rows.
     """
     place = F.struct("doc_id", F.xxhash64("text").alias("body")).alias("place")
     mentions = stored(_mentions(documents.select(place, "text")))

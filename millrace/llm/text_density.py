@@ -27,7 +27,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Character references are decoded, and white space within a block becomes one space. A null or
     empty page, or one with nothing but furniture and links, gives the empty string. Every row is
-    kept, repeated or not, and an existing ``text`` column is replaced.
+    kept, repeated or not, and an existing ``text`` column is replaced. Pages of any length are read
+    whole, and an empty table gives no rows.
     """
 
     @F.arrow_udf("string")

@@ -33,7 +33,7 @@ def top_inner_products(
     scores are exact integers; a vector too long for them to fit 64 bits raises. Ties go to the
     smaller id, and a query never finds its own id. Rows whose id or vector is null, or whose vector
     is not all finite, take no part. Short vectors are padded with zeros, rows of one id count once,
-    with their greatest vector, and other columns are ignored.
+    with their greatest vector, and other columns are ignored. An empty table gives no rows.
     """
     queries = stored(_quantised(queries, scale))
     # Of equal vectors, only the k + 1 with the least ids can be among any query's best.

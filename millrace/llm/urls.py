@@ -78,6 +78,7 @@ def judge_by_template(
 
     ``is_bad`` labels pages, with null for unknown. Pages without a host share the empty one, and a
     repeated row counts again. Every row is kept, and the new columns replace any of their names.
+    URLs may be of any length, and an empty table gives no rows.
     """
     shaped = ruled.select(
         F.struct("*").alias("page"),

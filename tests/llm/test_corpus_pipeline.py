@@ -2,6 +2,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from millrace.llm.frames import stored
 from tests.llm.support import DOCUMENTS, documents, prose, records, with_clashing
@@ -35,3 +37,19 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
 def test_an_empty_corpus_packs_nothing(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert not records(corpus_pipeline.run(spark, str(tmp_path)))
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_takes_odd_rows_by_itself(spark, name):
+    rows = [(1, None, "en", "a", 1), (2, "", None, None, None), (None, "no id", "en", "b", 5)]
+    rows += [(3, "twice", "en", "a", 5)] * 2 + [(4, "Twice", "en", "a", 5), (5, "w " * 10_000)]
+    docs = with_clashing(frame(spark, DOCUMENTS, rows), "lang_pred", "entities", "positions")
+    found = records(dict(corpus_pipeline.STAGES)[name](spark, docs, ""))
+    expected = {
+        "language_id": [None, 3, 3, 4, 5],
+        "near_duplicates": [1, 2, None, 3, 3, 5],
+        "pii": [1, 2, None, 3, 3, 4, 5],
+        "mixing": [None, 3, 3, 4] * 2 + [5],
+        "packing": [1, 2, None, 3, 3, 4] + [5] * 10,
+    }
+    assert Counter(row["doc_id"] for row in found) == Counter(expected[name])
