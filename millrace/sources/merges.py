@@ -31,13 +31,13 @@ def is_tombstone(feed: Feed) -> Column:
 
 def merge_into(table: KeyedTable, batch: DataFrame, feed: Feed) -> None:
     """Store the outcome of :func:`merge_changes`, computing the batch only once."""
-    batch = materialize(batch)
+    batch = _with_columns_of(table, materialize(batch))
     table.merge(batch, lambda old: merge_changes(old.drop(ACTION), batch, feed))
 
 
 def upsert_into(table: KeyedTable, source: DataFrame) -> None:
     """Store the outcome of :func:`upsert`, computing the source only once."""
-    source = materialize(source)
+    source = _with_columns_of(table, materialize(source))
     table.merge(source, lambda old: upsert(old.drop(ACTION), source, table.keys))
 
 
@@ -132,6 +132,12 @@ def outcome_rows(outcomes: DataFrame, feed: Feed) -> DataFrame:
     return rows.select(*feed.keys, "last.*", SEEN_OPS)
 
 
+def _with_columns_of(table: KeyedTable, rows: DataFrame) -> DataFrame:
+    """The rows with nulls in any of the table's columns that they lack."""
+    absent = (field for field in table.schema if field.name not in rows.columns)
+    return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
+
+
 def _replaced(old: DataFrame, changed: DataFrame, feed: Feed) -> DataFrame:
     """The stored rows of the keys that ``changed`` holds, once each.
 

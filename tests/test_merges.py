@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from millrace import Feed
-from millrace.folders import scratch_path
+from millrace.folders import materialize, scratch_path
 from millrace.operators.extracts import snapshot_changes
 from millrace.operators.filters import drop_null_keys, filter_ops, filter_positive
 from millrace.operators.latest import compact_log, current_rows, latest_changes
@@ -18,7 +18,7 @@ from millrace.operators.stamps import stamp_aggregated, stamp_ingested, stamp_pr
 from millrace.plans.inputs import load
 from millrace.plans.maintenance import COMPACT_BEFORE
 from millrace.retail import SALES
-from millrace.sources.merges import merge_first_seen, merge_in_order
+from millrace.sources.merges import merge_first_seen, merge_in_order, merge_into
 from millrace.streaming.silver import read_silver, silver_table
 from tests.support import NOON, assert_rows, bag, frame
 
@@ -112,6 +112,16 @@ def test_an_optional_sequence_lets_a_later_arrival_override(spark):
         assert_rows(result.select("id", "value"), ("a", 2), ("b", 2))
 
 
+def test_stored_merges_take_batches_without_usable_rows_or_audit_columns(spark):
+    table = silver_table(spark, scratch_path(spark, "items"), ITEMS).ensure()
+    useless = materialize(frame(spark, ITEMS.schema(), [(0, 1, "a", 2, "r")]))
+    assert merge_first_seen(table, useless, ITEMS) == 0
+    merge_into(table, frame(spark, BATCH, [("a", 1, "c")]), ITEMS)
+    assert merge_first_seen(table, useless, ITEMS) == 0
+    merge_in_order(table, useless, ITEMS)
+    assert_rows(table.read().select("id", "value"), ("a", 1))
+
+
 def test_of_two_copies_that_disagree_the_first_to_arrive_counts(spark):
     log = frame(spark, ITEMS.schema(), [(2, 5, "a", 2, "d"), (1, 5, "a", 1, "u")])
     assert_rows(current_rows(log, ITEMS).select("value"), (1,))
