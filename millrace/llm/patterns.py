@@ -14,20 +14,22 @@ Pattern = tuple[int, ...]
 
 # The fit ends when no pattern would gain more than this many repeats, which rounding blurs anyway.
 _TOLERANCE = 0.05
+# Added to the repeats before they are rounded down. The lower, the more is left to best fit.
+_ROUNDINGS = (0.5, 0.25, 1e-6, -1.0)
 
 
 def plan_patterns(histogram: np.ndarray) -> Counter[Pattern]:
     """How often to repeat each pattern so as to hold exactly ``histogram[n]`` pieces of length n.
 
     The capacity is the histogram's last index. Repeats of the patterns that fill a sequence are
-    fitted and rounded, in whichever direction ends with fewer sequences, and what is left over
+    fitted and rounded, in whichever way ends with the fewest sequences, and what is left over
     is packed by best fit.
     """
     patterns = full_patterns(histogram)
     # Long pieces weigh more, because short ones that are left over still pack well.
     weights = np.linspace(0, 1, len(histogram))
     repeats = fit_repeats(patterns, histogram, weights)
-    plans = (_complete(patterns, repeats + slack, histogram) for slack in (0.5, 0.25, 1e-6))
+    plans = (_complete(patterns, repeats + slack, histogram) for slack in _ROUNDINGS)
     return min(plans, key=Counter.total)
 
 
