@@ -46,7 +46,8 @@ def jaccard_components(
     runs of ``width`` words, or all its words as one if they are fewer. Sets link if their Jaccard
     similarity is ``threshold`` or more. A null text or one without words has the empty set and
     links with nothing. Rows of one ``doc_id`` are taken to be copies and give one row; rows without
-    one are left out. Other columns are ignored.
+    one are left out. Texts of any length are read whole, other columns are ignored, and an empty
+    table gives no rows.
 
     Equal sets are joined once, and documents that already hang together aren't compared, so a
     large group of copies or close variants costs in proportion to its size. A task holds a few
