@@ -3,26 +3,34 @@
 Each vector belongs to the region of its nearest pivot, and each region is dealt into as many trees
 as keep them near a given size, however crowded it is. A region is a ball like any node, so it forms
 the top level of a dual traversal: a tree visits only the trees of regions that it can't rule out.
+
+Consecutive trees form groves of a bounded size, and all visits from one grove to another take place
+in one task. A tree therefore travels once per grove that it meets, and not once per tree.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import flat_values, offsets_of, ranges
 from millrace.llm.cover_tree import Balls, CoverTree, lengths
-from millrace.llm.frames import stored
+from millrace.llm.frames import limit_arrow_batches, stored
 
 # The pivots and one row of figures for each are all that leaves the executors.
 MAX_REGIONS = 2048
 
 _ROWS_AT_ONCE = 1024
+_GROVE_BYTES = 64 << 20
+
+# Is given a visitor's row and its hosts in one grove, by their numbers.
+Meeting = Callable[[dict, dict[int, CoverTree]], Iterable[pa.RecordBatch]]
 
 
 class Space(NamedTuple):
@@ -51,6 +59,9 @@ class Space(NamedTuple):
         points[np.arange(points.shape[1]) < sizes[:, None]] = values
         return self.project(points)
 
+    def tree_bytes(self, tree_size: int) -> int:
+        return tree_size * self.pivots.shape[1] * self.pivots.itemsize
+
     def locate(self, vectors: pa.Array) -> pa.StructArray:
         points = self.points(vectors)
         nearest = (points @ self.pivots.T - lengths(self.pivots) ** 2 / 2).argmax(axis=1)
@@ -63,6 +74,7 @@ class Regions(NamedTuple):
 
     balls: Balls
     first_tree: np.ndarray
+    trees_per_grove: int
 
     def trees(self, is_chosen: np.ndarray) -> np.ndarray:
         return ranges(self.first_tree[:-1][is_chosen], np.diff(self.first_tree)[is_chosen])
@@ -87,7 +99,11 @@ def plant(vectors: DataFrame, space: Space, tree_size: int) -> tuple[DataFrame,
     figures = located.groupBy("region").agg(F.count("*"), F.max("distance"))
     for region, count, radius in figures.collect():
         counts[region], radii[region] = count, radius
-    regions = Regions(Balls.padded(space.pivots, radii), offsets_of(-(-counts // tree_size)))
+    first_tree = offsets_of(-(-counts // tree_size))
+    # A small forest has smaller groves, so that there is a pair of them for every core.
+    min_groves = math.isqrt(2 * vectors.sparkSession.sparkContext.defaultParallelism)
+    per_grove = min(_GROVE_BYTES // space.tree_bytes(tree_size), -(-first_tree[-1] // min_groves))
+    regions = Regions(Balls.padded(space.pivots, radii), first_tree, max(int(per_grove), 1))
 
     first, end = (F.lit(regions.first_tree)[F.col("region") + step] for step in (0, 1))
     dealt = located.withColumn("tree_id", first + F.pmod(F.xxhash64("id"), end - first))
@@ -95,15 +111,41 @@ def plant(vectors: DataFrame, space: Space, tree_size: int) -> tuple[DataFrame,
     return stored(dealt.groupBy("tree_id").applyInArrow(build, schema)), regions
 
 
-def visits(visitors: DataFrame, trees: DataFrame, how: str = "inner") -> DataFrame:
-    """Pair each visitor with each of the trees that it lists as ``hosts``, as ``host``."""
-    hosts = trees.select(F.col("tree_id").alias("host_id"), F.col("tree").alias("host"))
-    calls = visitors.withColumn("host_id", F.explode("hosts")).drop("hosts")
-    return calls.join(hosts, "host_id", how)
-
-
-def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """The rows one at a time, because each holds whole trees."""
+def visit(
+    visitors: DataFrame, trees: DataFrame, regions: Regions, meet: Meeting, schema: str
+) -> DataFrame:
+    """The rows that ``meet`` gives for each visitor and each grove with some of its ``hosts``.
+
+    ``visitors`` has a ``tree_id`` and is read twice. Hosts that don't exist are left out.
+    """
+
+    def grove(tree_id: Column) -> Column:
+        return F.floor(tree_id / regions.trees_per_grove)
+
+    def meet_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        guests, present = [], {}
+        for row in _each_row(batches):
+            if row["hosts"] is None:
+                present[row["tree_id"]] = CoverTree.from_bytes(row["tree"])
+            else:
+                guests.append(row)
+        for guest in guests:
+            yield from meet(guest, {n: present[n] for n in guest["hosts"] if n in present})
+
+    limit_arrow_batches(visitors)
+    guests = (
+        visitors.withColumn("origin", grove(F.col("tree_id")))
+        .withColumn("goal", F.explode(F.array_distinct(F.transform("hosts", grove))))
+        .withColumn("hosts", F.filter("hosts", lambda host: grove(host) == F.col("goal")))
+    )
+    wanted = guests.select("origin", "goal", F.explode("hosts").alias("tree_id")).distinct()
+    hosts = wanted.join(trees.select("tree_id", "tree"), "tree_id")
+    everyone = guests.unionByName(hosts, allowMissingColumns=True)
+    return everyone.groupBy("origin", "goal").applyInArrow(meet_all, schema)
+
+
+def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows one at a time, because each holds a whole tree."""
     for batch in batches:
         for row in range(len(batch)):
             yield batch.slice(row, 1).to_pylist()[0]

@@ -7,7 +7,7 @@ data: it is most for clustered vectors, and little for noise that fills many dim
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.components import component_roots, least_labels
-from millrace.llm.cover_forest import Space, each_row, plant, visits
+from millrace.llm.cover_forest import Space, plant, visit
 from millrace.llm.cover_tree import ROOT, Balls, CoverTree, descend, lengths
 from millrace.llm.frames import stored
 from millrace.operators.joins import lookup_join
@@ -44,11 +44,11 @@ def embedding_duplicates(
     vectors = _vectors(embeddings)
     distinct = _distinct(vectors)
 
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_summary(visit, min_cosine) for visit in each_row(batches))
+    def summarise(left: CoverTree, right: CoverTree) -> Iterator[pa.RecordBatch]:
+        yield _summary(left, right, min_cosine)
 
-    found = _tree_pairs(distinct, min_cosine, tree_size)
-    found = stored(found.mapInArrow(summarise, "high long, low long, links long"))
+    schema = "high long, low long, links long"
+    found = stored(_map_tree_pairs(distinct, min_cosine, tree_size, summarise, schema))
     counts = found.groupBy(F.col("high").alias("id")).agg(F.sum("links").alias("links"))
     roots = component_roots(found).withColumnRenamed("high", "id")
     classes = distinct.join(counts, "id", "left").join(roots, "id", "left")
@@ -70,15 +70,13 @@ def embedding_pairs(
     Odd rows are treated as in ``embedding_duplicates``.
     """
 
-    def list_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for visit in each_row(batches):
-            left, right = _trees(visit)
-            for rows, columns, cosines in _links(left, right, min_cosine):
-                low, high = np.sort([left.ids[rows], right.ids[columns]], axis=0)
-                yield pa.record_batch({"low": low, "high": high, "cosine": cosines})
+    def list_pairs(left: CoverTree, right: CoverTree) -> Iterator[pa.RecordBatch]:
+        for rows, columns, cosines in _links(left, right, min_cosine):
+            low, high = np.sort([left.ids[rows], right.ids[columns]], axis=0)
+            yield pa.record_batch({"low": low, "high": high, "cosine": cosines})
 
-    pairs = _tree_pairs(_distinct(_vectors(embeddings)), min_cosine, tree_size)
-    return pairs.mapInArrow(list_pairs, "low long, high long, cosine double")
+    distinct, schema = _distinct(_vectors(embeddings)), "low long, high long, cosine double"
+    return _map_tree_pairs(distinct, min_cosine, tree_size, list_pairs, schema)
 
 
 def _vectors(embeddings: DataFrame) -> DataFrame:
@@ -94,21 +92,33 @@ def _distinct(vectors: DataFrame) -> DataFrame:
     return stored(copies.agg(least.alias("id"), F.count("*").alias("weight")))
 
 
-def _tree_pairs(distinct: DataFrame, min_cosine: float, tree_size: int) -> DataFrame:
-    """Each pair of trees that may hold a link, once. Every tree hosts about half of its pairs."""
+def _map_tree_pairs(
+    distinct: DataFrame,
+    min_cosine: float,
+    tree_size: int,
+    compare: Callable[[CoverTree, CoverTree], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """Compare each pair of trees that may hold a link, once, and each tree with itself."""
     trees, regions = plant(distinct, Space.sampled(distinct, tree_size, _to_sphere), tree_size)
 
     def hosts_of(tree_id: int, tree: bytes) -> np.ndarray:
         root = CoverTree.from_bytes(tree).balls(ROOT)
         near = regions.trees(_may_link(root, regions.balls, min_cosine)[0])
-        return near[(near >= tree_id) == ((near + tree_id) % 2 == 0)]
+        return near[near >= tree_id]
 
     @F.arrow_udf("array<long>")
     def hosts(tree_ids: pa.Array, data: pa.Array) -> pa.Array:
         lists = [hosts_of(number.as_py(), tree.as_py()) for number, tree in zip(tree_ids, data)]
         return pa.array(lists, pa.list_(pa.int64()))
 
-    return visits(trees.withColumn("hosts", hosts.asNondeterministic()("tree_id", "tree")), trees)
+    def meet(visitor: dict, present: dict[int, CoverTree]) -> Iterator[pa.RecordBatch]:
+        left = CoverTree.from_bytes(visitor["tree"])
+        for host_id, right in present.items():
+            yield from compare(left, left if host_id == visitor["tree_id"] else right)
+
+    routes = stored(trees.select("tree_id", hosts("tree_id", "tree").alias("hosts")))
+    return visit(routes.join(trees, "tree_id"), trees, regions, meet, schema)
 
 
 def _to_sphere(points: np.ndarray) -> np.ndarray:
@@ -122,12 +132,6 @@ def _may_link(left: Balls, right: Balls, min_cosine: float) -> np.ndarray:
     return left.centres @ right.centres.T >= 1 - reach * reach / 2
 
 
-def _trees(visit: dict) -> tuple[CoverTree, CoverTree]:
-    left = CoverTree.from_bytes(visit["tree"])
-    is_home = visit["tree_id"] == visit["host_id"]
-    return left, left if is_home else CoverTree.from_bytes(visit["host"])
-
-
 def _links(left: CoverTree, right: CoverTree, min_cosine: float) -> Iterator[tuple]:
     """The left points, right points and cosines of all links between two trees, or within one."""
 
@@ -144,9 +148,8 @@ def _links(left: CoverTree, right: CoverTree, min_cosine: float) -> Iterator[tup
             yield rows[row], columns[column], cosines[is_link]
 
 
-def _summary(visit: dict, min_cosine: float) -> pa.RecordBatch:
+def _summary(left: CoverTree, right: CoverTree, min_cosine: float) -> pa.RecordBatch:
     """One row per linked vector: a vector that it is connected with, and its links here."""
-    left, right = _trees(visit)
     shift = 0 if left is right else len(left.ids)
     ids = np.concatenate([left.ids[:shift], right.ids])
     labels, links = np.arange(len(ids)), np.zeros(len(ids), np.int64)

@@ -3,12 +3,13 @@
 Queries and data are indexed over the same regions. A pair of nodes is skipped when the most that
 their balls allow is below the worst k-th score in the group of queries (Curtin and Ram, "Dual-tree
 Fast Exact Max-kernel Search", 2014). Each query tree first searches one data tree of its own
-region, and takes the scores reached there along to all regions that they don't rule out.
+region, and takes the scores reached there along to all regions that they don't rule out. Within
+a grove the scores keep rising from tree to tree, and only the grove's best rows are passed on.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +17,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import ranges, run_offsets
-from millrace.llm.cover_forest import Regions, Space, each_row, plant, visits
+from millrace.llm.cover_forest import Regions, Space, plant, visit
 from millrace.llm.cover_tree import ROOT, Balls, CoverTree, descend, lengths
 from millrace.llm.embedding_dedup import all_finite
 from millrace.llm.frames import stored
 
 _NO_SCORE = np.iinfo(np.int64).min
+_ITINERARY_SCHEMA = "tree_id long, tree binary, floors array<long>, hosts array<long>"
 
 
 def top_inner_products(
@@ -44,20 +46,20 @@ def top_inner_products(
     query_trees, _ = plant(queries, space, tree_size)
     data_trees, regions = plant(data, space, tree_size)
 
-    def set_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_itinerary(visit, regions, k) for visit in each_row(batches))
+    def set_out(visitor: dict, hosts: dict[int, CoverTree]) -> Iterator[pa.RecordBatch]:
+        yield _itinerary(visitor, hosts.values(), regions, k)
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for visit in each_row(batches):
-            best = _Best(CoverTree.from_bytes(visit["tree"]), k, np.array(visit["floors"]))
-            yield best.search(CoverTree.from_bytes(visit["host"]))
+    def search(visitor: dict, hosts: dict[int, CoverTree]) -> Iterator[pa.RecordBatch]:
+        best = _Best(CoverTree.from_bytes(visitor["tree"]), k, np.array(visitor["floors"]))
+        for host in hosts.values():
+            best.search(host)
+        yield best.rows()
 
     first, end = (F.lit(regions.first_tree)[F.col("region") + step] for step in (0, 1))
     home = first + F.pmod("tree_id", F.greatest(end - first, F.lit(1)))
-    at_home = visits(query_trees.withColumn("hosts", F.array(home)), data_trees, "left")
-    travellers = at_home.mapInArrow(set_out, "tree binary, floors array<long>, hosts array<long>")
-    found = visits(travellers, data_trees)
-    found = found.mapInArrow(search, "query_id long, vec_id long, score long")
+    at_home = query_trees.withColumn("hosts", F.array(home))
+    travellers = stored(visit(at_home, data_trees, regions, set_out, _ITINERARY_SCHEMA))
+    found = visit(travellers, data_trees, regions, search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -69,14 +71,17 @@ def _quantised(embeddings: DataFrame, scale: float) -> DataFrame:
     return by_id.agg(vector.alias("vector")).withColumn("weight", F.lit(1))
 
 
-def _itinerary(visit: dict, regions: Regions, k: int) -> pa.RecordBatch:
+def _itinerary(
+    visitor: dict, home: Iterable[CoverTree], regions: Regions, k: int
+) -> pa.RecordBatch:
     """A query tree with the k-th scores found at home and the trees that could still match them."""
-    queries = CoverTree.from_bytes(visit["tree"])
+    queries = CoverTree.from_bytes(visitor["tree"])
     best = _Best(queries, k, np.full(len(queries.ids), _NO_SCORE))
-    if visit["host"]:
-        best.search(CoverTree.from_bytes(visit["host"]))
+    for host in home:
+        best.search(host)
     hosts = regions.trees(best.may_improve(ROOT, regions.balls)[0])
-    return pa.record_batch({"tree": [visit["tree"]], "floors": [best.floors], "hosts": [hosts]})
+    own = {name: [visitor[name]] for name in ("tree_id", "tree")}
+    return pa.record_batch({**own, "floors": [best.floors], "hosts": [hosts]})
 
 
 class _Best:
@@ -88,8 +93,8 @@ class _Best:
         self._held = [np.zeros((3, 0), np.int64)]
         self._unsorted = 0
 
-    def search(self, data: CoverTree) -> pa.RecordBatch:
-        """The tree's k best rows for each query, as far as they reach its floor."""
+    def search(self, data: CoverTree) -> None:
+        """Take in the tree's rows that are among a query's k best so far, and raise the floors."""
         queries = self._queries
         greatest = lengths(queries.points).max() * lengths(data.points).max()
         if greatest >= 2.0**62:
@@ -103,8 +108,13 @@ class _Best:
 
         for rows, columns in descend(queries, data, may_matter):
             self._offer(rows, data.ids[columns], (left[rows] @ right[columns].T).astype(np.int64))
-        query, vec_id, score = self._keep_best()
-        return pa.record_batch({"query_id": queries.ids[query], "vec_id": vec_id, "score": score})
+        self._keep_best()
+
+    def rows(self) -> pa.RecordBatch:
+        """The k best rows of the searched trees for each query, as far as they reach its floor."""
+        query, vec_id, score = self._held[0]
+        query_id = self._queries.ids[query]
+        return pa.record_batch({"query_id": query_id, "vec_id": vec_id, "score": score})
 
     def may_improve(self, nodes: np.ndarray, data: Balls) -> np.ndarray:
         """Whether some point of each ball might reach the floor of some query below each node."""
@@ -129,7 +139,7 @@ class _Best:
         if self._unsorted >= self._k * len(self.floors) / 4:
             self._keep_best()
 
-    def _keep_best(self) -> np.ndarray:
+    def _keep_best(self) -> None:
         held = np.hstack(self._held)
         held = held[:, np.lexsort([held[1], -held[2], held[0]])]
         offsets = run_offsets(held[0])
@@ -137,4 +147,3 @@ class _Best:
         query, _, score = held[:, firsts[counts >= self._k] + self._k - 1]
         self.floors[query] = np.maximum(self.floors[query], score)
         self._held, self._unsorted = [held[:, ranges(firsts, np.minimum(counts, self._k))]], 0
-        return self._held[0]

@@ -3,9 +3,12 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from millrace.llm import queries
+from millrace.llm.cover_forest import Space, plant, visit
 from millrace.llm.cover_tree import CoverTree, descend
 from millrace.llm.embedding_dedup import embedding_duplicates, embedding_pairs
 from millrace.llm.top_k import top_inner_products
@@ -68,6 +71,23 @@ def test_descent_prunes_most_pairs_of_clustered_points():
     assert (seen[cluster[:, None] == cluster] == 1).all() and seen.mean() < 0.2
 
 
+def test_a_tree_travels_once_per_grove_and_meets_each_host_once(spark, points):
+    rows = [(n, point.tolist(), 1) for n, point in enumerate(points)]
+    vectors = frame(spark, "id long, vector array<double>, weight long", rows)
+    trees, regions = plant(vectors, Space.sampled(vectors, 25), 25)
+    count = int(regions.first_tree[-1])
+
+    def meet(visitor, hosts):
+        yield pa.record_batch({"tree_id": [visitor["tree_id"]], "hosts": [sorted(hosts)]})
+
+    visitors = trees.withColumn("hosts", F.lit(np.arange(count)))
+    schema = "tree_id long, hosts array<long>"
+    met = records(visit(visitors, trees, regions._replace(trees_per_grove=4), meet, schema))
+    groves = [list(range(count))[first : first + 4] for first in range(0, count, 4)]
+    expected = [(tree_id, grove) for tree_id in range(count) for grove in groves]
+    assert sorted((row["tree_id"], row["hosts"]) for row in met) == expected
+
+
 def test_duplicates_equal_brute_force(embeddings, points):
     units = points / np.maximum(np.linalg.norm(points, axis=1), 1e-9)[:, None]
     is_link = (units @ units.T >= 0.9) & ~np.eye(len(points), dtype=bool)
@@ -93,10 +113,11 @@ def test_search_equals_brute_force(embeddings, points, k, scale, tree_size):
     assert_rows(top_inner_products(asked, embeddings, k, scale, tree_size), *expected)
 
 
-def test_empty_tables_give_empty_results(spark):
+def test_empty_tables_give_empty_results(spark, embeddings):
     nothing = frame(spark, EMBEDDINGS, [])
     assert not records(embedding_duplicates(nothing))
     assert not records(top_inner_products(nothing, nothing, 3, 64))
+    assert not records(top_inner_products(embeddings, nothing, 3, 64))
 
 
 def test_the_search_job_matches_its_sql(spark, sample_dir):
