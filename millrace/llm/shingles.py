@@ -45,11 +45,14 @@ _PROFILE_SCHEMA = "doc_id long, size long, shingles array<long>"
 _MAIL_SCHEMA = f"bucket long, {_PROFILE_SCHEMA}, holders array<long>"
 
 
-def shared_shingles(documents: DataFrame, width: int, bucket_bytes: int = 8 << 20) -> DataFrame:
+def shared_shingles(
+    documents: DataFrame, width: int, bucket_bytes: int = 8 << 20, load_bytes: int = 32 << 20
+) -> DataFrame:
     """Each ``doc_id`` with the ``size`` of its set and the ``shingles`` that others have too.
 
     A bucket gets the shingles of about ``bucket_bytes`` of text. Of a shingle that is frequent, a
-    batch sends only two holders there; the others know already that they share it.
+    batch sends only two holders there; the others know already that they share it. These still add
+    up over a large corpus, so a bucket is worked off in loads of about ``load_bytes``.
     """
     limit_arrow_batches(documents)
     texts = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
@@ -62,8 +65,8 @@ def shared_shingles(documents: DataFrame, width: int, bucket_bytes: int = 8 << 2
                 shingles, sizes = shingle_sets(batch["text"][part], width)
                 yield from _mail(batch["doc_id"][part].to_numpy(), shingles, sizes, buckets)
 
-    def reply(mail: pa.Table) -> pa.Table:
-        return _reply(mail, buckets)
+    def reply(mail: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _replies(_loads(mail, load_bytes), buckets)
 
     # Sorted, so that a repeated task forms the same batches and sends the same holders.
     mail = texts.sortWithinPartitions("doc_id").mapInArrow(post, _MAIL_SCHEMA)
@@ -111,14 +114,33 @@ def _mail(
     yield _parcels(sent, doc_ids[owners(sizes)[~stays]], sent % buckets)
 
 
-def _reply(mail: pa.Table, buckets: int) -> pa.Table:
-    """Pass the documents' own rows on, and tell each holder which shingles it shares."""
-    own_rows, shingles, holders = _opened(mail)
-    ordered = np.sort(shingles.to_numpy())
-    is_shared = pc.is_in(shingles, pa.array(ordered[1:][ordered[1:] == ordered[:-1]]))
-    shingles, holders = (column.filter(is_shared).to_numpy() for column in (shingles, holders))
-    replies = _parcels(shingles, holders, _homes(holders, buckets))
-    return pa.concat_tables([own_rows, pa.table(replies)])
+def _loads(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= limit:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _replies(loads: Iterator[pa.Table], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Pass the documents' own rows on, and tell each holder which shingles it shares.
+
+    Between loads each distinct shingle is remembered once: as shared, or with its only holder.
+    """
+    shared, lone = np.zeros(0, np.int64), np.zeros((2, 0), np.int64)
+    for mail in loads:
+        own_rows, *parcels = _opened(mail)
+        yield from own_rows.to_batches()
+        held = np.hstack([lone, [column.to_numpy() for column in parcels]])
+        ordered = np.sort(held[0])
+        shared = np.union1d(shared, ordered[1:][ordered[1:] == ordered[:-1]])
+        is_shared = pc.is_in(held[0], pa.array(shared)).to_numpy(zero_copy_only=False)
+        (shingles, holders), lone = held.compress(is_shared, 1), held.compress(~is_shared, 1)
+        yield _parcels(shingles, holders, _homes(holders, buckets))
 
 
 def _profiles(mail: pa.Table) -> pa.Table:

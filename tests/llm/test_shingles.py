@@ -1,0 +1,30 @@
+from __future__ import annotations
+
+from collections import Counter
+
+import pytest
+
+from millrace.llm.shingles import shared_shingles
+from tests.llm.support import documents, prose, records
+
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+@pytest.fixture
+def tiny_batches(spark):
+    spark.conf.set(BATCH_ROWS, 3)
+    yield
+    spark.conf.unset(BATCH_ROWS)
+
+
+@pytest.mark.parametrize("load_bytes", [1, 1 << 20])
+def test_sharing_is_found_however_a_bucket_is_divided(spark, tiny_batches, load_bytes):
+    common = prose(100, 12)
+    texts = [prose(n, 10) + prose(200 + n % 15, 9) + common * (n % 2) for n in range(30)]
+    sets = [{tuple(words[at : at + 5]) for at in range(len(words) - 4)} for words in texts]
+    holders = Counter(shingle for own in sets for shingle in own)
+    expected = {n: (len(own), sum(holders[one] > 1 for one in own)) for n, own in enumerate(sets)}
+
+    found = shared_shingles(documents(spark, map(" ".join, texts)), 5, load_bytes=load_bytes)
+    counts = {row["doc_id"]: (row["size"], len(row["shingles"])) for row in records(found)}
+    assert counts == expected
