@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm.entities import KINDS, NAME, WORD_END, WORD_START
 from millrace.llm.frames import stored, unwrap
-from millrace.llm.surrogates import identity, in_layout_of, interleave, keyed_seed, stand_in
+from millrace.llm.surrogates import as_written, identity, interleave, keyed_seed, stand_in
 from millrace.operators.joins import lookup_join
 
 _ANY_KIND = "|".join(kind.in_text for kind in KINDS)
@@ -35,7 +35,8 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     place = F.struct("doc_id", F.xxhash64("text").alias("body")).alias("place")
     mentions = stored(_mentions(documents.select(place, "text")))
     surrogates = assign_surrogates(mentions.select(_ENTITY).distinct(), key)
-    new = F.concat("lead", in_layout_of(F.col("value"), F.col("surrogate")), "tail").alias("new")
+    written = as_written(F.col("kind"), F.col("value"), F.col("surrogate"))
+    new = F.concat("lead", written, "tail").alias("new")
     edits = (
         lookup_join(mentions, surrogates, _ENTITY)
         .groupBy("place")

@@ -76,14 +76,18 @@ def stand_in(kind: Column, entity: Column, seed: Column, key: str, attempt: int)
     )
 
 
-def in_layout_of(value: Column, surrogate: Column) -> Column:
-    """The surrogate's letters and digits, with the value's case and everything between its own."""
+def as_written(kind: Column, value: Column, surrogate: Column) -> Column:
+    """The surrogate's letters and digits, with the value's case and everything between its own.
+
+    An IPv4 address brings its own dots, because in a crowded format its octets change their widths.
+    """
 
     def in_case_of(was: Column, now: Column) -> Column:
         return F.when(was != F.lower(was), F.upper(now)).otherwise(now)
 
     old, new = (F.regexp_extract_all(text, F.lit(_SYMBOL), 0) for text in (value, surrogate))
-    return interleave(F.split(value, _SYMBOL), F.zip_with(old, new, in_case_of))
+    fitted = interleave(F.split(value, _SYMBOL), F.zip_with(old, new, in_case_of))
+    return F.when(kind == "ipv4", surrogate).otherwise(fitted)
 
 
 def interleave(gaps: Column, fillings: Column) -> Column:
