@@ -78,7 +78,12 @@ class Feed:
 
     def precedence(self) -> Column:
         """A value that is greatest for the change that decides its key's current state."""
+        return F.expr(self.precedence_sql())
+
+    def precedence_sql(self) -> str:
+        """The precedence as text, in which form it can be stored."""
         if self.arrival:
             tie_break = f"if({self.sequence} IS NULL, {self.arrival}, ~{self.arrival})"
-            return F.struct(self.sequence, F.expr(tie_break).alias("tie_break"))
-        return F.struct(self.sequence, *(name for name in self.values if name != self.sequence))
+            return f"struct({self.sequence}, {tie_break} AS tie_break)"
+        names = dict.fromkeys([self.sequence, *self.values])
+        return f"struct({', '.join(f'`{name}`' for name in names)})"

@@ -24,8 +24,8 @@ from millrace.streaming.silver import (
     load_extract,
     read_silver,
     silver_table,
+    start_appending_merge,
     start_first_seen_merge,
-    start_ordered_merge,
 )
 from millrace.streaming.soft_deletes import read_soft_deleted, start_soft_delete_merge
 
@@ -72,7 +72,7 @@ def silver_ordered_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the existing silver current from late, repeated and out-of-order changes."""
     run = Rehearsal.new(spark, "ordered-merge")
     silver_table(spark, run.target, SALES).overwrite(load(spark, data_dir, "silver_sales"))
-    run.feed_table(load(spark, data_dir, "bronze_changes"), run.job(start_ordered_merge, SALES))
+    run.feed_table(load(spark, data_dir, "bronze_changes"), run.job(start_appending_merge, SALES))
     return read_silver(spark, run.target, SALES).select(*SALES.fields, "cdc_op", "seq")
 
 
@@ -82,7 +82,7 @@ SILVER_ORDERED_STREAM_SQL = f"SELECT * FROM {sql.corrected('silver_sales')}"
 def latest_event_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ordered merge on another feed: user events, with a timestamp as their sequence."""
     run, events = Rehearsal.new(spark, "latest-events"), load(spark, data_dir, "events")
-    job = run.job(start_ordered_merge, USER_EVENTS)
+    job = run.job(start_appending_merge, USER_EVENTS)
     run.feed_table(events, job, equal_ranges(events, "event_id"))
     return read_silver(spark, run.target, USER_EVENTS).select(*USER_EVENTS.fields)
 
@@ -98,7 +98,7 @@ LATEST_EVENT_PER_USER_SQL = """
 def stream_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge bronze day by day until a batch fails its checks, and return silver as it stands."""
     run, gate = Rehearsal.new(spark, "gated-merge"), Gate(BRONZE_CHECKS)
-    job = run.job(start_ordered_merge, SALES, before_merge=gate)
+    job = run.job(start_appending_merge, SALES, before_merge=gate)
     day = period_number(INGESTED_AT, DAY_SECONDS)
     try:
         run.feed_table(load(spark, data_dir, "bronze_changes"), job, day)
@@ -136,7 +136,7 @@ def extract_bootstrap_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Rehearsal.new(spark, "bootstrap")
     extract = latest_extract(load(spark, data_dir, "source_extracts"), "extract_date")
     load_extract(extract, "as_of_seq", run.target, SALES)
-    run.feed_table(load(spark, data_dir, "bronze_changes"), run.job(start_ordered_merge, SALES))
+    run.feed_table(load(spark, data_dir, "bronze_changes"), run.job(start_appending_merge, SALES))
     origin = F.when(F.col(SOURCE) == EXTRACT, "extract").otherwise("log").alias("origin")
     return read_silver(spark, run.target, SALES).select(*SALES.fields, "seq", origin)
 

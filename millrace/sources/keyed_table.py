@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 
 from millrace.folders import Folder
 from millrace.operators.clustering import cluster_by
-from millrace.operators.joins import keep_keys, lookup_join
+from millrace.operators.joins import drop_keys, keep_keys, lookup_join
+from millrace.operators.latest import greatest_per_key
 from millrace.sources.marks import Mark
 from millrace.sources.slots import SLOT, Probe, with_slot, write_paged, write_slotted
 
@@ -20,9 +21,10 @@ from millrace.sources.slots import SLOT, Probe, with_slot, write_paged, write_sl
 VERSION, ADDED = "_version", "_added"
 
 _SNAPSHOTS, _PATCHES = "snapshots", "patches"
-# The kinds of commit. A rewrite is a snapshot of rows that the table already had. Both of the last
-# two are patches, but an upsert's lacks the rows it replaced.
-_SNAPSHOT, _REWRITE, _MERGE, _UPSERT = "snapshot", "rewrite", "merge", "upsert"
+# The kinds of snapshot. A rewrite holds rows that the table already had.
+_SNAPSHOT, _REWRITE = "snapshot", "rewrite"
+# The kinds of patch. An upsert lacks the rows it replaced, and an offer's rows may lose to them.
+_MERGE, _UPSERT, _OFFER = "merge", "upsert", "offer"
 _CREATED_EMPTY = Mark("empty", 0)
 
 # Commits lie in subfolders of so many versions, of which a micro-batch lists only the newest.
@@ -67,7 +69,8 @@ class KeyedTable:
     earlier rows of the keys in it; null is a key like any other. A write that carries a
     :class:`Mark` the table has already reached is skipped, which makes a replayed micro-batch
     harmless. A table has one writer at a time. Rows are found by their first key, so that should be
-    the one that narrows a lookup most.
+    the one that narrows a lookup most. Only the rows of an :meth:`offer` compete with earlier ones
+    instead of superseding them.
     """
 
     def __init__(
@@ -173,6 +176,19 @@ class KeyedTable:
         """Replace the rows of the keys in ``rows`` without reading the table."""
         self.replace(None, rows, mark)
 
+    def offer(self, rows: DataFrame, rank: str, mark: Mark | None = None) -> None:
+        """Leave each key in ``rows`` with its one best row, stored or new, without reading any.
+
+        ``rank`` is an SQL expression, the same in every call, that is greatest for the best row.
+        Of equals the earliest write wins. Readers and compaction make the choice.
+        """
+        if self.has(mark):
+            return
+        version = self._next_version()
+        patch = rows.select("*", F.lit(version).cast("long").alias(VERSION))
+        patch = conformed(patch, self._patch_schema()).withMetadata(VERSION, {"rank": rank})
+        self._add_patch(patch, _Commit(version, _OFFER, mark))
+
     def merge(
         self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame], mark: Mark | None = None
     ) -> None:
@@ -196,9 +212,7 @@ class KeyedTable:
             old = old.selectExpr("*", f"{version}L AS {VERSION}", f"false AS {ADDED}")
             patch = old.unionByName(patch, allowMissingColumns=True)
         commit = _Commit(version, _UPSERT if old is None else _MERGE, mark)
-        self._write(conformed(patch, self._patch_schema()), commit)
-        if version % _COMPACTION_INTERVAL == 0 and self._compaction_is_due():
-            self.compact()
+        self._add_patch(conformed(patch, self._patch_schema()), commit)
 
     def compact(self, by: Sequence[str] | None = None) -> None:
         """Fold any patches into a snapshot laid out for merges, or clustered ``by`` columns."""
@@ -230,13 +244,37 @@ class KeyedTable:
     ) -> DataFrame:
         if not layers:
             return self._no_rows()
-        rows = scan(layers).where(f"{ADDED} IS NOT FALSE")
-        if later := layers[1:]:
-            newest = scan(later).groupBy(*self.keys).agg(F.expr(f"max({VERSION}) AS _newest"))
-            superseded = F.expr(f"{VERSION} IS DISTINCT FROM _newest")
-            rows = lookup_join(rows, newest, self.keys, "left_anti", superseded)
+        offers = [commit for commit in layers if commit.kind == _OFFER]
+        settled = [commit for commit in layers if commit.kind != _OFFER]
+
+        def standing(commits: list[_Commit]) -> DataFrame:
+            rows = scan(commits).where(f"{ADDED} IS NOT FALSE")
+            if later := [commit for commit in settled if commit.version > commits[0].version]:
+                newest = scan(later).groupBy(*self.keys).agg(F.expr(f"max({VERSION}) AS _newest"))
+                superseded = F.expr(f"coalesce({VERSION}, -1) < _newest")
+                rows = lookup_join(rows, newest, self.keys, "left_anti", superseded)
+            return rows
+
+        if not offers:
+            rows = standing(settled)
+        elif not settled:
+            rows = self._best(standing(offers), offers[-1])
+        else:
+            stored, offered = standing(settled), standing(offers)
+            rivals = keep_keys(stored, offered, self.keys).union(offered)
+            rows = drop_keys(stored, offered, self.keys).union(self._best(rivals, offers[-1]))
         return rows.drop(VERSION, ADDED)
 
+    def _best(self, rivals: DataFrame, offer: _Commit) -> DataFrame:
+        rank = self.spark.read.parquet(self._path(offer)).schema[VERSION].metadata["rank"]
+        order = F.expr(f"struct({rank}, -coalesce({VERSION}, -1))")
+        return greatest_per_key(rivals, self.keys, order)
+
+    def _add_patch(self, patch: DataFrame, commit: _Commit) -> None:
+        self._write(patch, commit)
+        if commit.version % _COMPACTION_INTERVAL == 0 and self._compaction_is_due():
+            self.compact()
+
     def _history(self) -> Iterator[_Commit]:
         """The commits, newest first. A compaction is newer than the patch whose version it has."""
         # Patches are listed first, so that none is seen without the snapshot that it rests on.

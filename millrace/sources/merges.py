@@ -11,7 +11,7 @@ from millrace.feed import ALL_OPS, DELETE, Feed
 from millrace.folders import materialize
 from millrace.operators.filters import keyed_changes, sequenced_changes
 from millrace.operators.joins import lookup_join
-from millrace.operators.latest import deciding_rows
+from millrace.operators.latest import deciding_rows, latest_changes
 from millrace.operators.merge import ACTION, merge_changes, upsert
 from millrace.sources.keyed_table import KeyedTable
 from millrace.sources.marks import Mark
@@ -70,6 +70,17 @@ def merge_in_order(
     table.replace(_replaced(old, winners, feed), winners, mark)
 
 
+def append_in_order(
+    table: KeyedTable, batch: DataFrame, feed: Feed, mark: Mark | None = None
+) -> None:
+    """Like :func:`merge_in_order`, at a cost that doesn't depend on the table, which isn't read.
+
+    It records no replaced rows. The feed must require sequences, as only then is the outcome a
+    maximum, which may be taken at any later time.
+    """
+    table.offer(latest_changes(batch, feed), feed.precedence_sql(), mark)
+
+
 def merge_first_seen(
     table: KeyedTable,
     batch: DataFrame,

@@ -1,7 +1,7 @@
 """Bronze to silver: a stream of changes keeps a table of current rows.
 
 Per micro-batch, only the batch's keys are looked up and only those that change are written. The
-table is the only state.
+appending merge looks nothing up at all. The table is the only state.
 """
 
 from __future__ import annotations
@@ -22,7 +22,13 @@ from millrace.operators.stamps import BRONZE_STAMPS, SILVER_STAMPS, stamp_proces
 from millrace.sources.files import Intake
 from millrace.sources.keyed_table import KeyedTable
 from millrace.sources.marks import Mark
-from millrace.sources.merges import SEEN_OPS, is_tombstone, merge_first_seen, merge_in_order
+from millrace.sources.merges import (
+    SEEN_OPS,
+    append_in_order,
+    is_tombstone,
+    merge_first_seen,
+    merge_in_order,
+)
 from millrace.sources.tables import append_part
 from millrace.streaming.batches import DEFAULT_TRIGGER, Outcome, Reporter, log_batch, start_batches
 from millrace.streaming.bronze import follow_bronze
@@ -67,6 +73,7 @@ def start_merge(
     feed: Feed,
     *,
     first_seen: bool,
+    append: bool = False,
     before_merge: Callable[[DataFrame], None] | None = None,
     quarantine: Quarantine | None = None,
     applied_log: str | None = None,
@@ -82,12 +89,17 @@ def start_merge(
             This needs no sequence numbers, but takes a second update for a redelivery and loses
             it. Otherwise each key is kept at its highest-sequence change, however late, often or
             unordered changes come, and stored rows without a sequence are older than any change.
+        append: Write each batch's latest changes without reading silver, and leave the choice
+            among them to readers and compaction. Totals that follow such a table are rebuilt after
+            every batch, as they don't learn which rows were replaced.
         before_merge: Sees each batch first. If it raises, as a :class:`Gate` does, the stream halts
             with the batch uncommitted, and a restart meets it again.
         quarantine: Takes the rows that fail its checks, which then play no part in the merge.
         applied_log: An append-only table that gets the changes that take effect.
         after_merge: Runs once a batch is in silver, also if a replay found it there already.
     """
+    if append and (first_seen or applied_log or not feed.requires_sequence):
+        raise ValueError("only an ordered merge of sequenced changes without a log can append")
     table = silver_table(spark, silver, feed).ensure()
     source = follow_bronze(spark, bronze, feed, intake).transform(stamp_processed)
     is_usable = is_sequenced(feed)
@@ -104,11 +116,13 @@ def start_merge(
         if before_merge:
             before_merge(batch)
         witness = partial(append_part, path=applied_log, name=mark) if applied_log else None
+        if unsequenced and not first_seen:
+            log.warning("%d changes are skipped for lack of %s", unsequenced, feed.sequence)
         if first_seen:
             applied = merge_first_seen(table, batch, feed, mark, witness)
+        elif append:
+            append_in_order(table, batch.where(is_usable), feed, mark)
         else:
-            if unsequenced:
-                log.warning("%d changes are skipped for lack of %s", unsequenced, feed.sequence)
             merge_in_order(table, batch.where(is_usable), feed, mark, witness)
         if after_merge:
             after_merge()
@@ -118,4 +132,5 @@ def start_merge(
 
 
 start_ordered_merge = partial(start_merge, first_seen=False)
+start_appending_merge = partial(start_merge, first_seen=False, append=True)
 start_first_seen_merge = partial(start_merge, first_seen=True)
