@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -40,19 +41,22 @@ class Intake(NamedTuple):
 
 @dataclass(frozen=True)
 class Source:
-    """A stream and, if its micro-batches only name files, how to ``read`` their rows."""
+    """A stream and, if its micro-batches only name files, how to ``read`` their rows.
+
+    That function is also given the stream's checkpoint.
+    """
 
     stream: DataFrame
-    read: Callable[[DataFrame], DataFrame] | None = None
+    read: Callable[[DataFrame, str], DataFrame] | None = None
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Source:
         """The source whose rows have gone through a stateless ``step``."""
         if self.read is None:
             return Source(step(self.stream))
-        return Source(self.stream, lambda batch: step(self.read(batch)))
+        return Source(self.stream, lambda batch, checkpoint: step(self.read(batch, checkpoint)))
 
-    def rows_of(self, batch: DataFrame) -> DataFrame:
-        return self.read(batch) if self.read else batch
+    def rows_of(self, batch: DataFrame, checkpoint: str) -> DataFrame:
+        return self.read(batch, checkpoint) if self.read else batch
 
 
 def follow_folder(
@@ -69,23 +73,39 @@ def follow_folder(
         reader = spark.readStream.options(**intake.options(), **options)
         return Source(reader.load(path, file_format, schema))
 
-    def read(listing: DataFrame) -> DataFrame:
-        reader, paths = listing.sparkSession.read, _whole_parts(listing)
+    def read(listing: DataFrame, checkpoint: str) -> DataFrame:
+        reader = listing.sparkSession.read
+        paths = _whole_parts(listing, Folder.at(spark, checkpoint) / "parts")
         return reader.load(paths, file_format, schema, recursiveFileLookup=True, **options)
 
     listings = spark.readStream.load(path, "binaryFile", _LISTING_SCHEMA, **intake.options())
     return Source(listings.select("path"), read)
 
 
-def _whole_parts(listing: DataFrame) -> list[str]:
-    """A batch's loose files, and the parts whose oldest file it has. The intake bounds them."""
-    files = {row.path for row in listing.collect()}
-    parents = {file: file.rpartition("/")[0] for file in files}
-    parts = {parent for parent in parents.values() if parent.endswith((PART_SUFFIX, BUNDLE_SUFFIX))}
-    loose = [file for file in files if parents[file] not in parts]
-    if not parts:
-        return loose
-    contents = listing.sparkSession.read.load([*parts], "binaryFile", recursiveFileLookup=True)
-    by_part = contents.groupBy(F.regexp_replace("path", "/[^/]*$", ""))
-    oldest = by_part.agg(F.min(F.struct("modificationTime", "path"))["path"])
-    return loose + [part for part, file in oldest.collect() if file in files]
+def _whole_parts(listing: DataFrame, begun: Folder) -> list[str]:
+    """A batch's loose files, and the parts that no earlier batch began. The intake bounds them."""
+    loose, parts = [], {}
+    for row in listing.collect():
+        parent, _, name = row.path.rpartition("/")
+        if parent.endswith((PART_SUFFIX, BUNDLE_SUFFIX)):
+            parts.setdefault(parent, set()).add(_digest(name))
+        else:
+            loose.append(row.path)
+    return loose + [part for part, files in parts.items() if _begins(part, files, begun)]
+
+
+def _begins(part: str, files: set[str], begun: Folder) -> bool:
+    """Whether these files include the first one seen of the part, which ``begun`` keeps note of.
+
+    Modification times can't tell, because Spark takes files of equal age in any order.
+    """
+    name = _digest(part)
+    note = begun / f"{name[:2]}/{name}"
+    if noted := note.names():
+        return noted[0] in files
+    (note / min(files)).create()
+    return True
+
+
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()

@@ -80,7 +80,7 @@ def start_batches(
         # The id is kept in the checkpoint. A new checkpoint counts its batches from 0 again, but
         # under a new id, so they aren't mistaken for replays.
         mark = Mark(context.getLocalProperty("sql.streaming.queryId"), batch_id)
-        if any(outcome := handle(source.rows_of(batch), mark)):
+        if any(outcome := handle(source.rows_of(batch, checkpoint), mark)):
             report(BatchReport(name, batch_id, *outcome))
 
     timing = {"availableNow": True} if trigger == AVAILABLE_NOW else {"processingTime": trigger}

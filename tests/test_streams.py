@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import timedelta
 from functools import partial
 from pathlib import Path
@@ -344,3 +345,22 @@ def test_a_limited_intake_takes_whole_parts_in_order(spark, run_of):
     run.resume()
     assert [report.rows + report.skipped for report in run.reports] == [6, 6]
     assert_rows(read_table(spark, run.target).select("file_no"), (0,), (1,), (7,))
+
+
+def test_a_part_of_equally_old_files_goes_to_the_batch_that_begins_it(spark, run_of):
+    run = run_of(start_first_seen_filter, ["sale_id"], intake=Intake(max_files=1))
+    rows = bronze(spark, [change("c", key, 1) for key in "abcdefgh"])
+    append_part(rows.repartitionByRange(8, "file_no"), run.source, "tied")
+    for file in Path(run.source).rglob("*.parquet"):
+        os.utime(file, (NOON.timestamp(),) * 2)
+    run.resume()
+    assert [(report.batch_id, report.rows) for report in run.reports] == [(0, 8)]
+
+
+def test_a_limited_intake_gives_a_replayed_batch_its_part_again(run_of):
+    sizes = []
+    options = {"intake": Intake(max_files=9), "before_merge": lambda b: sizes.append(b.count())}
+    run = run_of(start_ordered_merge, append=True, **options)
+    run.send(change("c", "a", 1))
+    run.replay_last_batch()
+    assert sizes == [1, 1]
