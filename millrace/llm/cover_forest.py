@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -123,14 +125,13 @@ def visit(
         return F.floor(tree_id / regions.trees_per_grove)
 
     def meet_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        guests, present = [], {}
-        for row in _each_row(batches):
-            if row["hosts"] is None:
-                present[row["tree_id"]] = CoverTree.from_bytes(row["tree"])
-            else:
-                guests.append(row)
-        for guest in guests:
-            yield from meet(guest, {n: present[n] for n in guest["hosts"] if n in present})
+        for _, rows in groupby(_each_row(batches), itemgetter("origin", "goal")):
+            present = {}
+            for row in rows:
+                if row["hosts"] is None:
+                    present[row["tree_id"]] = CoverTree.from_bytes(row["tree"])
+                else:
+                    yield from meet(row, {n: present[n] for n in row["hosts"] if n in present})
 
     limit_arrow_batches(visitors)
     guests = (
@@ -140,8 +141,9 @@ def visit(
     )
     wanted = guests.select("origin", "goal", F.explode("hosts").alias("tree_id")).distinct()
     hosts = wanted.join(trees.select("tree_id", "tree"), "tree_id")
-    everyone = guests.unionByName(hosts, allowMissingColumns=True)
-    return everyone.groupBy("origin", "goal").applyInArrow(meet_all, schema)
+    everyone = guests.unionByName(hosts, allowMissingColumns=True).repartition("origin", "goal")
+    hosts_first = everyone.sortWithinPartitions("origin", "goal", F.isnotnull("hosts"))
+    return hosts_first.mapInArrow(meet_all, schema)
 
 
 def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
