@@ -4,8 +4,8 @@ Pivots divide a region into Voronoi cells, documents near a cell are copied into
 are joined in the same way: by Spark while they are large, and inside a task from then on.
 
 Unrelated documents all lie at distance 1 from each other, where no pivot can tell them apart. The
-first regions are therefore the neighbourhoods of documents that are connected by their rarest
-shingles. No link can cross from one neighbourhood to another.
+first regions are therefore neighbourhoods: the documents that have one of their rarest shingles
+from the same first holder. These overlap, and every link lies within at least one of them.
 """
 
 from __future__ import annotations
@@ -125,26 +125,47 @@ def _distinct_sets(documents: DataFrame, rule: Rule, width: int) -> tuple[DataFr
     return profiles.drop("shingles"), stored(sets)
 
 
+@discarding_intermediates()
 def _neighbourhoods(sets: DataFrame, rule: Rule) -> DataFrame:
     """The first regions, as members.
 
-    With shingles ordered by rarity, two sets that link meet in a shingle that is followed by enough
-    others in both. Each set is tied to the least holder of every such shingle of its own.
+    Two sets that link meet in the region of the least holder of their rarest common shingle. A set
+    goes wherever a shingle of its own could be that one, given the sizes of its other holders.
+
+    Regions that share a member stay apart. The larger a corpus, the more often unrelated texts have
+    a rare shingle in common by chance, and merging along these would end in one giant region.
     """
-    postings = sets.select("doc_id", "size", F.explode("shingles").alias("shingle"))
-    holders = postings.groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("low"))
+    prefixes = stored(_prefixes(sets, rule))
+    partners = prefixes.groupBy("shingle").agg(
+        F.count("*").alias("n"), F.min("size").alias("least_size"), F.max("reach").alias("widest")
+    )
+    members = lookup_join(prefixes, partners.where("n > 1"), ["shingle"])
+    members = members.where("least_size <= reach AND size <= widest")
+    members = stored(members.select("region", "doc_id", "volume").distinct())
+    return members.withColumn("settled", F.lit(False))
+
+
+def _prefixes(sets: DataFrame, rule: Rule) -> DataFrame:
+    """The shingles of each set that are followed, in order of rarity, by enough others for a link.
+
+    ``reach`` is the size of the largest set for which that shingle and the later ones would do.
+    """
+    volume = (F.size("shingles") + _SET_OVERHEAD).alias("volume")
+    postings = sets.select("doc_id", "size", volume, "shingles")
+    postings = postings.select("doc_id", "size", "volume", F.explode("shingles").alias("shingle"))
+    holders = postings.groupBy("shingle").agg(
+        F.count("*").alias("n"), F.min("doc_id").alias("region")
+    )
     onward = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("n"), "shingle"))
-    ties = (
+    # A threshold that was rounded to zero allows any size.
+    above, below = (rule.threshold or Fraction(1, 1 << 32)).as_integer_ratio()
+    reach = F.expr(f"onward * {above + below}L div {above} - size").alias("reach")
+    return (
         lookup_join(postings, stored(holders.where("n > 1")), ["shingle"])
         .withColumn("onward", onward)
         .where(_is_enough(F.col("onward"), rule))
-        .select(F.col("doc_id").alias("high"), "low")
-        .distinct()
+        .select("shingle", "region", "doc_id", "size", "volume", reach)
     )
-    roots = component_roots(ties)
-    members = roots.selectExpr("low AS region", "explode(array(high, low)) AS doc_id")
-    volumes = sets.select("doc_id", (F.size("shingles") + _SET_OVERHEAD).alias("volume"))
-    return members.distinct().join(volumes, "doc_id").withColumn("settled", F.lit(False))
 
 
 def _links(sets: DataFrame, rule: Rule, limit: int) -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from millrace.llm import queries, voronoi
+from millrace.llm import jaccard_join, queries, voronoi
 from millrace.llm.components import component_roots
 from millrace.llm.jaccard_join import jaccard_components, jaccard_pairs
 from tests.llm.support import ODD_TEXTS, documents, least_reachable, prose, records, with_clashing
@@ -76,6 +76,37 @@ def test_pairs_equal_brute_force_when_regions_outgrow_a_task(spark, texts):
     assert_rows(found, *copies, *((*link, False) for link in links))
 
 
+def test_phrases_shared_by_chance_do_not_grow_the_regions(spark, monkeypatch):
+    # Made-up pairs of near copies. One of each has a phrase in common with the next pair.
+    lists = []
+    for n in range(60):
+        body = [f"w{n}.{place}" for place in range(120)]
+        lists += [body, [*body, *(f"p{m}.{place}" for m in (n, n + 1) for place in range(16))]]
+    join_in_tiles, region_sizes = jaccard_join._join_in_tiles, []
+
+    def measured(members, rule):
+        region_sizes.extend(row["count"] for row in members.groupBy("region").count().collect())
+        return join_in_tiles(members, rule)
+
+    monkeypatch.setattr(jaccard_join, "_join_in_tiles", measured)
+    found = jaccard_components(documents(spark, list(map(" ".join, lists))))
+    assert_rows(found, *((n, len(words) - 4, n - n % 2) for n, words in enumerate(lists)))
+    assert max(region_sizes) <= 3
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.75])
+def test_sets_of_unequal_sizes_lose_no_link_between_regions(spark, threshold):
+    draw = random.Random(9)
+    sets = list({frozenset(draw.sample(range(16), draw.randint(1, 12))) for _ in range(150)})
+    rows = documents(spark, [" ".join(map(str, own)) for own in sets])
+    links = (
+        (high, low, False)
+        for (low, one), (high, other) in combinations(enumerate(sets), 2)
+        if len(one & other) >= Fraction(str(threshold)) * len(one | other)
+    )
+    assert_rows(jaccard_pairs(rows, threshold, width=1), *links)
+
+
 def test_a_long_chain_is_followed_across_tasks(spark):
     nodes = random.Random(8).sample(range(-50, 50), 60)
     links = frame(spark, "high long, low long", zip(nodes, nodes[1:])).repartition(3)
