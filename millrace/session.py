@@ -49,6 +49,11 @@ def build_session(
     return spark
 
 
+def table_codec(spark: SparkSession) -> str:
+    """The Parquet codec chosen for the session, or else zstd, as Snappy hardly shrinks text ids."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all of Spark runs in one process on this machine."""
     return spark.sparkContext.master.partition("[")[0] == "local"

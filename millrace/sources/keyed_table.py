@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -139,6 +139,24 @@ class KeyedTable:
             layers, lambda commits: keep_keys(self._scan(commits, probe), wanted, keys or self.keys)
         )
 
+    def rows_hashing_like(self, wanted: DataFrame) -> DataFrame:
+        """The stored rows of the ``wanted`` keys, and of any other key with the same 64-bit hash.
+
+        For callers that compare the keys anyway, and can have a key's rows in one task. Only the
+        hashes of ``wanted`` are shuffled, and the table is scanned once, also for several uses.
+        """
+        layers = self._filled_layers()
+        if not layers or any(commit.kind == _OFFER for commit in layers):
+            return self.rows_for(wanted).hint("rebalance")
+        digest = F.xxhash64(*(F.col(key).cast(self.schema[key].dataType) for key in self.keys))
+        digests = wanted.select(digest.alias("_digest")).distinct()
+        rows = self._scan(layers, Probe.of(wanted, self.schema[self.keys[0]]))
+        # Null-safe, so that a hot key can be split as in a lookup join.
+        rows = rows.join(digests, digest.eqNullSafe(F.col("_digest")), "left_semi")
+        rows = rows.withColumn("_newest", F.max(VERSION).over(Window.partitionBy(*self.keys)))
+        rows = rows.where(f"{VERSION} <=> _newest AND {ADDED} IS NOT FALSE")
+        return rows.drop(VERSION, ADDED, "_newest")
+
     def changes(self, after: int, up_to: int) -> DataFrame | None:
         """The rows taken away and added between two versions; None unless all were recorded."""
         later = takewhile(lambda commit: commit.version > after, self._history())
@@ -248,12 +266,16 @@ class KeyedTable:
         settled = [commit for commit in layers if commit.kind != _OFFER]
 
         def standing(commits: list[_Commit]) -> DataFrame:
-            rows = scan(commits).where(f"{ADDED} IS NOT FALSE")
-            if later := [commit for commit in settled if commit.version > commits[0].version]:
-                newest = scan(later).groupBy(*self.keys).agg(F.expr(f"max({VERSION}) AS _newest"))
-                superseded = F.expr(f"coalesce({VERSION}, -1) < _newest")
-                rows = lookup_join(rows, newest, self.keys, "left_anti", superseded)
-            return rows
+            later = [commit for commit in settled if commit.version > commits[0].version]
+            if not later:
+                return scan(commits).where(f"{ADDED} IS NOT FALSE")
+            # Nothing supersedes the last patch, so its rows stay out of the join.
+            older = [commit for commit in commits if commit.version < later[-1].version]
+            rows, last = scan(older).where(f"{ADDED} IS NOT FALSE"), commits[len(older) :]
+            newest = scan(later).groupBy(*self.keys).agg(F.expr(f"max({VERSION}) AS _newest"))
+            superseded = F.expr(f"coalesce({VERSION}, -1) < _newest")
+            rows = lookup_join(rows, newest, self.keys, "left_anti", superseded)
+            return rows.union(standing(last)) if last else rows
 
         if not offers:
             rows = standing(settled)

@@ -92,20 +92,20 @@ def merge_first_seen(
     if table.has(mark):
         return 0
     changes = keyed_changes(batch, feed)
-    old = table.rows_for(changes).hint("rebalance")
+    old = table.rows_hashing_like(changes)
     keys = first_seen_outcomes(old.unionByName(_as_new(changes), allowMissingColumns=True), feed)
     if witness:
         witness(counted_changes(keys, feed))
     applied = Observation()
     new = outcome_rows(keys.observe(applied, F.sum(F.size("counted")).alias("changes")), feed)
-    table.replace(_replaced(old, keys, feed), new, mark)
+    table.replace(_replaced(old, keys.where("stored_rows > 0"), feed), new, mark)
     return applied.get["changes"] or 0
 
 
 def first_seen_outcomes(rows: DataFrame, feed: Feed) -> DataFrame:
     """Fold a key's stored rows and new changes, in one aggregation, if any of the changes counts.
 
-    Returns the key, its ``counted`` changes in order, and the ops and live rows it had before.
+    Returns the key, its ``counted`` changes in order, and the ops and rows it had before.
     Without stored rows, ``rows`` may simply be keyed changes.
     """
     if "_is_new" not in rows.columns:
@@ -120,10 +120,11 @@ def first_seen_outcomes(rows: DataFrame, feed: Feed) -> DataFrame:
     keys = rows.groupBy(*feed.keys).agg(
         F.sort_array(F.array_compact(F.array(*firsts))).alias("counted"),
         seen.alias("seen"),
+        F.count_if(F.isnull("_is_new")).alias("stored_rows"),
         F.count_if(F.isnull("_is_new") & ~is_tombstone(feed)).alias("live_rows"),
     )
     # Naming every aggregate keeps them all in each use of the result, so the uses share a shuffle.
-    return keys.where("size(counted) > 0 AND live_rows >= 0")
+    return keys.where("size(counted) > 0 AND live_rows <= stored_rows")
 
 
 def counted_changes(outcomes: DataFrame, feed: Feed) -> DataFrame:

@@ -36,11 +36,11 @@ def replay_table(rows: DataFrame, instalment: Column, path: str) -> Iterator[Non
 
 
 def replay_landing(files: DataFrame, instalment: Column, path: str) -> Iterator[None]:
-    """Land archived files again as bundles, in ascending order of ``instalment``."""
+    """Land archived files again as compressed bundles, in ascending order of ``instalment``."""
     # A landed file is read by one task, so there should be one for each core.
     share = files.count() // (MIN_INSTALMENTS * files.sparkSession.sparkContext.defaultParallelism)
     lines = min(max(share, _MIN_LINES_PER_FILE), MAX_LINES_PER_FILE)
-    options = BUNDLE_OPTIONS | {"maxRecordsPerFile": str(lines)}
+    options = BUNDLE_OPTIONS | {"maxRecordsPerFile": str(lines), "compression": "gzip"}
     return _replay(files, instalment, path, BUNDLE_SUFFIX, "json", options)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField
 
 from millrace.folders import Folder
+from millrace.session import table_codec
 
 SLOT = "_slot"
 
@@ -41,7 +42,8 @@ def write_slotted(rows: DataFrame, path: str, keys: Sequence[str], row_count: in
 def write_paged(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write sorted rows in pages small enough to be worth skipping."""
     writer = rows.write.option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
-    writer.parquet(path, partitionBy=partition_by or None)
+    codec = table_codec(rows.sparkSession)
+    writer.parquet(path, partitionBy=partition_by or None, compression=codec)
 
 
 def with_slot(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.folders import Folder
+from millrace.session import table_codec
 from millrace.sources.files import PART_SUFFIX, Intake, Source, follow_folder
 from millrace.sources.keyed_table import ADDED, KeyedTable, additions_after, conformed
 from millrace.sources.marks import Mark
@@ -16,7 +17,7 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new table, which appears whole or not at all, and return it as stored."""
     spark = rows.sparkSession
     with Folder.at(spark, path).staged() as staging:
-        rows.write.parquet(staging)
+        rows.write.parquet(staging, compression=table_codec(spark))
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -29,7 +30,7 @@ def append_part(rows: DataFrame, path: str, name: str | Mark) -> bool:
     if part.exists():
         return False
     with part.staged() as staging:
-        rows.write.parquet(staging)
+        rows.write.parquet(staging, compression=table_codec(rows.sparkSession))
     return True
 
 

@@ -75,6 +75,15 @@ def executed_plan(rows: DataFrame) -> str:
 
 def rows_scanned(collected: DataFrame) -> int:
     """How many rows the file scans of a collected DataFrame produced."""
+    return _metric_total(collected, "FileSourceScanExec", "numOutputRows")
+
+
+def bytes_shuffled(collected: DataFrame) -> int:
+    """How many bytes the shuffles of a collected DataFrame wrote."""
+    return _metric_total(collected, "ShuffleExchangeExec", "shuffleBytesWritten")
+
+
+def _metric_total(collected: DataFrame, operator: str, metric: str) -> int:
     total, pending = 0, [collected._jdf.queryExecution().executedPlan()]
     while pending:
         node = pending.pop()
@@ -84,8 +93,8 @@ def rows_scanned(collected: DataFrame) -> int:
             pending.append(node.executedPlan())
         elif kind.endswith("QueryStageExec"):
             pending.append(node.plan())
-        elif kind == "FileSourceScanExec":
-            total += node.longMetric("numOutputRows").value()
+        elif kind == operator:
+            total += node.longMetric(metric).value()
     return total
 
 
