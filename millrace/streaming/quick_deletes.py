@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,7 +20,7 @@ from millrace.sources.files import Intake
 from millrace.sources.keyed_table import KeyedTable
 from millrace.sources.marks import Mark
 from millrace.sources.tables import append_part
-from millrace.streaming.batches import DEFAULT_TRIGGER, Reporter, log_batch, start_batches
+from millrace.streaming.batches import DEFAULT_TRIGGER, Reporter, cached, log_batch, start_batches
 from millrace.streaming.bronze import follow_bronze
 from millrace.streaming.dedup import on_first_seen
 
@@ -55,11 +55,13 @@ def start_quick_deletes(
 
     def pair_up(changes: DataFrame, mark: Mark) -> None:
         events = filter_ops(changes, feed, [CREATE, DELETE]).withColumn("_period", period)
-        nearby = earlier.rows_for(_in_adjacent_periods(events), bucket).hint("rebalance")
-        candidates = nearby.withColumn("_is_new", F.lit(False))
-        candidates = candidates.unionByName(events.withColumn("_is_new", F.lit(True)))
-        # Pairs first: once the batch is among the earlier events, it would pair up twice.
-        append_part(_new_pairs(candidates, feed, within), path, mark)
+        # Spark shares no shuffle above a cached batch, so what is used twice is cached as well.
+        with cached(earlier.rows_for(_in_adjacent_periods(events), bucket)) as (nearby, _):
+            candidates = nearby.withColumn("_is_new", F.lit(False))
+            candidates = candidates.unionByName(events.withColumn("_is_new", F.lit(True)))
+            with cached(_pairable(candidates, feed)) as (pairable, _):
+                # Pairs first: once the batch is among the earlier events, it would pair up twice.
+                append_part(_new_pairs(pairable, feed, within), path, mark)
         earlier.upsert(events, mark)
 
     source = follow_bronze(spark, bronze, feed, intake)
@@ -68,25 +70,42 @@ def start_quick_deletes(
     return start_batches(source, handle, checkpoint, "quick deletes", trigger, report)
 
 
-def _new_pairs(events: DataFrame, feed: Feed, within: timedelta) -> DataFrame:
+def _pairable(events: DataFrame, feed: Feed) -> DataFrame:
+    """The events of each key and period in which a create meets a delete, and its ``_salts``.
+
+    A delete also counts for the two periods next to its own.
+    """
+    bucket, is_delete = ["_period", *feed.keys], F.col("_is_delete")
+    needed = *bucket, feed.sequence, *feed.values, INGESTED_AT, "_is_new"
+    events = events.select(*needed, feed.is_delete().alias("_is_delete"))
+    events = _in_adjacent_periods(events, reach=is_delete.cast("int"))
+    salts = events.groupBy(bucket).agg(
+        F.ceil(F.count_if(~is_delete) / _CREATES_PER_SALT).alias("_salts"),
+        F.bool_or(is_delete).alias("_has_delete"),
+    )
+    salts = salts.where("_salts > 0 AND _has_delete").drop("_has_delete")
+    return lookup_join(events, salts, bucket)
+
+
+def _new_pairs(pairable: DataFrame, feed: Feed, within: timedelta) -> DataFrame:
     """Join on key and period, so that a busy key's events meet only their neighbours in time.
 
     Where even these are many, the creates are salted and the deletes go to every salt. The pairs
     far outnumber the events, so the number of tasks is set here and not left to the events' size.
     """
     bucket = ["_period", *feed.keys]
-    creates = filter_ops(events, feed, [CREATE]).withColumnRenamed(feed.sequence, "create_seq")
-    deletes = _in_adjacent_periods(filter_ops(events, feed, [DELETE])).select(
+    creates = pairable.where("NOT _is_delete").withColumnRenamed(feed.sequence, "create_seq")
+    deletes = pairable.where("_is_delete").select(
         *bucket,
+        "_salts",
         F.col(feed.sequence).alias("delete_seq"),
         F.col(INGESTED_AT).alias("_deleted_at"),
         F.col("_is_new").alias("_delete_is_new"),
     )
-    salts = creates.groupBy(bucket).agg(F.ceil(F.count("*") / _CREATES_PER_SALT).alias("_salts"))
-    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(pairable.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def salted(rows: DataFrame, salt: str) -> DataFrame:
-        rows = lookup_join(rows, salts, bucket).withColumn("_salt", F.expr(salt))
+        rows = rows.withColumn("_salt", F.expr(salt))
         return rows.drop("_salts").repartition(tasks, *bucket, "_salt")
 
     creates = salted(creates, "pmod(xxhash64(create_seq), _salts)")
@@ -100,5 +119,6 @@ def _new_pairs(events: DataFrame, feed: Feed, within: timedelta) -> DataFrame:
     )
 
 
-def _in_adjacent_periods(events: DataFrame) -> DataFrame:
-    return events.withColumn("_period", F.expr("explode(sequence(_period - 1, _period + 1))"))
+def _in_adjacent_periods(events: DataFrame, reach: Column | int = 1) -> DataFrame:
+    period = F.col("_period")
+    return events.withColumn("_period", F.explode(F.sequence(period - reach, period + reach)))

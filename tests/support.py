@@ -98,6 +98,32 @@ def _metric_total(collected: DataFrame, operator: str, metric: str) -> int:
     return total
 
 
+@contextmanager
+def files_read(spark: SparkSession) -> Iterator[list[str]]:
+    """Gives, once the block has ended, the location of every file scan that produced rows in it."""
+    as_list = getattr(spark._jvm, "scala.jdk.javaapi.CollectionConverters").asJava
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def last_execution() -> int:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId() if store.executionsCount() else -1
+
+    before, locations = last_execution(), []
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        yield locations
+    for execution in range(before + 1, last_execution() + 1):
+        pairs = store.executionMetrics(execution).mkString("|").split("|")
+        values = dict(pair.split(" -> ") for pair in pairs if pair)
+        scans = {
+            str(metric.accumulatorId()): node.desc().partition("Location: ")[2].partition("]")[0]
+            for node in as_list(store.planGraph(execution).allNodes())
+            if node.name().startswith("Scan parquet")
+            for metric in as_list(node.metrics())
+            if metric.name() == "number of output rows"
+        }
+        locations += [location for rows, location in scans.items() if values.get(rows, "0") != "0"]
+
+
 def forget_last_commit(checkpoint: str) -> None:
     """Leave a stream's checkpoint as a crash right after its last batch's writes would."""
     commits = Path(checkpoint, "commits")

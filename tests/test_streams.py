@@ -34,7 +34,16 @@ from millrace.streaming.silver import (
     start_ordered_merge,
 )
 from millrace.streaming.soft_deletes import read_soft_deleted, start_soft_delete_merge
-from tests.support import NOON, assert_rows, bag, bronze, change, forget_last_commit, lose_executor
+from tests.support import (
+    NOON,
+    assert_rows,
+    bag,
+    bronze,
+    change,
+    files_read,
+    forget_last_commit,
+    lose_executor,
+)
 
 
 class Run:
@@ -296,6 +305,39 @@ def test_the_pairs_of_one_busy_sale_come_from_several_tasks(spark, run_of):
     assert per_file.total() == 15_000 and max(per_file.values()) < 7500
 
 
+def test_quick_deletes_look_earlier_events_up_once(spark, run_of):
+    run = run_of(start_quick_deletes, ["customer_id"])
+    run.send(change("c", "a", 1), change("d", "b", 2))
+    with files_read(spark) as scans:
+        run.send(change("d", "a", 2), change("c", "b", 1))
+    assert sum("/events/patches/" in location for location in scans) == 1
+    assert_rows(read_table(spark, run.target), ("a", 1, 2, "C1"), ("b", 1, 2, "C1"))
+
+
+def test_quick_deletes_pass_over_nulls_copies_and_empty_batches(spark, run_of):
+    run = run_of(start_quick_deletes, ["customer_id"])
+    unkeyed = change("c", None, 1), change("d", None, 2)
+    untimed = change("c", "b", 1, _ingested_at=None), change("d", "b", 2, _ingested_at=None)
+    run.send(change("c", "a", 1, customer_id=None), change("c", "a", 1), *unkeyed, *untimed)
+    run.send()
+    run.send(change("u", "a", 2), change("d", "a", None))
+    run.send(change("d", "a", 2), change("d", "a", 3), change("d", "a", 3), change("d", "b", 3))
+    assert_rows(read_table(spark, run.target), ("a", 1, 3, None))
+    assert [(report.rows, report.skipped) for report in run.reports] == [(3, 1), (1, 0), (2, 2)]
+
+
+def test_first_seen_rows_are_counted_without_a_pass_of_their_own(run_of):
+    run = run_of(start_first_seen_filter, ["sale_id"])
+    copies = change("c", "a", 1), change("c", "a", 1), change("c", None, 1)
+    run.send()
+    assert run.send(*copies).lastProgress.numInputRows == len(copies)
+    run.send(*copies)
+    run.send(*copies, change("c", "b", 1))
+    run.replay_last_batch()
+    outcomes = [(report.rows, report.skipped) for report in run.reports]
+    assert outcomes == [(2, 1), (0, 3), (1, 3), (0, 4)]
+
+
 def test_a_plain_silver_table_keeps_its_rows(spark, run_of):
     run = run_of(start_first_seen_merge)
     stored = bronze(spark, [change("c", key, None) for key in "aabc"]).drop("file_no", "seq")
