@@ -24,23 +24,25 @@ def tally(sales: DataFrame, by: Sequence[str], measures: Measures) -> DataFrame:
     return _with_metrics(_additive_totals(sales, by, measures), by)
 
 
-def adjust_tallies(
-    tallies: DataFrame,
-    changes: DataFrame,
-    by: Sequence[str],
-    measures: Measures,
-    step: str,
-    added: str,
+def net_moves(
+    changes: DataFrame, by: Sequence[str], measures: Measures, step: str, added: str
 ) -> DataFrame:
-    """The tallies after some sales rows were ``added`` and the others taken away.
+    """How far each group's tally moves if some sales rows are ``added`` and the others taken away.
 
     Each ``step`` must take away all the rows of any order it touches. The order then leaves and
     enters its groups as a whole, which is what makes an exact distinct count additive.
     """
     sign, revenue = F.when(F.col(added), 1).otherwise(-1), F.col(EXACT_REVENUE)
-    moves = _additive_totals(changes, [*by, step, added], measures).select(
-        *by, *(F.col(name) * sign for name in _COUNTS), money.negated_if(~F.col(added), revenue)
+    totals = _additive_totals(changes, [*by, step, added], measures)
+    return totals.groupBy(*by).agg(
+        *(F.sum(F.col(name) * sign).alias(name) for name in _COUNTS),
+        money.total(money.negated_if(~F.col(added), revenue)).alias(EXACT_REVENUE),
     )
+
+
+def adjust_tallies(tallies: DataFrame, moves: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The tallies after their :func:`net_moves`, without the groups that these empty."""
+    revenue = F.col(EXACT_REVENUE)
     parts = (
         F.when(F.sum(rows) > 0, F.sum(revenue[part])).alias(part)
         for part, rows in _ROWS_BEHIND.items()

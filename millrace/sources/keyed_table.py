@@ -131,13 +131,22 @@ class KeyedTable:
             return self._plain_rows()
         return self._overlay(self._filled_layers(version), self._scan)
 
-    def rows_for(self, wanted: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-        """The stored rows that agree with any ``wanted`` row on the keys, or on the first few."""
+    def rows_for(
+        self, wanted: DataFrame, keys: Sequence[str] | None = None, *, unique: bool = False
+    ) -> DataFrame:
+        """The stored rows that agree with any ``wanted`` row on the keys, or on the first few.
+
+        If the table's keys are ``unique``, all versions of one fit in a task, so one scan will do.
+        """
         layers = self._filled_layers()
         probe = Probe.of(wanted, self.schema[self.keys[0]]) if layers else None
-        return self._overlay(
-            layers, lambda commits: keep_keys(self._scan(commits, probe), wanted, keys or self.keys)
-        )
+
+        def matches(commits: list[_Commit]) -> DataFrame:
+            return keep_keys(self._scan(commits, probe), wanted, keys or self.keys)
+
+        if unique and len(layers) > 1 and all(commit.kind != _OFFER for commit in layers):
+            return self._newest_rows(matches(layers))
+        return self._overlay(layers, matches)
 
     def rows_hashing_like(self, wanted: DataFrame) -> DataFrame:
         """The stored rows of the ``wanted`` keys, and of any other key with the same 64-bit hash.
@@ -153,9 +162,7 @@ class KeyedTable:
         rows = self._scan(layers, Probe.of(wanted, self.schema[self.keys[0]]))
         # Null-safe, so that a hot key can be split as in a lookup join.
         rows = rows.join(digests, digest.eqNullSafe(F.col("_digest")), "left_semi")
-        rows = rows.withColumn("_newest", F.max(VERSION).over(Window.partitionBy(*self.keys)))
-        rows = rows.where(f"{VERSION} <=> _newest AND {ADDED} IS NOT FALSE")
-        return rows.drop(VERSION, ADDED, "_newest")
+        return self._newest_rows(rows)
 
     def changes(self, after: int, up_to: int) -> DataFrame | None:
         """The rows taken away and added between two versions; None unless all were recorded."""
@@ -208,12 +215,22 @@ class KeyedTable:
         self._add_patch(patch, _Commit(version, _OFFER, mark))
 
     def merge(
-        self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame], mark: Mark | None = None
+        self,
+        batch: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        mark: Mark | None = None,
+        *,
+        stored: DataFrame | None = None,
     ) -> None:
-        """Replace the stored rows of the batch's keys by ``combine(those rows)``."""
-        # One shuffle of the matches both gathers them into few files and lets Spark scan the
-        # table once for their two uses.
-        stored = self.rows_for(batch).hint("rebalance")
+        """Replace the stored rows of the batch's keys by ``combine(those rows)``.
+
+        Spark looks them up twice if ``combine`` ignores some of their columns. Such a caller can
+        cache :meth:`rows_for` and pass that as ``stored``.
+        """
+        if stored is None:
+            # One shuffle of the matches both gathers them into few files and lets Spark scan the
+            # table once for their two uses.
+            stored = self.rows_for(batch).hint("rebalance")
         self.replace(stored, combine(stored), mark)
 
     def replace_where(self, keys_meet: Column, rows: DataFrame, mark: Mark | None = None) -> None:
@@ -287,6 +304,12 @@ class KeyedTable:
             rows = drop_keys(stored, offered, self.keys).union(self._best(rivals, offers[-1]))
         return rows.drop(VERSION, ADDED)
 
+    def _newest_rows(self, rows: DataFrame) -> DataFrame:
+        """What each key's last write left, given its rows of all versions."""
+        rows = rows.withColumn("_newest", F.max(VERSION).over(Window.partitionBy(*self.keys)))
+        rows = rows.where(f"{VERSION} <=> _newest AND {ADDED} IS NOT FALSE")
+        return rows.drop(VERSION, ADDED, "_newest")
+
     def _best(self, rivals: DataFrame, offer: _Commit) -> DataFrame:
         rank = self.spark.read.parquet(self._path(offer)).schema[VERSION].metadata["rank"]
         order = F.expr(f"struct({rank}, -coalesce({VERSION}, -1))")

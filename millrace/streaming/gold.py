@@ -12,7 +12,7 @@ from millrace.feed import Feed
 from millrace.operators.filters import filter_ops
 from millrace.operators.metrics import METRICS, SALE_MEASURES, Measures, sales_metrics
 from millrace.operators.stamps import AGGREGATED_AT, stamp_aggregated
-from millrace.operators.tallies import adjust_tallies, tally
+from millrace.operators.tallies import adjust_tallies, net_moves, tally
 from millrace.sources.files import Intake, Source
 from millrace.sources.keyed_table import ADDED, VERSION, KeyedTable
 from millrace.sources.marks import Mark
@@ -21,6 +21,7 @@ from millrace.streaming.batches import (
     DEFAULT_TRIGGER,
     Outcome,
     Reporter,
+    cached,
     for_each_batch,
     log_batch,
     start_batches,
@@ -125,8 +126,7 @@ class MaintainedTotals:
         if changes is None:
             self._gold.overwrite(self._tally(self._silver.read(newest)), mark)
         else:
-            moved = self._sales(changes)
-            self._gold.merge(moved, lambda old: self._adjust(old, moved), mark)
+            self._apply(changes, mark)
 
     def start(
         self,
@@ -180,9 +180,18 @@ class MaintainedTotals:
     def _tally(self, silver_rows: DataFrame) -> DataFrame:
         return stamp_aggregated(tally(self._sales(silver_rows), list(self._by), self._measures))
 
-    def _adjust(self, tallies: DataFrame, moved: DataFrame) -> DataFrame:
-        adjusted = adjust_tallies(tallies, moved, list(self._by), self._measures, VERSION, ADDED)
-        return stamp_aggregated(adjusted)
+    def _apply(self, changes: DataFrame, mark: Mark) -> None:
+        """Read the changes and gold once each, caching one row of either per touched group."""
+        moves = net_moves(self._sales(changes), list(self._by), self._measures, VERSION, ADDED)
+        moves.persist()
+        try:
+            with cached(self._gold.rows_for(moves, unique=True)) as (tallies, _):
+                self._gold.merge(moves, lambda old: self._adjust(old, moves), mark, stored=tallies)
+        finally:
+            moves.unpersist()
+
+    def _adjust(self, tallies: DataFrame, moves: DataFrame) -> DataFrame:
+        return stamp_aggregated(adjust_tallies(tallies, moves, list(self._by)))
 
 
 def _expressions(by: Grouping) -> dict[str, Column]:

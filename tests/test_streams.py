@@ -233,6 +233,32 @@ def test_gold_catches_up_over_several_versions_and_after_unrecorded_writes(spark
     assert_rows(stored_gold(spark, run), ("C8", 1, 10.0, 10.0))
 
 
+def test_gold_reads_the_changes_and_its_own_rows_once(spark, run_of):
+    run = run_of(start_ordered_merge)
+    totals = maintained(spark, run)
+    for seq in range(2):
+        totals.catch_up()
+        run.send(change("u", "a", seq, quantity=seq + 1))
+    caches = set(spark._jsc.getPersistentRDDs())
+    with files_read(spark) as scans:
+        totals.catch_up()
+    assert [sum(f"/{table}/" in scan for scan in scans) for table in ("out", "gold")] == [1, 1]
+    assert set(spark._jsc.getPersistentRDDs()) <= caches
+    assert_rows(stored_gold(spark, run), ("C1", 1, 20.0, 20.0))
+
+
+def test_gold_follows_null_groups_repeated_sales_and_batches_that_move_nothing(spark, run_of):
+    run, anonymous = run_of(start_ordered_merge), partial(change, customer_id=None)
+    stored = [anonymous("c", "a", None), anonymous("c", "a", None), change("c", None, None)]
+    silver_table(spark, run.target, SALES).overwrite(bronze(spark, stored))
+    run.start = partial(maintained(spark, run).start_with_silver, run.source, run.checkpoint)
+    run.send(change("u", "a", 1), change("u", "a", 1), change("d", None, 1))
+    run.send(change("d", "unknown", 1))
+    assert_rows(stored_gold(spark, run), ("C1", 1, 20.0, 20.0))
+    run.send(anonymous("u", "a", 2, price=None))
+    assert_rows(stored_gold(spark, run), ("C1", 0, 10.0, None), (None, 1, None, None))
+
+
 def test_each_copy_extends_the_horizon_and_old_changes_are_forgotten(spark, run_of):
     run = run_of(start_redelivery_filter)
     copy = partial(change, "u", "a", 1)
