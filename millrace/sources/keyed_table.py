@@ -131,15 +131,33 @@ class KeyedTable:
             return self._plain_rows()
         return self._overlay(self._filled_layers(version), self._scan)
 
+    def probe(
+        self, rows: DataFrame, is_wanted: Column, totals: Sequence[Column]
+    ) -> tuple[Probe | None, tuple]:
+        """A probe for the wanted rows, unless the table is empty, and ``totals`` of all rows.
+
+        Both come from one pass. A lookup that is given the probe saves a pass of its own.
+        """
+        if not self._filled_layers():
+            return None, rows.agg(*totals).first()
+        probe = Probe.of(rows, self.schema[self.keys[0]], is_wanted, totals)
+        return probe, probe.totals
+
     def rows_for(
-        self, wanted: DataFrame, keys: Sequence[str] | None = None, *, unique: bool = False
+        self,
+        wanted: DataFrame,
+        keys: Sequence[str] | None = None,
+        *,
+        unique: bool = False,
+        probe: Probe | None = None,
     ) -> DataFrame:
         """The stored rows that agree with any ``wanted`` row on the keys, or on the first few.
 
         If the table's keys are ``unique``, all versions of one fit in a task, so one scan will do.
         """
         layers = self._filled_layers()
-        probe = Probe.of(wanted, self.schema[self.keys[0]]) if layers else None
+        if layers and not probe:
+            probe = Probe.of(wanted, self.schema[self.keys[0]])
 
         def matches(commits: list[_Commit]) -> DataFrame:
             return keep_keys(self._scan(commits, probe), wanted, keys or self.keys)
@@ -148,7 +166,7 @@ class KeyedTable:
             return self._newest_rows(matches(layers))
         return self._overlay(layers, matches)
 
-    def rows_hashing_like(self, wanted: DataFrame) -> DataFrame:
+    def rows_hashing_like(self, wanted: DataFrame, *, probe: Probe | None = None) -> DataFrame:
         """The stored rows of the ``wanted`` keys, and of any other key with the same 64-bit hash.
 
         For callers that compare the keys anyway, and can have a key's rows in one task. Only the
@@ -156,10 +174,10 @@ class KeyedTable:
         """
         layers = self._filled_layers()
         if not layers or any(commit.kind == _OFFER for commit in layers):
-            return self.rows_for(wanted).hint("rebalance")
+            return self.rows_for(wanted, probe=probe).hint("rebalance")
         digest = F.xxhash64(*(F.col(key).cast(self.schema[key].dataType) for key in self.keys))
         digests = wanted.select(digest.alias("_digest")).distinct()
-        rows = self._scan(layers, Probe.of(wanted, self.schema[self.keys[0]]))
+        rows = self._scan(layers, probe or Probe.of(wanted, self.schema[self.keys[0]]))
         # Null-safe, so that a hot key can be split as in a lookup join.
         rows = rows.join(digests, digest.eqNullSafe(F.col("_digest")), "left_semi")
         return self._newest_rows(rows)

@@ -15,6 +15,7 @@ from millrace.operators.latest import deciding_rows, latest_changes
 from millrace.operators.merge import ACTION, merge_changes, upsert
 from millrace.sources.keyed_table import KeyedTable
 from millrace.sources.marks import Mark
+from millrace.sources.slots import Probe
 
 # The ops that the first-seen merge has applied to a row's key, as one string.
 SEEN_OPS = "_seen_ops"
@@ -53,6 +54,7 @@ def merge_in_order(
     feed: Feed,
     mark: Mark | None = None,
     witness: Witness | None = None,
+    probe: Probe | None = None,
 ) -> None:
     """Bring each key to its change with the highest precedence, stored or new.
 
@@ -61,7 +63,7 @@ def merge_in_order(
     if table.has(mark):
         return
     changes = sequenced_changes(batch, feed)
-    old = table.rows_for(changes).hint("rebalance")
+    old = table.rows_for(changes, probe=probe).hint("rebalance")
     both = old.withColumn("_is_stored", F.lit(True)).unionByName(changes, allowMissingColumns=True)
     winners = deciding_rows(both, feed, F.struct(feed.precedence(), "_is_stored"))
     winners = winners.where("_is_stored IS NULL").drop("_is_stored")
@@ -87,12 +89,13 @@ def merge_first_seen(
     feed: Feed,
     mark: Mark | None = None,
     witness: Witness | None = None,
+    probe: Probe | None = None,
 ) -> int:
     """Apply the first change ever of each key and op, in order of arrival, and count them."""
     if table.has(mark):
         return 0
     changes = keyed_changes(batch, feed)
-    old = table.rows_hashing_like(changes)
+    old = table.rows_hashing_like(changes, probe=probe)
     keys = first_seen_outcomes(old.unionByName(_as_new(changes), allowMissingColumns=True), feed)
     if witness:
         witness(counted_changes(keys, feed))

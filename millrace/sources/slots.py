@@ -56,20 +56,33 @@ class Probe(NamedTuple):
 
     slots: list[int]
     condition: Column
+    totals: tuple
 
     @classmethod
-    def of(cls, wanted: DataFrame, stored_key: StructField) -> Probe:
+    def of(
+        cls,
+        rows: DataFrame,
+        stored_key: StructField,
+        is_wanted: Column | None = None,
+        totals: Sequence[Column] = (),
+    ) -> Probe:
+        """Probe for the wanted rows' keys, and take any ``totals`` of all rows in the same pass."""
+
+        def wanted(value: Column) -> Column:
+            return value if is_wanted is None else F.when(is_wanted, value)
+
         # Equal values of different types hash differently.
         key = F.col(stored_key.name).cast(stored_key.dataType)
-        bounds = [F.min(key), F.max(key)] if _is_portable(stored_key) else []
-        figures = F.collect_set(_slot_of(key)), F.bool_or(key.isNull()), *bounds
-        slots, has_null, *bounds = wanted.agg(*figures).first()
+        bounds = [F.min(wanted(key)), F.max(wanted(key))] if _is_portable(stored_key) else []
+        figures = F.collect_set(wanted(_slot_of(key))), F.bool_or(wanted(key.isNull())), *bounds
+        found = rows.agg(*totals, *figures).first()
+        slots, has_null, *bounds = found[len(totals) :]
         condition = F.lit(True)
         if len(slots) <= _MAX_PUSHED_SLOTS:
             condition = F.expr(" OR ".join(f"{SLOT} = {slot}" for slot in slots) or "false")
         if bounds and not has_null:
             condition &= F.col(stored_key.name).between(*bounds)
-        return cls(slots, condition)
+        return cls(slots, condition, found[: len(totals)])
 
     def paths_in(self, folder: Folder) -> list[str]:
         """The partition folders that may hold the slots, or the folder itself if it has none."""

@@ -102,15 +102,19 @@ def start_merge(
         raise ValueError("only an ordered merge of sequenced changes without a log can append")
     table = silver_table(spark, silver, feed).ensure()
     source = follow_bronze(spark, bronze, feed, intake).transform(stamp_processed)
-    is_usable = is_sequenced(feed)
-    lacks_sequence = is_sequenced(replace(feed, requires_sequence=False)) & ~is_usable
+    is_usable, is_keyed = is_sequenced(feed), is_sequenced(replace(feed, requires_sequence=False))
+    lacks_sequence = is_keyed & ~is_usable
     if (cut := table.position(EXTRACT)) is not None:
         is_usable &= F.isnull(feed.sequence) | (F.col(feed.sequence) > cut)
     counts = F.count("*"), F.count_if(is_usable), F.count_if(lacks_sequence)
 
     def merge(batch: DataFrame, mark: Mark) -> Outcome:
         batch, quarantined = quarantine.screen(batch, mark) if quarantine else (batch, 0)
-        received, applied, unsequenced = batch.agg(*counts).first()
+        if append:
+            probe, totals = None, batch.agg(*counts).first()
+        else:
+            probe, totals = table.probe(batch, is_keyed if first_seen else is_usable, counts)
+        received, applied, unsequenced = totals
         if not received:
             return Outcome(0, 0, quarantined)
         if before_merge:
@@ -119,11 +123,11 @@ def start_merge(
         if unsequenced and not first_seen:
             log.warning("%d changes are skipped for lack of %s", unsequenced, feed.sequence)
         if first_seen:
-            applied = merge_first_seen(table, batch, feed, mark, witness)
+            applied = merge_first_seen(table, batch, feed, mark, witness, probe)
         elif append:
             append_in_order(table, batch.where(is_usable), feed, mark)
         else:
-            merge_in_order(table, batch.where(is_usable), feed, mark, witness)
+            merge_in_order(table, batch.where(is_usable), feed, mark, witness, probe)
         if after_merge:
             after_merge()
         return Outcome(applied, received - applied, quarantined)

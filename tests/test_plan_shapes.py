@@ -85,6 +85,15 @@ def test_looking_up_one_key_reads_a_small_fraction_of_a_large_table(spark, tmp_p
         assert 0 < rows_scanned(found) <= 14_000
 
 
+def test_rows_that_are_only_counted_do_not_widen_a_probe(spark, tmp_path):
+    rows = spark.range(0, 50_000, numPartitions=1).selectExpr("nullif(id, 0) AS id")
+    table = KeyedTable(spark, str(tmp_path), ["id"]).overwrite(rows)
+    probe, totals = table.probe(rows, F.col("id") == 8, [F.count("*")])
+    found = table.rows_for(rows.where("id = 8"), probe=probe)
+    assert totals == (50_000,) and [row.id for row in found.collect()] == [8]
+    assert 0 < rows_scanned(found) <= 4000
+
+
 def test_a_rollup_copies_no_sale(spark, sample_dir):
     assert "Expand" not in executed_plan(reports.sales_rollup(spark, sample_dir))
 

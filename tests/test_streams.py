@@ -121,6 +121,36 @@ def test_first_seen_merge_loses_second_updates_and_recreates(run_of):
     assert_rows(run.silver("sale_id", "quantity"), ("a", 2))
 
 
+@pytest.mark.parametrize("start", [start_first_seen_merge, start_ordered_merge])
+def test_a_merge_counts_and_probes_its_batch_in_one_pass(run_of, start):
+    run = run_of(start)
+    run.send(change("c", "a", 1))
+    batch = change("u", "a", 2, quantity=2), change("c", "b", 1)
+    # The other two passes take the batch's keys and its rows.
+    assert run.send(*batch).lastProgress.numInputRows == 3 * len(batch)
+    assert_rows(run.silver("sale_id", "quantity"), ("a", 2), ("b", 1))
+
+
+@pytest.mark.parametrize(
+    ("start", "merged"),
+    [
+        (start_first_seen_merge, [("a", 2), ("a", 2), ("z", 3), ("z", 3)]),
+        (start_ordered_merge, [("a", 2), ("z", 1), ("z", 1)]),
+    ],
+)
+def test_a_merge_counts_the_nulls_and_copies_that_it_passes_over(spark, run_of, start, merged):
+    run = run_of(start)
+    stored = bronze(spark, [change("c", key, None) for key in (None, *"aazz")])
+    silver_table(spark, run.target, SALES).overwrite(stored)
+    useless = change("u", None, 1, quantity=9), change(None, "a", 9), change("r", "z", 9)
+    run.send()
+    run.send(*useless)
+    update = change("u", "a", 1, quantity=2)
+    run.send(update, update, change("u", "z", None, quantity=3), *useless)
+    assert [(report.rows, report.skipped) for report in run.reports] == [(0, 3), (2, 4)]
+    assert_rows(run.silver("sale_id", "quantity"), (None, 1), *merged)
+
+
 def test_a_gate_halts_before_the_bad_batch_and_meets_it_again(run_of):
     gate = Gate(BRONZE_CHECKS)
     run = run_of(start_ordered_merge, before_merge=gate)
